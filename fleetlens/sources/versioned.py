@@ -1,0 +1,124 @@
+"""Parquet tables that change atomically, by adding folders and never touching earlier ones.
+
+Each change is a numbered folder that counts once Spark has marked it with `_SUCCESS`. A `full`
+folder holds the whole table, and a `delta` folder the rows of one batch. The table is its newest
+full folder merged with the deltas after it, so a stop at any point leaves the old table or the
+new one. Each table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSION = "_version"
+
+# After this many deltas a merged copy is written, so that reading does not slow down over time.
+_MAX_DELTAS = 16
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def upsert_by(*key: str) -> Merge:
+    """A batch's row replaces the stored row with the same key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*key, VERSION).columns)
+        newest = rows.groupBy(*key).agg(F.max_by(values, VERSION).alias("_newest"))
+        return newest.select(*key, "_newest.*")
+
+    return merge
+
+
+def replace_by(*key: str) -> Merge:
+    """A batch's rows replace all stored rows that share their key, such as a month."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
+        return rows.join(newest, [*key, VERSION], "left_semi")
+
+    return merge
+
+
+def add_by(*key: str) -> Merge:
+    """A batch's counts and sums are added to the stored ones with the same key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        measures = rows.drop(*key, VERSION).columns
+        return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
+
+    return merge
+
+
+class _Folder(NamedTuple):
+    version: int
+    is_full: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table under `path`. Without a `merge` rule, batches are simply appended."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    merge: Merge | None = None
+    partition_by: Sequence[str] = ()
+
+    def version(self) -> int:
+        """The number of the newest change, or -1 for a table that has never been written."""
+        return max((folder.version for folder in self._live_folders()), default=-1)
+
+    def read(self) -> DataFrame:
+        folders = self._live_folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if len(folders) == 1 or self.merge is None:
+            return self._scan(*[folder.path for folder in folders])
+        parts = [self._scan(part.path).withColumn(VERSION, F.lit(part.version)) for part in folders]
+        return self.merge(reduce(DataFrame.union, parts)).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(rows, self.version() + 1, "full")
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+        """Apply a batch, as the next version unless one is given.
+
+        Versions must rise. One that the table has already reached is a replay and is ignored.
+        """
+        current = self.version()
+        version = current + 1 if version is None else version
+        if version <= current:
+            return
+        self._write(rows, version, "delta")
+        if self.merge is not None and len(self._live_folders()) > _MAX_DELTAS:
+            self._write(self.read(), version, "full")
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        # Every attempt has its own folder, so what a failed one left behind is never in the way.
+        path = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+    def _live_folders(self) -> list[_Folder]:
+        """The newest finished full folder, if there is one, and the finished deltas after it."""
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
+        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = []
+        for marker in files.globStatus(markers) or ():
+            path = marker.getPath().toString().rpartition("/")[0]
+            version, kind, _ = path.rpartition("/")[2].split("-")
+            folders.append(_Folder(int(version), kind == "full", path))
+        folders.sort()
+        start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
+        return folders[start:]
