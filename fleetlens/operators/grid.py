@@ -82,4 +82,4 @@ def _merge_links(links: pd.DataFrame) -> pd.DataFrame:
 def _relabel(df: DataFrame, column: str, roots: Lookup) -> DataFrame:
     by_column = roots.view(lambda rows: rows.toDF(column, "_root"))
     joined = by_column.join(df, [column], "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*df.columns)

@@ -55,11 +55,20 @@ class Lookup:
         """The same table filtered or renamed, which cannot make it larger."""
         return Lookup(narrow(self.rows), self.size)
 
-    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `facts` to this table. `how` is inner, left, left_semi or left_anti."""
+    def join(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `facts` to this table. `how` is inner, left, left_semi or left_anti.
+
+        Heavy keys are sampled from `like` if it is given, a table with the same keys as `facts`
+        that is cheaper to scan.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return _salted_join(facts, self.rows, list(on), how)
+        sample = slice_sample((facts if like is None else like).select(*on))
+        if sample is None:
+            return facts.join(self.rows.hint("merge"), list(on), how)
+        return _salted_join(facts, self.rows, sample, how)
 
 
 def exclude_keys(df: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
@@ -103,12 +112,10 @@ def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
     return "8"
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, sample: DataFrame, how: str) -> DataFrame:
     """A shuffle join in which each heavy key, null included, gets one salt per slice it fills."""
+    on = sample.columns
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    sample = slice_sample(facts.select(*on))
-    if sample is None:
-        return facts.join(lookup.hint("merge"), on, how)
     salts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_salts")
     heavy_keys = sample.groupBy(key_hash).agg(salts).where("_salts > 1").toArrow()
     heavy = F.broadcast(facts.sparkSession.createDataFrame(heavy_keys))

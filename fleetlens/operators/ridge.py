@@ -17,7 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,12 @@ class LinearModel:
             lambda rows: rows.select(*by, "term", "weight").toDF(*by, "_term", "_weight")
         )
         # Hidden from constant folding, the intercept's term is a join key like the others.
-        scored = df.withColumn("_terms", evaluated_once(F.array(*terms)))
+        scored = unscored = df.withColumn("_terms", evaluated_once(F.array(*terms)))
         for index, name in enumerate(names):
-            keyed = scored.withColumn("_term", F.col("_terms")[index])
-            scored = weights.join(keyed, [*by, "_term"], "left").withColumnRenamed("_weight", name)
+            term = F.col("_terms")[index]
+            keyed, like = scored.withColumn("_term", term), unscored.withColumn("_term", term)
+            weighed = weights.join(keyed, [*by, "_term"], "left", like)
+            scored = weighed.withColumnRenamed("_weight", name)
         intercept, *levels = names
         prediction = " + ".join([intercept, *[f"coalesce({name}, 0D)" for name in levels]])
         unseen = " + ".join(f"IF({name} IS NULL, 1, 0)" for name in levels)
@@ -219,10 +223,10 @@ def _solve_directly(
 def _solve_iteratively(
     cells: DataFrame, features: Sequence[str], terms: pd.DataFrame, alpha: float
 ) -> np.ndarray:
-    rows, total = terms.sum() / len(features)
+    rows = terms["support"].sum() / len(features)
     cells = cells.withColumn("_label", F.col("total") / F.col("support"))
-    deviation = F.sum(F.col("support") * (F.col("_label") - total / rows) ** 2)
-    label_spread = cells.agg(F.sqrt(deviation / rows)).first()[0]
+    spread = Summarizer.std(array_to_vector(F.array("_label")), F.col("support"))
+    (label_spread,) = cells.agg(spread).first()[0]
     indexed, encoded = ([f"_{step}_{name}" for name in features] for step in ("index", "vector"))
     stages = [
         StringIndexer(inputCols=list(features), outputCols=indexed),

@@ -109,19 +109,19 @@ class _Cuts:
         if sample is None:
             return None
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(ORDER))
-        found = (
+        cuts = (
             sample.where(placed)
             .withColumn("_position", position)
             .where(F.col("_position") % SAMPLES_PER_SLICE == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set(ORDER)).alias("_cuts"))
-            .toArrow()
         )
+        found = cuts.toArrow()
         most = max(map(len, found["_cuts"]), default=0)
         if most == 0:
             return None
         covers = F.col(keys[0]).isin(found[keys[0]].to_pylist()) if keys else F.lit(True)
-        return cls(rows.sparkSession.createDataFrame(found), keys, most, covers)
+        return cls(rows.sparkSession.createDataFrame(found, cuts.schema), keys, most, covers)
 
     def assign(self, rows: DataFrame, placed: Column) -> DataFrame:
         """Add each row's slice number, by a binary search unrolled into projections."""

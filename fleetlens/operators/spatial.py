@@ -144,7 +144,8 @@ def nearest_region(
 
 
 def _cell(coordinate: str, size: float) -> str:
-    return f"try_cast(floor(({coordinate}) / {float(size)!r}D) AS INT)"
+    """The cell number; null for NaN, which `floor` would take for 0, and far outside any map."""
+    return f"try_cast(floor(nanvl({coordinate}, NULL) / {float(size)!r}D) AS INT)"
 
 
 def _edges_by_cell(edges: DataFrame, size: float) -> DataFrame:

@@ -12,6 +12,8 @@ from fleetlens.sources.csv_files import (
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 
+__all__ = ["accident_csv_ingest", "csv_schema_inference"]
+
 ACCIDENT_FEED = "accidents"
 ACCIDENT_CSV: CsvSchema = {
     "Month_Ending": None,
