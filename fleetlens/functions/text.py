@@ -4,7 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CSV_FIELD = r'((?:"[^"]*+"|[^",]++)*+),'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def is_blank(text: Column) -> Column:
@@ -36,13 +40,16 @@ def csv_unquote(field: Column) -> Column:
 def parse_json_as(text: Column | str, schema: str) -> Column:
     """A JSON document as `schema`; null if it is broken or of another kind at the top.
 
-    A member of an unexpected type becomes null without taking its siblings along, which only the
-    variant parser offers. That parser refuses repeated member names, so `from_json` takes over
-    for those. Both stop at the end of the first value, hence the wrapping object, which turns
-    trailing text into a syntax error.
+    A member of an unexpected type becomes null without taking its siblings along. Only the slower
+    variant parser can do that, so it gets the documents that do not fit. Both parsers stop after
+    the first value, hence the wrapping object, which makes trailing text a syntax error.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.coalesce(
-        F.try_variant_get(F.try_parse_json(wrapped), "$.value", schema),
-        F.from_json(wrapped, f"value {schema}", _STRICT_JSON)["value"],
-    )
+    tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$.value", schema)
+
+    def choose(typed: Column) -> Column:
+        return F.when(typed["misfit"].isNull(), typed["value"]).otherwise(tolerant)
+
+    # As an array element, the document is parsed once although `choose` looks at it twice.
+    parsed = F.from_json(wrapped, f"value {schema}, misfit string", _STRICT_JSON)
+    return F.transform(F.array(parsed), choose)[0]

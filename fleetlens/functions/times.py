@@ -3,26 +3,24 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Accepted ways to write a date, as (pattern, the same date as year-month-day).
-DATE_FORMATS = (
-    (r"\A *(\d{1,2})/(\d{1,2})/(\d{2}) *\z", "20$3-$1-$2"),
-    (r"\A *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z", "$3-$1-$2"),
-    (r"\A *(?!0000)(\d{4}-\d{2}-\d{2}) *\z", "$1"),
-)
-
+_DATE = r"\A *+(?:\d\d?+/\d\d?+/(?!0000)\d\d(?:\d\d)?+|(?!0000)\d{4}-\d\d-\d\d) *+\z"
 _OFFSET = r"\A[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)\z"
 
 # IANA ids with a fixed offset that Spark understands although the JVM does not list them.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
-def parse_date(text: Column, formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> Column:
-    """The date in `text`; null unless it is a real date in one of the formats."""
-    spellings = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewritten))
-        for pattern, rewritten in formats
-    ]
-    return F.coalesce(*spellings).try_cast("date")
+def parse_date(text: Column) -> Column:
+    """The real date that `text` gives as yyyy-MM-dd, M/d/yyyy or M/d/yy (20yy), or else null.
+
+    Spaces around it are ignored. Reordering the text for a cast is several times faster than
+    trying one `to_date` pattern after another, each of which fails by an exception.
+    """
+    written = F.trim(text)
+    year = F.lpad(F.substring_index(written, "/", -1), 4, "20")
+    month_and_day = F.replace(F.substring_index(written, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.when(text.contains("/"), F.concat_ws("-", year, month_and_day)).otherwise(text)
+    return F.when(text.rlike(_DATE), reordered).try_cast("date")
 
 
 def valid_zone(spark: SparkSession, zone: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from fleetlens.operators.skew import SAMPLES_PER_SLICE, slice_sample
+from fleetlens.operators.skew import SAMPLES_PER_SLICE, slice_sample, stored_bytes
 from fleetlens.settings import BROADCAST_BYTES
 from fleetlens.sources.workspace import checkpoint_with
 
@@ -30,8 +30,7 @@ class Lookup:
     @classmethod
     def stored(cls, rows: DataFrame) -> "Lookup":
         """For rows and columns picked from a stored table. Tiny files need no measuring pass."""
-        on_disk = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        by_files = cls(rows, on_disk * _FILE_EXPANSION)
+        by_files = cls(rows, stored_bytes(rows) * _FILE_EXPANSION)
         if by_files.is_small:
             return by_files
         return cls(rows, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)

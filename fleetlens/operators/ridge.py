@@ -10,6 +10,7 @@ Rows with the same levels are first reduced to one cell, so fitting scans the da
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.operators.joins import Lookup
+from fleetlens.session import side_by_side
 from fleetlens.settings import DENSE_WIDTH
 from fleetlens.sources.workspace import checkpoint
 
@@ -157,10 +159,11 @@ def ridge_cv(
     `cells` are `level_cells` by the features and `fold`. A fold with a constant label scores 0.
     """
     alphas = [float(alpha) for alpha in alphas]
-    fitted = [
-        fit_cells(cells.where(F.col("fold") != fold), features, alphas).assign(fold=fold)
-        for fold in range(folds)
-    ]
+
+    def fit_without(fold: int) -> pd.DataFrame:
+        return fit_cells(cells.where(F.col("fold") != fold), features, alphas).assign(fold=fold)
+
+    fitted = side_by_side(cells.sparkSession, *[partial(fit_without, n) for n in range(folds)])
     models = LinearModel.of(cells.sparkSession, features, pd.concat(fitted))
     trials = cells.withColumn("alpha", F.explode(F.lit(alphas)))
     by_fold = models.predict(trials, by=["fold", "alpha"]).groupBy("alpha", "fold")

@@ -1,7 +1,4 @@
-"""Finding keys that are too heavy for one task.
-
-Heavy keys are found in a sample. It only decides how work is divided, never what is computed.
-"""
+"""Dividing work evenly. Samples and estimates decide how, never what is computed."""
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +9,23 @@ SAMPLES_PER_SLICE = 32
 # Slices are placed by hash, so several small ones per partition even out better than one.
 _SLICES_PER_PARTITION = 8
 
+# A Parquet row group, which one task has to read alone, is commonly up to this large.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """About how much of the stored files `df` reads, going by their sizes."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def for_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that may be too small to occupy every core by itself.
+
+    This is worth a shuffle before parsing that costs far more per row. Large scans are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if stored_bytes(df) < cores * _ROW_GROUP_BYTES else df
+
 
 def slice_sample(df: DataFrame) -> DataFrame | None:
     """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small task's worth.

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.operators.joins import Lookup
 
 # Distances closer to each other than this count as equal.
 DISTANCE_TOLERANCE = 1e-9
 
+# Building the index is much work for few bytes, which adaptive execution would give to one task.
+_INDEX_PARTITIONS = 8
+
 _RING = ["record_no", "polygon_no", "ring_no"]
 
 # Positive if the point lies to the left of edge `e`, which runs upwards, and zero on its line.
@@ -29,7 +33,9 @@ _POINT_WITHIN_RING = f"""
     END)"""
 
 _FIRST_CONTAINING = f"""
-    slice(filter(_polygons, polygon -> forall(polygon.rings, ring -> {_POINT_WITHIN_RING})), 1, 1)"""
+    coalesce(
+        _certain,
+        get(filter(_polygons, p -> forall(p.rings, ring -> {_POINT_WITHIN_RING})), 0).region)"""
 
 
 class RegionIndex:
@@ -60,11 +66,12 @@ class RegionIndex:
         located = points.selectExpr(
             "*", f"{self._cell('lng')} AS _column", f"{self._cell('lat')} AS _row"
         )
-        how, explode = ("left", F.explode_outer) if keep_unmatched else ("inner", F.explode)
+        how = "left" if keep_unmatched else "inner"
         candidates = self._cells.join(located, ["_column", "_row"], how)
-        matched = candidates.withColumn("_match", explode(F.expr(_FIRST_CONTAINING)))
-        found = [f"_match.{name}" for name in ["record_no", *self._labels]]
-        return matched.select(*points.columns, *found)
+        matched = candidates.withColumn("_region", evaluated_once(F.expr(_FIRST_CONTAINING)))
+        if not keep_unmatched:
+            matched = matched.where("_region IS NOT NULL")
+        return matched.select(*points.columns, "_region.*")
 
     def _cell(self, coordinate: str) -> str:
         return _cell(coordinate, self._cell_size)
@@ -76,8 +83,8 @@ class RegionIndex:
             "*", f"IF({leaves_column}, IF(x1 > x2, y1, y2), NULL) AS exit_y"
         )
         # Every later step stays within a grid column, so this is the last shuffle.
-        touched = pieces.repartition("_column").groupBy("_column", "_row", *_RING, *self._labels)
-        touched = touched.agg(
+        pieces = pieces.repartition(_INDEX_PARTITIONS, "_column")
+        touched = pieces.groupBy("_column", "_row", *_RING, *self._labels).agg(
             F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
             F.expr(f"count_if(exit_y IS NOT NULL AND {self._cell('y2')} = _row) AS exits"),
         )
@@ -98,13 +105,20 @@ class RegionIndex:
         )
 
     def _polygons_by_cell(self, rings: DataFrame) -> DataFrame:
-        """One row per cell, with the polygons that may contain a point in it, in record order."""
+        """One row per cell, with its region if that is certain, or else the polygons to try."""
         polygons = rings.groupBy("_column", "_row", "record_no", "polygon_no", *self._labels).agg(
             F.expr("collect_list(IF(edges IS NULL, NULL, struct(within, edges))) AS rings"),
             F.expr("min(ring_no) = 0 AND bool_and(within OR edges IS NOT NULL) AS possible"),
         )
-        in_order = F.sort_array(F.collect_list(F.struct("record_no", *self._labels, "rings")))
-        return polygons.where("possible").groupBy("_column", "_row").agg(in_order.alias("_polygons"))
+        polygon = F.struct(F.struct("record_no", *self._labels).alias("region"), "rings")
+        by_cell = polygons.where("possible").groupBy("_column", "_row")
+        cells = by_cell.agg(F.sort_array(F.collect_list(polygon)).alias("polygons"))
+        return cells.selectExpr(
+            "_column",
+            "_row",
+            "IF(size(polygons[0].rings) = 0, polygons[0].region, NULL) AS _certain",
+            "IF(size(polygons[0].rings) = 0, NULL, polygons) AS _polygons",
+        )
 
 
 def nearest_region(

@@ -13,6 +13,7 @@ from fleetlens.plans.accidents.forecasts import (
     city_product_rate_forecasts,
     city_rate_lag_features,
     city_rate_year_ahead,
+    forecast_accuracy_by_product,
     monthly_rate_forecast,
     rate_autoregression_coefficients,
     rate_forecast_backtest,
@@ -31,6 +32,7 @@ from fleetlens.plans.accidents.rates import (
     accident_rates_by_dimension,
     accident_totals_upsert,
     latest_rate_per_series,
+    standardized_city_rates,
 )
 from fleetlens.plans.accidents.spread import (
     approx_rate_quartiles,
@@ -52,6 +54,7 @@ __all__ = [
     "city_rate_year_ahead",
     "clean_accident_reports",
     "exact_train_test_split",
+    "forecast_accuracy_by_product",
     "holdout_r2_by_product",
     "iterative_rate_outlier_trim",
     "latest_rate_per_series",
@@ -67,4 +70,5 @@ __all__ = [
     "ridge_interaction_model",
     "ridge_rate_coefficients",
     "score_new_reports",
+    "standardized_city_rates",
 ]

@@ -11,6 +11,7 @@ from fleetlens.plans.accidents.models import random_holdout
 from fleetlens.plans.accidents.rates import rates_by_dimension
 from fleetlens.plans.accidents.spread import product_boxes
 from fleetlens.plans.deliveries import ACCIDENT_CSV, ACCIDENT_FEED
+from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import feed_records
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.workspace import materialize
@@ -25,17 +26,19 @@ def accident_analysis_job(
     `monthly_forecast`, `rate_model` and `test_predictions`, and returns a one-row summary.
     """
     raw = feed_records(spark, source, ACCIDENT_FEED, ACCIDENT_CSV, files)
-    checked = materialize(check_reports(raw).drop(*ACCIDENT_CSV))
+    checked = materialize(check_reports(raw).drop(*map(str.lower, ACCIDENT_CSV)))
     clean = kept_reports(checked)
 
     results = OutputFolder(spark, output)
-    results.publish("rates", rates_by_dimension(clean))
-    results.publish("product_boxes", product_boxes(clean))
-    forecast = results.publish("monthly_forecast", history_with_forecast(clean)).where("is_forecast")
-    predicted, model, score = random_holdout(clean, "record_id")
-    results.publish("rate_model", model.coefficients())
-    results.publish("test_predictions", predicted.where("NOT is_train").drop("is_train"))
+    _, _, months, score = side_by_side(
+        spark,
+        lambda: results.publish("rates", rates_by_dimension(clean)),
+        lambda: results.publish("product_boxes", product_boxes(clean)),
+        lambda: results.publish("monthly_forecast", history_with_forecast(clean)),
+        lambda: _publish_model(clean, results),
+    )
 
+    forecast = months.where("is_forecast")
     next_month = forecast.select(F.struct("month_ending", "accident_rate")).scalar()
     totals = clean.agg(
         F.count("*").alias("clean_reports"),
@@ -50,3 +53,11 @@ def accident_analysis_job(
         F.floor(F.col("clean_reports") * TRAIN_FRACTION).alias("train_reports"),
         F.lit(score).cast("double").alias("test_r2"),
     )
+
+
+def _publish_model(clean: DataFrame, results: OutputFolder) -> float | None:
+    """Write the model and its predictions for the test reports, and return its R² on those."""
+    predicted, model, score = random_holdout(clean, "record_id")
+    results.publish("rate_model", model.coefficients())
+    results.publish("test_predictions", predicted.where("NOT is_train").drop("is_train"))
+    return score

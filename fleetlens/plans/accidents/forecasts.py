@@ -72,6 +72,24 @@ def rate_forecast_backtest(
     )
 
 
+def forecast_accuracy_by_product(
+    spark: SparkSession, source: str, *, order: int = ORDER, min_months: int = 24
+) -> DataFrame:
+    """Sum up the backtest, to show for which products the forecast is worth using.
+
+    `bias` is the mean of forecast minus actual rate, and `mean_error` the mean absolute error. A
+    `relative_error` below 1 means that the forecast beats repeating the month before.
+    """
+    backtest = rate_forecast_backtest(spark, source, order=order, min_months=min_months)
+    errors = backtest.dropna().groupBy("product").agg(
+        F.count("*").alias("forecasts"),
+        F.expr("avg(forecast_rate - actual_rate) AS bias"),
+        F.expr("avg(abs(forecast_rate - actual_rate)) AS mean_error"),
+        F.expr("avg(abs(naive_rate - actual_rate)) AS naive_error"),
+    )
+    return errors.withColumn("relative_error", F.try_divide("mean_error", "naive_error"))
+
+
 def city_rate_lag_features(spark: SparkSession, source: str, *, order: int = ORDER) -> DataFrame:
     """Each city's monthly accident rate beside the preceding ones, ready for other models."""
     return lag_features(_series(spark, source, "city"), ["city"], *_SERIES, order)

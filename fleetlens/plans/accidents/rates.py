@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import rate_per
 from fleetlens.operators.aggregates import by_each_dimension, pooled_rate
+from fleetlens.operators.joins import Lookup
 from fleetlens.operators.series import last_observation
 from fleetlens.plans.accidents.cleaning import check_reports, clean_accident_reports, kept_reports
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable, upsert_by
-from fleetlens.sources.workspace import checkpoint_with
+from fleetlens.sources.versioned import combine_by
+from fleetlens.sources.workspace import checkpoint, checkpoint_with
 
 _DIMENSIONS = {"month": "month_ending", "segment": "segment", "city": "city", "product": "product"}
 
 _CITY_MONTH = ["month_ending", "city"]
 _CITY_MONTH_TOTALS = (
-    "month_ending date, city int, accidents bigint, miles double, accident_rate double, "
-    "first_rate double, batches bigint"
+    "month_ending date, city int, accidents bigint, miles double, "
+    "first_rate double, batches bigint, first_batch int"
 )
 
 
@@ -55,6 +56,30 @@ def accident_rate_cube(spark: SparkSession, source: str) -> DataFrame:
     return with_accident_rate(finest.cube(*keys).agg(*sums))
 
 
+def standardized_city_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Compare each city's accidents with what its mix of segments and products would lead to.
+
+    A city's plain rate is high if it merely drives many miles on risky products.
+    `expected_accidents` applies the overall rate of each segment and product to the city's miles,
+    so an `accident_ratio` above 1 is down to the city itself. It is null if none are expected.
+    """
+    mix = ["segment", "product"]
+    cells = checkpoint(clean_accident_reports(spark, source).groupBy("city", *mix).agg(*exposure_totals()))
+    usual = cells.groupBy(*mix).agg((F.sum("accidents") / F.sum("miles")).alias("per_mile"))
+    cities = (
+        Lookup.computed(usual)
+        .join(cells, mix)
+        .groupBy("city")
+        .agg(
+            F.sum("accidents").alias("accidents"),
+            F.sum("miles").alias("miles"),
+            F.expr("sum(per_mile * miles) AS expected_accidents"),
+        )
+    )
+    ratio = F.try_divide("accidents", "expected_accidents")
+    return with_accident_rate(cities).withColumn("accident_ratio", ratio)
+
+
 def latest_rate_per_series(spark: SparkSession, source: str) -> DataFrame:
     """The last reported month and its accident rate for every segment, city and product."""
     keys = ["segment", "city", "product"]
@@ -72,27 +97,22 @@ def accident_totals_upsert(
     the last year applied, so a rerun carries on after it and never applies a year twice.
     `first_rate` is the rate as first published, and `batches` how often the row was written.
     """
-    table = OutputFolder(spark, output).table(
-        "city_month_accidents", _CITY_MONTH_TOTALS, upsert_by(*_CITY_MONTH)
+    restate = combine_by(
+        _CITY_MONTH,
+        *[F.sum(name).alias(name) for name in ("accidents", "miles", "batches")],
+        F.min_by("first_rate", "first_batch").alias("first_rate"),
+        F.min("first_batch").alias("first_batch"),
     )
-    raw = table_scan(spark, source, "accident_reports").withColumn("batch", F.year("received_on"))
-    pending = kept_reports(check_reports(raw.where(F.col("batch") > table.version())))
-    totals, found = checkpoint_with(
-        pending.groupBy("batch", *_CITY_MONTH).agg(*exposure_totals()), years=F.collect_set("batch")
+    table = OutputFolder(spark, output).table("city_month_accidents", _CITY_MONTH_TOTALS, restate)
+    year = F.year("received_on")
+    pending = table_scan(spark, source, "accident_reports").where(year > table.version())
+    by_batch = kept_reports(check_reports(pending)).groupBy(year.alias("first_batch"), *_CITY_MONTH)
+    updates = by_batch.agg(*exposure_totals()).withColumns(
+        {"first_rate": rate_per("accidents", "miles"), "batches": F.lit(1).cast("bigint")}
     )
-    for year in sorted(found["years"]):
-        _upsert_totals(table, totals.where(F.col("batch") == year), year)
-    return table.read()
-
-
-def _upsert_totals(table: VersionedTable, batch: DataFrame, version: int) -> None:
-    paired = batch.alias("new").join(table.read().alias("old").hint("merge"), _CITY_MONTH, "left")
-    merged = paired.selectExpr(
-        *_CITY_MONTH,
-        "new.accidents + coalesce(old.accidents, 0) AS accidents",
-        "new.miles + coalesce(old.miles, 0) AS miles",
-        "old.first_rate",
-        "coalesce(old.batches, 0) + 1 AS batches",
+    updates, found = checkpoint_with(updates, batches=F.collect_set("first_batch"))
+    for batch in sorted(found["batches"]):
+        table.commit(updates.where(F.col("first_batch") == batch), batch)
+    return with_accident_rate(table.read()).select(
+        *_CITY_MONTH, "accidents", "miles", "accident_rate", "first_rate", "batches"
     )
-    first_rate = F.coalesce("first_rate", "accident_rate")
-    table.commit(with_accident_rate(merged).withColumn("first_rate", first_rate), version)

@@ -66,6 +66,15 @@ ACCIDENT_RATE_CUBE = f"""
         count(*) AS reports, {TOTALS}
     FROM {CLEAN} GROUP BY CUBE (report_year, segment, city, product) HAVING reports > 0"""
 
+STANDARDIZED_CITY_RATES = f"""
+    SELECT city, sum(reported_accidents)::BIGINT AS accidents, sum(miles) AS miles,
+        sum(expected) AS expected_accidents, {_RATE} AS accident_rate,
+        accidents / nullif(expected_accidents, 0) AS accident_ratio
+    FROM (
+        SELECT *, miles * sum(reported_accidents) OVER mix / sum(miles) OVER mix AS expected
+        FROM {CLEAN} WINDOW mix AS (PARTITION BY segment, product))
+    GROUP BY city"""
+
 LATEST_RATE_PER_SERIES = f"""
     SELECT segment, city, product, month_ending, {_RATE} AS accident_rate,
         count(*) OVER series AS months

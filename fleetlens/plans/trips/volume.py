@@ -21,8 +21,7 @@ from fleetlens.plans.trips.selection import (
 )
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import replace_by
-from fleetlens.sources.workspace import checkpoint_with
+from fleetlens.sources.versioned import upsert_by
 
 # The home country, as the city table spells it.
 HOME_COUNTRY = "United State"
@@ -103,13 +102,13 @@ def busy_city_months(spark: SparkSession, source: str) -> DataFrame:
     counts = trips.groupBy("city_uuid", month_start("request_at").alias("month_start")).agg(
         F.count("*").alias("trips")
     )
-    counts, overall = checkpoint_with(counts, mean=F.avg("trips"), trips=F.sum("trips"))
-    return counts.withColumns(
-        {
-            "mean_trips": F.lit(overall["mean"]).cast("double"),
-            "trip_percentage": percent(F.col("trips"), F.lit(overall["trips"])),
-        }
-    ).where("trips > mean_trips")
+    overall = counts.selectExpr("struct(avg(trips) AS mean, sum(trips) AS trips)").scalar()
+    compared = counts.withColumn("overall", overall).select(
+        *counts.columns,
+        F.col("overall.mean").alias("mean_trips"),
+        percent(F.col("trips"), "overall.trips").alias("trip_percentage"),
+    )
+    return compared.where("trips > mean_trips")
 
 
 def city_month_trip_metrics(
@@ -136,7 +135,7 @@ def city_month_trip_metrics(
     )
     metrics = counts.select("*", trips_per_driver(), F.expr("cancelled / trips AS pct_cancelled"))
     table = OutputFolder(spark, output).table(
-        "city_month_metrics", metrics.schema, replace_by("month_start"), ["month_start"]
+        "city_month_metrics", metrics.schema, upsert_by("month_start"), ["month_start"]
     )
     table.commit(metrics)
     return table.read()

@@ -10,6 +10,7 @@ from fleetlens.plans.widgets.geocoding import (
 )
 from fleetlens.plans.widgets.maps import (
     geojson_feature_scan,
+    map_feature_totals,
     state_choropleth_classes,
     widget_grid_classes,
     widget_hotspots,
@@ -26,6 +27,7 @@ from fleetlens.plans.widgets.states import (
     nearest_state_for_unmatched,
     point_state_assignment,
     state_boundary_layer,
+    swapped_coordinate_points,
 )
 from fleetlens.plans.widgets.totals import (
     approx_trimmed_state_totals,
@@ -46,6 +48,7 @@ __all__ = [
     "geocoder_state_codes",
     "geojson_feature_scan",
     "live_reverse_geocoding",
+    "map_feature_totals",
     "merge_state_totals",
     "nearest_state_for_unmatched",
     "point_state_assignment",
@@ -56,6 +59,7 @@ __all__ = [
     "state_totals_with_fallback",
     "state_widget_distribution",
     "state_widget_totals",
+    "swapped_coordinate_points",
     "trim_effect_by_state",
     "two_sided_widget_trim",
     "widget_grid_classes",

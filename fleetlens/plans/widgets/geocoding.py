@@ -9,8 +9,9 @@ from fleetlens.functions.numbers import sum_or_zero
 from fleetlens.operators.filters import has_usable_coordinates, reject_bad_points
 from fleetlens.operators.joins import Lookup, code_lookup
 from fleetlens.operators.quantiles import quantiles, within_cuts
+from fleetlens.operators.skew import for_all_cores
 from fleetlens.plans.widgets.readings import TAIL, point_totals, trimmed
-from fleetlens.plans.widgets.states import state_index, state_names
+from fleetlens.plans.widgets.states import located_and_trimmed, state_index, state_names
 from fleetlens.plans.widgets.totals import export_totals
 from fleetlens.sources.geocoding_service import ANSWER_SCHEMA, Geocoder, over_http
 from fleetlens.sources.sinks import OutputFolder
@@ -74,8 +75,7 @@ def geocoder_polygon_agreement(spark: SparkSession, source: str) -> DataFrame:
 
 def state_totals_with_fallback(spark: SparkSession, source: str) -> DataFrame:
     """State totals by shape, in which a point outside all shapes goes where the geocoder says."""
-    points = trimmed(table_scan(spark, source, "widget_points"))
-    located = state_index(spark, source).join(points, keep_unmatched=True)
+    located = located_and_trimmed(spark, source, keep_unmatched=True)
     # Matched points are summed right away. Only the others keep their id and meet the answers.
     unmatched_id = F.when(F.col("state").isNull(), F.col("point_id")).alias("point_id")
     parts = located.groupBy("state", unmatched_id).agg(F.sum("widgets").alias("widgets"))
@@ -161,7 +161,8 @@ def _areas() -> Column:
 
 
 def _answers(spark: SparkSession, source: str) -> DataFrame:
-    return parse_responses(table_scan(spark, source, "geocode_responses")).distinct()
+    responses = for_all_cores(table_scan(spark, source, "geocode_responses"))
+    return parse_responses(responses).distinct()
 
 
 def _first_states(spark: SparkSession, source: str) -> DataFrame:

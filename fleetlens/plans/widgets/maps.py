@@ -8,11 +8,13 @@ from fleetlens.operators.filters import reject_bad_points
 from fleetlens.operators.grid import connected_cells
 from fleetlens.operators.joins import code_lookup
 from fleetlens.operators.quantiles import quantile_class, quantiles, within_cuts
+from fleetlens.operators.spatial import RegionIndex
 from fleetlens.plans.deliveries import WIDGET_CSV, WIDGET_FEED
 from fleetlens.plans.widgets.readings import CLASS_QUANTILES, point_totals, trim_profile, trimmed
-from fleetlens.plans.widgets.states import state_index
+from fleetlens.plans.widgets.states import located_and_trimmed, state_index
 from fleetlens.plans.widgets.totals import export_totals, exported_totals, region_totals
-from fleetlens.sources.boundaries import with_shape_measures
+from fleetlens.session import side_by_side
+from fleetlens.sources.boundaries import ring_edges, shape_vertices, with_shape_measures
 from fleetlens.sources.csv_files import feed_records
 from fleetlens.sources.geojson import geojson_scan
 from fleetlens.sources.postal_codes import us_state_codes
@@ -52,12 +54,27 @@ def geojson_feature_scan(spark: SparkSession, source: str, output: str | None =
 
 def state_choropleth_classes(spark: SparkSession, source: str) -> DataFrame:
     """Give each map feature its state's trimmed total in millions, and one of seven classes."""
-    points = trimmed(table_scan(spark, source, "widget_points"))
-    totals = region_totals(points, state_index(spark, source))
+    totals = region_totals(located_and_trimmed(spark, source))
     codes = table_scan(spark, source, "state_codes")
     return choropleth_table(totals, codes, _features(spark, source)).select(*_CLASSED_FEATURE)
 
 
+def map_feature_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Sum the trimmed widgets by the map's own outlines, for regions that exist only as GeoJSON.
+
+    A point counts for the first feature that strictly contains it, by file name and position.
+    """
+    identity = F.struct("map_file", "feature_no", "feature_id").alias("record_no")
+    edges = ring_edges(shape_vertices(_features(spark, source).select(identity, "shape")))
+    outlines, points = side_by_side(
+        spark,
+        lambda: RegionIndex(edges, []),
+        lambda: trimmed(table_scan(spark, source, "widget_points")),
+    )
+    totals = outlines.join(points).groupBy("record_no").agg(*point_totals())
+    return totals.select("record_no.*", "points", "total_widgets")
+
+
 def widget_map_job(
     spark: SparkSession,
     source: str,
@@ -73,14 +90,18 @@ def widget_map_job(
     `state_totals.csv` and, from that file, `map_data` with shapes and class edges.
     """
     points = materialize(feed_records(spark, source, WIDGET_FEED, WIDGET_CSV, files))
+    usable, rejected = reject_bad_points(points)
     results = OutputFolder(spark, output)
-    profile, cut = trim_profile(points)
+    (profile, cut), states, _ = side_by_side(
+        spark,
+        lambda: trim_profile(points),
+        lambda: state_index(spark, source),
+        lambda: results.publish("rejected_points", rejected),
+    )
     results.publish("widget_profile", profile)
-    usable, rejected = reject_bad_points(points)
-    results.publish("rejected_points", rejected)
 
     kept = usable.where(within_cuts("widgets", high=cut))
-    export_totals(region_totals(kept, state_index(spark, source)), results)
+    export_totals(region_totals(states.join(kept)), results)
     codes = us_state_codes(spark) if us_codes else table_scan(spark, source, "state_codes")
     classed = choropleth_table(exported_totals(results), codes, _features(spark, source))
     return results.publish("map_data", classed).select(*_CLASSED_FEATURE)

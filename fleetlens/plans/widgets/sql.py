@@ -99,6 +99,11 @@ STATE_BOUNDARY_LAYER = f"""
 POINT_STATE_ASSIGNMENT = f"""
     SELECT point_id, record_no, state FROM {located("widget_points")} WHERE state IS NOT NULL"""
 
+_SWAPPED = f"""(
+    SELECT point_id, lng AS lat, lat AS lng FROM {located("widget_points")} WHERE state IS NULL)"""
+
+SWAPPED_COORDINATE_POINTS = f"SELECT * EXCLUDE record_no FROM {located(_SWAPPED)} WHERE state NOTNULL"
+
 NEAREST_STATE_FOR_UNMATCHED = f"""
     WITH feet AS (
         SELECT point_id, lng, lat, edges.*, greatest(0, least(1,
@@ -210,17 +215,31 @@ _FEATURES = """(
             CASE WHEN (body ->> 'type') = 'FeatureCollection' THEN body -> '$.features[*]' END
         END AS features FROM map_files))"""
 
+_SHAPES = f"""(
+    SELECT *, feature ->> '$.geometry.type' AS geometry_type,
+        CASE geometry_type WHEN 'MultiPolygon' THEN feature ->> '$.geometry.coordinates'
+            WHEN 'Polygon' THEN '[' || (feature ->> '$.geometry.coordinates') || ']'
+            ELSE '[]' END::JSON::DOUBLE[][][][] AS shape
+    FROM {_FEATURES})"""
+
+MAP_FEATURE_TOTALS = f"""
+    WITH state_layer AS (
+        SELECT *, row_number() OVER (ORDER BY map_file, feature_no) AS record_no,
+            feature ->> 'id' AS state_name
+        FROM {_SHAPES}),
+    state_vertices AS (
+        SELECT record_no, polygon_no, ring_from_1 - 1 AS ring_no, vertex_no, xy[1] lng, xy[2] lat
+        FROM state_layer, unnest(shape) WITH ORDINALITY p(polygon, polygon_no),
+            unnest(polygon) WITH ORDINALITY r(ring, ring_from_1),
+            unnest(ring) WITH ORDINALITY v(xy, vertex_no))
+    SELECT map_file, feature_no, state AS feature_id, count(*) points, sum(widgets) total_widgets
+    FROM {located(_trimmed())} JOIN state_layer USING (record_no) GROUP BY ALL"""
+
 GEOJSON_FEATURE_SCAN = f"""
-    WITH shapes AS (
-        SELECT *, feature ->> '$.geometry.type' AS geometry_type,
-            CASE geometry_type WHEN 'MultiPolygon' THEN feature ->> '$.geometry.coordinates'
-                WHEN 'Polygon' THEN '[' || (feature ->> '$.geometry.coordinates') || ']'
-                ELSE '[]' END::JSON::DOUBLE[][][][] AS shape
-        FROM {_FEATURES}),
-    positions AS (
+    WITH positions AS (
         SELECT *, [xy[1] FOR xy IN flatten(flatten(shape))] AS lngs,
             [xy[2] FOR xy IN flatten(flatten(shape))] AS lats
-        FROM shapes)
+        FROM {_SHAPES})
     SELECT map_file, feature_no, feature ->> 'id' AS feature_id,
         feature ->> '$.properties.name' AS feature_name, geometry_type,
         len(shape) AS polygons, len(flatten(shape)) AS rings, len(lngs) AS vertices,

@@ -1,11 +1,16 @@
 """The states' shapes, and which state a point lies in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.filters import reject_bad_points
+from fleetlens.operators.filters import has_usable_coordinates
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.quantiles import quantiles, within_cuts
 from fleetlens.operators.spatial import RegionIndex, nearest_region
+from fleetlens.plans.widgets.readings import TAIL
+from fleetlens.session import side_by_side
 from fleetlens.sources.boundaries import boundary_layer, ring_edges, with_shape_measures
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
@@ -21,6 +26,29 @@ def state_index(spark: SparkSession, source: str) -> RegionIndex:
     return RegionIndex(_state_edges(spark, source), ["state"])
 
 
+def located_points(spark: SparkSession, source: str, keep_unmatched: bool = False) -> DataFrame:
+    """The widget points with their `record_no` and `state`."""
+    return state_index(spark, source).join(table_scan(spark, source, "widget_points"), keep_unmatched)
+
+
+def located_with_cuts(
+    spark: SparkSession, source: str, probabilities: Sequence[float], keep_unmatched: bool = False
+) -> tuple[DataFrame, list[float | None]]:
+    """`located_points`, and quantiles of all widgets, whether in a state or not."""
+    located, cuts = side_by_side(
+        spark,
+        lambda: located_points(spark, source, keep_unmatched),
+        lambda: quantiles(table_scan(spark, source, "widget_points"), "widgets", probabilities),
+    )
+    return located, cuts
+
+
+def located_and_trimmed(spark: SparkSession, source: str, keep_unmatched: bool = False) -> DataFrame:
+    """`located_points` with finite widgets, except the upper tail."""
+    located, (cut,) = located_with_cuts(spark, source, [1 - TAIL], keep_unmatched)
+    return located.where(within_cuts("widgets", high=cut))
+
+
 def state_boundary_layer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Assemble the vertices into one shape per state, stored as `state_shapes`, and measure it.
 
@@ -36,21 +64,30 @@ def state_boundary_layer(spark: SparkSession, source: str, output: str | None =
 
 def point_state_assignment(spark: SparkSession, source: str) -> DataFrame:
     """Give every point the first state that strictly contains it, and drop those in none."""
-    located = state_index(spark, source).join(table_scan(spark, source, "widget_points"))
-    return located.select("point_id", "record_no", "state")
+    return located_points(spark, source).select("point_id", "record_no", "state")
 
 
 def nearest_state_for_unmatched(
     spark: SparkSession, source: str, *, reach: float = 0.5
 ) -> DataFrame:
     """Recover coastal and border points that lie in no state but within `reach` degrees of one."""
-    usable, _ = reject_bad_points(table_scan(spark, source, "widget_points"))
-    edges = _state_edges(spark, source)
-    located = RegionIndex(edges, []).join(usable, keep_unmatched=True)
-    nearest = nearest_region(located.where("record_no IS NULL"), "point_id", edges, ["state"], reach)
+    located = located_points(spark, source, keep_unmatched=True)
+    unmatched = located.where(F.isnull("state") & has_usable_coordinates())
+    nearest = nearest_region(unmatched, "point_id", _state_edges(spark, source), ["state"], reach)
     return nearest.select("point_id", "state", "distance")
 
 
+def swapped_coordinate_points(spark: SparkSession, source: str) -> DataFrame:
+    """Recover points that lie in no state but would with latitude and longitude exchanged.
+
+    `lat` and `lng` are returned the right way round.
+    """
+    states = state_index(spark, source)
+    located = states.join(table_scan(spark, source, "widget_points"), keep_unmatched=True)
+    swapped = located.where("state IS NULL").selectExpr("point_id", "lng AS lat", "lat AS lng")
+    return states.join(swapped).drop("record_no")
+
+
 def _state_edges(spark: SparkSession, source: str) -> DataFrame:
     edges = ring_edges(table_scan(spark, source, "state_vertices"))
     return Lookup.stored(state_names(spark, source)).join(edges, ["record_no"])

@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite_or_null, is_finite, sum_or_zero
 from fleetlens.operators.aggregates import merge_totals, with_empty_groups
 from fleetlens.operators.filters import first_reason, has_usable_coordinates, reject_bad_points
-from fleetlens.operators.quantiles import grouped_quantiles, quantiles, within_cuts
-from fleetlens.operators.spatial import RegionIndex
+from fleetlens.operators.quantiles import grouped_quantiles, within_cuts
 from fleetlens.operators.splits import hash_sample
-from fleetlens.plans.widgets.readings import SKETCH_ACCURACY, TAIL, point_totals, trimmed
-from fleetlens.plans.widgets.states import state_index, state_names
+from fleetlens.plans.widgets.readings import SKETCH_ACCURACY, TAIL, point_totals
+from fleetlens.plans.widgets.states import (
+    located_and_trimmed,
+    located_points,
+    located_with_cuts,
+    state_names,
+)
+from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import csv_scan
 from fleetlens.sources.sinks import OutputFolder, csv_sink
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import replace_by
+from fleetlens.sources.versioned import upsert_by
 from fleetlens.sources.workspace import checkpoint, materialize
 
 TOTALS_FILE = "state_totals.csv"
 
 
-def region_totals(points: DataFrame, states: RegionIndex) -> DataFrame:
+def region_totals(located: DataFrame) -> DataFrame:
     """The `total_widgets` of each state that has a point."""
-    return states.join(points).groupBy("state").agg(F.sum("widgets").alias("total_widgets"))
+    return located.groupBy("state").agg(F.sum("widgets").alias("total_widgets"))
 
 
 def export_totals(totals: DataFrame, results: OutputFolder) -> None:
@@ -39,19 +44,20 @@ def state_widget_totals(spark: SparkSession, source: str, output: str | None = N
 
     Points with unusable coordinates are reported as `rejected_points` and do not stop the job.
     """
-    points = table_scan(spark, source, "widget_points")
     results = OutputFolder(spark, output)
-    _, rejected = reject_bad_points(points)
-    results.publish("rejected_points", rejected)
-    totals = checkpoint(region_totals(trimmed(points), state_index(spark, source)))
+    _, rejected = reject_bad_points(table_scan(spark, source, "widget_points"))
+    _, totals = side_by_side(
+        spark,
+        lambda: results.publish("rejected_points", rejected),
+        lambda: checkpoint(region_totals(located_and_trimmed(spark, source))),
+    )
     export_totals(totals, results)
     return totals
 
 
 def widget_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Account for every point and widget between the raw readings and the state totals."""
-    points = table_scan(spark, source, "widget_points")
-    (cut,) = quantiles(points, "widgets", [1 - TAIL])
+    located, (cut,) = located_with_cuts(spark, source, [1 - TAIL], keep_unmatched=True)
     widgets = finite_or_null(F.col("widgets"))
     outcomes = {
         "no_widgets": widgets.isNull(),
@@ -60,7 +66,6 @@ def widget_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         "unmatched": F.col("state").isNull(),
         "matched": F.lit(True),
     }
-    located = state_index(spark, source).join(points, keep_unmatched=True)
     totals = located.groupBy(first_reason(outcomes).alias("outcome")).agg(
         F.count("*").alias("points"), F.sum(widgets).alias("total_widgets")
     )
@@ -85,10 +90,10 @@ def state_widget_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def trim_effect_by_state(spark: SparkSession, source: str, *, tail: float = TAIL) -> DataFrame:
     """Each state's total without a trim, with the upper trim and with both."""
-    low, high = quantiles(table_scan(spark, source, "widget_points"), "widgets", [tail, 1 - tail])
+    located, (low, high) = located_with_cuts(spark, source, [tail, 1 - tail])
     not_low, not_high = within_cuts("widgets", low=low), within_cuts("widgets", high=high)
     widgets = F.col("widgets")
-    by_state = _located_readings(spark, source).groupBy("state")
+    by_state = located.where(is_finite("widgets")).groupBy("state")
     return by_state.agg(
         F.sum(widgets).alias("raw_total"),
         sum_or_zero(F.when(not_high, widgets)).alias("upper_trim_total"),
@@ -107,7 +112,7 @@ def merge_state_totals(spark: SparkSession, source: str, output: str | None = No
     quarter = F.trunc(F.col("observed_at").cast("date"), "quarter").alias("quarter")
     totals = _located_readings(spark, source).groupBy(quarter, "state").agg(*point_totals())
     table = OutputFolder(spark, output).table(
-        "quarter_totals", totals.schema, replace_by("quarter"), ["quarter"]
+        "quarter_totals", totals.schema, upsert_by("quarter"), ["quarter"]
     )
     table.commit(totals)
     stored = table.read().selectExpr("state", "1 AS batches", "points", "total_widgets")
@@ -119,10 +124,10 @@ def approx_trimmed_state_totals(
 ) -> DataFrame:
     """State totals that are exact for a trim cut which is estimated in a single pass."""
     readings = table_scan(spark, source, "widget_points").where(is_finite("widgets"))
-    cut = readings.agg(F.percentile_approx("widgets", 1 - TAIL, accuracy)).first()[0]
+    estimate = readings.agg(F.percentile_approx("widgets", 1 - TAIL, accuracy))
+    located, (cut,) = side_by_side(spark, lambda: _located_readings(spark, source), estimate.first)
     kept = within_cuts("widgets", high=cut)
-    by_state = state_index(spark, source).join(readings).groupBy("state")
-    return by_state.agg(
+    return located.groupBy("state").agg(
         F.count("*").alias("points"),
         F.lit(cut).cast("double").alias("cut_high"),
         F.count_if(kept).alias("kept_points"),
@@ -137,8 +142,7 @@ def sampled_state_totals(
 
     These are the Horvitz-Thompson estimates for independent sampling.
     """
-    points = trimmed(table_scan(spark, source, "widget_points"))
-    sample = state_index(spark, source).join(hash_sample(points, "point_id", probability, seed))
+    sample = hash_sample(located_and_trimmed(spark, source), "point_id", probability, seed)
     scale = 1 / probability
     estimates = sample.groupBy("state").agg(
         F.count("*").alias("sampled_points"),
@@ -149,5 +153,4 @@ def sampled_state_totals(
 
 
 def _located_readings(spark: SparkSession, source: str) -> DataFrame:
-    readings = table_scan(spark, source, "widget_points").where(is_finite("widgets"))
-    return state_index(spark, source).join(readings)
+    return located_points(spark, source).where(is_finite("widgets"))

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that the jobs run best under. Any other session works too."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -11,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording a Python call site for each column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -18,6 +23,19 @@ _DEFAULTS = {
 def build_session(
     name: str = "fleetlens", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """A session with the settings that the jobs run best under. Any other session works too.
+
+    Without `master`, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order.
+
+    The small stages of one step then use the executors that another leaves idle.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -14,8 +14,12 @@ from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.numbers import looks_numeric, parse_integer
 from fleetlens.functions.text import csv_fields, csv_unquote
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.skew import for_all_cores
 from fleetlens.sources.tables import table_scan
 
+_BEFORE_HEADER = r"\A\x{FEFF}?[\r\n]*+"
+_CHUNK_LINES = 256
+
 # A declared schema: header names, each with the function that types its text, if it is not text.
 CsvSchema = Mapping[str, Callable[[Column], Column] | None]
 
@@ -54,10 +58,12 @@ def upload_records(uploads: DataFrame, schema: CsvSchema) -> DataFrame:
     `malformed`. A line is malformed if it leaves a quote open or has another number of fields than
     the header. Values are null if the line is malformed, the column absent or the field empty.
     """
-    positions = {name: F.array_position("header", name).cast("int") - 1 for name in schema}
-    files = _split_files(uploads).withColumns(positions)
-    lines = _lines(files, "upload_id", "file_name", *schema).where("line_no > 1")
-    texts = lines.withColumns({name: csv_unquote(F.get("fields", name)) for name in schema})
+    positions = [F.array_position("header", name).cast("int") - 1 for name in schema]
+    chunks = _chunks(uploads).withColumn("positions", F.array(*positions))
+    lines = _lines(chunks, "upload_id", "file_name", "positions").where("line_no > 1")
+    texts = lines.withColumns(
+        {name: csv_unquote(F.expr(f"get(fields, positions[{n}])")) for n, name in enumerate(schema)}
+    )
     malformed = F.col("fields").isNull().alias("malformed")
     return texts.select("upload_id", "file_name", "line_no", "line", malformed, *_typed(schema))
 
@@ -82,8 +88,7 @@ def feed_records(
 
 def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     """Per upload and column: the narrowest type that holds all values, and how many are empty."""
-    files = _split_files(uploads)
-    lines = _lines(files, "upload_id")
+    lines = _lines(_chunks(uploads), "upload_id")
     cells = lines.select("upload_id", "line_no", F.posexplode("fields").alias("column_no", "field"))
     cells = cells.withColumn("text", csv_unquote(F.col("field")))
     text, is_header = F.col("text"), F.col("line_no") == 1
@@ -111,22 +116,40 @@ def _typed(schema: CsvSchema) -> list[Column]:
     ]
 
 
-def _split_files(uploads: DataFrame) -> DataFrame:
-    """Each upload with its `lines`, the first being the header, and the names in that `header`."""
-    text = F.regexp_replace("body", r"\A\x{FEFF}?(?:\r?\n)*+|\r(?=\n|\z)", "")
-    files = uploads.select("upload_id", "file_name", F.split(text, "\n").alias("lines"))
-    return files.withColumn("header", F.transform(csv_fields(F.col("lines")[0]), csv_unquote))
+def _chunks(uploads: DataFrame) -> DataFrame:
+    """Uploads cut into numbered chunks of `lines`, each with the names in its file's `header`.
+
+    Chunks let several tasks share a file that is large beside the others.
+    """
+    lines = F.split(F.regexp_replace("body", _BEFORE_HEADER, ""), "\n").alias("lines")
+    starts = f"sequence(1, size(lines), {_CHUNK_LINES})"
+    chunks = uploads.select("upload_id", "file_name", lines).selectExpr(
+        "upload_id",
+        "file_name",
+        "lines[0] AS header",
+        f"transform({starts}, start -> slice(lines, start, {_CHUNK_LINES})) AS chunks",
+    )
+    chunks = chunks.selectExpr("* EXCEPT (chunks)", "posexplode_outer(chunks) AS (chunk_no, lines)")
+    names = F.transform(csv_fields(_without_return("header")), csv_unquote)
+    return for_all_cores(chunks).withColumn("header", names)
 
 
-def _lines(files: DataFrame, *carried: str) -> DataFrame:
+def _lines(chunks: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty line, with its `fields`, which are null if it is malformed."""
-    files = files.withColumn("_width", F.array_size("header"))
-    lines = files.select(*carried, "_width", F.posexplode("lines").alias("_index", "line"))
-    split = evaluated_once(csv_fields(F.col("line")))
-    lines = lines.where("line != ''").withColumn("_fields", split)
+    lines = (
+        chunks.withColumn("width", F.array_size("header"))
+        .select(*carried, "width", "chunk_no", F.posexplode("lines").alias("position", "line"))
+        .where(~F.col("line").isin("", "\r"))
+        .withColumn("line", _without_return("line"))
+        .withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
+    )
     return lines.selectExpr(
         *carried,
-        "_index + 1 AS line_no",
+        f"chunk_no * {_CHUNK_LINES} + position + 1 AS line_no",
         "line",
-        "IF(array_size(_fields) = _width, _fields, NULL) AS fields",
+        "IF(array_size(fields) = width, fields, NULL) AS fields",
     )
+
+
+def _without_return(line: str) -> Column:
+    return F.expr(f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")

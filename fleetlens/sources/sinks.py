@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.sources.versioned import Merge, VersionedTable
-from fleetlens.sources.workspace import fresh_folder
+from fleetlens.sources.workspace import file_system, fresh_folder, scratch_folder
 
 
 class OutputFolder:
@@ -41,7 +41,7 @@ class OutputFolder:
 def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write an aggregated report as one sorted CSV file with a header, replacing its contents."""
     spark = report.sparkSession
-    staging = fresh_folder(spark, "csv")
+    staging = f"{scratch_folder(spark)}/report"
     report.repartition(1).sortWithinPartitions(*order_by).write.csv(
         staging,
         header=True,
@@ -49,13 +49,10 @@ def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    hadoop, config = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    parts, target = hadoop.Path(f"{staging}/part-*"), hadoop.Path(path)
-    staged_files = parts.getFileSystem(config)
-    (part,) = staged_files.globStatus(parts)
-    hadoop.FileUtil.copy(
-        staged_files, part.getPath(), target.getFileSystem(config), target, False, config
-    )
+    staged, parts = file_system(spark, f"{staging}/part-*")
+    (part,) = staged.globStatus(parts)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(staged, part.getPath(), *file_system(spark, path), False, staged.getConf())
 
 
 def scratch_database(spark: SparkSession) -> str:

@@ -9,50 +9,52 @@ new one. Each table has one writer at a time.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION = "_version"
+from fleetlens.operators.aggregates import merge_totals
+from fleetlens.sources.workspace import file_system
 
 # After this many deltas a merged copy is written, so that reading does not slow down over time.
 _MAX_DELTAS = 16
 
-Merge = Callable[[DataFrame], DataFrame]
+# Turns a table's parts, oldest first, into its rows.
+Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
 
 def upsert_by(*key: str) -> Merge:
-    """A batch's row replaces the stored row with the same key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*key, VERSION).columns)
-        newest = rows.groupBy(*key).agg(F.max_by(values, VERSION).alias("_newest"))
-        return newest.select(*key, "_newest.*")
-
-    return merge
-
-
-def replace_by(*key: str) -> Merge:
-    """A batch's rows replace all stored rows that share their key, such as a month."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
-        return rows.join(newest, [*key, VERSION], "left_semi")
+    """A batch's rows replace all stored rows with the same key, be that a row id or a month."""
+
+    def matching(rows: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
+        same = F.expr(" AND ".join(f"this.`{name}` <=> other.`{name}`" for name in on))
+        return rows.alias("this").join(others.alias("other"), same, how)
+
+    def merge(parts: Sequence[DataFrame]) -> DataFrame:
+        oldest, *later = parts
+        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
+        changes = reduce(DataFrame.union, numbered)
+        # The oldest part is most of the table. It is not shuffled while the changes are small.
+        untouched = matching(oldest, changes, [*key], "left_anti")
+        if len(later) > 1:
+            newest = changes.groupBy(*key).agg(F.max("_part").alias("_part"))
+            changes = matching(changes, newest, [*key, "_part"], "left_semi")
+        return untouched.union(changes.drop("_part"))
 
     return merge
 
 
 def add_by(*key: str) -> Merge:
     """A batch's counts and sums are added to the stored ones with the same key."""
+    return partial(merge_totals, by=key)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        measures = rows.drop(*key, VERSION).columns
-        return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
 
-    return merge
+def combine_by(key: Sequence[str], *aggregates: Column) -> Merge:
+    """Rows with the same key are combined by aggregates that also apply to their own results."""
+    return lambda parts: reduce(DataFrame.union, parts).groupBy(*key).agg(*aggregates)
 
 
 class _Folder(NamedTuple):
@@ -81,8 +83,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if len(folders) == 1 or self.merge is None:
             return self._scan(*[folder.path for folder in folders])
-        parts = [self._scan(part.path).withColumn(VERSION, F.lit(part.version)) for part in folders]
-        return self.merge(reduce(DataFrame.union, parts)).select(*self.schema.names)
+        return self.merge([self._scan(folder.path) for folder in folders]).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -112,8 +113,7 @@ class VersionedTable:
 
     def _live_folders(self) -> list[_Folder]:
         """The newest finished full folder, if there is one, and the finished deltas after it."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files, markers = file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
         folders = []
         for marker in files.globStatus(markers) or ():
             path = marker.getPath().toString().rpartition("/")[0]

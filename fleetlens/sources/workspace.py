@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER_KEY = "spark.checkpoint.dir"
@@ -28,6 +29,21 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fleetlens/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Create a new folder in the shared folder, to be removed when the application ends."""
+    path = fresh_folder(spark, "scratch")
+    files, location = file_system(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute an aggregate once and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -46,6 +62,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy is columnar and compressed, and filters are pushed into it.
     """
-    path = fresh_folder(df.sparkSession, "scratch")
+    path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.settings import STREAM_INTERVAL
 from fleetlens.sources.sinks import OutputFolder
-from fleetlens.sources.workspace import materialize
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps its state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -32,24 +33,34 @@ def run_stream(stream: DataFrame, results: OutputFolder, name: str, handle: Batc
 
     Returns once the available input is used up, unless an interval between batches is set.
     """
-
-    def each_batch(batch: DataFrame, number: int) -> None:
-        # Evaluating the batch is what advances the stream's state. That must happen exactly once,
-        # whether `handle` reads the rows several times or, on a replay, not at all.
-        handle(materialize(batch), number)
-
-    spark = stream.sparkSession
-    interval = STREAM_INTERVAL.of(spark)
+    interval = STREAM_INTERVAL.of(stream.sparkSession)
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(each_batch).trigger(**trigger)
-    with _defaults(spark, _STATE_ON_DISK):
-        query = writer.start(checkpointLocation=results.child(f"checkpoints/{name}"))
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    query = writer.start(checkpointLocation=results.child(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_stateful_stream(
+    stream: DataFrame, results: OutputFolder, name: str, handle: BatchHandler
+) -> None:
+    """`run_stream` for a stream that drops duplicates or joins another stream."""
+
+    def advance_then_handle(batch: DataFrame, number: int) -> None:
+        # Evaluating the batch is what advances the stream's state. That must happen once, whether
+        # `handle` reads the rows several times or, on a replay, not at all.
+        batch.persist().count()
+        try:
+            handle(batch, number)
+        finally:
+            batch.unpersist()
+
+    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        run_stream(stream, results, name, advance_then_handle)
+
+
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Let through only the first row of each key, however much later its copies come.
 
@@ -68,7 +79,7 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A stream keeps the ones it starts with."""
+    """Apply, for a while, those of the settings that the session leaves open."""
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])

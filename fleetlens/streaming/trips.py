@@ -19,7 +19,7 @@ from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan, table_stream
 from fleetlens.sources.versioned import add_by, upsert_by
 from fleetlens.sources.workspace import checkpoint_with
-from fleetlens.streaming.runner import first_arrivals, run_stream
+from fleetlens.streaming.runner import first_arrivals, run_stateful_stream
 
 _COMPLETED = "completed_on date, city_uuid string, completed_trips bigint"
 
@@ -45,7 +45,7 @@ def stream_trip_ingest(spark: SparkSession, source: str, output: str | None = No
         marked = flagged.join(batch, ["driver_uuid"], "left").fillna({"is_test_trip": False})
         landed.commit(marked, number)
 
-    run_stream(first_arrivals(trips, "trip_uuid"), results, "trips", land)
+    run_stateful_stream(first_arrivals(trips, "trip_uuid"), results, "trips", land)
     return landed.read()
 
 
@@ -66,7 +66,7 @@ def stream_completed_trips(
         .where((F.col("status") == COMPLETED) & F.col("completed_at").isNotNull())
         .selectExpr("uuid", "driver_uuid", "city_uuid", "CAST(completed_at AS DATE) completed_on")
     )
-    run_stream(first_arrivals(completed, "uuid"), results, "completed_trips", count)
+    run_stateful_stream(first_arrivals(completed, "uuid"), results, "completed_trips", count)
     return counts.read()
 
 
@@ -100,7 +100,7 @@ def stream_city_trips_per_driver(
         days.commit(compared.groupBy(*_CITY_DAY).agg(*added), number)
 
     trips = table_stream(spark, source, "trips").select("uuid", "driver_uuid", "city_uuid", "request_at")
-    run_stream(first_arrivals(trips, "uuid"), results, "city_days", count)
+    run_stateful_stream(first_arrivals(trips, "uuid"), results, "city_days", count)
     return days.read().select("*", trips_per_driver())
 
 
@@ -124,7 +124,7 @@ def stream_driver_cancellation(
         .where("driver_uuid IS NOT NULL AND request_at IS NOT NULL")
         .select("uuid", "driver_uuid", "request_at", has_status(CANCELLED))
     )
-    run_stream(first_arrivals(timed, "uuid"), results, "driver_records", update)
+    run_stateful_stream(first_arrivals(timed, "uuid"), results, "driver_records", update)
     return records.read().selectExpr(
         "driver_uuid",
         "trips",

@@ -14,8 +14,8 @@ from fleetlens.plans.widgets.states import state_index
 from fleetlens.sources.csv_files import upload_records
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_stream
-from fleetlens.sources.versioned import add_by
-from fleetlens.streaming.runner import first_arrivals, run_stream
+from fleetlens.sources.versioned import add_by, combine_by
+from fleetlens.streaming.runner import first_arrivals, run_stateful_stream, run_stream
 
 # A stream has no final quantile, so it is trimmed at the upper cut of an earlier full analysis.
 FIXED_CUT = 9288.83183
@@ -40,13 +40,14 @@ def stream_widget_csv_ingest(
     results = OutputFolder(spark, output)
     points = results.table("uploaded_points", _POINTS)
     quarantine = results.table("quarantined_lines", _LINES)
-    current = results.table("current_uploads", _FILES, _highest_uploads)
+    highest = combine_by(["file_name"], F.max("upload_id").alias("upload_id"))
+    current = results.table("current_uploads", _FILES, highest)
 
     def load(batch: DataFrame, number: int) -> None:
         records = upload_records(batch, WIDGET_CSV)
         quarantine.commit(malformed_lines(records), number)
         points.commit(records.where("NOT malformed"), number)
-        current.commit(_highest_uploads(batch), number)
+        current.commit(highest([batch]), number)
 
     uploads = table_stream(spark, source, "csv_uploads").where(F.col("feed") == WIDGET_FEED)
     run_stream(uploads, results, "uploaded_points", load)
@@ -97,9 +98,5 @@ def stream_geocoded_totals(
     naming_a_state = parsed.where("array_size(areas) > 0").select("point_id", "areas")
     answers = first_arrivals(naming_a_state, "point_id")
     pairs = points.select("point_id", "widgets").join(answers, "point_id")
-    run_stream(pairs, results, "geocoded_totals", add)
+    run_stateful_stream(pairs, results, "geocoded_totals", add)
     return totals.read()
-
-
-def _highest_uploads(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))

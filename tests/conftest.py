@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlens import settings
 from fleetlens.session import build_session
 from fleetlens.sources.tables import SCHEMAS
 from tests import awkward
-from tests.support import add_rows, configured
+from tests.support import AS_IF_HUGE, add_rows, configured
 
 
 @pytest.fixture(scope="session")
@@ -51,14 +50,7 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the ways meant for very large ones."""
-    limits = {
-        settings.BROADCAST_BYTES: 0,
-        settings.MIN_SLICE_ROWS: 40,
-        settings.BIN_PARTS: 4,
-        settings.FILES_PER_BATCH: 1,
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -12,9 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.settings import Setting
+from fleetlens.settings import BIN_PARTS, BROADCAST_BYTES, FILES_PER_BATCH, MIN_SLICE_ROWS, Setting
 from fleetlens.sources.tables import SCHEMAS
 
+# Limits so low that small tables take the ways meant for very large ones.
+AS_IF_HUGE = {BROADCAST_BYTES: 0, MIN_SLICE_ROWS: 40, BIN_PARTS: 4, FILES_PER_BATCH: 1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),

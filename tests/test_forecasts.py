@@ -1,5 +1,6 @@
 from datetime import date
 
+import numpy as np
 import pytest
 
 from fleetlens.operators.autoregression import ar_fit, ar_forecast
@@ -58,6 +59,16 @@ def test_backtest_sees_only_earlier_months(spark, source):
     assert_same_rows(accidents.rate_forecast_backtest(spark, source), expected, TOLERANCE)
 
 
+def test_accuracy_sums_up_the_backtest(spark, awkward_source):
+    expected = []
+    for key, rates in series_by(awkward_source, "product").items():
+        misses = [forecasts(rates.iloc[:n])[0] - rates.iloc[n] for n in range(24, len(rates))]
+        if misses:
+            error, naive = np.abs(misses).mean(), rates.diff().iloc[24:].abs().mean()
+            expected.append((*key, len(misses), np.mean(misses), error, naive, error / naive))
+    assert_same_rows(accidents.forecast_accuracy_by_product(spark, awkward_source), expected, TOLERANCE)
+
+
 def test_degenerate_series_take_the_solution_of_least_norm(spark):
     shapes = {"zero": [0.0] * 13, "flat": [2.0] * 13, "line": list(range(13)), "short": [1.0] * 12}
     rows = [

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetlens.jobs import JOBS
@@ -8,7 +10,7 @@ from fleetlens.plans.accidents import sql as accidents_sql
 from fleetlens.plans.trips import sql as trips_sql
 from fleetlens.plans.widgets import sql as widgets_sql
 from fleetlens.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, sql
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -17,27 +19,33 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-every_job = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name, source):
-    actual, expected = JOBS[name](spark, source).toArrow(), sql(source, STATEMENTS[name])
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    return actual
-
 
-@every_job
-def test_on_the_sample_tables(spark, name, sample_source):
-    assert check(spark, name, sample_source).num_rows > 0
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results to come. Tiny jobs mostly wait, so several run at a time."""
 
+    def run(name, tables, source):
+        session = spark.newSession()
+        with configured(session, AS_IF_HUGE if tables == "awkward" else {}):
+            return JOBS[name](session, source).toArrow()
 
-@every_job
-def test_on_awkward_tables_by_the_ways_for_huge_data(spark, name, awkward_source, as_if_huge):
-    assert check(spark, name, awkward_source).num_rows > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, **case, source=request.getfixturevalue(f"{case['tables']}_source")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, name, empty_source):
-    check(spark, name, empty_source)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(request, results, name, tables):
+    expected = sql(request.getfixturevalue(f"{tables}_source"), STATEMENTS[name])
+    actual = results[name, tables].result()
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
+    assert actual.num_rows > 0 or tables == "empty"

@@ -9,7 +9,7 @@ from fleetlens.plans import trips
 from fleetlens.sources.csv_files import csv_scan
 from fleetlens.sources.sinks import OutputFolder, create_table_as, csv_sink, scratch_database
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import add_by, replace_by, upsert_by
+from fleetlens.sources.versioned import add_by, upsert_by
 from fleetlens.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, frame
 
@@ -39,7 +39,7 @@ def test_batches_merge_and_a_replay_is_ignored(spark, results, merge, expected):
 
 
 def test_a_batch_replaces_whole_partitions(spark, results):
-    table = results.table("pairs", PAIRS, replace_by("key"), ["key"])
+    table = results.table("pairs", PAIRS, upsert_by("key"), ["key"])
     table.commit(frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 3)]))
     table.commit(frame(spark, PAIRS, []))
     table.commit(frame(spark, PAIRS, [("a", 4), ("c", 5)]))
