@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import rate_per
+from fleetlens.operators.skew import one_part_per_core
 
 # 2**14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14
@@ -56,7 +57,8 @@ def approx_distinct_cube(df: DataFrame, by: Sequence[str], entity: str) -> DataF
     Only the finest groups are sketched from rows. The subtotals merge those sketches.
     """
     sketch = F.hll_sketch_agg(F.xxhash64(entity), _SKETCH_BITS)
-    finest = df.groupBy(*by).agg(F.count("*").alias("rows"), sketch.alias("_sketch"))
+    groups = one_part_per_core(df).groupBy(*by)
+    finest = groups.agg(F.count("*").alias("rows"), sketch.alias("_sketch"))
     merged = finest.cube(*by).agg(
         F.sum("rows").alias("rows"), F.hll_union_agg("_sketch").alias("_sketch")
     )

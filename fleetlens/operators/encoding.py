@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class OneHot:
     width: int
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> "OneHot":
+    def fit(cls, df: DataFrame, features: Sequence[str]) -> Self:
         """Learn every level: feature by feature, each ascending in the order of its own type."""
         grouped = df.groupingSets([[name] for name in features], *features)
         found = grouped.agg(F.grouping_id().alias("_feature")).dropna("all", subset=features)

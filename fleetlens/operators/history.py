@@ -26,7 +26,7 @@ def prior_count(
     Unless `inclusive`, only strictly earlier rows count.
     """
     slices = _sliced(df, key, time, condition, like)
-    counted = slices.with_totals(slices.rows, _counts(), inclusive)
+    counted = slices.add_preceding(slices.sums_within(_counts(), inclusive), _counts(), inclusive)
     return counted.select(*df.columns, "rows_so_far", "hits_so_far")
 
 
@@ -46,9 +46,9 @@ def first_n_rate(
     """
     slices = _sliced(df, key, time, condition, like)
     is_early = F.row_number().over(slices.window(row_id)) <= n
-    rows = slices.rows.withColumn("_early_hit", F.when(is_early, F.col("_hit")).otherwise(0))
-    rows = rows.withColumn("_early_hits", slices.sum_within(F.col("_early_hit")))
-    rows = slices.with_totals(rows, _counts())
+    early_hit = F.when(is_early, F.col("_hit")).otherwise(0)
+    rows = slices.sums_within({"_early_hits": early_hit, **_counts()})
+    rows = slices.add_preceding(rows, _counts())
     early_hits = F.col("_early_hits")
     if slices.heavy is not None:
         earliest = first_n_per_key(slices.heavy, [key], [ORDER, row_id], n, "_place")
@@ -78,13 +78,8 @@ def last_n_rate(
     # Each row pushes the one n places back out. Summing the difference costs the same for any n,
     # whereas Spark would add up a sliding frame anew for every row.
     change = F.col("_hit") - F.lag("_hit", n, 0).over(slices.window(row_id))
-    rows = slices.rows.withColumn("_change", change).withColumns(
-        {
-            "_rows": F.least(slices.sum_within(F.lit(1)), F.lit(n)),
-            "_hits": slices.sum_within(F.col("_change")),
-        }
-    )
-    size, hits = F.col("_rows"), F.col("_hits")
+    rows = slices.sums_within({"_rows": F.lit(1), "_hits": change})
+    size, hits = F.least("_rows", F.lit(n)), F.col("_hits")
     if slices.heavy is not None:
         preceding = _preceding_hits(slices.heavy, key, row_id, n)
         rows = rows.join(F.broadcast(preceding), [key, SLICE], "left")

@@ -1,7 +1,8 @@
 """Joins of a large, possibly skewed table with a lookup table of any size."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ class Lookup:
     size: int
 
     @classmethod
-    def stored(cls, rows: DataFrame) -> "Lookup":
+    def stored(cls, rows: DataFrame) -> Self:
         """For rows and columns picked from a stored table. Tiny files need no measuring pass."""
         by_files = cls(rows, stored_bytes(rows) * _FILE_EXPANSION)
         if by_files.is_small:
@@ -36,13 +37,13 @@ class Lookup:
         return cls(rows, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)
 
     @classmethod
-    def computed(cls, rows: DataFrame) -> "Lookup":
+    def computed(cls, rows: DataFrame) -> Self:
         """For rows that take work to produce: they are computed once and measured on the way."""
         rows, measured = checkpoint_with(rows, size=F.sum(row_bytes(rows)))
         return cls(rows, measured["size"] or 0)
 
     @classmethod
-    def local(cls, spark: SparkSession, rows: pa.Table) -> "Lookup":
+    def local(cls, spark: SparkSession, rows: pa.Table) -> Self:
         """For rows that are already in memory, such as a fitted model."""
         return cls(spark.createDataFrame(rows), rows.nbytes + 8 * rows.num_rows * rows.num_columns)
 
@@ -50,9 +51,9 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
-    def view(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
+    def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The same table filtered or renamed, which cannot make it larger."""
-        return Lookup(narrow(self.rows), self.size)
+        return replace(self, rows=narrow(self.rows))
 
     def join(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None

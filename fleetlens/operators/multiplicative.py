@@ -34,7 +34,7 @@ def fit_rate_factors(
         residuals = expected.withColumn("total", F.col(events) - F.col("support"))
         return fit_cells(residuals.where("support > 0"), features, [_DAMPING]).set_index("term")
 
-    margins = cells.select(*features, F.col(exposure).alias("support"), F.col(events).alias("total"))
+    margins = cells.withColumns({"support": F.col(exposure), "total": F.col(events)})
     fitted = _independent_factors(fit_cells(margins, features, [1.0]).set_index("term"))
     for _ in range(_MAX_STEPS):
         model = LinearModel.of(spark, features, fitted.reset_index())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import is_finite
 from fleetlens.operators.histogram import Histogram, refine_bins
+from fleetlens.operators.skew import one_part_per_core
 
 
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
@@ -74,6 +75,15 @@ def grouped_quantiles(
     return refine_bins(df, by, column, mark).groupBy(*by).agg(F.sum("rows").alias("rows"), *found)
 
 
+def approx_quantiles(
+    df: DataFrame, by: Sequence[str], column: str, probabilities: Sequence[float], accuracy: int
+) -> DataFrame:
+    """In one pass: each group's `rows`, and `estimates` that are off by rows / accuracy ranks."""
+    values = one_part_per_core(df.where(is_finite(column)))
+    estimates = F.percentile_approx(column, list(probabilities), accuracy).alias("estimates")
+    return values.groupBy(*by).agg(F.count("*").alias("rows"), estimates)
+
+
 def within_cuts(column: str, low: float | None = None, high: float | None = None) -> Column:
     """Whether a value is finite and lies between the given cuts, ends included.
 

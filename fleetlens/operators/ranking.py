@@ -12,8 +12,8 @@ def row_numbers(
     df: DataFrame, key: str | None, order: Column, name: str, like: DataFrame | None = None
 ) -> DataFrame:
     """Number the rows of each `key`, or all rows, from 1 by `order`, which must be unique."""
-    slices = Slices.of(df, key, order, like)
-    return slices.with_totals(slices.rows, {name: F.lit(1)}).select(*df.columns, name)
+    slices, ones = Slices.of(df, key, order, like), {name: F.lit(1)}
+    return slices.add_preceding(slices.sums_within(ones), ones).select(*df.columns, name)
 
 
 def first_n_per_key(

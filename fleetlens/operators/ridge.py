@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -57,12 +58,13 @@ class LinearModel:
     weights: Lookup
 
     @classmethod
-    def of(cls, spark: SparkSession, features: Sequence[str], fitted: pd.DataFrame) -> "LinearModel":
+    def of(cls, spark: SparkSession, features: Sequence[str], fitted: pd.DataFrame) -> Self:
+        """The model with the weights that `fit_cells` found."""
         table = pa.Table.from_pandas(fitted, preserve_index=False)
         return cls(features, Lookup.local(spark, table))
 
     @classmethod
-    def from_coefficients(cls, features: Sequence[str], stored: DataFrame) -> "LinearModel":
+    def from_coefficients(cls, features: Sequence[str], stored: DataFrame) -> Self:
         """The model whose `coefficients` were stored as a table."""
         weights = stored.selectExpr("concat(feature, '=', level) AS term", "support", "weight")
         return cls(features, Lookup.stored(weights))

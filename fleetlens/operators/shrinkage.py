@@ -1,6 +1,7 @@
 """Predicting a yes-or-no outcome from a key's own record, pulled towards the overall share."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ class ShrunkRate:
     strength: float
 
     @classmethod
-    def fit(cls, train: DataFrame, rows: str, hits: str, outcome: str) -> "ShrunkRate":
+    def fit(cls, train: DataFrame, rows: str, hits: str, outcome: str) -> Self:
         """Choose the strength with the least log loss. `rows` and `hits` precede each `outcome`."""
         length = F.least(F.col(rows), F.lit(_LONG_RECORD))
         scaled_hits = F.round(F.col(hits) * length / F.greatest(F.col(rows), F.lit(1)))
@@ -36,7 +37,7 @@ class ShrunkRate:
         losses = records.agg(
             *[-F.sum(F.col("yes") * F.log(p) + F.col("no") * F.log(1 - p)) for p in chances]
         ).first()
-        return min(zip(candidates, losses), key=lambda pair: round(pair[1] or 0.0, 6))[0]
+        return min(zip(candidates, losses), key=lambda pair: pair[1] or 0.0)[0]
 
     def predict(self, rows: str, hits: str) -> Column:
         """The chance of a hit after `hits` in `rows`, strictly between 0 and 1."""

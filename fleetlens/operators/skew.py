@@ -1,6 +1,6 @@
 """Dividing work evenly. Samples and estimates decide how, never what is computed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.settings import MIN_SLICE_ROWS
 
@@ -27,6 +27,15 @@ def for_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if stored_bytes(df) < cores * _ROW_GROUP_BYTES else df
 
 
+def one_part_per_core(df: DataFrame) -> DataFrame:
+    """Merge input splits, without a shuffle, before building sketches from them.
+
+    A group's sketches all meet in one task, which should get one per core and not one per split.
+    """
+    context = df.sparkSession.sparkContext
+    return df.coalesce(max(context.defaultParallelism, _shuffle_partitions(df.sparkSession)))
+
+
 def slice_sample(df: DataFrame) -> DataFrame | None:
     """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small task's worth.
 
@@ -34,12 +43,14 @@ def slice_sample(df: DataFrame) -> DataFrame | None:
     None if all of `df` fits into one slice.
     """
     spark = df.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 1),
-    )
     rows = df.count()
-    slice_rows = max(rows / (partitions * _SLICES_PER_PARTITION), MIN_SLICE_ROWS.of(spark))
+    slices = _shuffle_partitions(spark) * _SLICES_PER_PARTITION
+    slice_rows = max(rows / slices, MIN_SLICE_ROWS.of(spark))
     if rows <= slice_rows:
         return None
     return df.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,36 +2,43 @@
 
 The rows of a heavy key are cut at sampled values of the ordering column. Even-numbered slices
 hold the rows between two cuts and get an ordinary window. Odd-numbered slices hold the rows that
-equal a cut. Those all tie, so they need no window and stay spread out however many there are.
-What precedes a slice is then added from a small table with one row per slice. Other keys are a
-single slice, and the data is shuffled once.
+equal a cut. Those all tie, so they need no window, and if they are many they are not shuffled.
+What precedes a slice is then added from a small table with one row per slice. Every other key is
+a single slice, and no row is shuffled more than once.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.operators.skew import SAMPLES_PER_SLICE, slice_sample
 
 ORDER = "_order"
 SLICE = "_slice"
-_SPREAD = "_spread"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """`rows` is the input with its slice numbers, and `heavy` the part of it that was cut."""
+    """`rows` is the input with its slice numbers, and `heavy` the part of it that was cut.
+
+    The number of cuts follows from the number of shuffle partitions, so a table with one row per
+    slice or key of `heavy` can be broadcast whatever the size of the data. `has_large_ties` says
+    that the rows on some cut, or those in no slice, are too many for one task.
+    """
 
     rows: DataFrame
-    heavy: DataFrame | None
     keys: list[str]
+    heavy: DataFrame | None = None
+    has_large_ties: bool = False
 
     @classmethod
     def of(
         cls, df: DataFrame, key: str | None, order: Column, like: DataFrame | None = None
-    ) -> "Slices":
+    ) -> Self:
         """Slice the rows of each `key`, or all rows if it is None, by `order`.
 
         Rows with a null key or order belong to no slice. The cuts are sampled from `like` if it
@@ -43,51 +50,51 @@ class Slices:
         cuts = _Cuts.find(sampled, keys, placed)
         rows = df.withColumn(ORDER, order)
         if cuts is None:
-            rows, heavy = rows.withColumn(SLICE, F.when(placed, 0)), None
-        else:
-            heavy = cuts.assign(rows.where(placed & cuts.covers), placed)
-            rows = cuts.assign(rows, placed)
-        needs_no_window = F.col(SLICE).isNull() | on_cut()
-        spread = F.when(needs_no_window, F.spark_partition_id())
-        return cls(rows.withColumn(_SPREAD, spread), heavy, keys)
+            return cls(rows.withColumn(SLICE, F.when(placed, 0)), keys)
+        rows = cuts.assign(rows, placed)
+        return cls(rows, keys, rows.where(placed & cuts.covers), cuts.has_large_ties)
 
     def window(self, *tiebreak: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE, _SPREAD).orderBy(ORDER, *tiebreak)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(ORDER, *tiebreak)
 
-    def sum_within(self, value: Column, inclusive: bool = True) -> Column:
-        """The sum of `value` over the slice's earlier rows, and its tied ones if `inclusive`.
+    def sums_within(self, values: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
+        """The rows with sums over the earlier rows of their slice, and tied ones if `inclusive`.
 
-        It is 0 for rows on a cut, whose ties are accounted for with the preceding slices.
+        The sums are 0 for rows in no slice, and for rows on a cut, which `add_preceding` covers.
         """
-        total = F.sum(value).over(self.window())
-        if not inclusive:
-            ties = self.window().rangeBetween(Window.currentRow, Window.currentRow)
-            total -= F.sum(value).over(ties)
-        return F.when(F.col(_SPREAD).isNull(), total).otherwise(0)
-
-    def with_totals(
-        self, rows: DataFrame, totals: Mapping[str, Column], inclusive: bool = True
+        between_cuts = (F.col(SLICE) % 2).eqNullSafe(0)
+        so_far = self.window()
+        ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+
+        def running(value: Column) -> Column:
+            total = F.sum(value).over(so_far)
+            total = total if inclusive else total - F.sum(value).over(ties)
+            return F.when(between_cuts, total).otherwise(0)
+
+        sums = {name: running(value) for name, value in values.items()}
+        if not self.has_large_ties:
+            return self.rows.withColumns(sums)
+        left_in_place = self.rows.where(~between_cuts).withColumns(dict.fromkeys(sums, F.lit(0)))
+        return self.rows.where(between_cuts).withColumns(sums).union(left_in_place)
+
+    def add_preceding(
+        self, summed: DataFrame, values: Mapping[str, Column], inclusive: bool = True
     ) -> DataFrame:
-        """Add running sums over each whole key to `rows`, which extend `self.rows`."""
-        rows = rows.withColumns(
-            {name: self.sum_within(value, inclusive) for name, value in totals.items()}
-        )
+        """Turn `sums_within` slices into running sums over whole keys."""
         if self.heavy is None:
-            return rows
+            return summed
         in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-        def carried(value: Column) -> Column:
+        def preceding(value: Column) -> Column:
             before = F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0))
             return before + F.when(on_cut(), F.sum(value)).otherwise(0) if inclusive else before
 
-        carry = self.heavy.groupBy(*self.keys, SLICE).agg(
-            F.struct(*[carried(value).alias(name) for name, value in totals.items()]).alias("_carry")
-        )
-        rows = rows.join(F.broadcast(carry), [*self.keys, SLICE], "left")
-        return rows.withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in totals}
-        ).drop("_carry")
+        carried = F.struct(*[preceding(value).alias(name) for name, value in values.items()])
+        per_slice = self.heavy.groupBy(*self.keys, SLICE).agg(carried.alias("_carried"))
+        joined = summed.join(F.broadcast(per_slice), [*self.keys, SLICE], "left")
+        totals = {name: F.expr(f"`{name}` + coalesce(_carried.`{name}`, 0)") for name in values}
+        return joined.withColumns(totals).drop("_carried")
 
 
 def on_cut() -> Column:
@@ -96,32 +103,37 @@ def on_cut() -> Column:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row per heavy key with its sorted cuts. There are no more cuts than slices."""
+    """One row per heavy key with its sorted cuts, of which no key has more than `most`."""
 
     table: DataFrame
     keys: list[str]
     most: int
     covers: Column
+    has_large_ties: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: list[str], placed: Column) -> "_Cuts | None":
+    def find(cls, rows: DataFrame, keys: list[str], placed: Column) -> Self | None:
         sample = slice_sample(rows)
         if sample is None:
             return None
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(ORDER))
+        distinct_cuts = F.sort_array(F.collect_set(F.when(placed, F.col(ORDER))))
         cuts = (
-            sample.where(placed)
-            .withColumn("_position", position)
+            sample.withColumn("_position", position)
             .where(F.col("_position") % SAMPLES_PER_SLICE == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(ORDER)).alias("_cuts"))
+            .agg(distinct_cuts.alias("_cuts"), (F.size(distinct_cuts) < F.count("*")).alias("_tie"))
         )
         found = cuts.toArrow()
-        most = max(map(len, found["_cuts"]), default=0)
-        if most == 0:
+        if found.num_rows == 0:
             return None
-        covers = F.col(keys[0]).isin(found[keys[0]].to_pylist()) if keys else F.lit(True)
-        return cls(rows.sparkSession.createDataFrame(found, cuts.schema), keys, most, covers)
+        return cls(
+            table=rows.sparkSession.createDataFrame(found, cuts.schema).drop("_tie"),
+            keys=keys,
+            most=max(map(len, found["_cuts"])),
+            covers=F.col(keys[0]).isin(found[keys[0]].to_pylist()) if keys else F.lit(True),
+            has_large_ties=any(found["_tie"].to_pylist()),
+        )
 
     def assign(self, rows: DataFrame, placed: Column) -> DataFrame:
         """Add each row's slice number, by a binary search unrolled into projections."""
@@ -135,4 +147,6 @@ class _Cuts:
             step = f"IF(get(_cuts, {further} - 1) <= {ORDER}, {further}, _passed)"
             rows = rows.withColumn("_passed", F.expr(step))
         number = F.expr(f"2 * _passed - IF(get(_cuts, _passed - 1) = {ORDER}, 1, 0)")
-        return rows.withColumn(SLICE, F.when(placed, number)).drop("_cuts", "_passed")
+        # A filter on the slice would grow exponentially if it were pushed down through the search.
+        numbered = rows.withColumn(SLICE, evaluated_once(F.when(placed, number)))
+        return numbered.drop("_cuts", "_passed")

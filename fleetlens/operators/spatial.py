@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.operators.joins import Lookup
 
+# In degrees. Smaller cells make the index larger and leave fewer points near an edge.
+CELL_SIZE = 0.25
+
 # Distances closer to each other than this count as equal.
 DISTANCE_TOLERANCE = 1e-9
 
@@ -51,7 +54,9 @@ class RegionIndex:
     Points are not shuffled as long as the index is small enough to broadcast.
     """
 
-    def __init__(self, edges: DataFrame, labels: Sequence[str], cell_size: float = 0.25) -> None:
+    def __init__(
+        self, edges: DataFrame, labels: Sequence[str], cell_size: float = CELL_SIZE
+    ) -> None:
         """`labels` are the columns of `edges` that describe a record, such as its name."""
         self._cell_size = cell_size
         self._labels = list(labels)
@@ -129,14 +134,14 @@ def nearest_region(
     Of records that are equally near, the lowest wins. A point meets only the edges in the nine
     cells around it, and these are reduced to one row per record before anything is shuffled.
     """
-    padded = reach + 2 * DISTANCE_TOLERANCE
+    padded, cell_size = reach + 2 * DISTANCE_TOLERANCE, max(reach, CELL_SIZE)
     around = _with_cells(
         points.select(point_id, "lng", "lat"),
         (f"lng - {padded!r}D", f"lng + {padded!r}D"),
         (f"lat - {padded!r}D", f"lat + {padded!r}D"),
-        reach,
+        cell_size,
     )
-    nearby = Lookup.computed(_edges_by_cell(edges, reach)).join(around, ["_column", "_row"])
+    nearby = Lookup.computed(_edges_by_cell(edges, cell_size)).join(around, ["_column", "_row"])
     record = ["record_no", *labels]
     distances = (
         nearby.selectExpr(
@@ -169,5 +174,6 @@ def _edges_by_cell(edges: DataFrame, size: float) -> DataFrame:
 def _with_cells(df: DataFrame, xs: tuple[str, str], ys: tuple[str, str], size: float) -> DataFrame:
     """Repeat each row for every cell that the box from `xs` and `ys` overlaps."""
     for name, (low, high) in {"_column": xs, "_row": ys}.items():
-        df = df.selectExpr("*", f"explode(sequence({_cell(low, size)}, {_cell(high, size)})) {name}")
+        cells = f"sequence({_cell(low, size)}, {_cell(high, size)})"
+        df = df.selectExpr("*", f"explode({cells}) AS {name}")
     return df

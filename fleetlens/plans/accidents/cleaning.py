@@ -96,9 +96,8 @@ def accident_outlier_review(spark: SparkSession, source: str) -> DataFrame:
     outliers = _typed(checked.where("reason = 'outlier'"))
     compared = Lookup.computed(peers).join(outliers, peer_group, "left").fillna({"peer_reports": 0})
     expected = (F.col("peer_rate") * F.col("miles") / MILLION).alias("expected_accidents")
-    return compared.select(
-        "row_id", "month_ending", *peer_group, "accident_rate", "peer_reports", "peer_rate", expected
-    )
+    report = ["row_id", "month_ending", *peer_group, "accident_rate"]
+    return compared.select(*report, "peer_reports", "peer_rate", expected)
 
 
 def repeated_accident_reports(spark: SparkSession, source: str) -> DataFrame:

@@ -53,6 +53,6 @@ def exact_train_test_split(
     train_rows = training_size(ids.count(), fraction)
     position = F.col("shuffle_pos")
     is_train = position < train_rows
-    return shuffle_positions(ids, "row_id", seed, "shuffle_pos").withColumns(
-        {"is_train": is_train, "fold": F.when(is_train, contiguous_fold(position, train_rows, folds))}
-    )
+    fold = F.when(is_train, contiguous_fold(position, train_rows, folds))
+    shuffled = shuffle_positions(ids, "row_id", seed, "shuffle_pos")
+    return shuffled.withColumns({"is_train": is_train, "fold": fold})

@@ -97,7 +97,8 @@ def city_rate_lag_features(spark: SparkSession, source: str, *, order: int = ORD
 
 def accident_series_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The months missing from each city and product's series, which a forecast silently skips."""
-    return missing_months(clean_accident_reports(spark, source), ["city", "product"], "month_ending")
+    clean = clean_accident_reports(spark, source)
+    return missing_months(clean, ["city", "product"], "month_ending")
 
 
 def _series(spark: SparkSession, source: str, *by: str) -> DataFrame:

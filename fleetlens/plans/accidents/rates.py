@@ -64,17 +64,14 @@ def standardized_city_rates(spark: SparkSession, source: str) -> DataFrame:
     so an `accident_ratio` above 1 is down to the city itself. It is null if none are expected.
     """
     mix = ["segment", "product"]
-    cells = checkpoint(clean_accident_reports(spark, source).groupBy("city", *mix).agg(*exposure_totals()))
+    clean = clean_accident_reports(spark, source)
+    cells = checkpoint(clean.groupBy("city", *mix).agg(*exposure_totals()))
     usual = cells.groupBy(*mix).agg((F.sum("accidents") / F.sum("miles")).alias("per_mile"))
-    cities = (
-        Lookup.computed(usual)
-        .join(cells, mix)
-        .groupBy("city")
-        .agg(
-            F.sum("accidents").alias("accidents"),
-            F.sum("miles").alias("miles"),
-            F.expr("sum(per_mile * miles) AS expected_accidents"),
-        )
+    by_city = Lookup.computed(usual).join(cells, mix).groupBy("city")
+    cities = by_city.agg(
+        F.sum("accidents").alias("accidents"),
+        F.sum("miles").alias("miles"),
+        F.sum(F.col("per_mile") * F.col("miles")).alias("expected_accidents"),
     )
     ratio = F.try_divide("accidents", "expected_accidents")
     return with_accident_rate(cities).withColumn("accident_ratio", ratio)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import rate_per
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.outliers import box_stats, repeated_fence_trim
+from fleetlens.operators.quantiles import approx_quantiles
 from fleetlens.plans.accidents.cleaning import clean_accident_reports
 from fleetlens.sources.workspace import materialize
 
@@ -27,7 +28,8 @@ def iterative_rate_outlier_trim(spark: SparkSession, source: str) -> DataFrame:
     reports = materialize(clean_accident_reports(spark, source).select(*columns))
     ranges = Lookup.computed(repeated_fence_trim(reports, ["product"], "accident_rate"))
     kept = F.expr("accident_rate BETWEEN kept_low AND kept_high")
-    accidents, miles = (F.sum(F.when(kept, F.col(name))) for name in ("reported_accidents", "miles"))
+    accidents = F.sum(F.when(kept, F.col("reported_accidents")))
+    miles = F.sum(F.when(kept, F.col("miles")))
     by_product = ranges.join(reports, ["product"]).groupBy("product", "rounds")
     return by_product.agg(
         F.count_if(kept).alias("kept"),
@@ -38,10 +40,13 @@ def iterative_rate_outlier_trim(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_rate_quartiles(spark: SparkSession, source: str, *, accuracy: int = 1000) -> DataFrame:
-    """Quartiles of report rates per product and year, in one pass, to a rank error of 1/accuracy."""
-    year = F.year("month_ending").alias("report_year")
-    estimates = F.percentile_approx("accident_rate", [0.25, 0.5, 0.75], accuracy).alias("estimates")
-    groups = clean_accident_reports(spark, source).groupBy("product", year)
-    return groups.agg(F.count("*").alias("reports"), estimates).selectExpr(
-        "* EXCEPT (estimates)", "estimates[0] AS q1", "estimates[1] AS median", "estimates[2] AS q3"
+    """Estimate the quartiles of report rates for each product and year in a single pass."""
+    keys = ["product", "report_year"]
+    clean = clean_accident_reports(spark, source).withColumn("report_year", F.year("month_ending"))
+    return approx_quantiles(clean, keys, "accident_rate", [0.25, 0.5, 0.75], accuracy).selectExpr(
+        *keys,
+        "rows AS reports",
+        "estimates[0] AS q1",
+        "estimates[1] AS median",
+        "estimates[2] AS q3",
     )

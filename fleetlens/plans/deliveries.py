@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.numbers import parse_integer, parse_number
+from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import (
     CsvSchema,
     infer_upload_schemas,
@@ -40,13 +41,17 @@ def accident_csv_ingest(spark: SparkSession, source: str, output: str | None = N
     """
     uploads = latest_uploads(table_scan(spark, source, "csv_uploads"), ACCIDENT_FEED)
     records = upload_records(uploads, ACCIDENT_CSV)
+    well_formed = records.where("NOT malformed").drop("line", "malformed")
     results = OutputFolder(spark, output)
-    loaded = results.publish("raw_reports", records.where("NOT malformed").drop("line", "malformed"))
-    set_aside = results.publish("malformed_lines", malformed_lines(records))
-    place = ["upload_id", "line_no"]
-    return loaded.selectExpr(*place, "false AS malformed", *map(str.lower, ACCIDENT_CSV)).unionByName(
-        set_aside.selectExpr(*place, "true AS malformed"), allowMissingColumns=True
+    loaded, set_aside = side_by_side(
+        spark,
+        lambda: results.publish("raw_reports", well_formed),
+        lambda: results.publish("malformed_lines", malformed_lines(records)),
     )
+    place = ["upload_id", "line_no"]
+    with_values = loaded.selectExpr(*place, "false AS malformed", *map(str.lower, ACCIDENT_CSV))
+    without_values = set_aside.selectExpr(*place, "true AS malformed")
+    return with_values.unionByName(without_values, allowMissingColumns=True)
 
 
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:

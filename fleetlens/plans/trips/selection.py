@@ -48,8 +48,8 @@ def city_clocks(city: DataFrame) -> Lookup:
 
 def with_local_time(trips: DataFrame, city: DataFrame) -> DataFrame:
     """Trips in known cities, with the city's columns and `local_request_at`, which may be null."""
-    located = city_clocks(city).join(trips, ["city_uuid"])
-    return located.withColumn("local_request_at", evaluated_once(to_local_time("request_at", "zone")))
+    local_time = evaluated_once(to_local_time("request_at", "zone"))
+    return city_clocks(city).join(trips, ["city_uuid"]).withColumn("local_request_at", local_time)
 
 
 def trips_per_driver() -> Column:

@@ -154,7 +154,8 @@ DRIVER_CANCELLATION_SCORECARD = f"""
 TOP_CANCELLING_DRIVERS = f"""
     SELECT city_uuid,
         row_number() OVER (
-            PARTITION BY city_uuid ORDER BY sum(cancelled) / count(*) DESC, count(*) DESC, driver_uuid
+            PARTITION BY city_uuid
+            ORDER BY sum(cancelled) / count(*) DESC, count(*) DESC, driver_uuid
         )::INT AS place,
         driver_uuid, count(*) AS trips, avg(cancelled) AS pct_cancelled
     FROM {REAL_TRIPS} WHERE city_uuid IS NOT NULL

@@ -5,9 +5,9 @@ from fleetlens.plans.widgets.geocoding import (
     geocoded_state_totals,
     geocoder_polygon_agreement,
     geocoder_state_codes,
-    live_reverse_geocoding,
     state_totals_with_fallback,
 )
+from fleetlens.plans.widgets.live_geocoding import live_reverse_geocoding
 from fleetlens.plans.widgets.maps import (
     geojson_feature_scan,
     map_feature_totals,

@@ -1,4 +1,4 @@
-"""Finding a point's state from the answers of a reverse geocoder instead of from shapes."""
+"""Finding a point's state from stored answers of a reverse geocoder instead of from shapes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.geocoder import extract_admin_areas, geocoder_results
 from fleetlens.functions.numbers import sum_or_zero
-from fleetlens.operators.filters import has_usable_coordinates, reject_bad_points
+from fleetlens.operators.filters import has_usable_coordinates
 from fleetlens.operators.joins import Lookup, code_lookup
 from fleetlens.operators.quantiles import quantiles, within_cuts
 from fleetlens.operators.skew import for_all_cores
-from fleetlens.plans.widgets.readings import TAIL, point_totals, trimmed
+from fleetlens.plans.widgets.readings import TAIL, trimmed
 from fleetlens.plans.widgets.states import located_and_trimmed, state_index, state_names
 from fleetlens.plans.widgets.totals import export_totals
-from fleetlens.sources.geocoding_service import ANSWER_SCHEMA, Geocoder, over_http
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import upsert_by
 from fleetlens.sources.workspace import checkpoint, materialize
 
-_PLACE = ["lat", "lng"]
-_PLACE_ANSWERS = f"{ANSWER_SCHEMA}, areas array<struct<result_no: int, state: string>>"
+
+def named_areas() -> Column:
+    """The `areas` that a row's `response` names, or null if it is missing or unreadable."""
+    return evaluated_once(extract_admin_areas(geocoder_results("response"))).alias("areas")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Per row: `point_id`, whether it `has_response`, and the `areas` named, null if unreadable.
+    """Per row: `point_id`, whether it `has_response`, and its `named_areas`.
 
     These are a few bytes where a response is kilobytes, so parse before any shuffle.
     """
     has_response = F.col("response").isNotNull().alias("has_response")
-    return responses.select("point_id", has_response, _areas().alias("areas"))
+    return responses.select("point_id", has_response, named_areas())
 
 
 def totals_by_area(answered: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def geocoder_state_codes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def geocoder_polygon_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Count the answered points by the state of their shape and the first one the geocoder names."""
-    answered = _with_answers(table_scan(spark, source, "widget_points"), _first_states(spark, source))
+    """Count answered points by the state of their shape and the first that the geocoder names."""
+    points = table_scan(spark, source, "widget_points")
+    answered = _with_answers(points, _first_states(spark, source))
     located = state_index(spark, source).join(answered, keep_unmatched=True)
     pairs = located.groupBy(F.col("state").alias("polygon_state"), "geocoder_state")
     counts = pairs.agg(F.count("*").alias("points"))
@@ -101,65 +102,19 @@ def geocode_backlog(spark: SparkSession, source: str, output: str | None = None)
     (cut,) = quantiles(points, "widgets", [1 - TAIL])
     kept = within_cuts("widgets", high=cut)
     answers = _answers(spark, source).selectExpr("point_id", "areas IS NOT NULL AS answered")
-    places = _with_answers(points.where(has_usable_coordinates()), answers, "left").groupBy(*_PLACE)
-    status = places.agg(
+    placed = _with_answers(points.where(has_usable_coordinates()), answers, "left")
+    status = placed.groupBy("lat", "lng").agg(
         F.min(F.when(kept, F.col("point_id"))).alias("first_point_id"),
         F.count_if(kept).alias("points"),
         F.sum(F.when(kept, F.col("widgets"))).alias("total_widgets"),
         F.bool_or("answered").alias("answered"),
     )
     backlog = status.where("points > 0 AND answered IS NOT TRUE").selectExpr(
-        "first_point_id", *_PLACE, "points", "total_widgets", "answered IS NOT NULL AS tried"
+        "first_point_id", "lat", "lng", "points", "total_widgets", "answered IS NOT NULL AS tried"
     )
     return OutputFolder(spark, output).publish("backlog", backlog)
 
 
-def live_reverse_geocoding(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    url: str,
-    calls_per_second: float = Geocoder.calls_per_second,
-) -> DataFrame:
-    """Ask a geocoding service for the state of each trimmed point, and total the widgets by state.
-
-    `url` has `{lat}` and `{lng}` placeholders. See `geocode_and_total`.
-    """
-    points = table_scan(spark, source, "widget_points")
-    geocoder = Geocoder(over_http(url), calls_per_second)
-    return geocode_and_total(points, geocoder, OutputFolder(spark, output))
-
-
-def geocode_and_total(points: DataFrame, geocoder: Geocoder, results: OutputFolder) -> DataFrame:
-    """Total the trimmed widgets by the states that a service names, as `state_totals.csv`.
-
-    Each place is asked for once, however many points share it. Answers are kept in
-    `place_answers`, so a rerun asks only for new places and those listed in `failed_calls`.
-    """
-    usable, rejected = reject_bad_points(trimmed(points))
-    results.publish("rejected_points", rejected)
-    places = materialize(usable.groupBy(*_PLACE).agg(*point_totals()))
-    table = results.table("place_answers", _PLACE_ANSWERS, upsert_by(*_PLACE))
-    known = table.read().where("areas IS NOT NULL").hint("merge")
-    fetched = geocoder.answer(places.join(known, _PLACE, "left_anti"))
-    table.commit(fetched.withColumn("areas", _areas()))
-
-    answered = places.join(table.read().hint("merge"), _PLACE)
-    failed = answered.where("areas IS NULL").fillna({"error": "unreadable"})
-    results.publish("failed_calls", failed.select(*places.columns, "error"))
-    by_state = answered.select("points", "total_widgets", F.inline("areas")).groupBy("state")
-    totals = checkpoint(
-        by_state.agg(F.sum("points").alias("results"), F.sum("total_widgets").alias("total_widgets"))
-    )
-    export_totals(totals, results)
-    return totals
-
-
-def _areas() -> Column:
-    return evaluated_once(extract_admin_areas(geocoder_results("response")))
-
-
 def _answers(spark: SparkSession, source: str) -> DataFrame:
     responses = for_all_cores(table_scan(spark, source, "geocode_responses"))
     return parse_responses(responses).distinct()

@@ -8,6 +8,7 @@ from fleetlens.operators.aggregates import with_empty_groups
 from fleetlens.operators.filters import reject_bad_points
 from fleetlens.operators.histogram import Histogram
 from fleetlens.operators.quantiles import (
+    approx_quantiles,
     positions_of,
     quantile_class,
     quantile_trim,
@@ -64,8 +65,9 @@ def trim_profile(points: DataFrame) -> tuple[DataFrame, float | None]:
             F.max(value).alias("maximum"),
         )
 
-    stages = [describe("raw", None, raw_quartiles), describe("trimmed", cut_high, trimmed_quartiles)]
-    profile = points.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    before = describe("raw", None, raw_quartiles)
+    after = describe("trimmed", cut_high, trimmed_quartiles)
+    profile = points.agg(F.array(before, after).alias("stages")).select(F.inline("stages"))
     cuts = {"cut_low": _double(cut_low), "cut_high": _double(cut_high)}
     return profile.withColumns(cuts), cut_high
 
@@ -89,7 +91,8 @@ def widget_quantile_classes(spark: SparkSession, source: str) -> DataFrame:
     """Cut all readings into the map's seven quantile classes and total each class."""
     points = table_scan(spark, source, "widget_points").where(is_finite("widgets"))
     edges = quantiles(points, "widgets", CLASS_QUANTILES)
-    totals = points.groupBy(quantile_class("widgets", edges).alias("map_class")).agg(*point_totals())
+    map_class = quantile_class("widgets", edges).alias("map_class")
+    totals = points.groupBy(map_class).agg(*point_totals())
     edge = F.array(*map(_double, edges))
     classes = with_empty_groups(totals, "map_class", range(len(edges) - 1)).select(
         "map_class",
@@ -106,13 +109,10 @@ def approx_widget_quantiles(
 ) -> DataFrame:
     """Estimate the trim cuts, quartiles and median of the widgets in a single pass."""
     probabilities = [TAIL, *_QUARTILES, 1 - TAIL]
-    points = table_scan(spark, source, "widget_points").where(is_finite("widgets"))
-    sketch = points.agg(
-        F.count("*").alias("points"),
-        F.percentile_approx("widgets", probabilities, accuracy).alias("estimates"),
-    )
-    rows = sketch.select("*", F.posexplode(F.lit(probabilities)).alias("index", "probability"))
-    return rows.selectExpr("probability", "points", "estimates[index] AS estimate")
+    points = table_scan(spark, source, "widget_points")
+    found = approx_quantiles(points, [], "widgets", probabilities, accuracy)
+    listed = found.select("*", F.posexplode(F.lit(probabilities)).alias("index", "probability"))
+    return listed.selectExpr("probability", "rows AS points", "estimates[index] AS estimate")
 
 
 def rejected_widget_points(

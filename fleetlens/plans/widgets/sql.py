@@ -102,7 +102,8 @@ POINT_STATE_ASSIGNMENT = f"""
 _SWAPPED = f"""(
     SELECT point_id, lng AS lat, lat AS lng FROM {located("widget_points")} WHERE state IS NULL)"""
 
-SWAPPED_COORDINATE_POINTS = f"SELECT * EXCLUDE record_no FROM {located(_SWAPPED)} WHERE state NOTNULL"
+SWAPPED_COORDINATE_POINTS = f"""
+    SELECT point_id, lat, lng, state FROM {located(_SWAPPED)} WHERE state IS NOT NULL"""
 
 NEAREST_STATE_FOR_UNMATCHED = f"""
     WITH feet AS (
@@ -169,7 +170,8 @@ _ANSWERS = """(
 NAMED_STATES = f"""(
     SELECT point_id, result_no, result ->> '$.address_components[0].long_name' AS state
     FROM (
-        SELECT point_id, unnest(results) AS result, generate_subscripts(results, 1)::INT - 1 result_no
+        SELECT point_id, unnest(results) AS result,
+            generate_subscripts(results, 1)::INT - 1 AS result_no
         FROM {_ANSWERS})
     WHERE json_array_length(result, '$.types') > 1 AND state IS NOT NULL
         AND (result ->> '$.types[0]') = 'administrative_area_level_1')"""

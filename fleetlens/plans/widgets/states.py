@@ -28,7 +28,8 @@ def state_index(spark: SparkSession, source: str) -> RegionIndex:
 
 def located_points(spark: SparkSession, source: str, keep_unmatched: bool = False) -> DataFrame:
     """The widget points with their `record_no` and `state`."""
-    return state_index(spark, source).join(table_scan(spark, source, "widget_points"), keep_unmatched)
+    points = table_scan(spark, source, "widget_points")
+    return state_index(spark, source).join(points, keep_unmatched)
 
 
 def located_with_cuts(
@@ -43,7 +44,9 @@ def located_with_cuts(
     return located, cuts
 
 
-def located_and_trimmed(spark: SparkSession, source: str, keep_unmatched: bool = False) -> DataFrame:
+def located_and_trimmed(
+    spark: SparkSession, source: str, keep_unmatched: bool = False
+) -> DataFrame:
     """`located_points` with finite widgets, except the upper tail."""
     located, (cut,) = located_with_cuts(spark, source, [1 - TAIL], keep_unmatched)
     return located.where(within_cuts("widgets", high=cut))

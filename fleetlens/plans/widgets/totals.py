@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite_or_null, is_finite, sum_or_zero
 from fleetlens.operators.aggregates import merge_totals, with_empty_groups
 from fleetlens.operators.filters import first_reason, has_usable_coordinates, reject_bad_points
-from fleetlens.operators.quantiles import grouped_quantiles, within_cuts
+from fleetlens.operators.quantiles import approx_quantiles, grouped_quantiles, within_cuts
 from fleetlens.operators.splits import hash_sample
 from fleetlens.plans.widgets.readings import SKETCH_ACCURACY, TAIL, point_totals
 from fleetlens.plans.widgets.states import (
@@ -123,9 +123,11 @@ def approx_trimmed_state_totals(
     spark: SparkSession, source: str, *, accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """State totals that are exact for a trim cut which is estimated in a single pass."""
-    readings = table_scan(spark, source, "widget_points").where(is_finite("widgets"))
-    estimate = readings.agg(F.percentile_approx("widgets", 1 - TAIL, accuracy))
-    located, (cut,) = side_by_side(spark, lambda: _located_readings(spark, source), estimate.first)
+    points = table_scan(spark, source, "widget_points")
+    estimate = approx_quantiles(points, [], "widgets", [1 - TAIL], accuracy)
+    located, (cut,) = side_by_side(
+        spark, lambda: _located_readings(spark, source), estimate.selectExpr("estimates[0]").first
+    )
     kept = within_cuts("widgets", high=cut)
     return located.groupBy("state").agg(
         F.count("*").alias("points"),

@@ -31,6 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process, as on a laptop or in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 

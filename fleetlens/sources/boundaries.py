@@ -38,7 +38,7 @@ def boundary_layer(vertices: DataFrame) -> DataFrame:
 
 
 def shape_vertices(shapes: DataFrame) -> DataFrame:
-    """The reverse of `boundary_layer`: one row per vertex of each `shape`, with the other columns."""
+    """The reverse of `boundary_layer`: a row per vertex of each `shape`, keeping other columns."""
     others = shapes.drop("shape").columns
     rows = shapes
     for number in ("polygon_no", "ring_no", "vertex_no"):
@@ -65,7 +65,8 @@ def with_shape_measures(shapes: DataFrame) -> DataFrame:
 
 def _with_next_vertex(vertices: DataFrame) -> DataFrame:
     ring = Window.partitionBy(*_RING).orderBy("vertex_no")
-    return vertices.withColumns({f"next_{axis}": F.lead(axis).over(ring) for axis in ("lng", "lat")})
+    following = {f"next_{axis}": F.lead(axis).over(ring) for axis in ("lng", "lat")}
+    return vertices.withColumns(following)
 
 
 def _in_order(number: str, part: Column | str) -> Column:

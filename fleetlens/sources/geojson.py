@@ -1,7 +1,6 @@
 """GeoJSON feature collections as a table of features."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlens.functions.text import parse_json_as
 

@@ -83,7 +83,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if len(folders) == 1 or self.merge is None:
             return self._scan(*[folder.path for folder in folders])
-        return self.merge([self._scan(folder.path) for folder in folders]).select(*self.schema.names)
+        parts = [self._scan(folder.path) for folder in folders]
+        return self.merge(parts).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -7,6 +7,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fleetlens.session import is_local
+
 _SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SHARED_FOLDER_KEY, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_KEY} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetlens-")
     if not in_use:

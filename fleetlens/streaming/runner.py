@@ -11,6 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import is_local
 from fleetlens.settings import STREAM_INTERVAL
 from fleetlens.sources.sinks import OutputFolder
 
@@ -57,7 +58,11 @@ def run_stateful_stream(
         finally:
             batch.unpersist()
 
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition opens a store, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         run_stream(stream, results, name, advance_then_handle)
 
 

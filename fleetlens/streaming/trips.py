@@ -95,12 +95,14 @@ def stream_city_trips_per_driver(
         )
         compared = seen.join(earlier.hint("merge"), driver_day, "left")
         is_new = F.expr("driver_uuid IS NOT NULL AND batch IS NULL")
-        active.commit(compared.where(is_new).withColumn("batch", F.lit(number).cast("long")), number)
+        newcomers = compared.where(is_new).withColumn("batch", F.lit(number).cast("bigint"))
+        active.commit(newcomers, number)
         added = [F.sum("count").alias("trips"), F.count_if(is_new).alias("drivers")]
         days.commit(compared.groupBy(*_CITY_DAY).agg(*added), number)
 
-    trips = table_stream(spark, source, "trips").select("uuid", "driver_uuid", "city_uuid", "request_at")
-    run_stateful_stream(first_arrivals(trips, "uuid"), results, "city_days", count)
+    trips = table_stream(spark, source, "trips")
+    requests = trips.select("uuid", "driver_uuid", "city_uuid", "request_at")
+    run_stateful_stream(first_arrivals(requests, "uuid"), results, "city_days", count)
     return days.read().select("*", trips_per_driver())
 
 

@@ -147,7 +147,8 @@ def _report(rng: random.Random) -> tuple:
 def _reading(rng: random.Random) -> tuple:
     lat, lng = rng.randrange(-32, 72) / 8, rng.randrange(-56, 72) / 8
     lat, lng = _sometimes(rng, (lat, lng), (0.5, 0.5), share=0.3)
-    lat, lng = _sometimes(rng, (lat, lng), (51.0, 179.0), (51.0, -179.5), (51.0, 180.0), (-0.0, 0.0))
+    far_places = (51.0, 179.0), (51.0, -179.5), (51.0, 180.0)
+    lat, lng = _sometimes(rng, (lat, lng), *far_places, (-0.0, 0.0))
     widgets = _sometimes(rng, round(rng.lognormvariate(5, 2), 5), 100.0, share=0.3)
     return (
         _sometimes(rng, lat, None, NAN, -INF, 90.0, 95.0, share=0.04),

@@ -33,10 +33,10 @@ def test_coefficients_per_product(spark, source):
 
 
 def test_forecast_per_city_and_product(spark, source):
-    expected = [
-        (*key, len(rates), month_end(rates.index[-1]), forecasts(rates)[0] if len(rates) > 12 else None)
-        for key, rates in series_by(source, "city", "product").items()
-    ]
+    expected = []
+    for key, rates in series_by(source, "city", "product").items():
+        forecast = forecasts(rates)[0] if len(rates) >= 13 else None
+        expected.append((*key, len(rates), month_end(rates.index[-1]), forecast))
     assert_same_rows(accidents.city_product_rate_forecasts(spark, source), expected, TOLERANCE)
 
 
@@ -66,7 +66,8 @@ def test_accuracy_sums_up_the_backtest(spark, awkward_source):
         if misses:
             error, naive = np.abs(misses).mean(), rates.diff().iloc[24:].abs().mean()
             expected.append((*key, len(misses), np.mean(misses), error, naive, error / naive))
-    assert_same_rows(accidents.forecast_accuracy_by_product(spark, awkward_source), expected, TOLERANCE)
+    accuracy = accidents.forecast_accuracy_by_product(spark, awkward_source)
+    assert_same_rows(accuracy, expected, TOLERANCE)
 
 
 def test_degenerate_series_take_the_solution_of_least_norm(spark):

@@ -25,7 +25,8 @@ def assert_maps(spark, function, cases):
 
 
 def test_grouped_numbers(spark):
-    numbers = {"1,234,567": 1234567, " -1,0.5 ": -10.5, "+.5": 0.5, "7.": 7, "1.5E3": 1500, "007": 7}
+    numbers = {"1,234,567": 1234567, " -1,0.5 ": -10.5, "1.5E3": 1500}
+    numbers |= {"+.5": 0.5, "7.": 7, "007": 7}
     others = ["", " ", ",", ".", "-", "NaN", "Infinity", "12d", "0x1p3", "1e999", "1 2", "1\n", "٣"]
     assert_maps(spark, parse_grouped_number, numbers | dict.fromkeys([*others, None]))
 
@@ -33,9 +34,8 @@ def test_grouped_numbers(spark):
 def test_integers_after_a_prefix(spark):
     codes = {"City 12": 12, "CITY 007 ": 7, "Çitÿ_3": 3, "City -3": -3, "City  +4": 4}
     others = ["City", "City x", "City 1.0", "City 1e2", "City 2147483648", "City 1\t", None]
-    assert_maps(
-        spark, lambda text: parse_integer(strip_prefix(text, 5), "int"), codes | dict.fromkeys(others)
-    )
+    cases = codes | dict.fromkeys(others)
+    assert_maps(spark, lambda text: parse_integer(strip_prefix(text, 5), "int"), cases)
 
 
 def test_dates(spark):
@@ -45,8 +45,9 @@ def test_dates(spark):
         "1/5/16": date(2016, 1, 5),
         "12/31/99": date(2099, 12, 31),
     }
-    others = ["2015-02-29", "2016-1-5", "13/1/16", "0/1/16", "1/5/016", "1/5/0000", "1/5/16\n", "2016"]
-    assert_maps(spark, parse_date, dates | dict.fromkeys([*others, "2016-01-05T00", "", None]))
+    others = ["2015-02-29", "2016-1-5", "13/1/16", "0/1/16", "1/5/016", "1/5/0000", "1/5/16\n"]
+    others += ["2016", "2016-01-05T00", "", None]
+    assert_maps(spark, parse_date, dates | dict.fromkeys(others))
 
 
 def test_local_times(spark):
@@ -90,7 +91,8 @@ def test_states_named_by_a_geocoder_response(spark):
         f'[{{"a": 1, "a": 2}}, {ohio}]': [1],
         " [] ": [],
     }
-    unreadable = [ohio, f"[{ohio}", f"[{ohio}] x", f"[{ohio}]]", f"[{ohio},]", "['a']", "null", "", None]
+    unreadable = [ohio, f"[{ohio}", f"[{ohio}] x", f"[{ohio}]]", f"[{ohio},]"]
+    unreadable += ["['a']", "null", "", None]
     assert_maps(
         spark,
         lambda text: extract_admin_areas(geocoder_results(text))["result_no"],
@@ -126,8 +128,8 @@ def test_a_report_is_dropped_for_the_first_reason_that_applies(spark, changes, r
 
 
 def test_percentages(spark):
-    part = F.lit(2)
-    shares = percent(part, F.lit(3)), percent(part, F.lit(3), truncate=True), percent(part, F.lit(0))
+    two, three, zero = F.lit(2), F.lit(3), F.lit(0)
+    shares = percent(two, three), percent(two, three, truncate=True), percent(two, zero)
     assert_same_rows(spark.range(1).select(*shares), [(200 / 3, 66.0, None)])
 
 

@@ -4,8 +4,13 @@ import json
 import time
 from datetime import datetime
 
+import pytest
+
 from fleetlens.plans import widgets
+from fleetlens.plans.widgets.live_geocoding import geocode_and_total
 from fleetlens.sources.geocoding_service import Geocoder
+from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.tables import SCHEMAS
 from tests.awkward import state_result
 from tests.support import add_rows, assert_same_rows, frame, published, rows_of
 
@@ -37,6 +42,26 @@ def test_failed_calls_are_reported_and_only_they_are_repeated(spark, tmp_path):
     assert published(output, "failed_calls").empty
 
 
+def test_answers_from_before_a_stop_are_not_asked_for_again(spark, tmp_path):
+    rows = [(n, float(n), 0.0, 1.0, datetime(2016, 1, 1)) for n in range(40)]
+    points = frame(spark, SCHEMAS["widget_points"], rows)
+    results = OutputFolder(spark, str(tmp_path))
+    ohio, utah = (json.dumps([state_result(name)]) for name in ("Ohio", "Utah"))
+
+    def ask_until_the_first_commit(lat, lng):
+        if list(tmp_path.glob("place_answers/*/_SUCCESS")):
+            raise RuntimeError("stopped for the test")
+        return ohio
+
+    def run(ask):
+        return geocode_and_total(points, Geocoder(ask, 1000, 2), results, seconds_per_commit=0.02)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(ask_until_the_first_commit)
+    totals = dict(rows_of(run(lambda lat, lng: utah).select("state", "results")))
+    assert totals["Ohio"] + totals["Utah"] == 40
+
+
 def test_a_call_is_retried_and_calls_are_paced(spark):
     failed_once = set()
 

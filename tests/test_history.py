@@ -8,6 +8,7 @@ from fleetlens.operators.ranking import first_n_per_key, row_numbers
 from fleetlens.operators.slices import Slices
 from fleetlens.operators.splits import contiguous_fold, shuffle_positions, shuffle_split
 from fleetlens.settings import MIN_SLICE_ROWS
+from fleetlens.sources.workspace import materialize
 from tests.support import assert_same_rows, configured, frame, rows_of
 
 EVENTS = "id int, key string, time int, hit boolean"
@@ -43,7 +44,8 @@ def share(hits):
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_counts_match_brute_force(spark, either_way, inclusive):
     events = random_events(1)
-    counted = prior_count(frame(spark, EVENTS, events), "key", "time", F.col("hit"), inclusive=inclusive)
+    table = frame(spark, EVENTS, events)
+    counted = prior_count(table, "key", "time", F.col("hit"), inclusive=inclusive)
     histories = [history_of(event, events, inclusive) for event in events]
     assert_same_rows(counted, [(*e, len(h), sum(h)) for e, h in zip(events, histories)])
 
@@ -82,12 +84,13 @@ def test_cuts_from_an_unlike_table_change_nothing(spark, as_if_huge):
         pytest.param("-1", "IF(id % 3 = 0, NULL, id)", id="no time"),
     ],
 )
-def test_no_window_holds_a_third_of_the_rows(spark, key, time):
-    events = spark.range(0, 120_000, numPartitions=16).selectExpr(f"{key} key", f"{time} time")
-    with configured(spark, {MIN_SLICE_ROWS: 1000}):
-        slices = Slices.of(events, "key", F.col("time"))
-    positions = slices.rows.select(F.row_number().over(slices.window()).alias("position"))
-    assert positions.agg(F.max("position")).first()[0] < 5000
+def test_no_task_is_sent_a_third_of_the_rows(spark, key, time):
+    in_one_file = spark.range(0, 120_000, numPartitions=1)
+    events = materialize(in_one_file.selectExpr(f"{key} AS key", f"{time} AS time"))
+    with configured(spark, {MIN_SLICE_ROWS: 1000, "spark.sql.adaptive.enabled": "false"}):
+        summed = Slices.of(events, "key", F.col("time")).sums_within({"so_far": F.lit(1)})
+        shuffled = summed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("so_far") > 0))
+        assert max(rows for _, rows in shuffled.collect()) < 120_000 / 4
 
 
 def test_row_numbers_of_a_whole_table(spark, either_way):

@@ -29,7 +29,8 @@ def results(request, spark):
         with configured(session, AS_IF_HUGE if tables == "awkward" else {}):
             return JOBS[name](session, source).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -75,7 +75,8 @@ def test_a_probability_beyond_one_is_refused(spark):
 
 
 def test_a_value_on_an_edge_goes_up_and_the_maximum_stays_in(spark):
-    classes = column(spark, [0.0, 0.9, 1.0, 5.0, 9.0]).select(quantile_class("value", [0, 1, 5, 5, 9]))
+    values = column(spark, [0.0, 0.9, 1.0, 5.0, 9.0])
+    classes = values.select(quantile_class("value", [0, 1, 5, 5, 9]))
     assert rows_of(classes) == [(0,), (0,), (1,), (3,), (3,)]
 
 

@@ -133,7 +133,7 @@ def test_multiplicative_model_balances_with_the_stored_factors(spark, source, tm
     "rows",
     [
         pytest.param([(1, 1, 0, 2.0), (2, 1, 0, 3.0)], id="no events at all"),
-        pytest.param([(1, 1, 0, 9e6), (2, 1, 50, 1.0), (2, 2, 7, 4.0)], id="a level without events"),
+        pytest.param([(1, 1, 0, 9e6), (2, 1, 50, 1.0), (2, 2, 7, 4.0)], id="an eventless level"),
         pytest.param([(1, 1, 900, 1.0), (1, 2, 0, 50.0), (2, 2, 700, 1.0)], id="no finite optimum"),
         pytest.param(
             [(n, n + d, 10 ** (n % 5), 1e3 if d else 1.0) for n in range(12) for d in (0, 1)],

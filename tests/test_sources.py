@@ -80,7 +80,8 @@ def test_csv_is_one_file_in_code_point_order_and_reads_back_unchanged(spark, tmp
     rows = [("É", 1), ("a", 2), ('B, "the" ', 3), (" two\nlines", 4), ("back\\slash", None)]
     csv_sink(frame(spark, PAIRS, [("earlier", 0)] * 50), str(path), ["key"])
     csv_sink(frame(spark, PAIRS, rows), str(path), ["key"])
-    assert path.read_text() == 'key,value\n" two\nlines",4\n"B, ""the"" ",3\na,2\nback\\slash,\nÉ,1\n'
+    expected = 'key,value\n" two\nlines",4\n"B, ""the"" ",3\na,2\nback\\slash,\nÉ,1\n'
+    assert path.read_text() == expected
     assert_same_rows(csv_scan(spark, str(path), PAIRS, multi_line=True), rows)
 
 

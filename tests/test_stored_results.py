@@ -92,7 +92,7 @@ def test_widget_map_job_on_plain_files_with_built_in_codes(spark, tmp_path):
         state_vertices=awkward.vertex_rows([[[awkward.box(0, 0, 2, 2)]]]),
         map_files=[("map", '{"type": "FeatureCollection", "features": [{"id": "OH"}]}')],
     )
-    classes = widgets.widget_map_job(spark, source, files=str(tmp_path / "points.csv"), us_codes=True)
+    classes = widgets.widget_map_job(spark, source, files=f"{tmp_path}/*.csv", us_codes=True)
     assert rows_of(classes) == [("map", 0, "OH", 4.0, 6)]
 
 
@@ -115,14 +115,16 @@ def test_totals_replace_the_earlier_file(spark, awkward_source, tmp_path, job, r
 
 def test_accepted_and_rejected_points_make_up_the_input(spark, awkward_source, tmp_path):
     widgets.rejected_widget_points(spark, awkward_source, str(tmp_path))
-    accepted, rejected = (published(tmp_path, f"{kind}_points") for kind in ("accepted", "rejected"))
+    accepted = published(tmp_path, "accepted_points")
+    rejected = published(tmp_path, "rejected_points")
     given = sql(awkward_source, "FROM widget_points").to_pandas()
     assert_same_rows(pd.concat([accepted, rejected[accepted.columns]]), given)
 
 
 def test_quarantined_reports_keep_their_raw_fields(spark, awkward_source, tmp_path):
     accidents.rejected_accident_reports(spark, awkward_source, str(tmp_path))
-    with_reasons = f"FROM accident_reports JOIN ({accidents_sql.REJECTED_ACCIDENT_REPORTS}) USING (row_id)"
+    reasons = accidents_sql.REJECTED_ACCIDENT_REPORTS
+    with_reasons = f"FROM accident_reports JOIN ({reasons}) USING (row_id)"
     assert_same_rows(published(tmp_path, "rejected_reports"), sql(awkward_source, with_reasons))
 
 
