@@ -16,7 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result:
         rows.write.parquet(result)
     else:
-        rows.show(truncate=False)
+        rows.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

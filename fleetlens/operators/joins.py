@@ -63,13 +63,16 @@ class Lookup:
         Heavy keys are sampled from `like` if it is given, a table with the same keys as `facts`
         that is cheaper to scan.
         """
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), list(on), how)
-        sample = slice_sample((facts if like is None else like).select(*on))
-        if sample is None:
-            return facts.join(self.rows.hint("merge"), list(on), how)
+        keys = (facts if like is None else like).select(*on)
+        if self.is_small or (sample := slice_sample(keys)) is None:
+            return self.join_balanced(facts, on, how)
         return _salted_join(facts, self.rows, sample, how)
 
+    def join_balanced(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`join` for `facts` that have no heavy key, such as totals that are grouped by it."""
+        rows = F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+        return facts.join(rows, list(on), how)
+
 
 def exclude_keys(df: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """SQL's `key NOT IN (excluded)`, without the unconditional broadcast that Spark plans for it.

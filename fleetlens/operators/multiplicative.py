@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ridge import INTERCEPT, LinearModel, fit_cells
+from fleetlens.operators.linear_model import INTERCEPT, LinearModel
+from fleetlens.operators.ridge import fit_cells
 
 # A level is balanced when its fitted events are this close to the observed ones.
 _RELATIVE_TOLERANCE = 5e-4

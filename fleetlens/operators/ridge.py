@@ -1,46 +1,31 @@
-"""Ridge regression on categorical features.
+"""Ridge regression on categorical features, fitted to `level_cells`.
 
-Every level of every feature is an unscaled 0/1 indicator, called a term and written
-`feature=level`. The model minimises the summed squared error plus alpha times the summed squared
-weights. The intercept is not penalised, and terms that training has not seen weigh 0. Features
-must not be null.
-
-Rows with the same levels are first reduced to one cell, so fitting scans the data once.
+The model minimises the summed squared error plus alpha times the summed squared weights. The
+intercept is not penalised.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
-from typing import Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.evaluation import evaluated_once
-from fleetlens.operators.joins import Lookup
+from fleetlens.operators.linear_model import INTERCEPT, LinearModel, r2_score, term_of
 from fleetlens.session import side_by_side
 from fleetlens.settings import DENSE_WIDTH
 from fleetlens.sources.workspace import checkpoint
 
-INTERCEPT = "intercept="
-
 # The closed form is used only while there are at most this many pair sums per allowed weight.
 _PAIRS_PER_TERM = 256
 
-_SQUARED_ERROR = "sum(support * (variance + pow(total / support - prediction, 2)))"
-_SQUARED_DEVIATION = (
-    "sum(support * variance) + (sum(total * total / support) - pow(sum(total), 2) / sum(support))"
-)
-
 _WEIGHT_TYPES = {
     "term": "string",
     "support": "float64",
@@ -50,71 +35,6 @@ _WEIGHT_TYPES = {
 }
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """The `weight` of each `term`, the intercept among them."""
-
-    features: Sequence[str]
-    weights: Lookup
-
-    @classmethod
-    def of(cls, spark: SparkSession, features: Sequence[str], fitted: pd.DataFrame) -> Self:
-        """The model with the weights that `fit_cells` found."""
-        table = pa.Table.from_pandas(fitted, preserve_index=False)
-        return cls(features, Lookup.local(spark, table))
-
-    @classmethod
-    def from_coefficients(cls, features: Sequence[str], stored: DataFrame) -> Self:
-        """The model whose `coefficients` were stored as a table."""
-        weights = stored.selectExpr("concat(feature, '=', level) AS term", "support", "weight")
-        return cls(features, Lookup.stored(weights))
-
-    def coefficients(self) -> DataFrame:
-        """`feature`, `level`, `weight` and `support`, the training rows that had the level."""
-        return self.weights.rows.selectExpr(
-            "substring_index(term, '=', 1) AS feature",
-            "substr(term, instr(term, '=') + 1) AS level",
-            "support",
-            "weight",
-        )
-
-    def predict(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Add the `prediction` and the number of `unseen_levels`.
-
-        A model trained on nothing predicts null. If the weights hold several models, the columns
-        `by` pick one for each row.
-        """
-        terms = [F.lit(INTERCEPT), *map(_term, self.features)]
-        names = [f"_weight{index}" for index in range(len(terms))]
-        weights = self.weights.view(
-            lambda rows: rows.select(*by, "term", "weight").toDF(*by, "_term", "_weight")
-        )
-        # Hidden from constant folding, the intercept's term is a join key like the others.
-        scored = unscored = df.withColumn("_terms", evaluated_once(F.array(*terms)))
-        for index, name in enumerate(names):
-            term = F.col("_terms")[index]
-            keyed, like = scored.withColumn("_term", term), unscored.withColumn("_term", term)
-            weighed = weights.join(keyed, [*by, "_term"], "left", like)
-            scored = weighed.withColumnRenamed("_weight", name)
-        intercept, *levels = names
-        prediction = " + ".join([intercept, *[f"coalesce({name}, 0D)" for name in levels]])
-        unseen = " + ".join(f"IF({name} IS NULL, 1, 0)" for name in levels)
-        return scored.select(
-            *df.columns, F.expr(f"{prediction} AS prediction"), F.expr(f"{unseen} AS unseen_levels")
-        )
-
-
-def level_cells(df: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """All that fitting and scoring need to know about the rows of each combination of levels."""
-    return df.groupBy(*by).agg(
-        F.count("*").cast("double").alias("support"),
-        F.sum(label).alias("total"),
-        F.var_pop(label).alias("variance"),
-        F.min(label).alias("least"),
-        F.max(label).alias("greatest"),
-    )
-
-
 def ridge_fit(cells: DataFrame, features: Sequence[str], alpha: float) -> LinearModel:
     """Fit one model to `level_cells`."""
     return LinearModel.of(cells.sparkSession, features, fit_cells(cells, features, [alpha]))
@@ -129,7 +49,7 @@ def fit_cells(cells: DataFrame, features: Sequence[str], alphas: Sequence[float]
     """
     if min(alphas) <= 0:
         raise ValueError("Indicators of all levels are collinear, so alpha must be positive")
-    cells = cells.select(*[_term(name).alias(name) for name in features], "support", "total")
+    cells = cells.select(*[term_of(name).alias(name) for name in features], "support", "total")
     max_width = DENSE_WIDTH.of(cells.sparkSession)
     max_pairs = max_width * _PAIRS_PER_TERM
     pairs = _pair_sums(cells, list(combinations_with_replacement(features, 2)))
@@ -174,22 +94,8 @@ def ridge_cv(
     return {alpha: means.get(alpha) for alpha in alphas}
 
 
-def rmse() -> Column:
-    """The root mean squared error of the rows behind a group of predicted `level_cells`."""
-    return F.expr(f"sqrt({_SQUARED_ERROR} / sum(support))")
-
-
-def r2_score(if_constant: float | None = None) -> Column:
-    """The R², about their own mean, of the rows behind a group of predicted `level_cells`."""
-    explained = F.expr(f"1 - try_divide({_SQUARED_ERROR}, {_SQUARED_DEVIATION})")
-    return F.when(F.min("least") < F.max("greatest"), explained).otherwise(if_constant)
-
-
-def _term(feature: str) -> Column:
-    return F.concat(F.lit(f"{feature}="), F.col(feature).cast("string"))
-
-
 def _feature_of(terms: pd.DataFrame) -> np.ndarray:
+    """A number for each term that it shares with the other terms of its feature."""
     return pd.factorize(terms.index.str.split("=").str[0])[0]
 
 
@@ -210,6 +116,7 @@ def _own_sums(pairs: pd.DataFrame) -> pd.DataFrame:
 def _solve_directly(
     pairs: pd.DataFrame, terms: pd.DataFrame, features: int, alphas: Sequence[float]
 ) -> list[np.ndarray]:
+    """The weights of `terms` for each alpha, from the normal equations."""
     support, total = terms["support"].to_numpy(), terms["total"].to_numpy()
     rows = support.sum() / features
     left, right = (terms.index.get_indexer(pairs[side]) for side in ("term", "other"))
@@ -228,6 +135,7 @@ def _solve_directly(
 def _solve_iteratively(
     cells: DataFrame, features: Sequence[str], terms: pd.DataFrame, alpha: float
 ) -> np.ndarray:
+    """The weights of `terms` by L-BFGS, with gradients summed on the executors."""
     rows = terms["support"].sum() / len(features)
     cells = cells.withColumn("_label", F.col("total") / F.col("support"))
     spread = Summarizer.std(array_to_vector(F.array("_label")), F.col("support"))

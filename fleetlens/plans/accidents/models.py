@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MILLION
+from fleetlens.operators.linear_model import LinearModel, level_cells, r2_score, rmse
 from fleetlens.operators.multiplicative import fit_rate_factors
 from fleetlens.operators.ranking import row_numbers
-from fleetlens.operators.ridge import LinearModel, level_cells, r2_score, ridge_cv, ridge_fit, rmse
+from fleetlens.operators.ridge import ridge_cv, ridge_fit
 from fleetlens.operators.splits import contiguous_fold, shuffle_split
 from fleetlens.plans.accidents.cleaning import clean_accident_reports
 from fleetlens.plans.accidents.features import (

@@ -21,6 +21,7 @@ from fleetlens.plans.trips.selection import (
     RECORD_LENGTH,
     flagged_accounts,
     has_status,
+    of_real_drivers,
     real_trips,
     without_replays,
 )
@@ -121,13 +122,14 @@ def top_cancelling_drivers(
 ) -> DataFrame:
     """The drivers with the highest cancelled share in each city, among those with enough trips."""
     in_a_city = table_scan(spark, source, "trips").where("city_uuid IS NOT NULL")
-    real = real_trips(in_a_city, table_scan(spark, source, "driver"))
-    trips = without_replays(real, "city_uuid", "driver_uuid", has_status(CANCELLED))
+    trips = without_replays(in_a_city, "city_uuid", "driver_uuid", has_status(CANCELLED))
     records = trips.groupBy("city_uuid", "driver_uuid").agg(
         F.count("*").alias("trips"), share_where(CANCELLED).alias("pct_cancelled")
     )
+    long_enough = records.where(F.col("trips") >= min_trips)
+    eligible = of_real_drivers(long_enough, table_scan(spark, source, "driver"))
     order = [F.desc("pct_cancelled"), F.desc("trips"), "driver_uuid"]
-    top = first_n_per_key(records.where(F.col("trips") >= min_trips), ["city_uuid"], order, places)
+    top = first_n_per_key(eligible, ["city_uuid"], order, places)
     return top.select("city_uuid", "place", "driver_uuid", "trips", "pct_cancelled")
 
 

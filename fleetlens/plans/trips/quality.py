@@ -11,11 +11,11 @@ from fleetlens.sources.tables import table_scan
 _STATUSES = f"('{COMPLETED}', '{CANCELLED}')"
 
 _ROW_CHECKS = {
-    "null_driver": "account_kind = 'none'",
+    "null_driver": "driver_uuid IS NULL",
     "null_city": "city_uuid IS NULL",
     "null_request": "request_at IS NULL",
-    "unknown_driver": "account_kind = 'unknown'",
-    "unknown_city": "city_uuid IS NOT NULL AND is_listed IS NULL",
+    "unknown_driver": "driver_uuid IS NOT NULL AND listed_as IS NULL",
+    "unknown_city": "city_uuid IS NOT NULL AND is_known_city IS NULL",
     "status_spelling": f"status NOT IN {_STATUSES} AND lower(trim(status)) IN {_STATUSES}",
     "completed_without_time": f"status = '{COMPLETED}' AND completed_at IS NULL",
     "ends_before_start": "completed_at < request_at",
@@ -25,8 +25,9 @@ _ROW_CHECKS = {
 def trip_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that fail each of nine checks: replays, broken links and impossible values."""
     trips, driver, city = (table_scan(spark, source, name) for name in ("trips", "driver", "city"))
-    cities = Lookup.stored(city.selectExpr("uuid AS city_uuid", "true AS is_listed"))
-    linked = _with_account_kind(cities.join(trips, ["city_uuid"], "left"), driver)
+    cities = Lookup.stored(city.selectExpr("uuid AS city_uuid", "true AS is_known_city"))
+    located = cities.join(trips, ["city_uuid"], "left")
+    linked = _accounts(driver).join(located, ["driver_uuid"], "left", like=trips)
     failures = [f"count_if({fails}) AS {name}" for name, fails in _ROW_CHECKS.items()]
     by_row = linked.selectExpr("count(*) AS rows", *failures)
     # Counted apart, so that only the ids go through the shuffle that finds the replays.
@@ -41,23 +42,21 @@ def trip_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
 def trips_by_account_kind(spark: SparkSession, source: str) -> DataFrame:
     """How much of each city's volume comes from real, test, unflagged and unknown accounts."""
     trips, driver = (table_scan(spark, source, name) for name in ("trips", "driver"))
-    narrow = trips.select("city_uuid", "driver_uuid", has_status(COMPLETED))
-    by_kind = _with_account_kind(narrow, driver).groupBy("city_uuid", "account_kind")
-    counts = by_kind.agg(
-        F.count("*").alias("trips"),
-        F.count_if(COMPLETED).alias("completed"),
-        F.count_distinct("driver_uuid").alias("drivers"),
+    by_driver = trips.groupBy("city_uuid", "driver_uuid").agg(
+        F.count("*").alias("trips"), F.count_if(has_status(COMPLETED)).alias("completed")
+    )
+    looked_up = _accounts(driver).join_balanced(by_driver, ["driver_uuid"], "left")
+    kind = F.expr("coalesce(listed_as, IF(driver_uuid IS NULL, 'none', 'unknown')) AS account_kind")
+    counts = looked_up.groupBy("city_uuid", kind).agg(
+        F.sum("trips").alias("trips"),
+        F.sum("completed").alias("completed"),
+        F.count("driver_uuid").alias("drivers"),
     )
     city_trips = F.sum("trips").over(Window.partitionBy("city_uuid"))
     return counts.withColumn("trip_percentage", percent(F.col("trips"), city_trips))
 
 
-def _with_account_kind(trips: DataFrame, driver: DataFrame) -> DataFrame:
-    accounts = driver.selectExpr(
-        "uuid AS driver_uuid",
-        "CASE is_test_account WHEN true THEN 'test' WHEN false THEN 'real' ELSE 'unflagged' END"
-        " AS account_kind",
-    )
-    kind = F.expr("coalesce(account_kind, IF(driver_uuid IS NULL, 'none', 'unknown'))")
-    joined = Lookup.stored(accounts).join(trips, ["driver_uuid"], "left")
-    return joined.withColumn("account_kind", kind)
+def _accounts(driver: DataFrame) -> Lookup:
+    is_test = F.col("is_test_account")
+    kind = F.when(is_test, "test").when(~is_test, "real").otherwise("unflagged")
+    return Lookup.stored(driver.select(F.col("uuid").alias("driver_uuid"), kind.alias("listed_as")))

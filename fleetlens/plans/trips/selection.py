@@ -30,6 +30,13 @@ def real_trips(trips: DataFrame, driver: DataFrame) -> DataFrame:
     return Lookup.stored(flagged_accounts(driver)).join(with_driver, ["driver_uuid"], "left_anti")
 
 
+def of_real_drivers(totals: DataFrame, driver: DataFrame) -> DataFrame:
+    """`real_trips` for totals that are grouped by driver, where far fewer rows need a lookup."""
+    accounts = Lookup.stored(flagged_accounts(driver))
+    with_driver = totals.where("driver_uuid IS NOT NULL")
+    return accounts.join_balanced(with_driver, ["driver_uuid"], "left_anti")
+
+
 def without_replays(trips: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `trip_uuid`, with the given columns.
 

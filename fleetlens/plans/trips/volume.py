@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import percent
 from fleetlens.functions.times import month_start
-from fleetlens.operators.aggregates import approx_distinct_cube, share_where
+from fleetlens.operators.aggregates import approx_distinct_cube, merge_totals, share_where
 from fleetlens.operators.filters import local_time_filter, time_range_filter
 from fleetlens.operators.joins import exclude_keys
 from fleetlens.plans.trips.selection import (
@@ -14,6 +14,7 @@ from fleetlens.plans.trips.selection import (
     city_clocks,
     flagged_accounts,
     has_status,
+    of_real_drivers,
     real_trips,
     trips_per_driver,
     with_local_time,
@@ -119,20 +120,22 @@ def city_month_trip_metrics(
     Real trips count, each once. The table `city_month_metrics` is partitioned by month, and a run
     replaces the months that it covers and keeps the others.
     """
-    trips = without_replays(
-        _real_local_trips(spark, source),
-        "city_uuid",
-        month_start("local_request_at").alias("month_start"),
+    trips, driver, city = (table_scan(spark, source, name) for name in ("trips", "driver", "city"))
+    city_month = ["city_uuid", "month_start"]
+    distinct = without_replays(
+        _on_local_clock(trips, city).withColumn("month_start", month_start("local_request_at")),
+        *city_month,
         "driver_uuid",
         has_status(COMPLETED),
         has_status(CANCELLED),
     )
-    counts = trips.groupBy("city_uuid", "month_start").agg(
+    by_driver = distinct.groupBy(*city_month, "driver_uuid").agg(
         F.count("*").alias("trips"),
-        F.count_distinct("driver_uuid").alias("drivers"),
+        F.lit(1).alias("drivers"),
         F.count_if(COMPLETED).alias("completed"),
         F.count_if(CANCELLED).alias("cancelled"),
     )
+    counts = merge_totals([of_real_drivers(by_driver, driver).drop("driver_uuid")], city_month)
     metrics = counts.select("*", trips_per_driver(), F.expr("cancelled / trips AS pct_cancelled"))
     table = OutputFolder(spark, output).table(
         "city_month_metrics", metrics.schema, upsert_by("month_start"), ["month_start"]
@@ -143,14 +146,15 @@ def city_month_trip_metrics(
 
 def local_hour_demand(spark: SparkSession, source: str) -> DataFrame:
     """Real trips and their cancelled share by city, local weekday (1 is Monday) and local hour."""
-    trips = without_replays(
-        _real_local_trips(spark, source),
+    trips, driver, city = (table_scan(spark, source, name) for name in ("trips", "driver", "city"))
+    distinct = without_replays(
+        _on_local_clock(real_trips(trips, driver), city),
         "city_uuid",
         F.expr("weekday(local_request_at) + 1 AS local_weekday"),
         F.expr("hour(local_request_at) AS local_hour"),
         has_status(CANCELLED),
     )
-    hours = trips.groupBy("city_uuid", "local_weekday", "local_hour").agg(
+    hours = distinct.groupBy("city_uuid", "local_weekday", "local_hour").agg(
         F.count("*").alias("trips"), share_where(CANCELLED).alias("pct_cancelled")
     )
     whole_week = F.sum("trips").over(Window.partitionBy("city_uuid"))
@@ -168,6 +172,5 @@ def approx_active_drivers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _real_local_trips(spark: SparkSession, source: str) -> DataFrame:
-    trips, driver, city = (table_scan(spark, source, name) for name in ("trips", "driver", "city"))
-    return with_local_time(real_trips(trips, driver), city).where("local_request_at IS NOT NULL")
+def _on_local_clock(trips: DataFrame, city: DataFrame) -> DataFrame:
+    return with_local_time(trips, city).where("local_request_at IS NOT NULL")

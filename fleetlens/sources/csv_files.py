@@ -48,7 +48,8 @@ def latest_uploads(uploads: DataFrame, feed: str) -> DataFrame:
     """
     of_feed = uploads.where(F.col("feed") == feed)
     latest = of_feed.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
-    return Lookup.computed(latest.select("upload_id")).join(of_feed, ["upload_id"], "left_semi")
+    chosen = Lookup.computed(latest.select("upload_id"))
+    return chosen.join_balanced(of_feed, ["upload_id"], "left_semi")
 
 
 def upload_records(uploads: DataFrame, schema: CsvSchema) -> DataFrame:

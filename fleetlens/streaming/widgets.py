@@ -1,5 +1,8 @@
 """Widget tables and totals that follow the streams of files, points and geocoder answers."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,10 @@ from fleetlens.plans.deliveries import WIDGET_CSV, WIDGET_FEED, malformed_lines
 from fleetlens.plans.widgets.geocoding import parse_responses, totals_by_area
 from fleetlens.plans.widgets.readings import point_totals
 from fleetlens.plans.widgets.states import state_index
-from fleetlens.sources.csv_files import upload_records
+from fleetlens.sources.csv_files import latest_uploads, upload_records
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_stream
-from fleetlens.sources.versioned import add_by, combine_by
+from fleetlens.sources.versioned import add_by
 from fleetlens.streaming.runner import first_arrivals, run_stateful_stream, run_stream
 
 # A stream has no final quantile, so it is trimmed at the upper cut of an earlier full analysis.
@@ -22,7 +25,6 @@ FIXED_CUT = 9288.83183
 
 _POINTS = "file_name string, line_no int, upload_id bigint, lat double, lng double, widgets double"
 _LINES = "upload_id bigint, file_name string, line_no int, line string"
-_FILES = "file_name string, upload_id bigint"
 _STATE_MONTHS = "state string, month_start date, points bigint, total_widgets double"
 _GEOCODED = "state string, results bigint, total_widgets double"
 
@@ -30,29 +32,26 @@ _GEOCODED = "state string, results bigint, total_widgets double"
 def stream_widget_csv_ingest(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Load widget files as they arrive, a resent file replacing its earlier rows.
+    """Load widget files into `uploaded_points` as they arrive; a resent file replaces its rows.
 
-    Typed rows are appended to `uploaded_points` and malformed lines to `quarantined_lines`.
-    `current_uploads` names each file's highest upload and is committed last. The result is the
-    points of those uploads, so a resent file takes effect at once and as a whole, even if it is
-    empty or arrives before the one that it replaces.
+    The highest upload of a file wins, whenever it comes. Each also stores a row for its header
+    line, so that a file without records can replace one too. Malformed lines go to
+    `quarantined_lines`.
     """
     results = OutputFolder(spark, output)
-    points = results.table("uploaded_points", _POINTS)
+    points = results.table("uploaded_points", _POINTS, _highest_uploads)
     quarantine = results.table("quarantined_lines", _LINES)
-    highest = combine_by(["file_name"], F.max("upload_id").alias("upload_id"))
-    current = results.table("current_uploads", _FILES, highest)
 
     def load(batch: DataFrame, number: int) -> None:
-        records = upload_records(batch, WIDGET_CSV)
+        uploads = latest_uploads(batch, WIDGET_FEED)
+        records = upload_records(uploads, WIDGET_CSV)
         quarantine.commit(malformed_lines(records), number)
-        points.commit(records.where("NOT malformed"), number)
-        current.commit(highest([batch]), number)
+        headers = uploads.selectExpr("file_name", "1 AS line_no", "upload_id")
+        well_formed = records.where("NOT malformed")
+        points.commit(well_formed.unionByName(headers, allowMissingColumns=True), number)
 
-    uploads = table_stream(spark, source, "csv_uploads").where(F.col("feed") == WIDGET_FEED)
-    run_stream(uploads, results, "uploaded_points", load)
-    current_ids = Lookup.computed(current.read().select("upload_id"))
-    return current_ids.join(points.read(), ["upload_id"], "left_semi").select(*points.schema.names)
+    run_stream(table_stream(spark, source, "csv_uploads"), results, "uploaded_points", load)
+    return points.read().where("line_no > 1")
 
 
 def stream_state_totals(
@@ -100,3 +99,10 @@ def stream_geocoded_totals(
     pairs = points.select("point_id", "widgets").join(answers, "point_id")
     run_stateful_stream(pairs, results, "geocoded_totals", add)
     return totals.read()
+
+
+def _highest_uploads(parts: Sequence[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, parts)
+    files = rows.where("line_no = 1").groupBy("file_name")
+    highest = files.agg(F.max("upload_id").alias("upload_id")).select("upload_id")
+    return Lookup.computed(highest).join(rows, ["upload_id"], "left_semi")

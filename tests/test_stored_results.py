@@ -139,6 +139,20 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path):
     assert_same_rows(loaded, [(4, "City 2", "7")])
 
 
+def test_the_city_report_lists_cities_strictly_above_the_threshold(spark, awkward_source, tmp_path):
+    cities = sql(awkward_source, f"{trips_sql.TRIPS_PER_DRIVER_BY_CITY} ORDER BY 2 DESC")
+    (name, _, _, average, _), (_, runner_up_trips, *_), *_ = rows_of(cities)
+    trips.trips_per_driver_by_city(spark, awkward_source, str(tmp_path), threshold=runner_up_trips)
+    assert_same_rows(published(tmp_path, "large_city_report"), [(average, name)])
+
+
+def test_trips_without_a_driver_stay_if_there_is_no_test_account(spark, tmp_path):
+    source = changed_tables(tmp_path, driver=[("d0", False), ("d1", None)])
+    rates = rows_of(trips.cancellation_rate_table(spark, source))
+    assert len(rates) == len(awkward.tables()["trips"])
+    assert_same_rows(rates, sql(source, trips_sql.CANCELLATION_RATE_TABLE))
+
+
 def test_a_rerun_replaces_only_the_months_that_it_covers(spark, awkward_source, tmp_path):
     output, july = str(tmp_path / "out"), datetime(2016, 7, 15)
     first = rows_of(trips.city_month_trip_metrics(spark, awkward_source, output))

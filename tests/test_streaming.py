@@ -1,15 +1,21 @@
 """Streams end up with the same result however they are cut, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlens import streaming
 from fleetlens.plans.accidents.sql import REJECTED_ACCIDENT_REPORTS
 from fleetlens.plans.widgets.sql import REJECTED_WIDGET_POINTS
+from fleetlens.settings import STREAM_INTERVAL
+from fleetlens.sources.sinks import create_table_as, scratch_database
+from fleetlens.sources.tables import table_scan
 from fleetlens.sources.versioned import VersionedTable
 from fleetlens.streaming import sql as streaming_sql
 from tests import awkward
-from tests.support import add_rows, assert_same_rows, sql
+from tests.support import add_rows, assert_same_rows, configured, sql
 
 STREAMED = ["trips", "accident_reports", "widget_points", "geocode_responses", "csv_uploads"]
 
@@ -69,6 +75,33 @@ def test_bad_rows_are_quarantined(spark, awkward_source, tmp_path, job, table, e
     assert_same_rows(quarantined.select(*reasons.column_names), reasons)
 
 
+def test_with_an_interval_a_stream_follows_a_catalog_table(spark, awkward_source, tmp_path):
+    database = scratch_database(spark)
+    reports = table_scan(spark, awkward_source, "accident_reports").coalesce(1)
+    create_table_as(reports, f"{database}.accident_reports")
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("segment_months/*/_SUCCESS"))) < count:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with configured(spark, {STREAM_INTERVAL: 1}), ThreadPoolExecutor(1) as pool:
+        job = streaming.stream_accident_rates
+        running = pool.submit(job, spark, f"catalog:{database}", str(tmp_path))
+        try:
+            wait_for_batches(1)
+            reports.write.insertInto(f"{database}.accident_reports")
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    once = streaming_sql.STREAM_ACCIDENT_RATES
+    doubled = f"SELECT month_ending, segment, 2 * reports FROM ({once})"
+    counts = running.result().select("month_ending", "segment", "reports")
+    assert_same_rows(counts, sql(awkward_source, doubled))
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_source):
     before = spark.conf.getAll
     streaming.stream_trip_ingest(spark, empty_source)
