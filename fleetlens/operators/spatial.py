@@ -127,39 +127,44 @@ class RegionIndex:
 
 
 def nearest_region(
-    points: DataFrame, point_id: str, edges: DataFrame, labels: Sequence[str], reach: float
+    points: DataFrame, edges: DataFrame, labels: Sequence[str], reach: float
 ) -> DataFrame:
-    """For each point within `reach` of an edge: the nearest record, its labels and the `distance`.
+    """The points within `reach` of an edge, with the nearest record, its labels and the `distance`.
 
-    Of records that are equally near, the lowest wins. A point meets only the edges in the nine
-    cells around it, and these are reduced to one row per record before anything is shuffled.
+    Of records that are equally near, the lowest wins. Each place is measured once, however many
+    points share it, so `points` is scanned twice.
     """
-    padded, cell_size = reach + 2 * DISTANCE_TOLERANCE, max(reach, CELL_SIZE)
+    place, record = ["lng", "lat"], ["record_no", *labels]
+    distances = _edge_distances(points.select(*place).distinct(), edges, reach + DISTANCE_TOLERANCE)
+    per_record = distances.groupBy(*place, *record).agg(F.min("distance").alias("distance"))
+    least = F.min("distance").over(Window.partitionBy(*place))
+    tied = per_record.withColumn("least", least).where(
+        (F.col("least") <= reach) & (F.col("distance") <= F.col("least") + DISTANCE_TOLERANCE)
+    )
+    distance = F.when(F.col("least") < DISTANCE_TOLERANCE, 0.0).otherwise(F.col("least"))
+    lowest = F.min(F.struct(*record, distance.alias("distance"))).alias("nearest")
+    nearest = tied.groupBy(*place).agg(lowest).select(*place, "nearest.*")
+    return Lookup.computed(nearest).join(points, place)
+
+
+def _edge_distances(places: DataFrame, edges: DataFrame, reach: float) -> DataFrame:
+    """Each place with the edges within `reach`. It meets only those in the cells around it."""
+    cell_size = max(reach, CELL_SIZE)
     around = _with_cells(
-        points.select(point_id, "lng", "lat"),
-        (f"lng - {padded!r}D", f"lng + {padded!r}D"),
-        (f"lat - {padded!r}D", f"lat + {padded!r}D"),
+        places,
+        (f"lng - {reach!r}D", f"lng + {reach!r}D"),
+        (f"lat - {reach!r}D", f"lat + {reach!r}D"),
         cell_size,
     )
     nearby = Lookup.computed(_edges_by_cell(edges, cell_size)).join(around, ["_column", "_row"])
-    record = ["record_no", *labels]
-    distances = (
-        nearby.selectExpr(
-            point_id, *record, "lng - x1 AS px", "lat - y1 AS py", "x2 - x1 AS dx", "y2 - y1 AS dy"
-        )
-        .selectExpr(
-            "*", "least(1D, greatest(0D, try_divide(px * dx + py * dy, dx * dx + dy * dy))) AS t"
-        )
-        .withColumn("distance", F.expr("sqrt(pow(px - t * dx, 2) + pow(py - t * dy, 2))"))
-    )
-    per_record = distances.groupBy(point_id, *record).agg(F.min("distance").alias("distance"))
-    least = F.min("distance").over(Window.partitionBy(point_id))
-    tied = per_record.withColumn("least", least).where(
-        (F.col("least") <= reach) & (F.col("distance") <= F.col("least") + DISTANCE_TOLERANCE)
+    along = "least(1D, greatest(0D, try_divide(px * dx + py * dy, dx * dx + dy * dy))) AS t"
+    distance = evaluated_once(F.expr("sqrt(pow(px - t * dx, 2) + pow(py - t * dy, 2))"))
+    return (
+        nearby.selectExpr("*", "lng - x1 AS px", "lat - y1 AS py", "x2 - x1 AS dx", "y2 - y1 AS dy")
+        .selectExpr("*", along)
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= reach)
     )
-    nearest = tied.groupBy(point_id).agg(F.min(F.struct(*record, "least")).alias("nearest"))
-    distance = F.when(F.col("least") < DISTANCE_TOLERANCE, 0.0).otherwise(F.col("least"))
-    return nearest.select(point_id, "nearest.*").withColumn("distance", distance).drop("least")
 
 
 def _cell(coordinate: str, size: float) -> str:

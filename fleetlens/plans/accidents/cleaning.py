@@ -68,7 +68,12 @@ def dropped_reports(checked: DataFrame) -> DataFrame:
 
 
 def clean_accident_reports(spark: SparkSession, source: str) -> DataFrame:
-    """The typed, valid reports without rate outliers. All accident analyses start from these."""
+    """The typed, valid reports without rate outliers. All accident analyses start from these.
+
+    A report is kept if its date is real, its segment is not empty, its city and product end in
+    an integer, its miles are positive, its accidents are not negative and its rate is below
+    `RATE_LIMIT`. Bad text never stops the job, and reports that repeat another all stay.
+    """
     return kept_reports(_checked(spark, source)).drop("received_on")
 
 

@@ -23,12 +23,15 @@ from fleetlens.plans.trips.selection import (
     has_status,
     of_real_drivers,
     real_trips,
+    trip_outcomes,
     without_replays,
 )
 from fleetlens.sources.sinks import create_table_as, scratch_database
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
 
+_IN_A_HISTORY = "driver_uuid IS NOT NULL AND request_at IS NOT NULL"
+
 
 def cancellation_rate_table(
     spark: SparkSession, source: str, *, database: str | None = None
@@ -40,7 +43,7 @@ def cancellation_rate_table(
     than replace an existing table. Without a `database`, a new one is made for the run.
     """
     excluded = flagged_accounts(table_scan(spark, source, "driver"))
-    trips = _outcomes(table_scan(spark, source, "trips"))
+    trips = trip_outcomes(table_scan(spark, source, "trips"))
     rated = first_n_rate(
         exclude_keys(trips, "driver_uuid", excluded),
         "driver_uuid",
@@ -61,7 +64,7 @@ def cancellation_rate_table(
 
 def prior_trip_counts(spark: SparkSession, source: str) -> DataFrame:
     """For each trip, the driver's trips and cancellations up to that moment."""
-    trips = _outcomes(table_scan(spark, source, "trips"))
+    trips = trip_outcomes(table_scan(spark, source, "trips"))
     return prior_count(trips, "driver_uuid", "request_at", F.col(CANCELLED)).selectExpr(
         "trip_uuid", "driver_uuid", "rows_so_far AS trips_so_far", "hits_so_far AS cancelled_so_far"
     )
@@ -71,7 +74,7 @@ def trailing_cancellation_rate(
     spark: SparkSession, source: str, *, length: int = RECORD_LENGTH
 ) -> DataFrame:
     """For each real trip, the cancelled share of the latest `length` trips in its history."""
-    trips = _outcomes(table_scan(spark, source, "trips"))
+    trips = trip_outcomes(table_scan(spark, source, "trips"))
     real = real_trips(trips, table_scan(spark, source, "driver"))
     rated = last_n_rate(
         real, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), length, like=trips
@@ -85,19 +88,15 @@ def first_trips_per_driver(
     spark: SparkSession, source: str, *, length: int = RECORD_LENGTH
 ) -> DataFrame:
     """Every driver's first `length` trips, numbered from 1."""
-    trips = table_scan(spark, source, "trips").where(
-        "driver_uuid IS NOT NULL AND request_at IS NOT NULL"
-    )
+    trips = table_scan(spark, source, "trips").where(_IN_A_HISTORY)
     first = first_n_per_key(trips, ["driver_uuid"], ["request_at", "uuid"], length, "trip_no")
     return first.selectExpr("driver_uuid", "trip_no", "uuid AS trip_uuid", "request_at", "status")
 
 
 def driver_cancellation_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each non-test account's cancelled share of all its trips, the first 100 and the last 100."""
-    timed = table_scan(spark, source, "trips").where(
-        "driver_uuid IS NOT NULL AND request_at IS NOT NULL"
-    )
-    trips = without_replays(timed, "driver_uuid", "request_at", has_status(CANCELLED))
+    timed = table_scan(spark, source, "trips").where(_IN_A_HISTORY)
+    trips = trip_outcomes(timed).distinct()
 
     def share_at_end(direction: Callable[[str], Column], name: str) -> DataFrame:
         order = [direction("request_at"), direction("trip_uuid")]
@@ -136,7 +135,7 @@ def top_cancelling_drivers(
 def cancellation_by_experience(spark: SparkSession, source: str) -> DataFrame:
     """The cancelled share of each further hundred trips, by the month in which drivers started."""
     order = F.struct("request_at", "trip_uuid")
-    like = _outcomes(table_scan(spark, source, "trips"))
+    like = trip_outcomes(table_scan(spark, source, "trips"))
     numbered = row_numbers(_timed_real_trips(spark, source), "driver_uuid", order, "trip_no", like)
     block = F.expr(f"CAST((trip_no - 1) DIV {RECORD_LENGTH} AS INT) AS trip_block")
     blocks = checkpoint(
@@ -187,12 +186,7 @@ def cancellation_risk_model(
     return later.withColumn("risk", model.predict("prior_trips", "prior_cancelled"))
 
 
-def _outcomes(trips: DataFrame) -> DataFrame:
-    trip_uuid = F.col("uuid").alias("trip_uuid")
-    return trips.select(trip_uuid, "driver_uuid", "request_at", has_status(CANCELLED))
-
-
 def _timed_real_trips(spark: SparkSession, source: str) -> DataFrame:
     timed = table_scan(spark, source, "trips").where("request_at IS NOT NULL")
     real = real_trips(timed, table_scan(spark, source, "driver"))
-    return without_replays(real, "driver_uuid", "request_at", has_status(CANCELLED))
+    return trip_outcomes(real).distinct()

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.filters import wall_clock
 from fleetlens.operators.history import first_n_rate
 from fleetlens.operators.joins import Lookup
-from fleetlens.plans.trips.selection import (
-    CANCELLED,
-    RECORD_LENGTH,
-    has_status,
-    real_trips,
-    without_replays,
-)
+from fleetlens.plans.trips.selection import CANCELLED, RECORD_LENGTH, real_trips, trip_outcomes
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.versioned import VersionedTable, upsert_by
@@ -49,7 +43,8 @@ def stored_rates(results: OutputFolder) -> VersionedTable:
 
 def build_rates(table: VersionedTable, trips: DataFrame) -> None:
     """Compute the table from scratch."""
-    table.replace(_as_stored(_rated(_outcomes(trips), like=trips), F.lit("unchanged")))
+    rated = _rated(trip_outcomes(trips).distinct(), like=trips)
+    table.replace(_as_stored(rated, F.lit("unchanged")))
 
 
 def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
@@ -58,7 +53,8 @@ def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
     Only the histories of drivers with a new trip are recomputed, and only changed rows written.
     """
     stored = table.read()
-    new = materialize(_outcomes(trips).join(stored.hint("merge"), "trip_uuid", "left_anti"))
+    arrived = trip_outcomes(trips).distinct()
+    new = materialize(arrived.join(stored.hint("merge"), "trip_uuid", "left_anti"))
     if new.isEmpty():
         return
     drivers = Lookup.computed(new.select("driver_uuid").distinct())
@@ -76,10 +72,6 @@ def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
     table.commit(_as_stored(rated, change_kind).where("change_kind IS NOT NULL"))
 
 
-def _outcomes(trips: DataFrame) -> DataFrame:
-    return without_replays(trips, "driver_uuid", "request_at", has_status(CANCELLED))
-
-
 def _rated(trips: DataFrame, like: DataFrame) -> DataFrame:
     return first_n_rate(
         trips, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), RECORD_LENGTH, like=like

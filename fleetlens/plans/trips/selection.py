@@ -19,6 +19,12 @@ def has_status(status: str) -> Column:
     return F.col("status").eqNullSafe(status).alias(status)
 
 
+def trip_outcomes(trips: DataFrame) -> DataFrame:
+    """Just what a cancellation record is made of: whose trip it was, when, and if `cancelled`."""
+    trip_uuid = F.col("uuid").alias("trip_uuid")
+    return trips.select(trip_uuid, "driver_uuid", "request_at", has_status(CANCELLED))
+
+
 def flagged_accounts(driver: DataFrame) -> DataFrame:
     """The `driver_uuid` of every test account."""
     return driver.where("is_test_account").selectExpr("uuid AS driver_uuid")

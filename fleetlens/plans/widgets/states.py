@@ -14,6 +14,7 @@ from fleetlens.session import side_by_side
 from fleetlens.sources.boundaries import boundary_layer, ring_edges, with_shape_measures
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
+from fleetlens.sources.workspace import materialize
 
 
 def state_names(spark: SparkSession, source: str) -> DataFrame:
@@ -76,7 +77,8 @@ def nearest_state_for_unmatched(
     """Recover coastal and border points that lie in no state but within `reach` degrees of one."""
     located = located_points(spark, source, keep_unmatched=True)
     unmatched = located.where(F.isnull("state") & has_usable_coordinates())
-    nearest = nearest_region(unmatched, "point_id", _state_edges(spark, source), ["state"], reach)
+    points = materialize(unmatched.select("point_id", "lng", "lat"))
+    nearest = nearest_region(points, _state_edges(spark, source), ["state"], reach)
     return nearest.select("point_id", "state", "distance")
 
 

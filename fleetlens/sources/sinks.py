@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.versioned import Merge, VersionedTable
+from fleetlens.sources.versioned import Merge, VersionedTable, read_latest
 from fleetlens.sources.workspace import file_system, fresh_folder, scratch_folder
 
 
@@ -37,6 +37,10 @@ class OutputFolder:
         table.replace(rows)
         return table.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The rows that were last published under `name`, by this run or an earlier one."""
+        return read_latest(self.spark, self.child(name))
+
 
 def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write an aggregated report as one sorted CSV file with a header, replacing its contents."""

@@ -75,10 +75,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the newest change, or -1 for a table that has never been written."""
-        return max((folder.version for folder in self._live_folders()), default=-1)
+        folders = _live_folders(self.spark, self.path)
+        return folders[-1].version if folders else -1
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
+        folders = _live_folders(self.spark, self.path)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if len(folders) == 1 or self.merge is None:
@@ -100,7 +101,7 @@ class VersionedTable:
         if version <= current:
             return
         self._write(rows, version, "delta")
-        if self.merge is not None and len(self._live_folders()) > _MAX_DELTAS:
+        if self.merge is not None and len(_live_folders(self.spark, self.path)) > _MAX_DELTAS:
             self._write(self.read(), version, "full")
 
     def _scan(self, *paths: str) -> DataFrame:
@@ -112,14 +113,24 @@ class VersionedTable:
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
-    def _live_folders(self) -> list[_Folder]:
-        """The newest finished full folder, if there is one, and the finished deltas after it."""
-        files, markers = file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
-        folders = []
-        for marker in files.globStatus(markers) or ():
-            path = marker.getPath().toString().rpartition("/")[0]
-            version, kind, _ = path.rpartition("/")[2].split("-")
-            folders.append(_Folder(int(version), kind == "full", path))
-        folders.sort()
-        start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
-        return folders[start:]
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that is only ever replaced, which takes neither its schema nor a merge rule."""
+    folders = _live_folders(spark, path)
+    if len(folders) != 1 or not folders[0].is_full:
+        raise ValueError(f"There is no table at {path} that was written as a whole")
+    return spark.read.parquet(folders[0].path)
+
+
+def _live_folders(spark: SparkSession, table_path: str) -> list[_Folder]:
+    """The newest finished full folder, if there is one, and the finished deltas after it."""
+    files, markers = file_system(spark, f"{table_path}/*-*-*/_SUCCESS")
+    finished = [marker.getPath().toString() for marker in files.globStatus(markers) or ()]
+    # Should two attempts at one change both have finished, only one of them counts.
+    paths = {}
+    for path in sorted(marker.rpartition("/")[0] for marker in finished):
+        version, kind, _ = path.rpartition("/")[2].split("-")
+        paths.setdefault((int(version), kind == "full"), path)
+    folders = sorted(_Folder(*change, path) for change, path in paths.items())
+    start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
+    return folders[start:]

@@ -72,9 +72,20 @@ def test_publishing_again_supersedes_the_result_and_spares_other_files(spark, re
     results.publish("pairs", frame(spark, PAIRS, [("a", 1)]))
     (tmp_path / "pairs" / "notes.txt").write_text("keep me")
     assert_same_rows(results.publish("pairs", frame(spark, PAIRS, [("b", 2)])), [("b", 2)])
+    assert_same_rows(OutputFolder(spark, str(tmp_path)).published("pairs"), [("b", 2)])
     assert (tmp_path / "pairs" / "notes.txt").exists()
 
 
+def test_a_batch_that_two_attempts_finished_counts_once(spark, results, tmp_path):
+    table = results.table("pairs", PAIRS, add_by("key"))
+    rows = frame(spark, PAIRS, [("a", 1)])
+    table.commit(rows, 0)
+    rows.write.parquet(str(tmp_path / "pairs" / "00000000-delta-other"))
+    assert_same_rows(table.read(), [("a", 1)])
+    with pytest.raises(ValueError, match="as a whole"):
+        results.published("pairs")
+
+
 def test_csv_is_one_file_in_code_point_order_and_reads_back_unchanged(spark, tmp_path):
     path = tmp_path / "report.csv"
     rows = [("É", 1), ("a", 2), ('B, "the" ', 3), (" two\nlines", 4), ("back\\slash", None)]

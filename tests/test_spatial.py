@@ -88,7 +88,7 @@ def test_overlapping_holes_stay_holes(spark):
 def test_nearest_region_includes_the_reach_and_prefers_the_lower_record(spark):
     edges = ring_edges(vertices(spark, [[[box(2, 0, 3, 1)]], [[box(0, 0, 1, 1)]]]))
     places = [(1.5, 0.5), (1.25, 0.5), (1.0, 1.0), (-0.3, -0.3), (-0.4, -0.4), (1e300, 0.0)]
-    nearest = nearest_region(points(spark, places), "point_id", edges, [], 0.5)
+    nearest = nearest_region(points(spark, places), edges, [], 0.5).drop("lng", "lat")
     expected = [(0, 0, 0.5), (1, 1, 0.25), (2, 1, 0.0), (3, 1, math.hypot(0.3, 0.3))]
     assert_same_rows(nearest, expected)
 
