@@ -14,7 +14,7 @@ from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import is_finite
@@ -34,37 +34,53 @@ class _Bin(NamedTuple):
 
 
 class Histogram:
-    """The finite values of one numeric column, for looking them up by rank."""
+    """The finite values of one numeric column, for looking them up by rank.
+
+    The column is scanned several times and must hold the same values each time.
+    """
 
     def __init__(self, df: DataFrame, column: str) -> None:
         self._values = df.select(F.col(column).alias("_value")).where(is_finite("_value"))
         self._parts = BIN_PARTS.of(df.sparkSession)
-        self._bins = sorted(_collect_bins(self._values, F.expr(_BAND)))
+        self._bins = sorted(_collect(self._values.groupBy(F.expr(_BAND)).agg(*_describe_bin())))
         self.rows = sum(each.rows for each in self._bins)
 
     def values_at(self, ranks: Iterable[int]) -> dict[int, float]:
         """The values at the given positions, counted from 0, of the sorted column."""
-        ranks = set(ranks)
+        ranks = sorted(set(ranks))
         while True:
             ends = list(accumulate(each.rows for each in self._bins))
             holding = {rank: self._bins[bisect_right(ends, rank)] for rank in ranks}
-            wide = sorted({each for each in holding.values() if each.low < each.high})
+            wide = {each for each in holding.values() if each.low < each.high}
             if not wide:
                 return {rank: each.low for rank, each in holding.items()}
-            self._bins = sorted({*self._bins, *self._split(wide)} - {*wide})
+            starts = {each: end - each.rows for each, end in zip(self._bins, ends) if each in wide}
+            parts = self._split(starts, ranks)
+            if sum(each.rows for each in parts) != sum(each.rows for each in wide):
+                raise RuntimeError("The column changed between scans; materialize it first")
+            self._bins = sorted({*self._bins, *parts} - wide)
 
     def rows_through(self, value: float | None) -> int:
         """How many values are at or below one that `values_at` gave, or one between two such."""
         return sum(each.rows for each in self._bins if each.high <= value)
 
-    def _split(self, bins: list[_Bin]) -> list[_Bin]:
-        inside = [F.col("_value").between(each.low, each.high) for each in bins]
-        described = [
-            F.when(test, F.struct(*[F.lit(v).alias(name) for name, v in each._asdict().items()]))
-            for test, each in zip(inside, bins)
-        ]
-        values = self._values.where(reduce(or_, inside)).withColumn("_bin", F.coalesce(*described))
-        return _collect_bins(values.select("_value", "_bin.*"), *_part_of_bin(self._parts))
+    def _split(self, starts: dict[_Bin, int], ranks: list[int]) -> list[_Bin]:
+        """Split bins, given with the rank at which each starts, around the wanted `ranks`.
+
+        Parts that hold none of them are merged again, so only a few rows per rank are collected.
+        """
+        inside = {each: F.col("_value").between(each.low, each.high) for each in starts}
+        described = {each: _literal(start=at, **each._asdict()) for each, at in starts.items()}
+        own_bin = F.coalesce(*[F.when(inside[each], described[each]) for each in starts])
+        values = self._values.where(reduce(or_, inside.values())).withColumn("_bin", own_bin)
+        by_part = values.select("_value", "_bin.*").groupBy("start", *_part_of_bin(self._parts))
+        stop = F.col("start") + F.sum("rows").over(Window.partitionBy("start").orderBy("low"))
+        parts = by_part.agg(*_describe_bin()).withColumn("stop", stop)
+        passed = " + ".join(f"int({rank} < stop - rows) + int({rank} < stop)" for rank in ranks)
+        merged = parts.groupBy("start", F.expr(passed).alias("run")).agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rows").alias("rows")
+        )
+        return _collect(merged)
 
 
 def refine_bins(
@@ -107,6 +123,10 @@ def _part_of_bin(parts: int) -> list[Column]:
     return [F.col("low").alias("_parent"), F.expr(part).alias("_part")]
 
 
-def _collect_bins(values: DataFrame, *keys: Column) -> list[_Bin]:
-    table = values.groupBy(*keys).agg(*_describe_bin()).toArrow()
+def _literal(**fields: float) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def _collect(bins: DataFrame) -> list[_Bin]:
+    table = bins.toArrow()
     return list(map(_Bin, *[table[name].to_pylist() for name in _Bin._fields]))

@@ -1,9 +1,11 @@
 import math
+import random
 
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetlens.operators.outliers import box_stats, repeated_fence_trim
 from fleetlens.operators.quantiles import (
@@ -12,7 +14,8 @@ from fleetlens.operators.quantiles import (
     quantile_trim,
     quantiles,
 )
-from tests.support import assert_same_rows, frame, rows_of
+from fleetlens.settings import BIN_PARTS
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 PROBABILITIES = [0, 0.005, 0.3, 0.5, 0.995, 1]
 
@@ -69,6 +72,12 @@ def test_missing_and_infinite_values_do_not_count(spark):
     assert quantiles(column(spark, [None, math.nan]), "value", [0.5]) == [None]
 
 
+def test_a_column_that_changes_between_scans_is_refused(spark):
+    unstable = F.udf(lambda: 1 + random.SystemRandom().random() / 100, "double")
+    with configured(spark, {BIN_PARTS: 4}), pytest.raises(RuntimeError, match="changed"):
+        quantiles(spark.range(2000).select(unstable().alias("value")), "value", [0.5])
+
+
 def test_a_probability_beyond_one_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         quantiles(column(spark, [1.0]), "value", [99.5])
