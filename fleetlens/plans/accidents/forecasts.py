@@ -1,4 +1,8 @@
-"""Forecasting monthly accident rates by autoregression."""
+"""Forecasting monthly accident rates by autoregression.
+
+A series has one pooled rate for each date with a clean report. Missing months are skipped, not
+filled, and forecasts are not clipped at zero.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +49,10 @@ def city_product_rate_forecasts(
     """Next month's rate for every city and product, each by its own model; null if too short."""
     keys = ["city", "product"]
     return ar_forecast(_series(spark, source, *keys), keys, *_SERIES, order).selectExpr(
-        *keys, "periods months", "month_ending forecast_month", "accident_rate forecast_rate"
+        *keys,
+        "periods AS months",
+        "month_ending AS forecast_month",
+        "accident_rate AS forecast_rate",
     )
 
 

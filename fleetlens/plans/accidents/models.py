@@ -1,4 +1,8 @@
-"""Explaining a report's accident rate by its segment, city and product."""
+"""Explaining a report's accident rate by its segment, city and product.
+
+The ridge models give every level a weight and every report the same say, whatever its miles.
+Levels that training has not seen weigh 0, and predictions are not clipped.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -62,7 +66,8 @@ def ridge_rate_coefficients(spark: SparkSession, source: str, *, alpha: float =
     """What each segment, city and product adds to the rate, by a ridge model of all reports."""
     cells = level_cells(_reports(spark, source), FEATURES, "accident_rate")
     coefficients = ridge_fit(cells, FEATURES, alpha).coefficients()
-    return coefficients.selectExpr("feature", "level", "CAST(support AS BIGINT) reports", "weight")
+    reports = F.col("support").cast("bigint").alias("reports")
+    return coefficients.select("feature", "level", reports, "weight")
 
 
 def ridge_alpha_selection(

@@ -10,15 +10,14 @@ from fleetlens.operators.series import last_observation
 from fleetlens.plans.accidents.cleaning import check_reports, clean_accident_reports, kept_reports
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import combine_by
+from fleetlens.sources.versioned import VersionedTable, upsert_by
 from fleetlens.sources.workspace import checkpoint, checkpoint_with
 
 _DIMENSIONS = {"month": "month_ending", "segment": "segment", "city": "city", "product": "product"}
 
-_CITY_MONTH = ["month_ending", "city"]
-_CITY_MONTH_TOTALS = (
-    "month_ending date, city int, accidents bigint, miles double, "
-    "first_rate double, batches bigint, first_batch int"
+_CONTRIBUTION_KEY = ["month_ending", "city", "batch"]
+_CONTRIBUTIONS = (
+    "month_ending date, city int, batch int, reports bigint, accidents bigint, miles double"
 )
 
 
@@ -90,26 +89,40 @@ def accident_totals_upsert(
 ) -> DataFrame:
     """Keep monthly totals per city in a table, restating the months that get late reports.
 
-    Reports are applied in batches, one per year of receipt, oldest first. The table's version is
-    the last year applied, so a rerun carries on after it and never applies a year twice.
-    `first_rate` is the rate as first published, and `batches` how often the row was written.
+    Reports are applied in batches, one per year of receipt, oldest first. `city_month_accidents`
+    holds what each batch adds to a month and city, so applying one again changes nothing. A rerun
+    resumes at the last stored year, which may have grown, and writes only the rows that changed.
+    `first_rate` is the rate after a row's first batch, and `batches` how many have touched it.
     """
-    restate = combine_by(
-        _CITY_MONTH,
-        *[F.sum(name).alias(name) for name in ("accidents", "miles", "batches")],
-        F.min_by("first_rate", "first_batch").alias("first_rate"),
-        F.min("first_batch").alias("first_batch"),
+    table = OutputFolder(spark, output).table(
+        "city_month_accidents", _CONTRIBUTIONS, upsert_by(*_CONTRIBUTION_KEY)
     )
-    table = OutputFolder(spark, output).table("city_month_accidents", _CITY_MONTH_TOTALS, restate)
-    year = F.year("received_on")
-    pending = table_scan(spark, source, "accident_reports").where(year > table.version())
-    by_batch = kept_reports(check_reports(pending)).groupBy(year.alias("first_batch"), *_CITY_MONTH)
-    updates = by_batch.agg(*exposure_totals()).withColumns(
-        {"first_rate": rate_per("accidents", "miles"), "batches": F.lit(1).cast("bigint")}
+    updates, found = checkpoint_with(
+        _unapplied(table_scan(spark, source, "accident_reports"), table),
+        batches=F.collect_set("batch"),
     )
-    updates, found = checkpoint_with(updates, batches=F.collect_set("first_batch"))
     for batch in sorted(found["batches"]):
-        table.commit(updates.where(F.col("first_batch") == batch), batch)
-    return with_accident_rate(table.read()).select(
-        *_CITY_MONTH, "accidents", "miles", "accident_rate", "first_rate", "batches"
+        table.commit(updates.where(F.col("batch") == batch))
+    city_months = table.read().groupBy("month_ending", "city")
+    return city_months.agg(
+        F.sum("accidents").alias("accidents"),
+        F.sum("miles").alias("miles"),
+        pooled_rate("accidents", "miles").alias("accident_rate"),
+        F.min_by(rate_per("accidents", "miles"), "batch").alias("first_rate"),
+        F.count("*").alias("batches"),
     )
+
+
+def _unapplied(raw: DataFrame, table: VersionedTable) -> DataFrame:
+    """The contributions of `raw` reports that the table lacks or holds with another count."""
+    if table.version() < 0:
+        return _contributions(raw)
+    stored = table.read()
+    resume_on = stored.selectExpr("make_date(max(batch), 1, 1)").first()[0]
+    recent = _contributions(raw.where(F.col("received_on") >= resume_on))
+    return recent.join(stored.hint("merge"), [*_CONTRIBUTION_KEY, "reports"], "left_anti")
+
+
+def _contributions(raw: DataFrame) -> DataFrame:
+    clean = kept_reports(check_reports(raw)).withColumn("batch", F.year("received_on"))
+    return clean.groupBy(*_CONTRIBUTION_KEY).agg(F.count("*").alias("reports"), *exposure_totals())

@@ -80,7 +80,10 @@ def trailing_cancellation_rate(
         real, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), length, like=trips
     )
     return rated.selectExpr(
-        "trip_uuid", "driver_uuid", "last_n_rows recent_trips", "last_n_rate pct_cancelled_recent"
+        "trip_uuid",
+        "driver_uuid",
+        "last_n_rows AS recent_trips",
+        "last_n_rate AS pct_cancelled_recent",
     )
 
 

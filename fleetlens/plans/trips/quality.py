@@ -31,7 +31,9 @@ def trip_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     failures = [f"count_if({fails}) AS {name}" for name, fails in _ROW_CHECKS.items()]
     by_row = linked.selectExpr("count(*) AS rows", *failures)
     # Counted apart, so that only the ids go through the shuffle that finds the replays.
-    replays = trips.selectExpr("count(*) AS rows", "count(*) - count(DISTINCT uuid) repeated_row")
+    replays = trips.selectExpr(
+        "count(*) AS rows", "count(*) - count(DISTINCT uuid) AS repeated_row"
+    )
     checks, repeats = (
         counts.unpivot("rows", None, "check_name", "failing_rows") for counts in (by_row, replays)
     )

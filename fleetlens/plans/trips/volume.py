@@ -51,7 +51,8 @@ def completed_trip_count(
     completed = table_scan(spark, source, "trips").where(F.col("status") == COMPLETED)
     in_period = time_range_filter(completed, "completed_at", start, end).select("driver_uuid")
     excluded = flagged_accounts(table_scan(spark, source, "driver"))
-    return exclude_keys(in_period, "driver_uuid", excluded).selectExpr("count(*) completed_trips")
+    counted = exclude_keys(in_period, "driver_uuid", excluded)
+    return counted.agg(F.count("*").alias("completed_trips"))
 
 
 def trips_per_driver_by_city(

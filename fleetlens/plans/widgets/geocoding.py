@@ -13,6 +13,7 @@ from fleetlens.operators.skew import for_all_cores
 from fleetlens.plans.widgets.readings import TAIL, trimmed
 from fleetlens.plans.widgets.states import located_and_trimmed, state_index, state_names
 from fleetlens.plans.widgets.totals import export_totals
+from fleetlens.session import side_by_side
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
@@ -26,7 +27,7 @@ def named_areas() -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Per row: `point_id`, whether it `has_response`, and its `named_areas`.
 
-    These are a few bytes where a response is kilobytes, so parse before any shuffle.
+    These are a few bytes where a response is kilobytes, so parse before joining or grouping.
     """
     has_response = F.col("response").isNotNull().alias("has_response")
     return responses.select("point_id", has_response, named_areas())
@@ -45,13 +46,16 @@ def geocoded_state_totals(spark: SparkSession, source: str, output: str | None =
 
     Points whose answer is missing or unreadable are reported as `failed_answers`.
     """
-    answers = materialize(_answers(spark, source))
+    answers, points = side_by_side(
+        spark,
+        lambda: materialize(_answers(spark, source)),
+        lambda: trimmed(table_scan(spark, source, "widget_points")),
+    )
     results = OutputFolder(spark, output)
     failed = answers.where("areas IS NULL").selectExpr(
         "point_id", "IF(has_response, 'unreadable', 'no_response') AS reason"
     )
     results.publish("failed_answers", failed)
-    points = trimmed(table_scan(spark, source, "widget_points"))
     totals = checkpoint(totals_by_area(_with_answers(points, answers)))
     export_totals(totals, results)
     return totals

@@ -1,4 +1,8 @@
-"""The states' shapes, and which state a point lies in."""
+"""The states' shapes, and which state a point lies in.
+
+A point's state is the one with the lowest `record_no` whose shape strictly contains it in the
+plane. Borders, holes and unusable coordinates lie in no state, and longitudes do not wrap.
+"""
 
 from collections.abc import Sequence
 

@@ -83,9 +83,9 @@ def state_widget_distribution(spark: SparkSession, source: str) -> DataFrame:
         F.min("widgets").alias("minimum"),
         F.max("widgets").alias("maximum"),
     )
-    return ranked.join(summary.hint("merge"), "state").selectExpr(
-        "state", "rows points", "mean", "median", "q3 - q1 iqr", "minimum", "maximum", "upper_tail"
-    )
+    both = ranked.join(summary.hint("merge"), "state").withColumnRenamed("rows", "points")
+    iqr = (F.col("q3") - F.col("q1")).alias("iqr")
+    return both.select("state", "points", "mean", "median", iqr, "minimum", "maximum", "upper_tail")
 
 
 def trim_effect_by_state(spark: SparkSession, source: str, *, tail: float = TAIL) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark repeats a batch after a stop under the same number, and a table ignores a version it already
 has. Results must be final however late rows arrive, so there are no watermarks. What has to be
-remembered per row lives in RocksDB on the executors' disks, backed by the checkpoint folder.
+remembered per row lives in RocksDB, backed by the checkpoint folder, unless the session names
+another state store.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -15,10 +16,9 @@ from fleetlens.session import is_local
 from fleetlens.settings import STREAM_INTERVAL
 from fleetlens.sources.sinks import OutputFolder
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -58,7 +58,8 @@ def run_stateful_stream(
         finally:
             batch.unpersist()
 
-    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    spark = stream.sparkSession
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
     if is_local(spark):
         # Every partition opens a store, and Spark's default of 200 is far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

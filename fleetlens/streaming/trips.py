@@ -64,7 +64,7 @@ def stream_completed_trips(
     completed = (
         table_stream(spark, source, "trips")
         .where((F.col("status") == COMPLETED) & F.col("completed_at").isNotNull())
-        .selectExpr("uuid", "driver_uuid", "city_uuid", "CAST(completed_at AS DATE) completed_on")
+        .selectExpr("uuid", "driver_uuid", "city_uuid", "date(completed_at) AS completed_on")
     )
     run_stateful_stream(first_arrivals(completed, "uuid"), results, "completed_trips", count)
     return counts.read()

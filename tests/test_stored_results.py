@@ -180,14 +180,17 @@ def test_refreshing_again_writes_nothing(spark, awkward_source, tmp_path):
     assert len(pd.read_parquet(delta)) == (refreshed["change_kind"] != "unchanged").sum()
 
 
-def test_accident_totals_resume_with_the_next_year(spark, awkward_source, tmp_path):
+def test_accident_totals_resume_in_the_middle_of_a_year(spark, awkward_source, tmp_path):
     output = str(tmp_path / "out")
-    early = [report for report in awkward.tables()["accident_reports"] if report[-1].year < 2017]
+    reports = awkward.tables()["accident_reports"]
+    early = [report for report in reports if report[-1] < date(2016, 7, 1)]
     accidents.accident_totals_upsert(spark, add_rows(tmp_path, accident_reports=early), output)
     expected = sql(awkward_source, accidents_sql.ACCIDENT_TOTALS_UPSERT)
     for _ in range(2):
         assert_same_rows(accidents.accident_totals_upsert(spark, awkward_source, output), expected)
-    assert len(list((tmp_path / "out" / "city_month_accidents").iterdir())) == 3
+    commits = sorted((tmp_path / "out" / "city_month_accidents").iterdir())
+    years = [set(pd.read_parquet(commit)["batch"]) for commit in commits]
+    assert years == [{2015}, {2016}, {2016}, {2017}]
 
 
 def test_the_backlog_shrinks_as_answers_come_in(spark, tmp_path):

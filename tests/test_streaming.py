@@ -102,6 +102,13 @@ def test_with_an_interval_a_stream_follows_a_catalog_table(spark, awkward_source
     assert_same_rows(counts, sql(awkward_source, doubled))
 
 
+def test_a_session_may_choose_its_own_state_store(spark, awkward_source):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": in_memory}):
+        totals = streaming.stream_geocoded_totals(spark, awkward_source)
+    assert_same_rows(totals, sql(awkward_source, streaming_sql.STREAM_GEOCODED_TOTALS))
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_source):
     before = spark.conf.getAll
     streaming.stream_trip_ingest(spark, empty_source)
