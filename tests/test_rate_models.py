@@ -1,4 +1,5 @@
 import math
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,15 @@ from fleetlens.operators.multiplicative import fit_rate_factors
 from fleetlens.plans import accidents
 from fleetlens.settings import DENSE_WIDTH
 from tests.brute_force import FEATURES, Ridge, clean_reports
-from tests.support import assert_same_rows, configured, frame, pandas_of, published, rows_of
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    configured,
+    frame,
+    pandas_of,
+    published,
+    rows_of,
+)
 
 TOLERANCE = 1e-7
 
@@ -148,6 +157,17 @@ def test_rate_factors_balance_hard_tables(spark, rows):
     assert_balanced(pandas_of(fitted), ["a", "b"])
 
 
+def test_rates_that_do_not_vary_have_no_r2(spark, tmp_path):
+    fields = "Segment A", "City 1", "Product 1", "300,000", 7, date(2017, 1, 1)
+    reports = [(2**62 + n, f"1/31/{15 + n % 2}", *fields) for n in range(60)]
+    source = add_rows(tmp_path, accident_reports=reports)
+    regression = accidents.accident_rate_regression(spark, source)
+    assert_same_rows(regression.select("predicted_rate", "test_r2"), [(70 / 3, None)] * 60)
+    assert_same_rows(accidents.holdout_r2_by_product(spark, source), [(1, 30, 0.0, None)])
+    selection = accidents.ridge_alpha_selection(spark, source, alphas=[1, 10])
+    assert_same_rows(selection, [(1.0, 0.0, True), (10.0, 0.0, False)])
+
+
 def test_without_training_reports_predictions_are_null(spark, awkward_source):
     scored = accidents.score_new_reports(spark, awkward_source, train_before="1990-01-01")
     assert set(rows_of(scored.select("predicted_rate", "unseen_levels"))) == {(None, 3)}
