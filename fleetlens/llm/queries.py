@@ -128,7 +128,7 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Write the pages as WARC files, and describe each record as it is read back and verified."""
     folder = f"{scratch_folder(spark)}/archives"
     write_warc(corpus_table(spark, source, "pages"), folder)
-    records = read_warc(spark, folder, verify=True).where("record_type IN ('response', 'revisit')")
+    records = read_warc(spark, folder, "record_type IN ('response', 'revisit')", verify=True)
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
     is_revisit = F.col("record_type") == "revisit"
     return records.select(

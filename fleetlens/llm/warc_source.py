@@ -13,10 +13,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.evaluation import evaluated_once
+
 # Columns and the WARC headers that they hold.
 HEADER_COLUMNS = {
     "record_type": "warc-type",
@@ -62,12 +65,15 @@ _HEADER_BYTES = 512
 _BATCH_BYTES = 8 * 1024 * 1024
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
     """One row per record of the `.warc` and `.warc.gz` files at or below `path`.
 
-    Filters on the `HEADER_COLUMNS` and on `content_length` are tested on a record's headers, and a
-    record that fails is not decoded further. `headers` and `http_headers` have lower-case names,
-    and `payload` is the block without its HTTP headers. A damaged file raises an error. Options:
+    The parts of `where` that test the `HEADER_COLUMNS` or `content_length` are pushed down to the
+    reader, which does not decode a record whose headers fail them. `headers` and `http_headers`
+    have lower-case names, and `payload` is the block without its HTTP headers. A damaged file
+    raises an error. Options:
 
     - `payloads=False` decodes no block at all, and leaves `payload` and `http_headers` null.
     - `verify=True` raises an error if a payload does not have its stated SHA-1 digest.
@@ -75,7 +81,10 @@ def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format(WarcDataSource.name()).options(**options).load(path)
+    records = spark.read.format(WarcDataSource.name()).options(**options).load(path).where(where)
+    # Spark 4.1 keeps one reader per loaded Python source, with the filters last pushed to it. Later
+    # filters must not reach the scan, or two uses of the result would get each other's rows.
+    return records.select(evaluated_once(F.struct("*")).alias("record")).select("record.*")
 
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:

@@ -58,9 +58,17 @@ def test_pushed_filters_keep_what_spark_would(spark, tmp_path):
         "refers_to NOT IN ('<urn:page:7>', '<urn:page:8>')",
         "target_uri IS NULL",
     ):
-        pushed = read_warc(spark, str(tmp_path)).where(condition).select("record_id", "payload")
+        pushed = read_warc(spark, str(tmp_path), condition).select("record_id", "payload")
         assert_same_rows(pushed, everything.where(condition).select("record_id", "payload"))
-    assert "PushedFilters: [IsNull(target_uri)]" in physical_plan(pushed)
+    assert "Filter " not in physical_plan(pushed)
+
+
+def test_one_scan_serves_several_filters(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    records = read_warc(spark, str(tmp_path))
+    one, other = (records.where(records.record_type == kind) for kind in ("warcinfo", "response"))
+    assert_same_rows(one.union(other).select("payload"), [(b"info",), (b"body",)])
+    assert records.count() == 2
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
