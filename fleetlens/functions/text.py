@@ -42,7 +42,8 @@ def parse_json_as(text: Column | str, schema: str) -> Column:
 
     A member of an unexpected type becomes null without taking its siblings along. Only the slower
     variant parser can do that, so it gets the documents that do not fit. Both parsers stop after
-    the first value, hence the wrapping object, which makes trailing text a syntax error.
+    the first value, so the text is tried inside an object and inside an array. Trailing text can
+    close or extend one of the two, but not both.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
     tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$.value", schema)
@@ -52,4 +53,5 @@ def parse_json_as(text: Column | str, schema: str) -> Column:
 
     # As an array element, the document is parsed once although `choose` looks at it twice.
     parsed = F.from_json(wrapped, f"value {schema}, misfit string", _STRICT_JSON)
-    return F.transform(F.array(parsed), choose)[0]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, F.transform(F.array(parsed), choose)[0])

@@ -92,6 +92,7 @@ def test_states_named_by_a_geocoder_response(spark):
         " [] ": [],
     }
     unreadable = [ohio, f"[{ohio}", f"[{ohio}] x", f"[{ohio}]]", f"[{ohio},]"]
+    unreadable += [f"[{ohio}]{tail}" for tail in ("}", "} junk", ',"status":"OK"', '],"a":[1')]
     unreadable += ["['a']", "null", "", None]
     assert_maps(
         spark,
