@@ -1,30 +1,29 @@
 """Ridge regression on categorical features, fitted to `level_cells`.
 
 The model minimises the summed squared error plus alpha times the summed squared weights. The
-intercept is not penalised.
+intercept is not penalised. Models of every width are solved by preconditioned conjugate gradients.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import Lookup, row_bytes
 from fleetlens.operators.linear_model import INTERCEPT, LinearModel, r2_score, term_of
 from fleetlens.session import side_by_side
-from fleetlens.settings import DENSE_WIDTH
-from fleetlens.sources.workspace import checkpoint
+from fleetlens.settings import MAX_SOLVER_STEPS, MAX_WEIGHTS, PAIR_SUM_BYTES
+from fleetlens.sources.workspace import checkpoint_with
 
-# The closed form is used only while there are at most this many pair sums per allowed weight.
-_PAIRS_PER_TERM = 256
+# The solver stops when it has reduced the residual to this part. Since rounding lets its estimate
+# drift, the residual is then computed anew, and must be below the second.
+_TARGET_RESIDUAL = 1e-15
+_ACCEPTED_RESIDUAL = 1e-10
 
 _WEIGHT_TYPES = {
     "term": "string",
@@ -34,6 +33,8 @@ _WEIGHT_TYPES = {
     "weight": "float64",
 }
 
+_Product = Callable[[np.ndarray], np.ndarray]
+
 
 def ridge_fit(cells: DataFrame, features: Sequence[str], alpha: float) -> LinearModel:
     """Fit one model to `level_cells`."""
@@ -44,29 +45,31 @@ def fit_cells(cells: DataFrame, features: Sequence[str], alphas: Sequence[float]
     """The `weight` of every `term` for each `alpha`, with the term's `support` and `total`.
 
     A cell's `support` is its weight in the loss and `total` its weighted sum of labels. Spark adds
-    these up for each two terms that occur together. Those sums are the normal equations, whose
-    size depends on the number of levels alone. Beyond a limit on it, MLlib iterates instead.
+    these up for each two terms that occur together, which gives the sparse normal equations. They
+    are fetched only if they measure little, and otherwise each step multiplies by them in Spark.
+    Raises for more terms than `MAX_WEIGHTS`, and if the solver does not converge.
     """
     if min(alphas) <= 0:
         raise ValueError("Indicators of all levels are collinear, so alpha must be positive")
-    cells = cells.select(*[term_of(name).alias(name) for name in features], "support", "total")
-    max_width = DENSE_WIDTH.of(cells.sparkSession)
-    max_pairs = max_width * _PAIRS_PER_TERM
-    pairs = _pair_sums(cells, list(combinations_with_replacement(features, 2)))
-    pairs = pairs.limit(max_pairs + 1).toArrow().to_pandas()
-    terms = _own_sums(pairs)
-    if pairs.empty:
+    spark = cells.sparkSession
+    sums = _pair_sums(cells, features)
+    is_own = F.col("term") == F.col("other")
+    pairs, measured = checkpoint_with(sums, width=F.count_if(is_own), size=F.sum(row_bytes(sums)))
+    if not measured["width"]:
         return pd.DataFrame(columns=list(_WEIGHT_TYPES)).astype(_WEIGHT_TYPES)
-    if len(pairs) <= max_pairs and len(terms) <= max_width:
-        solutions = _solve_directly(pairs, terms, len(features), alphas)
-    else:
-        cells = checkpoint(cells)
-        own = _pair_sums(cells, [(name, name) for name in features])
-        terms = _own_sums(own.toArrow().to_pandas())
-        solutions = [_solve_iteratively(cells, features, terms, alpha) for alpha in alphas]
+    if measured["width"] > MAX_WEIGHTS.of(spark):
+        raise ValueError(f"The model has {measured['width']} weights; see {MAX_WEIGHTS.key}")
+
+    is_small = measured["size"] <= PAIR_SUM_BYTES.of(spark)
+    fetched = (pairs if is_small else pairs.where(is_own)).toArrow().to_pandas()
+    own = fetched[fetched["term"] == fetched["other"]]
+    terms = own.set_index("term")[["support", "total"]].sort_index()
+    names = terms.index
+    product = _local_product(fetched, names) if is_small else _spark_product(pairs, names)
     support, total = terms.sum() / len(features)
     models = []
-    for alpha, weights in zip(alphas, solutions):
+    for alpha in alphas:
+        weights = _solve(product, terms, support, alpha, MAX_SOLVER_STEPS.of(spark))
         model = terms.assign(alpha=alpha, weight=weights)
         model.loc[INTERCEPT] = support, total, alpha, (total - terms["support"] @ weights) / support
         models.append(model)
@@ -94,71 +97,68 @@ def ridge_cv(
     return {alpha: means.get(alpha) for alpha in alphas}
 
 
-def _feature_of(terms: pd.DataFrame) -> np.ndarray:
-    """A number for each term that it shares with the other terms of its feature."""
-    return pd.factorize(terms.index.str.split("=").str[0])[0]
+def _pair_sums(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    feature_pairs = list(combinations_with_replacement(features, 2))
+    terms = [term_of(name) for pair in feature_pairs for name in pair]
+    stacked = F.stack(F.lit(len(feature_pairs)), *terms).alias("term", "other")
+    sums = [F.sum(name).alias(name) for name in ("support", "total")]
+    return cells.select(stacked, "support", "total").groupBy("term", "other").agg(*sums)
 
 
-def _pair_sums(cells: DataFrame, feature_pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    columns = ", ".join(f"`{name}`" for pair in feature_pairs for name in pair)
-    stacked = cells.selectExpr(
-        f"stack({len(feature_pairs)}, {columns}) AS (term, other)", "support", "total"
-    )
-    sums = [F.sum(name).alias(name) for name in ("support", "total")]
-    return stacked.groupBy("term", "other").agg(*sums)
+def _local_product(pairs: pd.DataFrame, terms: pd.Index) -> _Product:
+    left, right = (terms.get_indexer(pairs[side]) for side in ("term", "other"))
+    halves = pairs["support"].to_numpy() / np.where(left == right, 2, 1)
+    rows, columns = np.concatenate([left, right]), np.concatenate([right, left])
+    order = np.lexsort([columns, rows])
+    columns, values = columns[order], np.tile(halves, 2)[order]
+    starts = np.searchsorted(rows[order], np.arange(len(terms)))
+    return lambda weights: np.add.reduceat(values * weights[columns], starts)
+
+
+def _spark_product(pairs: DataFrame, terms: pd.Index) -> _Product:
+    mirrored = pairs.where("term != other").select("other", "term", "support")
+    both_ways = pairs.select("term", "other", "support").union(mirrored)
 
+    def product(weights: np.ndarray) -> np.ndarray:
+        known = Lookup.local(pairs.sparkSession, pa.table({"other": terms, "weight": weights}))
+        sums = known.join(both_ways, ["other"]).groupBy("term").agg(F.expr("sum(support * weight)"))
+        return sums.toArrow().to_pandas().set_index("term").loc[terms].to_numpy().ravel()
 
-def _own_sums(pairs: pd.DataFrame) -> pd.DataFrame:
-    own = pairs[pairs["term"] == pairs["other"]]
-    return own.set_index("term")[["support", "total"]].sort_index()
+    return product
 
 
-def _solve_directly(
-    pairs: pd.DataFrame, terms: pd.DataFrame, features: int, alphas: Sequence[float]
-) -> list[np.ndarray]:
-    """The weights of `terms` for each alpha, from the normal equations."""
+def _solve(
+    product: _Product, terms: pd.DataFrame, rows: float, alpha: float, max_steps: int
+) -> np.ndarray:
+    """The weights of `terms`, given the product with the matrix of their pair sums."""
     support, total = terms["support"].to_numpy(), terms["total"].to_numpy()
-    rows = support.sum() / features
-    left, right = (terms.index.get_indexer(pairs[side]) for side in ("term", "other"))
-    gram = np.zeros((len(terms), len(terms)))
-    gram[left, right] = gram[right, left] = pairs["support"]
-    # Centring takes the intercept out of the system.
-    gram -= np.outer(support, support / rows)
-    moments = total - support * total.sum() / support.sum()
+    feature = pd.factorize(terms.index.str.split("=").str[0])[0]
     # Each feature's weights add up to zero at the optimum, so penalising that sum changes nothing.
     # It keeps the system well conditioned when alpha is tiny beside the number of rows.
-    feature = _feature_of(terms)
-    gram += (feature[:, None] == feature) * support.mean()
-    return [np.linalg.solve(gram + alpha * np.eye(len(terms)), moments) for alpha in alphas]
+    sum_penalty = rows / np.bincount(feature) ** 2
 
+    def system(weights: np.ndarray) -> np.ndarray:
+        # Centring takes the intercept out of the system.
+        centred = product(weights) - support * (support @ weights) / rows
+        return centred + alpha * weights + (sum_penalty * np.bincount(feature, weights))[feature]
 
-def _solve_iteratively(
-    cells: DataFrame, features: Sequence[str], terms: pd.DataFrame, alpha: float
-) -> np.ndarray:
-    """The weights of `terms` by L-BFGS, with gradients summed on the executors."""
-    rows = terms["support"].sum() / len(features)
-    cells = cells.withColumn("_label", F.col("total") / F.col("support"))
-    spread = Summarizer.std(array_to_vector(F.array("_label")), F.col("support"))
-    (label_spread,) = cells.agg(spread).first()[0]
-    indexed, encoded = ([f"_{step}_{name}" for name in features] for step in ("index", "vector"))
-    stages = [
-        StringIndexer(inputCols=list(features), outputCols=indexed),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=False),
-        VectorAssembler(inputCols=encoded, outputCol="_features"),
-        LinearRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="support",
-            solver="l-bfgs",
-            standardization=False,
-            # MLlib averages the loss and divides the penalty by the label's standard deviation.
-            regParam=alpha * label_spread / rows,
-            tol=1e-15,
-            maxIter=2000,
-        ),
-    ]
-    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
-    names = [term for levels in indexer.labelsArray for term in levels]
-    weights = pd.Series(regression.coefficients.toArray(), names)[terms.index]
-    # Shifting all weights of a feature costs so little that iterating is slow to settle it.
-    return (weights - weights.groupby(_feature_of(terms)).transform("mean")).to_numpy()
+    scale = (support + alpha) ** -0.5
+    moments = total - support * total.sum() / support.sum()
+    scaled = _conjugate_gradients(lambda x: scale * system(scale * x), scale * moments, max_steps)
+    return scale * scaled
+
+
+def _conjugate_gradients(system: _Product, target: np.ndarray, max_steps: int) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(target), target, target
+    for _ in range(max_steps):
+        squared = residual @ residual
+        if squared <= _TARGET_RESIDUAL**2 * (target @ target):
+            break
+        image = system(direction)
+        step = squared / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + residual @ residual / squared * direction
+    norm = np.linalg.norm
+    if not norm(target - system(solution)) <= _ACCEPTED_RESIDUAL * (norm(target) + norm(solution)):
+        raise RuntimeError(f"The ridge model did not converge within {max_steps} steps")
+    return solution

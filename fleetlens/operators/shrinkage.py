@@ -6,13 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.sources.workspace import checkpoint_with
-
-_STRENGTHS = (2, 4, 8, 16, 32, 64, 128, 512, 4096)
-
-# Records longer than this are judged as if they had this length and the same share, which bounds
-# the training summary. By then the choice of strength hardly matters.
-_LONG_RECORD = 1024
+STRENGTHS = (2, 4, 8, 16, 32, 64, 128, 512, 4096)
 
 
 @dataclass(frozen=True)
@@ -25,18 +19,11 @@ class ShrunkRate:
     @classmethod
     def fit(cls, train: DataFrame, rows: str, hits: str, outcome: str) -> Self:
         """Choose the strength with the least log loss. `rows` and `hits` precede each `outcome`."""
-        length = F.least(F.col(rows), F.lit(_LONG_RECORD))
-        scaled_hits = F.round(F.col(hits) * length / F.greatest(F.col(rows), F.lit(1)))
-        records = train.groupBy(length.alias("rows"), scaled_hits.alias("hits")).agg(
-            F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")
-        )
-        records, totals = checkpoint_with(records, yes=F.sum("yes"), no=F.sum("no"))
-        yes, no = totals["yes"] or 0, totals["no"] or 0
-        candidates = [cls((yes + 0.5) / (yes + no + 1), strength) for strength in _STRENGTHS]
-        chances = [candidate.predict("rows", "hits") for candidate in candidates]
-        losses = records.agg(
-            *[-F.sum(F.col("yes") * F.log(p) + F.col("no") * F.log(1 - p)) for p in chances]
-        ).first()
+        yes, total = train.agg(F.count_if(outcome), F.count(outcome)).first()
+        candidates = [cls((yes + 0.5) / (total + 1), strength) for strength in STRENGTHS]
+        chances = [candidate.predict(rows, hits) for candidate in candidates]
+        of_outcomes = [F.when(F.col(outcome), chance).otherwise(1 - chance) for chance in chances]
+        losses = train.agg(*[-F.sum(F.log(chance)) for chance in of_outcomes]).first()
         return min(zip(candidates, losses), key=lambda pair: pair[1] or 0.0)[0]
 
     def predict(self, rows: str, hits: str) -> Column:

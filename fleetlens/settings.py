@@ -23,8 +23,12 @@ MIN_SLICE_ROWS = Setting("spark.fleetlens.minSliceRows", 25_000)
 # How many parts a histogram bin is split into in each pass of an exact quantile search.
 BIN_PARTS = Setting("spark.fleetlens.binParts", 16_384)
 
-# Linear models with more weights than this are fitted iteratively instead of in closed form.
-DENSE_WIDTH = Setting("spark.fleetlens.denseWidth", 4096)
+# The normal equations of a linear model are fetched up to this size. Larger ones stay in Spark.
+PAIR_SUM_BYTES = Setting("spark.fleetlens.pairSumBytes", 256 * 1024 * 1024)
+
+# A linear model with more weights than this, or that needs more steps, is refused with an error.
+MAX_WEIGHTS = Setting("spark.fleetlens.maxWeights", 1_000_000)
+MAX_SOLVER_STEPS = Setting("spark.fleetlens.maxSolverSteps", 100_000)
 
 # The most input files that a streaming job takes into one batch.
 FILES_PER_BATCH = Setting("spark.fleetlens.stream.filesPerBatch", 10_000)

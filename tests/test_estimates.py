@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fleetlens.operators.aggregates import approx_distinct_cube
+from fleetlens.operators.shrinkage import STRENGTHS, ShrunkRate
 from fleetlens.plans import accidents, trips, widgets
 from fleetlens.plans.trips.sql import REAL_TRIPS
 from fleetlens.plans.widgets.sql import located
@@ -105,6 +106,23 @@ def test_risk_features_count_strictly_earlier_trips(spark, source):
     assert result["risk"].between(0, 1, inclusive="neither").all()
 
 
+def test_the_strength_is_chosen_on_whole_records_however_long(spark):
+    chance = np.random.default_rng(0)
+    rows, own_share = chance.integers(2000, 9000, 4000), chance.uniform(0, 0.6, 4000)
+    hits = (rows * own_share).astype(int)
+    outcomes = chance.random(4000) < (hits + 0.3 * 4096) / (rows + 4096)
+    share = (outcomes.sum() + 0.5) / 4001
+
+    def log_loss(strength):
+        risk = (hits + share * strength) / (rows + strength)
+        return -np.log(np.where(outcomes, risk, 1 - risk)).sum()
+
+    records = zip(rows.tolist(), hits.tolist(), outcomes.tolist())
+    train = spark.createDataFrame(records, "rows bigint, hits bigint, outcome boolean")
+    assert min(STRENGTHS, key=log_loss) == 4096
+    assert ShrunkRate.fit(train, "rows", "hits", "outcome") == ShrunkRate(share, 4096)
+
+
 def test_risk_beats_the_overall_share_on_later_trips(spark, sample_source):
     statement = f"SELECT avg(cancelled) FROM {REAL_TRIPS} WHERE request_at < '2017-01-01'"
     ((share,),) = rows_of(sql(sample_source, statement))
