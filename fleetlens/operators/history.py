@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.ranking import first_n_per_key
+from fleetlens.operators.skew import Sample
 from fleetlens.operators.slices import ORDER, SLICE, Slices, on_cut
 
 
@@ -19,7 +20,7 @@ def prior_count(
     condition: Column,
     *,
     inclusive: bool = True,
-    like: DataFrame | None = None,
+    like: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Add the size of the history, `rows_so_far`, and its hits, `hits_so_far`.
 
@@ -38,7 +39,7 @@ def first_n_rate(
     condition: Column,
     n: int,
     *,
-    like: DataFrame | None = None,
+    like: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Add the share of hits in the whole history and among its earliest `n` rows.
 
@@ -68,7 +69,7 @@ def last_n_rate(
     condition: Column,
     n: int,
     *,
-    like: DataFrame | None = None,
+    like: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Add the share of hits among the latest `n` rows of the history, and how many those are.
 
@@ -92,7 +93,7 @@ def last_n_rate(
 
 
 def _sliced(
-    df: DataFrame, key: str, time: str, condition: Column, like: DataFrame | None
+    df: DataFrame, key: str, time: str, condition: Column, like: DataFrame | Sample | None
 ) -> Slices:
     flagged = df.withColumn("_hit", F.when(condition, 1).otherwise(0))
     return Slices.of(flagged, key, F.col(time), like)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from fleetlens.operators.skew import SAMPLES_PER_SLICE, slice_sample, stored_bytes
+from fleetlens.operators.skew import SAMPLES_PER_SLICE, Sample, slice_sample, stored_bytes
 from fleetlens.settings import BROADCAST_BYTES
 from fleetlens.sources.workspace import checkpoint_with
 
@@ -56,15 +56,18 @@ class Lookup:
         return replace(self, rows=narrow(self.rows))
 
     def join(
-        self, facts: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        like: DataFrame | Sample | None = None,
     ) -> DataFrame:
         """Join `facts` to this table. `how` is inner, left, left_semi or left_anti.
 
         Heavy keys are sampled from `like` if it is given, a table with the same keys as `facts`
-        that is cheaper to scan.
+        that is cheaper to scan, or a sample of one.
         """
-        keys = (facts if like is None else like).select(*on)
-        if self.is_small or (sample := slice_sample(keys)) is None:
+        if self.is_small or (sample := slice_sample(facts if like is None else like, *on)) is None:
             return self.join_balanced(facts, on, how)
         return _salted_join(facts, self.rows, sample, how)
 
@@ -74,7 +77,9 @@ class Lookup:
         return facts.join(rows, list(on), how)
 
 
-def exclude_keys(df: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
+def exclude_keys(
+    df: DataFrame, key: str, excluded: DataFrame, like: Sample | None = None
+) -> DataFrame:
     """SQL's `key NOT IN (excluded)`, without the unconditional broadcast that Spark plans for it.
 
     As in SQL, a null key is dropped unless nothing is excluded, and a null among the excluded
@@ -86,7 +91,7 @@ def exclude_keys(df: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
         return df
     if keys < rows:
         return df.where(F.lit(False))
-    kept = Lookup(excluded, size).join(df.where(F.col(key).isNotNull()), [key], "left_anti")
+    kept = Lookup(excluded, size).join(df.where(F.col(key).isNotNull()), [key], "left_anti", like)
     return kept.select(*df.columns)
 
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.skew import Sample
 from fleetlens.operators.slices import Slices
 
 
 def row_numbers(
-    df: DataFrame, key: str | None, order: Column, name: str, like: DataFrame | None = None
+    df: DataFrame, key: str | None, order: Column, name: str, like: Sample | None = None
 ) -> DataFrame:
     """Number the rows of each `key`, or all rows, from 1 by `order`, which must be unique."""
     slices, ones = Slices.of(df, key, order, like), {name: F.lit(1)}

@@ -1,8 +1,12 @@
 """Dividing work evenly. Samples and estimates decide how, never what is computed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetlens.settings import MIN_SLICE_ROWS
+from fleetlens.sources.workspace import checkpoint
 
 SAMPLES_PER_SLICE = 32
 
@@ -36,12 +40,29 @@ def one_part_per_core(df: DataFrame) -> DataFrame:
     return df.coalesce(max(context.defaultParallelism, _shuffle_partitions(df.sparkSession)))
 
 
-def slice_sample(df: DataFrame) -> DataFrame | None:
-    """A sample in which `SAMPLES_PER_SLICE` rows stand for one slice, a small task's worth.
+@dataclass
+class Sample:
+    """A sample of `table` in which `SAMPLES_PER_SLICE` rows stand for a small task's worth.
 
-    Its expected size follows from the number of shuffle partitions, not from the data. Returns
-    None if all of `df` fits into one slice.
+    Its expected size follows from the number of shuffle partitions, not from the data. It is drawn
+    when first needed, and then serves every join and window that it is given to.
     """
+
+    table: DataFrame
+
+    @cached_property
+    def rows(self) -> DataFrame | None:
+        drawn = _draw(self.table)
+        return None if drawn is None else checkpoint(drawn)
+
+
+def slice_sample(like: DataFrame | Sample, *columns: Column | str) -> DataFrame | None:
+    """Some columns of a `Sample`, or of a new one. None if the whole table fits into one slice."""
+    rows = like.rows if isinstance(like, Sample) else _draw(like)
+    return None if rows is None else rows.select(*columns)
+
+
+def _draw(df: DataFrame) -> DataFrame | None:
     spark = df.sparkSession
     rows = df.count()
     slices = _shuffle_partitions(spark) * _SLICES_PER_PARTITION

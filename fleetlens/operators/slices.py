@@ -14,8 +14,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlens.functions.evaluation import evaluated_once
-from fleetlens.operators.skew import SAMPLES_PER_SLICE, slice_sample
+from fleetlens.operators.skew import SAMPLES_PER_SLICE, Sample, slice_sample
+from fleetlens.sources.workspace import materialize
 
 ORDER = "_order"
 SLICE = "_slice"
@@ -23,36 +23,41 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Slices:
-    """`rows` is the input with its slice numbers, and `heavy` the part of it that was cut.
+    """The input with its slice numbers: the `rows` that get a window, and the `ties` that do not.
 
-    The number of cuts follows from the number of shuffle partitions, so a table with one row per
-    slice or key of `heavy` can be broadcast whatever the size of the data. `has_large_ties` says
-    that the rows on some cut, or those in no slice, are too many for one task.
+    `heavy` is a stored copy of the rows that were cut, so tables derived from it do not scan the
+    input again. The number of cuts follows from the number of shuffle partitions, so a table with
+    one row per slice or key of `heavy` can be broadcast whatever the size of the data. There are
+    `ties` only if the rows on some cut, or those in no slice, are too many for one task.
     """
 
     rows: DataFrame
     keys: list[str]
     heavy: DataFrame | None = None
-    has_large_ties: bool = False
+    ties: DataFrame | None = None
 
     @classmethod
     def of(
-        cls, df: DataFrame, key: str | None, order: Column, like: DataFrame | None = None
+        cls, df: DataFrame, key: str | None, order: Column, like: DataFrame | Sample | None = None
     ) -> Self:
         """Slice the rows of each `key`, or all rows if it is None, by `order`.
 
         Rows with a null key or order belong to no slice. The cuts are sampled from `like` if it
-        is given, a similarly distributed table that is cheaper to scan than `df`.
+        is given, a similarly distributed table that is cheaper to scan than `df`, or its sample.
         """
         keys = [key] if key else []
         placed = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, ORDER]))
-        sampled = (df if like is None else like).select(*keys, order.alias(ORDER))
-        cuts = _Cuts.find(sampled, keys, placed)
+        sample = slice_sample(df if like is None else like, *keys, order.alias(ORDER))
+        cuts = None if sample is None else _Cuts.find(sample, keys, placed)
         rows = df.withColumn(ORDER, order)
         if cuts is None:
             return cls(rows.withColumn(SLICE, F.when(placed, 0)), keys)
-        rows = cuts.assign(rows, placed)
-        return cls(rows, keys, rows.where(placed & cuts.covers), cuts.has_large_ties)
+        is_light = placed & ~cuts.covers
+        copied = materialize(cuts.assign(rows.where(~is_light), placed))
+        is_tie = ~_between_cuts() if cuts.has_large_ties else F.lit(False)
+        rows = rows.where(is_light).withColumn(SLICE, F.lit(0)).unionByName(copied.where(~is_tie))
+        ties = copied.where(is_tie) if cuts.has_large_ties else None
+        return cls(rows, keys, copied.where(placed), ties)
 
     def window(self, *tiebreak: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(ORDER, *tiebreak)
@@ -62,20 +67,19 @@ class Slices:
 
         The sums are 0 for rows in no slice, and for rows on a cut, which `add_preceding` covers.
         """
-        between_cuts = (F.col(SLICE) % 2).eqNullSafe(0)
         so_far = self.window()
         ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
 
         def running(value: Column) -> Column:
             total = F.sum(value).over(so_far)
             total = total if inclusive else total - F.sum(value).over(ties)
-            return F.when(between_cuts, total).otherwise(0)
+            return F.when(_between_cuts(), total).otherwise(0)
 
         sums = {name: running(value) for name, value in values.items()}
-        if not self.has_large_ties:
-            return self.rows.withColumns(sums)
-        left_in_place = self.rows.where(~between_cuts).withColumns(dict.fromkeys(sums, F.lit(0)))
-        return self.rows.where(between_cuts).withColumns(sums).union(left_in_place)
+        summed = self.rows.withColumns(sums)
+        if self.ties is None:
+            return summed
+        return summed.unionByName(self.ties.withColumns(dict.fromkeys(sums, F.lit(0))))
 
     def add_preceding(
         self, summed: DataFrame, values: Mapping[str, Column], inclusive: bool = True
@@ -101,6 +105,10 @@ def on_cut() -> Column:
     return F.col(SLICE) % 2 == 1
 
 
+def _between_cuts() -> Column:
+    return (F.col(SLICE) % 2).eqNullSafe(0)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """One row per heavy key with its sorted cuts, of which no key has more than `most`."""
@@ -112,10 +120,7 @@ class _Cuts:
     has_large_ties: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: list[str], placed: Column) -> Self | None:
-        sample = slice_sample(rows)
-        if sample is None:
-            return None
+    def find(cls, sample: DataFrame, keys: list[str], placed: Column) -> Self | None:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(ORDER))
         distinct_cuts = F.sort_array(F.collect_set(F.when(placed, F.col(ORDER))))
         cuts = (
@@ -127,11 +132,13 @@ class _Cuts:
         found = cuts.toArrow()
         if found.num_rows == 0:
             return None
+        # With a null in the list, the test would be unknown instead of false for all other keys.
+        covers = [F.col(key).isin(found[key].drop_null().to_pylist()) for key in keys]
         return cls(
-            table=rows.sparkSession.createDataFrame(found, cuts.schema).drop("_tie"),
+            table=sample.sparkSession.createDataFrame(found, cuts.schema).drop("_tie"),
             keys=keys,
             most=max(map(len, found["_cuts"])),
-            covers=F.col(keys[0]).isin(found[keys[0]].to_pylist()) if keys else F.lit(True),
+            covers=covers[0] if keys else F.lit(True),
             has_large_ties=any(found["_tie"].to_pylist()),
         )
 
@@ -147,6 +154,4 @@ class _Cuts:
             step = f"IF(get(_cuts, {further} - 1) <= {ORDER}, {further}, _passed)"
             rows = rows.withColumn("_passed", F.expr(step))
         number = F.expr(f"2 * _passed - IF(get(_cuts, _passed - 1) = {ORDER}, 1, 0)")
-        # A filter on the slice would grow exponentially if it were pushed down through the search.
-        numbered = rows.withColumn(SLICE, evaluated_once(F.when(placed, number)))
-        return numbered.drop("_cuts", "_passed")
+        return rows.withColumn(SLICE, F.when(placed, number)).drop("_cuts", "_passed")

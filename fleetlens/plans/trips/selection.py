@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.times import to_local_time, valid_zone
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.skew import Sample
 
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -13,6 +14,8 @@ CANCELLED = "cancelled"
 # The number of trips in a driver's early or recent record.
 RECORD_LENGTH = 100
 
+TRIPS_PER_DRIVER = "try_divide(trips, drivers) AS average_trip_per_driver"
+
 
 def has_status(status: str) -> Column:
     """Whether the status is exactly `status`, in a column of that name. Never null."""
@@ -30,10 +33,11 @@ def flagged_accounts(driver: DataFrame) -> DataFrame:
     return driver.where("is_test_account").selectExpr("uuid AS driver_uuid")
 
 
-def real_trips(trips: DataFrame, driver: DataFrame) -> DataFrame:
+def real_trips(trips: DataFrame, driver: DataFrame, like: Sample | None = None) -> DataFrame:
     """Trips that have a driver who is no test account. Unknown and unflagged drivers count."""
     with_driver = trips.where("driver_uuid IS NOT NULL")
-    return Lookup.stored(flagged_accounts(driver)).join(with_driver, ["driver_uuid"], "left_anti")
+    accounts = Lookup.stored(flagged_accounts(driver))
+    return accounts.join(with_driver, ["driver_uuid"], "left_anti", like)
 
 
 def of_real_drivers(totals: DataFrame, driver: DataFrame) -> DataFrame:
@@ -66,4 +70,4 @@ def with_local_time(trips: DataFrame, city: DataFrame) -> DataFrame:
 
 
 def trips_per_driver() -> Column:
-    return F.try_divide("trips", "drivers").alias("average_trip_per_driver")
+    return F.expr(TRIPS_PER_DRIVER)

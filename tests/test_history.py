@@ -120,3 +120,10 @@ def test_split_is_exact_and_the_same_under_any_layout(spark, either_way):
 def test_the_first_folds_take_the_spare_rows(spark, rows, folds):
     assigned = spark.range(rows).select(contiguous_fold(F.col("id"), rows, 3))
     assert [fold for (fold,) in rows_of(assigned)] == folds
+
+
+def test_light_keys_stay_when_the_null_key_is_heavy(spark, as_if_huge):
+    rows = [(None, n) for n in range(400)] + [("light", 1), ("light", 2)]
+    counted = prior_count(frame(spark, "key string, time int", rows), "key", "time", F.lit(True))
+    expected = [(None, n, 0, 0) for n in range(400)] + [("light", 1, 1, 1), ("light", 2, 2, 2)]
+    assert_same_rows(counted, expected)
