@@ -7,18 +7,12 @@ from fleetlens.functions.numbers import rate_per
 from fleetlens.operators.aggregates import by_each_dimension, pooled_rate
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.series import last_observation
-from fleetlens.plans.accidents.cleaning import check_reports, clean_accident_reports, kept_reports
-from fleetlens.sources.sinks import OutputFolder
-from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable, upsert_by
-from fleetlens.sources.workspace import checkpoint, checkpoint_with
+from fleetlens.plans.accidents.cleaning import clean_accident_reports
+from fleetlens.sources.workspace import checkpoint
 
-_DIMENSIONS = {"month": "month_ending", "segment": "segment", "city": "city", "product": "product"}
+RATE_OF_TOTALS = "accidents / miles * 1e6"
 
-_CONTRIBUTION_KEY = ["month_ending", "city", "batch"]
-_CONTRIBUTIONS = (
-    "month_ending date, city int, batch int, reports bigint, accidents bigint, miles double"
-)
+DIMENSIONS = {"month": "month_ending", "segment": "segment", "city": "city", "product": "product"}
 
 
 def exposure_totals() -> list[Column]:
@@ -37,7 +31,7 @@ def monthly_rates(clean: DataFrame, *by: str) -> DataFrame:
 
 
 def rates_by_dimension(clean: DataFrame) -> DataFrame:
-    return with_accident_rate(by_each_dimension(clean, _DIMENSIONS, *exposure_totals()))
+    return with_accident_rate(by_each_dimension(clean, DIMENSIONS, *exposure_totals()))
 
 
 def accident_rates_by_dimension(spark: SparkSession, source: str) -> DataFrame:
@@ -82,47 +76,3 @@ def latest_rate_per_series(spark: SparkSession, source: str) -> DataFrame:
     series = monthly_rates(clean_accident_reports(spark, source), *keys)
     latest = last_observation(series, keys, "month_ending", "accident_rate")
     return latest.withColumnRenamed("periods", "months")
-
-
-def accident_totals_upsert(
-    spark: SparkSession, source: str, output: str | None = None
-) -> DataFrame:
-    """Keep monthly totals per city in a table, restating the months that get late reports.
-
-    Reports are applied in batches, one per year of receipt, oldest first. `city_month_accidents`
-    holds what each batch adds to a month and city, so applying one again changes nothing. A rerun
-    resumes at the last stored year, which may have grown, and writes only the rows that changed.
-    `first_rate` is the rate after a row's first batch, and `batches` how many have touched it.
-    """
-    table = OutputFolder(spark, output).table(
-        "city_month_accidents", _CONTRIBUTIONS, upsert_by(*_CONTRIBUTION_KEY)
-    )
-    updates, found = checkpoint_with(
-        _unapplied(table_scan(spark, source, "accident_reports"), table),
-        batches=F.collect_set("batch"),
-    )
-    for batch in sorted(found["batches"]):
-        table.commit(updates.where(F.col("batch") == batch))
-    city_months = table.read().groupBy("month_ending", "city")
-    return city_months.agg(
-        F.sum("accidents").alias("accidents"),
-        F.sum("miles").alias("miles"),
-        pooled_rate("accidents", "miles").alias("accident_rate"),
-        F.min_by(rate_per("accidents", "miles"), "batch").alias("first_rate"),
-        F.count("*").alias("batches"),
-    )
-
-
-def _unapplied(raw: DataFrame, table: VersionedTable) -> DataFrame:
-    """The contributions of `raw` reports that the table lacks or holds with another count."""
-    if table.version() < 0:
-        return _contributions(raw)
-    stored = table.read()
-    resume_on = stored.selectExpr("make_date(max(batch), 1, 1)").first()[0]
-    recent = _contributions(raw.where(F.col("received_on") >= resume_on))
-    return recent.join(stored.hint("merge"), [*_CONTRIBUTION_KEY, "reports"], "left_anti")
-
-
-def _contributions(raw: DataFrame) -> DataFrame:
-    clean = kept_reports(check_reports(raw)).withColumn("batch", F.year("received_on"))
-    return clean.groupBy(*_CONTRIBUTION_KEY).agg(F.count("*").alias("reports"), *exposure_totals())

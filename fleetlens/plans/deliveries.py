@@ -12,6 +12,7 @@ from fleetlens.sources.csv_files import (
 )
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
+from fleetlens.sources.workspace import materialize
 
 __all__ = ["accident_csv_ingest", "csv_schema_inference"]
 
@@ -40,7 +41,7 @@ def accident_csv_ingest(spark: SparkSession, source: str, output: str | None = N
     Returns both kinds of line, the malformed ones without values.
     """
     uploads = latest_uploads(table_scan(spark, source, "csv_uploads"), ACCIDENT_FEED)
-    records = upload_records(uploads, ACCIDENT_CSV)
+    records = materialize(upload_records(uploads, ACCIDENT_CSV))
     well_formed = records.where("NOT malformed").drop("line", "malformed")
     results = OutputFolder(spark, output)
     loaded, set_aside = side_by_side(

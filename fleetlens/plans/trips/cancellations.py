@@ -16,6 +16,7 @@ from fleetlens.operators.history import first_n_rate, last_n_rate, prior_count
 from fleetlens.operators.joins import Lookup, exclude_keys
 from fleetlens.operators.ranking import first_n_per_key, row_numbers
 from fleetlens.operators.shrinkage import ShrunkRate
+from fleetlens.operators.skew import Sample
 from fleetlens.plans.trips.selection import (
     CANCELLED,
     RECORD_LENGTH,
@@ -26,7 +27,7 @@ from fleetlens.plans.trips.selection import (
     trip_outcomes,
     without_replays,
 )
-from fleetlens.sources.sinks import create_table_as, scratch_database
+from fleetlens.sources.sinks import OutputFolder, create_table_as
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
 
@@ -34,24 +35,25 @@ _IN_A_HISTORY = "driver_uuid IS NOT NULL AND request_at IS NOT NULL"
 
 
 def cancellation_rate_table(
-    spark: SparkSession, source: str, *, database: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, database: str | None = None
 ) -> DataFrame:
     """Create the table `cancellation_rate`: each trip with its driver's cancelled share so far.
 
     Test drivers are left out. Despite its name, `pct_cancelled_last100` covers the EARLIEST 100
-    trips of the history; `trailing_cancellation_rate` covers the latest. The job fails rather
-    than replace an existing table. Without a `database`, a new one is made for the run.
+    trips of the history; `trailing_cancellation_rate` covers the latest. The table goes into the
+    output folder or, if one is named, the catalog `database`. The job fails rather than replace it.
     """
     excluded = flagged_accounts(table_scan(spark, source, "driver"))
     trips = trip_outcomes(table_scan(spark, source, "trips"))
+    sample = _history_sample(trips)
     rated = first_n_rate(
-        exclude_keys(trips, "driver_uuid", excluded),
+        exclude_keys(trips, "driver_uuid", excluded, sample),
         "driver_uuid",
         "request_at",
         "trip_uuid",
         F.col(CANCELLED),
         RECORD_LENGTH,
-        like=trips,
+        like=sample,
     )
     rates = rated.selectExpr(
         "driver_uuid",
@@ -59,7 +61,9 @@ def cancellation_rate_table(
         "cumulative_rate AS pct_cancelled",
         "first_n_rate AS pct_cancelled_last100",
     )
-    return create_table_as(rates, f"{database or scratch_database(spark)}.cancellation_rate")
+    if database:
+        return create_table_as(rates, f"{database}.cancellation_rate")
+    return OutputFolder(spark, output).create("cancellation_rate", rates)
 
 
 def prior_trip_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -75,9 +79,10 @@ def trailing_cancellation_rate(
 ) -> DataFrame:
     """For each real trip, the cancelled share of the latest `length` trips in its history."""
     trips = trip_outcomes(table_scan(spark, source, "trips"))
-    real = real_trips(trips, table_scan(spark, source, "driver"))
+    sample = _history_sample(trips)
+    real = real_trips(trips, table_scan(spark, source, "driver"), sample)
     rated = last_n_rate(
-        real, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), length, like=trips
+        real, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), length, like=sample
     )
     return rated.selectExpr(
         "trip_uuid",
@@ -138,8 +143,9 @@ def top_cancelling_drivers(
 def cancellation_by_experience(spark: SparkSession, source: str) -> DataFrame:
     """The cancelled share of each further hundred trips, by the month in which drivers started."""
     order = F.struct("request_at", "trip_uuid")
-    like = trip_outcomes(table_scan(spark, source, "trips"))
-    numbered = row_numbers(_timed_real_trips(spark, source), "driver_uuid", order, "trip_no", like)
+    sample = Sample(trip_outcomes(table_scan(spark, source, "trips")))
+    trips = _timed_real_trips(spark, source, sample)
+    numbered = row_numbers(trips, "driver_uuid", order, "trip_no", sample)
     block = F.expr(f"CAST((trip_no - 1) DIV {RECORD_LENGTH} AS INT) AS trip_block")
     blocks = checkpoint(
         numbered.groupBy("driver_uuid", block).agg(
@@ -167,13 +173,14 @@ def cancellation_risk_model(
     The risk is the driver's own share, pulled towards the overall one while the record is short.
     How strongly is learned from the trips requested before `train_before`.
     """
+    sample = _history_sample(table_scan(spark, source, "trips"))
     counted = prior_count(
-        _timed_real_trips(spark, source),
+        _timed_real_trips(spark, source, sample),
         "driver_uuid",
         "request_at",
         F.col(CANCELLED),
         inclusive=False,
-        like=table_scan(spark, source, "trips"),
+        like=sample,
     )
     trips = materialize(
         counted.select(
@@ -189,7 +196,11 @@ def cancellation_risk_model(
     return later.withColumn("risk", model.predict("prior_trips", "prior_cancelled"))
 
 
-def _timed_real_trips(spark: SparkSession, source: str) -> DataFrame:
+def _history_sample(trips: DataFrame) -> Sample:
+    return Sample(trips.select("driver_uuid", "request_at"))
+
+
+def _timed_real_trips(spark: SparkSession, source: str, sample: Sample) -> DataFrame:
     timed = table_scan(spark, source, "trips").where("request_at IS NOT NULL")
-    real = real_trips(timed, table_scan(spark, source, "driver"))
+    real = real_trips(timed, table_scan(spark, source, "driver"), sample)
     return trip_outcomes(real).distinct()

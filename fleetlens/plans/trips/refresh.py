@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from fleetlens.operators.filters import wall_clock
 from fleetlens.operators.history import first_n_rate
 from fleetlens.operators.joins import Lookup
-from fleetlens.plans.trips.selection import CANCELLED, RECORD_LENGTH, real_trips, trip_outcomes
+from fleetlens.plans.trips.selection import (
+    CANCELLED,
+    RECORD_LENGTH,
+    flagged_accounts,
+    real_trips,
+    trip_outcomes,
+)
+from fleetlens.sources.increments import unapplied_rows
+from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable, upsert_by
+from fleetlens.sources.versioned import VersionedTable
 from fleetlens.sources.workspace import materialize
 
 # Time and outcome are stored with the rates, so a refresh does not go back to earlier input.
@@ -24,21 +32,28 @@ def cancellation_rate_refresh(
 ) -> DataFrame:
     """Bring the stored running cancellation rates of real trips up to date.
 
-    A table that does not exist yet is first built from the trips recorded before `built_at`. The
-    rest are merged in. `change_kind` is `inserted` for those, `updated` for stored trips whose
-    rates they changed, and otherwise `unchanged`.
+    If `cancellation_rates` does not exist yet, it is first built from the trips recorded before
+    `built_at`. Every trip that it lacks is then merged in, whatever its dates. `change_kind` is
+    `inserted` for those, `updated` for stored trips whose rates they changed, and otherwise
+    `unchanged`. A rerun reads only the input files that are new or changed, or all of them if the
+    test accounts have changed. A trip once stored stays, even if its driver is flagged later.
     """
-    trips = real_trips(table_scan(spark, source, "trips"), table_scan(spark, source, "driver"))
-    is_early = F.col("recorded_at") < wall_clock(built_at)
-    table = stored_rates(OutputFolder(spark, output))
-    if table.version() < 0:
-        build_rates(table, trips.where(is_early))
-    merge_trips(table, trips.where(~is_early))
-    return table.read().drop("request_at", CANCELLED)
+    results, driver = OutputFolder(spark, output), table_scan(spark, source, "driver")
+    table = stored_rates(results)
+    (flags,) = flagged_accounts(driver).selectExpr("bit_xor(xxhash64(driver_uuid))").first()
+    with unapplied_rows(source, "trips", table, str(flags)) as rows:
+        trips = real_trips(rows, driver)
+        if table.version() < 0:
+            is_early = F.col("recorded_at") < wall_clock(built_at)
+            build_rates(table, trips.where(is_early))
+            trips = trips.where(~is_early)
+        merge_trips(table, trips)
+    return table.read()
 
 
 def stored_rates(results: OutputFolder) -> VersionedTable:
-    return results.table("cancellation_rates", _STORED_RATES, upsert_by("trip_uuid"))
+    shown = [f"* EXCEPT (request_at, {CANCELLED})"]
+    return results.table("cancellation_rates", _STORED_RATES, upsert_by("trip_uuid"), columns=shown)
 
 
 def build_rates(table: VersionedTable, trips: DataFrame) -> None:
@@ -50,19 +65,17 @@ def build_rates(table: VersionedTable, trips: DataFrame) -> None:
 def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
     """Add the trips that the table lacks and restate those they affect, in one commit.
 
-    Only the histories of drivers with a new trip are recomputed, and only changed rows written.
+    Only the histories of the arriving drivers leave the scan, and only changed rows are written.
     """
-    stored = table.read()
-    arrived = trip_outcomes(trips).distinct()
-    new = materialize(arrived.join(stored.hint("merge"), "trip_uuid", "left_anti"))
+    arrived = materialize(trip_outcomes(trips).distinct())
+    drivers = Lookup.computed(arrived.select("driver_uuid").distinct())
+    if not drivers.size:
+        return
+    known = materialize(table.stored(lambda rows: drivers.join(rows, ["driver_uuid"], "left_semi")))
+    new = materialize(arrived.join(known.hint("merge"), "trip_uuid", "left_anti"))
     if new.isEmpty():
         return
-    drivers = Lookup.computed(new.select("driver_uuid").distinct())
-    affected = drivers.join(stored, ["driver_uuid"], "left_semi")
-    rated = _rated(
-        affected.unionByName(new, allowMissingColumns=True),
-        like=stored.unionByName(new, allowMissingColumns=True),
-    )
+    rated = _rated(known.unionByName(new, allowMissingColumns=True))
     change_kind = F.expr("""
         CASE
             WHEN change_kind IS NULL THEN 'inserted'
@@ -72,7 +85,7 @@ def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
     table.commit(_as_stored(rated, change_kind).where("change_kind IS NOT NULL"))
 
 
-def _rated(trips: DataFrame, like: DataFrame) -> DataFrame:
+def _rated(trips: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return first_n_rate(
         trips, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), RECORD_LENGTH, like=like
     )

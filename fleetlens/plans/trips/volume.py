@@ -20,13 +20,17 @@ from fleetlens.plans.trips.selection import (
     with_local_time,
     without_replays,
 )
+from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import upsert_by
 
 # The home country, as the city table spells it.
 HOME_COUNTRY = "United State"
 
+COMPLETED_PERIOD = ("2016-01-01 00:00:00", "2016-12-31 23:59:59")
+CITY_PERIOD = ("2017-01-01 00:00:00", "2017-01-31 23:59:59")
+LARGE_CITY_TRIPS = 100_000
+
 
 def real_driver_share(spark: SparkSession, source: str, *, truncate: bool = False) -> DataFrame:
     """The percentage of driver accounts that are not test accounts.
@@ -44,8 +48,8 @@ def completed_trip_count(
     spark: SparkSession,
     source: str,
     *,
-    start: str = "2016-01-01 00:00:00",
-    end: str = "2016-12-31 23:59:59",
+    start: str = COMPLETED_PERIOD[0],
+    end: str = COMPLETED_PERIOD[1],
 ) -> DataFrame:
     """The number of trips completed in a period (UTC, ends included), without test drivers."""
     completed = table_scan(spark, source, "trips").where(F.col("status") == COMPLETED)
@@ -61,9 +65,9 @@ def trips_per_driver_by_city(
     output: str | None = None,
     *,
     country: str = HOME_COUNTRY,
-    start: str = "2017-01-01 00:00:00",
-    end: str = "2017-01-31 23:59:59",
-    threshold: int = 100_000,
+    start: str = CITY_PERIOD[0],
+    end: str = CITY_PERIOD[1],
+    threshold: int = LARGE_CITY_TRIPS,
 ) -> DataFrame:
     """Trips per active driver in each of a country's cities, for a period in local time.
 

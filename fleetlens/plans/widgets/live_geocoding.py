@@ -10,9 +10,10 @@ from fleetlens.plans.widgets.geocoding import named_areas
 from fleetlens.plans.widgets.readings import point_totals, trimmed
 from fleetlens.plans.widgets.totals import export_totals
 from fleetlens.sources.geocoding_service import ANSWER_SCHEMA, Geocoder, over_http
+from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable, upsert_by
+from fleetlens.sources.versioned import VersionedTable
 from fleetlens.sources.workspace import checkpoint, materialize
 
 _PLACE = ["lat", "lng"]

@@ -1,13 +1,13 @@
 """CSV input: files in storage, and uploads that arrive as whole files in a table.
 
-An upload has `upload_id` (higher is later), `feed`, `file_name` and `body`. Every upload has its
-own header, so columns are matched by name. Records are lines ended by LF or CRLF. A byte-order
-mark and empty lines are ignored.
+An upload has `upload_id` (higher is later), `feed`, `file_name` and `body`. Every file and upload
+has its own header, so columns are matched by name. Records are lines ended by LF or CRLF. A
+byte-order mark and empty lines are ignored.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
@@ -15,7 +15,8 @@ from fleetlens.functions.numbers import looks_numeric, parse_integer
 from fleetlens.functions.text import csv_fields, csv_unquote
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.skew import for_all_cores
-from fleetlens.sources.tables import table_scan
+from fleetlens.sources.tables import named_texts, table_scan
+from fleetlens.sources.workspace import materialize
 
 _BEFORE_HEADER = r"\A\x{FEFF}?[\r\n]*+"
 _CHUNK_LINES = 256
@@ -44,47 +45,76 @@ def csv_scan(
 def latest_uploads(uploads: DataFrame, feed: str) -> DataFrame:
     """The uploads of a feed that no later one with the same file name replaces.
 
-    The choice is made on ids and names alone, so bodies are not grouped or sorted by name.
+    The choice is made on ids and names alone, and only the few names sent twice meet the bodies.
     """
     of_feed = uploads.where(F.col("feed") == feed)
-    latest = of_feed.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
-    chosen = Lookup.computed(latest.select("upload_id"))
-    return chosen.join_balanced(of_feed, ["upload_id"], "left_semi")
+    sent = of_feed.groupBy("file_name").agg(
+        F.max("upload_id").alias("latest"), F.count("*").alias("times")
+    )
+    resent = Lookup.computed(sent.where("times > 1")).join(of_feed, ["file_name"], "left")
+    return resent.where("latest IS NULL OR latest = upload_id").select(*uploads.columns)
 
 
 def upload_records(uploads: DataFrame, schema: CsvSchema) -> DataFrame:
     """One row per record, with the declared columns under lower-case names.
 
-    It also has `upload_id`, `file_name`, `line_no` (the header is 1), the `line` as written and
-    `malformed`. A line is malformed if it leaves a quote open or has another number of fields than
-    the header. Values are null if the line is malformed, the column absent or the field empty.
+    It also has `upload_id`, `file_name`, `line_no` (the header is 1), `malformed` and, if so, the
+    `line` as written. A line is malformed if it leaves a quote open or has another number of fields
+    than the header. Values are null if the line is malformed, the column absent or the field empty.
     """
-    positions = [F.array_position("header", name).cast("int") - 1 for name in schema]
-    chunks = _chunks(uploads).withColumn("positions", F.array(*positions))
-    lines = _lines(chunks, "upload_id", "file_name", "positions").where("line_no > 1")
-    texts = lines.withColumns(
-        {name: csv_unquote(F.expr(f"get(fields, positions[{n}])")) for n, name in enumerate(schema)}
+    return _records(_with_positions(_chunks(uploads), schema), schema, "upload_id", "file_name")
+
+
+def file_records(spark: SparkSession, path: str, schema: CsvSchema) -> DataFrame:
+    """`upload_records` for the files at a path, without `upload_id`.
+
+    A large file is split among tasks, and its line numbers do not depend on where. `file_name` is
+    a file's path below the folder that all the files share.
+    """
+    lines = materialize(
+        named_texts(spark.read.text(path, lineSep="\n")).selectExpr(
+            "file_name", "split", "monotonically_increasing_id() AS row", "value"
+        )
+    )
+    is_filled = ~F.col("value").isin("", "\r")
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("row").alias("first_row"),
+        F.min(F.when(is_filled, F.col("row"))).alias("filled_row"),
+    )
+    # Rows are numbered consecutively within a split. The shift turns that into a place in the file.
+    file = Window.partitionBy("file_name")
+    shift = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_row")
+    header_place = F.min(F.col("filled_row") + F.col("shift")).over(file)
+    shifts = Lookup.computed(
+        splits.withColumn("shift", shift).select(
+            "file_name", "split", (F.col("shift") - header_place).alias("shift")
+        )
     )
-    malformed = F.col("fields").isNull().alias("malformed")
-    return texts.select("upload_id", "file_name", "line_no", "line", malformed, *_typed(schema))
+    numbered = shifts.join_balanced(lines, ["file_name", "split"]).selectExpr(
+        "file_name", "row + shift AS lines_before", "array(value) AS lines"
+    )
+    first = numbered.where("lines_before = 0").selectExpr("file_name", "lines[0] AS header")
+    headers = Lookup.computed(_with_positions(_with_names(first), schema))
+    return _records(headers.join(numbered, ["file_name"], like=lines), schema, "file_name")
 
 
 def feed_records(
     spark: SparkSession, source: str, feed: str, schema: CsvSchema, files: str | None = None
 ) -> DataFrame:
-    """A feed's records, with a `record_id` and their `file_name`.
+    """A feed's well-formed records, with `file_name`, `line_no` and a `record_id` made of both.
 
-    They are the well-formed lines of the feed's latest uploads or, if `files` is a path, the
-    lines of the CSV files there. Those may be of any size but must share one header.
+    They come from the feed's latest uploads or, if `files` is a path, from the CSV files there.
+    The same texts give the same records either way.
     """
     if files:
-        lines = csv_scan(spark, files, infer_types=False)
-        record_id = F.monotonically_increasing_id().alias("record_id")
-        return lines.select(record_id, "_metadata.file_name", *_typed(schema))
-    uploads = latest_uploads(table_scan(spark, source, "csv_uploads"), feed)
-    records = upload_records(uploads, schema).where("NOT malformed")
-    record_id = F.xxhash64("upload_id", "line_no").alias("record_id")
-    return records.select(record_id, "file_name", "line_no", *map(str.lower, schema))
+        records = file_records(spark, files, schema)
+    else:
+        uploads = latest_uploads(table_scan(spark, source, "csv_uploads"), feed)
+        records = upload_records(uploads, schema)
+    place = ["file_name", F.col("line_no").cast("bigint")]
+    record_id = F.xxhash64(*place).alias("record_id")
+    return records.where("NOT malformed").select(record_id, *place, *map(str.lower, schema))
 
 
 def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
@@ -110,43 +140,59 @@ def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _typed(schema: CsvSchema) -> list[Column]:
-    return [
+def _records(chunks: DataFrame, schema: CsvSchema, *origin: str) -> DataFrame:
+    lines = _lines(chunks, *origin, "positions").where("line_no > 1")
+    texts = lines.withColumns(
+        {name: csv_unquote(F.expr(f"get(fields, positions[{n}])")) for n, name in enumerate(schema)}
+    )
+    typed = [
         (convert(F.col(name)) if convert else F.nullif(name, F.lit(""))).alias(name.lower())
         for name, convert in schema.items()
     ]
+    line = F.expr("IF(fields IS NULL, line, NULL) AS line")
+    return texts.select(*origin, "line_no", line, F.isnull("fields").alias("malformed"), *typed)
 
 
 def _chunks(uploads: DataFrame) -> DataFrame:
-    """Uploads cut into numbered chunks of `lines`, each with the names in its file's `header`.
+    """Uploads cut into chunks of `lines`, each with `lines_before` and its file's `header`.
 
     Chunks let several tasks share a file that is large beside the others.
     """
     lines = F.split(F.regexp_replace("body", _BEFORE_HEADER, ""), "\n").alias("lines")
-    starts = f"sequence(1, size(lines), {_CHUNK_LINES})"
+    starts = f"sequence(0, size(lines) - 1, {_CHUNK_LINES})"
+    chunk = f"struct(start AS lines_before, slice(lines, start + 1, {_CHUNK_LINES}) AS lines)"
     chunks = uploads.select("upload_id", "file_name", lines).selectExpr(
         "upload_id",
         "file_name",
         "lines[0] AS header",
-        f"transform({starts}, start -> slice(lines, start, {_CHUNK_LINES})) AS chunks",
+        f"transform({starts}, start -> {chunk}) AS chunks",
     )
-    chunks = chunks.selectExpr("* EXCEPT (chunks)", "posexplode_outer(chunks) AS (chunk_no, lines)")
+    chunks = chunks.selectExpr("* EXCEPT (chunks)", "inline_outer(chunks)")
+    return _with_names(for_all_cores(chunks))
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(_without_return("header")), csv_unquote)
-    return for_all_cores(chunks).withColumn("header", names)
+    return rows.withColumn("header", names)
+
+
+def _with_positions(rows: DataFrame, schema: CsvSchema) -> DataFrame:
+    positions = [F.array_position("header", name).cast("int") - 1 for name in schema]
+    return rows.withColumn("positions", F.array(*positions))
 
 
 def _lines(chunks: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty line, with its `fields`, which are null if it is malformed."""
     lines = (
         chunks.withColumn("width", F.array_size("header"))
-        .select(*carried, "width", "chunk_no", F.posexplode("lines").alias("position", "line"))
+        .select(*carried, "width", "lines_before", F.posexplode("lines").alias("position", "line"))
         .where(~F.col("line").isin("", "\r"))
         .withColumn("line", _without_return("line"))
         .withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
     )
     return lines.selectExpr(
         *carried,
-        f"chunk_no * {_CHUNK_LINES} + position + 1 AS line_no",
+        "lines_before + position + 1 AS line_no",
         "line",
         "IF(array_size(fields) = width, fields, NULL) AS fields",
     )

@@ -1,17 +1,26 @@
-"""GeoJSON feature collections as a table of features."""
+"""GeoJSON feature collections: reading them as a table of features, and writing them anew."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import quote
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.text import parse_json_as
+from fleetlens.sources.files import copy_part
+from fleetlens.sources.tables import named_texts
+from fleetlens.sources.workspace import materialize, scratch_folder
 
 # Coordinates stay text at first, because their depth depends on the geometry's type.
 _COLLECTION = """struct<
     type: string,
     features: array<struct<
         id: string,
-        properties: struct<name: string>,
+        properties: struct<{properties}>,
         geometry: struct<type: string, coordinates: string>>>>"""
 
+_OBJECT = "map<string, variant>"
+
 _POLYGONS = """
     from_json(
         CASE feature.geometry.type
@@ -26,13 +35,28 @@ _SHAPE = f"""
             transform(ring, xy -> named_struct('lng', get(xy, 0), 'lat', get(xy, 1)))))"""
 
 
-def geojson_scan(files: DataFrame) -> DataFrame:
-    """One row per feature of files given as (`file_name`, `body`).
+def ring_area(x: str, y: str) -> str:
+    """SQL for the area of `ring`, negative if clockwise. `x` and `y` pick a position's parts."""
+    cross = f"one{x} * next{y} - next{x} * one{y}"
+    terms = f"zip_with(ring, slice(ring, 2, size(ring)), (one, next) -> {cross})"
+    return f"aggregate({terms}, 0D, (twice, term) -> twice + coalesce(term, 0)) / 2"
+
+
+def geojson_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The files at a path as (`file_name`, `body`)."""
+    texts = named_texts(spark.read.text(path, wholetext=True))
+    return texts.select("file_name", F.regexp_replace("value", r"\A\x{FEFF}", "").alias("body"))
+
+
+def geojson_scan(files: DataFrame, **properties: str) -> DataFrame:
+    """One row per feature of files given as (`file_name`, `body`), with the typed `properties`.
 
     `shape` has the layout of `boundary_layer` and is empty unless the geometry is a Polygon or a
     MultiPolygon. A body that is no FeatureCollection gives no rows.
     """
-    parsed = files.select("file_name", parse_json_as("body", _COLLECTION).alias("document"))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in {"name": "string", **properties}.items())
+    document = parse_json_as("body", _COLLECTION.format(properties=fields))
+    parsed = files.select("file_name", document.alias("document"))
     features = parsed.selectExpr(
         "file_name AS map_file",
         "posexplode(IF(document.type = 'FeatureCollection', document.features, NULL))"
@@ -45,4 +69,87 @@ def geojson_scan(files: DataFrame) -> DataFrame:
         "feature.properties.name AS feature_name",
         "feature.geometry.type AS geometry_type",
         f"{_SHAPE} AS shape",
+        *[f"feature.properties.{name}" for name in properties],
+    )
+
+
+def geojson_sink(files: DataFrame, values: DataFrame, folder: str) -> DataFrame:
+    """Write each FeatureCollection among `files` into `folder`, and return the files read back.
+
+    Every feature gains the other columns of `values` as properties, by its `feature_id`. Outer
+    rings are turned counterclockwise and holes clockwise, as RFC 7946 asks, and all else stays. A
+    file keeps its name, percent-encoded, and replaces an earlier one at once.
+    """
+    spark = files.sparkSession
+    document = evaluated_once(parse_json_as("body", _OBJECT)).alias("document")
+    collections = files.select("file_name", document).where(
+        f"{_member('document', 'type', 'string')} = 'FeatureCollection'"
     )
+    collections = materialize(collections.withColumn("file_no", F.monotonically_increasing_id()))
+    listed = _member("document", "features", f"array<{_OBJECT}>")
+    features = collections.selectExpr("file_no", f"posexplode({listed}) AS (place, feature)")
+    features = features.withColumns(
+        {
+            "feature_id": F.expr(_member("feature", "id", "string")),
+            "properties": F.expr(_member("feature", "properties", _OBJECT)),
+            "geometry": F.expr(_member("feature", "geometry", _OBJECT)),
+        }
+    )
+    added = {name: f"CAST({name} AS VARIANT)" for name in values.drop("feature_id").columns}
+    properties = _with_members("properties", **added)
+    rewritten = _with_members("feature", properties=properties, geometry=_rewound())
+    in_order = "array_sort(collect_list(struct(place, feature)), (a, b) -> a.place - b.place)"
+    lists = (
+        features.join(values, "feature_id", "left")
+        .withColumn("feature", F.expr(rewritten))
+        .groupBy("file_no")
+        .agg(F.expr(f"to_variant_object({in_order}.feature) AS features"))
+    )
+    body = _with_members("document", features="coalesce(features, parse_json('[]'))")
+    staging = f"{scratch_folder(spark)}/maps"
+    bodies = collections.join(lists, "file_no", "left").selectExpr("file_no", f"to_json({body})")
+    bodies.write.partitionBy("file_no").text(staging)
+
+    paths = []
+    for file_no, name in collections.select("file_no", "file_name").collect():
+        paths.append(f"{folder}/{_safe_name(name)}")
+        copy_part(spark, f"{staging}/file_no={file_no}", paths[-1])
+    if not paths:
+        return files.limit(0)
+    return geojson_files(spark, paths).withColumn("file_name", F.url_decode("file_name"))
+
+
+def _member(members: str, name: str, kind: str) -> str:
+    return f"try_variant_get({members}['{name}'], '$', '{kind}')"
+
+
+def _with_members(members: str, **changed: str) -> str:
+    names = ", ".join(f"'{name}'" for name in changed)
+    kept = f"map_filter(coalesce({members}, map()), (name, _) -> name NOT IN ({names}))"
+    pairs = ", ".join(f"'{name}', {value}" for name, value in changed.items())
+    return f"to_variant_object(map_concat({kept}, map({pairs})))"
+
+
+def _rewound() -> str:
+    """A feature's `geometry`, with the rings of its polygons in the standard directions."""
+    is_backwards = f"IF(ring_no = 0, 1, -1) * {ring_area('[0]', '[1]')} < 0"
+    rings = f"transform({{}}, (ring, ring_no) -> IF({is_backwards}, reverse(ring), ring))"
+    polygon = "array<array<array<double>>>"
+    single = _member("geometry", "coordinates", polygon)
+    multiple = _member("geometry", "coordinates", f"array<{polygon}>")
+    by_type = {
+        "Polygon": rings.format(single),
+        "MultiPolygon": f"transform({multiple}, polygon -> {rings.format('polygon')})",
+    }
+    cases = [
+        f"WHEN '{kind}' THEN " + _with_members("geometry", coordinates=f"to_variant_object({new})")
+        for kind, new in by_type.items()
+    ]
+    kind = _member("geometry", "type", "string")
+    return f"CASE {kind} {' '.join(cases)} ELSE feature['geometry'] END"
+
+
+def _safe_name(name: str) -> str:
+    """A name that cannot leave its folder, and that Spark does not take for a hidden file's."""
+    encoded = quote(name, safe="")
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded

@@ -1,0 +1,66 @@
+"""How the batches of a stored table combine. A rule is plain data, and is saved with its table."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import Literal, NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.operators.aggregates import merge_totals
+from fleetlens.operators.joins import Lookup
+
+
+class MergeRule(NamedTuple):
+    """Every rule is associative, so any run of consecutive batches can be merged into one."""
+
+    kind: Literal["append", "add", "upsert", "highest"]
+    key: Sequence[str] = ()
+    edition: str | None = None
+
+    def apply(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows of a table whose batches, oldest first, are `parts`."""
+        if self.kind == "highest":
+            return _highest_editions(reduce(DataFrame.union, parts), self.key, self.edition)
+        if self.kind == "append" or len(parts) == 1:
+            return reduce(DataFrame.union, parts)
+        return (merge_totals if self.kind == "add" else _upserted)(parts, self.key)
+
+
+APPEND = MergeRule("append")
+
+
+def add_by(*key: str) -> MergeRule:
+    """A batch's counts and sums are added to the stored ones with the same key."""
+    return MergeRule("add", key)
+
+
+def upsert_by(*key: str) -> MergeRule:
+    """A batch's rows replace all stored rows with the same key, be that a row id or a month."""
+    return MergeRule("upsert", key)
+
+
+def highest_by(*key: str, edition: str) -> MergeRule:
+    """Of the rows with one never-null key, those of the highest `edition` count, in any batch."""
+    return MergeRule("highest", key, edition)
+
+
+def _upserted(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    def matching(rows: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
+        same = F.expr(" AND ".join(f"this.`{name}` <=> other.`{name}`" for name in on))
+        return rows.alias("this").join(others.alias("other"), same, how)
+
+    oldest, *later = parts
+    numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
+    changes = reduce(DataFrame.union, numbered)
+    # The oldest part is most of the table. It is not shuffled while the changes are small.
+    untouched = matching(oldest, changes, [*key], "left_anti")
+    if len(later) > 1:
+        newest = changes.groupBy(*key).agg(F.max("_part").alias("_part"))
+        changes = matching(changes, newest, [*key, "_part"], "left_semi")
+    return untouched.union(changes.drop("_part"))
+
+
+def _highest_editions(rows: DataFrame, key: Sequence[str], edition: str) -> DataFrame:
+    highest = rows.groupBy(*key).agg(F.max(edition).alias(edition))
+    return Lookup.computed(highest).join(rows, [*key, edition], "left_semi")

@@ -1,13 +1,14 @@
 """Where jobs put their results."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.versioned import Merge, VersionedTable, read_latest
-from fleetlens.sources.workspace import file_system, fresh_folder, scratch_folder
+from fleetlens.sources.files import copy_part
+from fleetlens.sources.merge_rules import APPEND, MergeRule
+from fleetlens.sources.versioned import VersionedTable
+from fleetlens.sources.workspace import fresh_folder, scratch_folder
 
 
 class OutputFolder:
@@ -24,28 +25,34 @@ class OutputFolder:
         self,
         name: str,
         schema: StructType | str,
-        merge: Merge | None = None,
+        merge: MergeRule = APPEND,
         partition_by: Sequence[str] = (),
+        **view: Sequence[str] | str,
     ) -> VersionedTable:
-        """A table that is kept up to date batch by batch."""
+        """A table that is kept up to date batch by batch. `view` is what readers get of it."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return VersionedTable(self.spark, self.child(name), schema, merge, partition_by)
+        return VersionedTable(self.spark, self.child(name), schema, merge, partition_by, **view)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as a table, in place of any earlier result, and return the stored rows."""
         table = self.table(name, rows.schema)
         table.replace(rows)
-        return table.read()
+        return table.stored()
+
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
+        """`publish`, but raise rather than replace a table."""
+        if self.table(name, rows.schema).version() >= 0:
+            raise FileExistsError(f"The table {self.child(name)} already exists")
+        return self.publish(name, rows)
 
     def published(self, name: str) -> DataFrame:
-        """The rows that were last published under `name`, by this run or an earlier one."""
-        return read_latest(self.spark, self.child(name))
+        """The current rows of any table that a job has stored here, in this session or another."""
+        return VersionedTable.open(self.spark, self.child(name)).read()
 
 
 def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write an aggregated report as one sorted CSV file with a header, replacing its contents."""
-    spark = report.sparkSession
-    staging = f"{scratch_folder(spark)}/report"
+    """Write an aggregated report as one sorted CSV file with a header, replacing it at once."""
+    staging = f"{scratch_folder(report.sparkSession)}/report"
     report.repartition(1).sortWithinPartitions(*order_by).write.csv(
         staging,
         header=True,
@@ -53,18 +60,7 @@ def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    staged, parts = file_system(spark, f"{staging}/part-*")
-    (part,) = staged.globStatus(parts)
-    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-    copy(staged, part.getPath(), *file_system(spark, path), False, staged.getConf())
-
-
-def scratch_database(spark: SparkSession) -> str:
-    """Create an empty catalog database in the shared folder and return its name."""
-    name = f"fleetlens_{uuid.uuid4().hex}"
-    location = fresh_folder(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
-    return name
+    copy_part(report.sparkSession, staging, path)
 
 
 def create_table_as(rows: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """The input tables, their declared schemas, and reading them by name."""
 
+import os
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.settings import FILES_PER_BATCH
 
@@ -54,6 +58,18 @@ def table_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
+def named_texts(scan: DataFrame) -> DataFrame:
+    """Add to a scan of text files each row's `file_name`, and the offset of its input `split`.
+
+    The name is the file's path below the deepest folder that holds all the files.
+    """
+    paths = [urlsplit(file).path for file in scan.inputFiles()]
+    depth = os.path.commonprefix(paths).count("/")
+    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?([^/]*/){{{depth}}}", "")
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return scan.select(name, F.col("_metadata.file_block_start").alias("split"), "value")
+
+
 def _qualified(source: str, name: str) -> str:
     database = source.removeprefix(CATALOG_PREFIX)
     return f"{database}.{name}" if database else name

@@ -1,131 +1,147 @@
 """Parquet tables that change atomically, by adding folders and never touching earlier ones.
 
-Each change is a numbered folder that counts once Spark has marked it with `_SUCCESS`. A `full`
-folder holds the whole table, and a `delta` folder the rows of one batch. The table is its newest
-full folder merged with the deltas after it, so a stop at any point leaves the old table or the
-new one. Each table has one writer at a time.
+A change writes its rows to a new folder and then adds a numbered manifest to `_log`. The newest
+manifest names the folders that make up the table, and holds its schema, merge rule and derived
+columns. So a stop at any point leaves the old table or the new one, and a reader needs nothing but
+the table's path. Each table has one writer at a time.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.operators.aggregates import merge_totals
-from fleetlens.sources.workspace import file_system
+from fleetlens.sources import files
+from fleetlens.sources.merge_rules import APPEND, MergeRule
 
-# After this many deltas a merged copy is written, so that reading does not slow down over time.
-_MAX_DELTAS = 16
+# Folders are merged once this many of a like size have gathered. Smaller ones count as this large.
+_MERGED_AT_ONCE = 16
+_SMALL_FOLDER_BYTES = 64 * 1024
 
-# Turns a table's parts, oldest first, into its rows.
-Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
-
-def upsert_by(*key: str) -> Merge:
-    """A batch's rows replace all stored rows with the same key, be that a row id or a month."""
-
-    def matching(rows: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
-        same = F.expr(" AND ".join(f"this.`{name}` <=> other.`{name}`" for name in on))
-        return rows.alias("this").join(others.alias("other"), same, how)
-
-    def merge(parts: Sequence[DataFrame]) -> DataFrame:
-        oldest, *later = parts
-        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
-        changes = reduce(DataFrame.union, numbered)
-        # The oldest part is most of the table. It is not shuffled while the changes are small.
-        untouched = matching(oldest, changes, [*key], "left_anti")
-        if len(later) > 1:
-            newest = changes.groupBy(*key).agg(F.max("_part").alias("_part"))
-            changes = matching(changes, newest, [*key, "_part"], "left_semi")
-        return untouched.union(changes.drop("_part"))
-
-    return merge
-
-
-def add_by(*key: str) -> Merge:
-    """A batch's counts and sums are added to the stored ones with the same key."""
-    return partial(merge_totals, by=key)
-
-
-class _Folder(NamedTuple):
-    version: int
-    is_full: bool
-    path: str
+class _Part(NamedTuple):
+    folder: str
+    size: int
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table under `path`. Without a `merge` rule, batches are simply appended."""
+    """A table under `path` that stores rows of `schema`.
+
+    Readers get the SQL expressions `columns` of the merged rows for which `condition` holds.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Merge | None = None
+    merge: MergeRule = APPEND
     partition_by: Sequence[str] = ()
+    columns: Sequence[str] = ("*",)
+    condition: str = "true"
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at `path`, as its writer defined it."""
+        _, saved = _newest_manifest(spark, path)
+        if not saved["parts"]:
+            raise FileNotFoundError(f"There is no table at {path}")
+        layout = [saved[name] for name in ("partition_by", "columns", "condition")]
+        schema, merge = StructType.fromJson(saved["schema"]), MergeRule(**saved["merge"])
+        return cls(spark, path, schema, merge, *layout)
 
     def version(self) -> int:
         """The number of the newest change, or -1 for a table that has never been written."""
-        folders = _live_folders(self.spark, self.path)
-        return folders[-1].version if folders else -1
+        return _newest_manifest(self.spark, self.path)[1]["version"]
 
     def read(self) -> DataFrame:
-        folders = _live_folders(self.spark, self.path)
-        if not folders:
+        return self.stored().where(self.condition).selectExpr(*self.columns)
+
+    def stored(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The merged rows of `schema`.
+
+        `narrow` picks whole keys from each folder before merging, so other rows are only scanned.
+        """
+        parts = [_Part(*part) for part in _newest_manifest(self.spark, self.path)[1]["parts"]]
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if len(folders) == 1 or self.merge is None:
-            return self._scan(*[folder.path for folder in folders])
-        parts = [self._scan(folder.path) for folder in folders]
-        return self.merge(parts).select(*self.schema.names)
+        merged = self.merge.apply([narrow(self._scan(part)) for part in parts])
+        return merged.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, self.version() + 1, "full")
+        number, manifest = _newest_manifest(self.spark, self.path)
+        version = manifest["version"] + 1
+        self._log(number + 1, version, [self._write(rows, version, "full")])
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Apply a batch, as the next version unless one is given.
 
         Versions must rise. One that the table has already reached is a replay and is ignored.
         """
-        current = self.version()
-        version = current + 1 if version is None else version
-        if version <= current:
+        number, manifest = _newest_manifest(self.spark, self.path)
+        version = manifest["version"] + 1 if version is None else version
+        if version <= manifest["version"]:
             return
-        self._write(rows, version, "delta")
-        if self.merge is not None and len(_live_folders(self.spark, self.path)) > _MAX_DELTAS:
-            self._write(self.read(), version, "full")
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        parts = [*map(_Part._make, manifest["parts"]), self._write(rows, version, "delta")]
+        if (first := _first_to_merge([part.size for part in parts])) is not None:
+            merged = self.merge.apply([self._scan(part) for part in parts[first:]])
+            merged = merged.hint("rebalance", *self.partition_by)
+            parts[first:] = [self._write(merged, version, "delta" if first else "full")]
+        self._log(number + 1, version, parts)
+
+    def _scan(self, part: _Part) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.path}/{part.folder}").select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Part:
         # Every attempt has its own folder, so what a failed one left behind is never in the way.
-        path = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that is only ever replaced, which takes neither its schema nor a merge rule."""
-    folders = _live_folders(spark, path)
-    if len(folders) != 1 or not folders[0].is_full:
-        raise ValueError(f"There is no table at {path} that was written as a whole")
-    return spark.read.parquet(folders[0].path)
-
-
-def _live_folders(spark: SparkSession, table_path: str) -> list[_Folder]:
-    """The newest finished full folder, if there is one, and the finished deltas after it."""
-    files, markers = file_system(spark, f"{table_path}/*-*-*/_SUCCESS")
-    finished = [marker.getPath().toString() for marker in files.globStatus(markers) or ()]
-    # Should two attempts at one change both have finished, only one of them counts.
-    paths = {}
-    for path in sorted(marker.rpartition("/")[0] for marker in finished):
-        version, kind, _ = path.rpartition("/")[2].split("-")
-        paths.setdefault((int(version), kind == "full"), path)
-    folders = sorted(_Folder(*change, path) for change, path in paths.items())
-    start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
-    return folders[start:]
+        folder = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{folder}"
+        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
+        return _Part(folder, files.size(self.spark, path))
+
+    def _log(self, number: int, version: int, parts: list[_Part]) -> None:
+        manifest = {
+            "version": version,
+            "parts": parts,
+            "schema": self.schema.jsonValue(),
+            "merge": self.merge._asdict(),
+            "partition_by": self.partition_by,
+            "columns": self.columns,
+            "condition": self.condition,
+        }
+        files.write_text(self.spark, _manifest_path(self.path, number), json.dumps(manifest))
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int | None:
+    """Where the longest run of newest folders starts that at least doubles its first one.
+
+    A row is thus rewritten only logarithmically often, and small batches leave a large folder be.
+    """
+    sizes = [max(size, _SMALL_FOLDER_BYTES) for size in sizes]
+    starts = range(len(sizes) - _MERGED_AT_ONCE)
+    return next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), None)
+
+
+def _manifest_path(table_path: str, number: int) -> str:
+    return f"{table_path}/_log/{number:08d}.json"
+
+
+def _newest_manifest(spark: SparkSession, table_path: str) -> tuple[int, dict]:
+    """Its number and contents. Numbers have no gaps, so it is found without listing the others."""
+
+    def is_missing(number: int) -> bool:
+        return not files.exists(spark, _manifest_path(table_path, number))
+
+    beyond = 0
+    while not is_missing(beyond):
+        beyond = 2 * beyond + 1
+    if beyond == 0:
+        return -1, {"version": -1, "parts": []}
+    number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+    return number, json.loads(files.read_text(spark, _manifest_path(table_path, number)))

@@ -4,10 +4,10 @@ import tempfile
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetlens.session import is_local
+from fleetlens.sources.files import file_system
 
 _SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
@@ -40,12 +40,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute an aggregate once and cut its lineage."""
     shared_folder(df.sparkSession)

@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans.accidents.cleaning import check_reports, dropped_reports, kept_reports
-from fleetlens.plans.accidents.rates import exposure_totals, with_accident_rate
+from fleetlens.plans.accidents.rates import RATE_OF_TOTALS, exposure_totals
+from fleetlens.sources.merge_rules import add_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_stream
-from fleetlens.sources.versioned import add_by
 from fleetlens.streaming.runner import run_stream
 
+SEGMENT_MONTHS = "segment_months"
+
 _SEGMENT_MONTH = ["month_ending", "segment"]
 _TOTALS = "month_ending date, segment string, reports bigint, accidents bigint, miles double"
 
 
 def stream_accident_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean reports as they arrive and keep monthly totals per segment in `segment_months`.
+    """Clean reports as they arrive and keep monthly rates per segment in `segment_months`.
 
     A late report counts for its own month. Those that cleaning drops go to `quarantined_reports`.
     """
     checked = check_reports(table_stream(spark, source, "accident_reports"))
     results = OutputFolder(spark, output)
     quarantine = results.table("quarantined_reports", dropped_reports(checked).schema)
-    totals = results.table("segment_months", _TOTALS, add_by(*_SEGMENT_MONTH))
+    shown = ["*", f"{RATE_OF_TOTALS} AS accident_rate"]
+    totals = results.table(SEGMENT_MONTHS, _TOTALS, add_by(*_SEGMENT_MONTH), columns=shown)
 
     def add(batch: DataFrame, number: int) -> None:
         quarantine.commit(dropped_reports(batch), number)
         by_month = kept_reports(batch).groupBy(*_SEGMENT_MONTH)
         totals.commit(by_month.agg(F.count("*").alias("reports"), *exposure_totals()), number)
 
-    run_stream(checked, results, "segment_months", add)
-    return with_accident_rate(totals.read())
+    run_stream(checked, results, SEGMENT_MONTHS, add)
+    return totals.read()

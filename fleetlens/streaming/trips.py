@@ -3,34 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import month_start
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.ranking import first_n_per_key
 from fleetlens.plans.trips.selection import (
     CANCELLED,
     COMPLETED,
     RECORD_LENGTH,
+    TRIPS_PER_DRIVER,
     flagged_accounts,
     has_status,
     real_trips,
-    trips_per_driver,
     with_local_time,
 )
+from fleetlens.sources.merge_rules import add_by, upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan, table_stream
-from fleetlens.sources.versioned import add_by, upsert_by
-from fleetlens.sources.workspace import checkpoint_with
+from fleetlens.sources.workspace import checkpoint
 from fleetlens.streaming.runner import first_arrivals, run_stateful_stream
 
 _COMPLETED = "completed_on date, city_uuid string, completed_trips bigint"
 
 _CITY_DAY = ["city_uuid", "local_date"]
 _CITY_DAYS = "city_uuid string, local_date date, trips bigint, drivers bigint"
-_ACTIVE_DRIVERS = "city_uuid string, local_date date, driver_uuid string, batch bigint"
+_ACTIVE_DRIVERS = "city_uuid string, local_date date, driver_uuid string, batch bigint, month date"
 
 _DRIVER_RECORDS = (
     "driver_uuid string, trips bigint, cancellations bigint, "
     "latest array<struct<request_at: timestamp_ntz, uuid: string, cancelled: boolean>>"
 )
+_DRIVER_SHARES = [
+    "driver_uuid",
+    "trips",
+    "latest[0].request_at AS last_request_at",
+    "cancellations / trips AS pct_cancelled",
+    "size(array_remove(latest.cancelled, false)) / size(latest) AS pct_latest100",
+]
 
 
 def stream_trip_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -75,35 +83,36 @@ def stream_city_trips_per_driver(
 ) -> DataFrame:
     """Keep trips and exact distinct drivers per city and local day in `city_days`.
 
-    `active_drivers` remembers who has been counted for a day. A batch consults only its own days.
+    `active_drivers` remembers who has been counted for a day. A batch opens only the months that it
+    has trips in, reads only its own days there, and takes from them only its own drivers.
     """
     results = OutputFolder(spark, output)
-    days = results.table("city_days", _CITY_DAYS, add_by(*_CITY_DAY))
-    active = results.table("active_drivers", _ACTIVE_DRIVERS)
+    shown = ["*", TRIPS_PER_DRIVER]
+    days = results.table("city_days", _CITY_DAYS, add_by(*_CITY_DAY), columns=shown)
+    active = results.table("active_drivers", _ACTIVE_DRIVERS, partition_by=["month"])
     driver_day = [*_CITY_DAY, "driver_uuid"]
 
     def count(batch: DataFrame, number: int) -> None:
         located = with_local_time(batch, table_scan(spark, source, "city"))
         dated = located.withColumn("local_date", F.col("local_request_at").cast("date"))
-        seen, found = checkpoint_with(
-            dated.where("local_date IS NOT NULL").groupBy(*driver_day).count(),
-            first=F.min("local_date"),
-            last=F.max("local_date"),
-        )
-        earlier = active.read().where(
-            (F.col("batch") < number) & F.col("local_date").between(found["first"], found["last"])
-        )
-        compared = seen.join(earlier.hint("merge"), driver_day, "left")
+        seen = Lookup.computed(dated.where("local_date IS NOT NULL").groupBy(*driver_day).count())
+        dates = [date for (date,) in seen.rows.select("local_date").distinct().collect()]
+        months = list({date.replace(day=1) for date in dates})
+        is_near = F.col("month").isin(months) & F.col("local_date").isin(dates)
+        earlier = active.stored().where(is_near & (F.col("batch") < number))
+        known = seen.join_balanced(earlier, driver_day, "left_semi")
+        compared = checkpoint(seen.rows.join(known.hint("merge"), driver_day, "left"))
         is_new = F.expr("driver_uuid IS NOT NULL AND batch IS NULL")
-        newcomers = compared.where(is_new).withColumn("batch", F.lit(number).cast("bigint"))
-        active.commit(newcomers, number)
+        stamps = {"batch": F.lit(number).cast("bigint"), "month": month_start("local_date")}
+        newcomers = compared.where(is_new).withColumns(stamps).hint("rebalance", "local_date")
+        active.commit(newcomers.sortWithinPartitions("month", "local_date"), number)
         added = [F.sum("count").alias("trips"), F.count_if(is_new).alias("drivers")]
         days.commit(compared.groupBy(*_CITY_DAY).agg(*added), number)
 
     trips = table_stream(spark, source, "trips")
     requests = trips.select("uuid", "driver_uuid", "city_uuid", "request_at")
     run_stateful_stream(first_arrivals(requests, "uuid"), results, "city_days", count)
-    return days.read().select("*", trips_per_driver())
+    return days.read()
 
 
 def stream_driver_cancellation(
@@ -112,14 +121,18 @@ def stream_driver_cancellation(
     """Keep each real driver's overall and recent cancelled share in `driver_records`.
 
     A record holds two counts and the latest 100 trips by request time, which is all it takes to
-    place a late trip. A batch rewrites only the records of its own drivers.
+    place a late trip. A batch takes and rewrites only the records of its own drivers.
     """
     results = OutputFolder(spark, output)
-    records = results.table("driver_records", _DRIVER_RECORDS, upsert_by("driver_uuid"))
+    records = results.table(
+        "driver_records", _DRIVER_RECORDS, upsert_by("driver_uuid"), columns=_DRIVER_SHARES
+    )
 
     def update(batch: DataFrame, number: int) -> None:
         new = _driver_records(real_trips(batch, table_scan(spark, source, "driver")))
-        records.commit(_combined_records(new, records.read()), number)
+        drivers = Lookup.computed(batch.select("driver_uuid").distinct())
+        old = records.stored(lambda rows: drivers.join_balanced(rows, ["driver_uuid"], "left_semi"))
+        records.commit(_combined_records(new, old), number)
 
     timed = (
         table_stream(spark, source, "trips")
@@ -127,13 +140,7 @@ def stream_driver_cancellation(
         .select("uuid", "driver_uuid", "request_at", has_status(CANCELLED))
     )
     run_stateful_stream(first_arrivals(timed, "uuid"), results, "driver_records", update)
-    return records.read().selectExpr(
-        "driver_uuid",
-        "trips",
-        "latest[0].request_at AS last_request_at",
-        "cancellations / trips AS pct_cancelled",
-        "size(array_remove(latest.cancelled, false)) / size(latest) AS pct_latest100",
-    )
+    return records.read()
 
 
 def _driver_records(trips: DataFrame) -> DataFrame:

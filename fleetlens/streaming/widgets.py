@@ -1,23 +1,19 @@
 """Widget tables and totals that follow the streams of files, points and geocoder answers."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.times import month_start
 from fleetlens.operators.filters import reject_bad_points
-from fleetlens.operators.joins import Lookup
 from fleetlens.operators.quantiles import within_cuts
 from fleetlens.plans.deliveries import WIDGET_CSV, WIDGET_FEED, malformed_lines
 from fleetlens.plans.widgets.geocoding import parse_responses, totals_by_area
 from fleetlens.plans.widgets.readings import point_totals
 from fleetlens.plans.widgets.states import state_index
-from fleetlens.sources.csv_files import latest_uploads, upload_records
+from fleetlens.sources.csv_files import upload_records
+from fleetlens.sources.merge_rules import add_by, highest_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_stream
-from fleetlens.sources.versioned import add_by
+from fleetlens.sources.workspace import materialize
 from fleetlens.streaming.runner import first_arrivals, run_stateful_stream, run_stream
 
 # A stream has no final quantile, so it is trimmed at the upper cut of an earlier full analysis.
@@ -35,23 +31,24 @@ def stream_widget_csv_ingest(
     """Load widget files into `uploaded_points` as they arrive; a resent file replaces its rows.
 
     The highest upload of a file wins, whenever it comes. Each also stores a row for its header
-    line, so that a file without records can replace one too. Malformed lines go to
-    `quarantined_lines`.
+    line, so that a file without records can replace one too. The malformed lines of every upload,
+    replaced or not, go to `quarantined_lines`, so it does not matter how the batches fall.
     """
     results = OutputFolder(spark, output)
-    points = results.table("uploaded_points", _POINTS, _highest_uploads)
+    latest = highest_by("file_name", edition="upload_id")
+    points = results.table("uploaded_points", _POINTS, latest, condition="line_no > 1")
     quarantine = results.table("quarantined_lines", _LINES)
 
     def load(batch: DataFrame, number: int) -> None:
-        uploads = latest_uploads(batch, WIDGET_FEED)
-        records = upload_records(uploads, WIDGET_CSV)
+        uploads = batch.where(batch["feed"] == WIDGET_FEED)
+        records = materialize(upload_records(uploads, WIDGET_CSV))
         quarantine.commit(malformed_lines(records), number)
         headers = uploads.selectExpr("file_name", "1 AS line_no", "upload_id")
         well_formed = records.where("NOT malformed")
         points.commit(well_formed.unionByName(headers, allowMissingColumns=True), number)
 
     run_stream(table_stream(spark, source, "csv_uploads"), results, "uploaded_points", load)
-    return points.read().where("line_no > 1")
+    return points.read()
 
 
 def stream_state_totals(
@@ -99,10 +96,3 @@ def stream_geocoded_totals(
     pairs = points.select("point_id", "widgets").join(answers, "point_id")
     run_stateful_stream(pairs, results, "geocoded_totals", add)
     return totals.read()
-
-
-def _highest_uploads(parts: Sequence[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.union, parts)
-    files = rows.where("line_no = 1").groupBy("file_name")
-    highest = files.agg(F.max("upload_id").alias("upload_id")).select("upload_id")
-    return Lookup.computed(highest).join(rows, ["upload_id"], "left_semi")

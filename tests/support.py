@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -73,6 +74,12 @@ def published(output: Path, name: str) -> pd.DataFrame:
     return pq.read_table(max((output / name).glob("*-full-*"))).to_pandas()
 
 
+def new_database(spark: SparkSession) -> str:
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 def rows_of(table: DataFrame | pa.Table | pd.DataFrame | Iterable[Sequence]) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

@@ -6,12 +6,13 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from fleetlens.plans import trips
-from fleetlens.sources.csv_files import csv_scan
-from fleetlens.sources.sinks import OutputFolder, create_table_as, csv_sink, scratch_database
-from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import add_by, upsert_by
+from fleetlens.plans.deliveries import WIDGET_CSV
+from fleetlens.sources.csv_files import csv_scan, file_records, upload_records
+from fleetlens.sources.merge_rules import APPEND, add_by, highest_by, upsert_by
+from fleetlens.sources.sinks import OutputFolder, create_table_as, csv_sink
+from fleetlens.sources.tables import SCHEMAS, table_scan
 from fleetlens.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, configured, frame, new_database
 
 PAIRS = "key string, value bigint"
 
@@ -24,7 +25,7 @@ def results(spark, tmp_path):
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [
-        pytest.param(None, [("a", 1), ("b", 2), (None, 3), ("a", 4), (None, 5)], id="append"),
+        pytest.param(APPEND, [("a", 1), ("b", 2), (None, 3), ("a", 4), (None, 5)], id="append"),
         pytest.param(upsert_by("key"), [("a", 4), ("b", 2), (None, 5)], id="upsert"),
         pytest.param(add_by("key"), [("a", 5), ("b", 2), (None, 8)], id="add"),
     ],
@@ -36,6 +37,17 @@ def test_batches_merge_and_a_replay_is_ignored(spark, results, merge, expected):
     table.commit(frame(spark, PAIRS, [("a", 4), (None, 5)]), 7)
     table.commit(frame(spark, PAIRS, [("a", 99)]), 7)
     assert_same_rows(table.read(), expected)
+    assert_same_rows(results.published("pairs"), expected)
+
+
+def test_the_highest_edition_wins_and_readers_get_the_saved_view(spark, results):
+    view = {"columns": ["upper(key)", "value"], "condition": "value > 0"}
+    table = results.table("pairs", PAIRS, highest_by("key", edition="value"), **view)
+    table.commit(frame(spark, PAIRS, [("a", 2), ("a", 2), ("a", 1), ("b", 1), ("c", 0)]))
+    table.commit(frame(spark, PAIRS, [("a", 1), ("b", 3)]))
+    assert_same_rows(results.published("pairs"), [("A", 2), ("A", 2), ("B", 3)])
+    with pytest.raises(FileNotFoundError):
+        results.published("other")
 
 
 def test_a_batch_replaces_whole_partitions(spark, results):
@@ -52,20 +64,22 @@ def test_a_failed_write_leaves_the_old_table(spark, results, tmp_path):
     table.commit(rows, 0)
     with pytest.raises(PySparkException):
         table.commit(rows.repartition(2).withColumn("value", F.raise_error("key").cast("long")), 1)
-    # Data files without the marker are what a stop in the middle of committing leaves behind.
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows.write.options(**unmarked).parquet(str(tmp_path / "pairs" / "00000001-delta-stopped"))
+    # Data files that no manifest names are what a stop in the middle of committing leaves behind.
+    rows.write.parquet(str(tmp_path / "pairs" / "00000001-delta-stopped"))
     assert_same_rows(table.read(), [("a", 1)])
     table.commit(rows, 1)
     assert_same_rows(table.read(), [("a", 2)])
 
 
-def test_reading_does_not_open_every_batch_ever_written(spark, results):
-    table = results.table("pairs", PAIRS, add_by("key"))
+@pytest.mark.parametrize("merge", [APPEND, add_by("key")], ids=["append", "add"])
+def test_small_batches_are_merged_and_the_large_one_is_not_rewritten(spark, results, merge):
+    table = results.table("pairs", PAIRS, merge)
+    table.commit(spark.range(0, 60_000, 1, 1).selectExpr("md5(string(id)) AS key", "0L AS value"))
+    (large,) = table.read().inputFiles()
     for _ in range(19):
         table.commit(frame(spark, PAIRS, [("a", 1)]))
-    assert_same_rows(table.read(), [("a", 19)])
-    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read().selectExpr("count(DISTINCT key)", "sum(value)"), [(60_001, 19)])
+    assert len(table.read().inputFiles()) == 4 and large in table.read().inputFiles()
 
 
 def test_publishing_again_supersedes_the_result_and_spares_other_files(spark, results, tmp_path):
@@ -82,8 +96,26 @@ def test_a_batch_that_two_attempts_finished_counts_once(spark, results, tmp_path
     table.commit(rows, 0)
     rows.write.parquet(str(tmp_path / "pairs" / "00000000-delta-other"))
     assert_same_rows(table.read(), [("a", 1)])
-    with pytest.raises(ValueError, match="as a whole"):
-        results.published("pairs")
+
+
+def test_files_give_the_same_records_as_uploads_wherever_they_are_split(spark, tmp_path):
+    # Made-up files with deliberately broken lines.
+    lines = ["1,2,3", "1,1,1,234", "1,2", '1,2,"3', "", '"4",5e0, 6\r', "\r", "7,8\r9,nan"]
+    bodies = {
+        "a+b %.csv": "\N{BYTE ORDER MARK}lat,lng,widgets\n" + "\n".join(lines * 40),
+        "é.csv": "\n" * 70 + 'widgets,note,"lat",lng\r\n9,"x,y",1,2\r\n',
+        "header.csv": "lat,lng,widgets",
+        "blank.csv": "\r\n",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    rows = [(number, "widgets", *file) for number, file in enumerate(bodies.items())]
+    uploaded = upload_records(frame(spark, SCHEMAS["csv_uploads"], rows), WIDGET_CSV)
+    assert_same_rows(uploaded.groupBy("malformed").count(), [(False, 121), (True, 120)])
+    for split_bytes in (64, 1 << 20):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            records = file_records(spark, str(tmp_path), WIDGET_CSV)
+            assert_same_rows(records, uploaded.drop("upload_id"))
 
 
 def test_csv_is_one_file_in_code_point_order_and_reads_back_unchanged(spark, tmp_path):
@@ -103,7 +135,7 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
 
 
 def test_jobs_read_catalog_tables_and_refuse_to_replace_one(spark, awkward_source):
-    database = scratch_database(spark)
+    database = new_database(spark)
     for name in ("trips", "driver"):
         create_table_as(table_scan(spark, awkward_source, name), f"{database}.{name}")
     rates = trips.cancellation_rate_table(spark, f"catalog:{database}", database=database)

@@ -10,15 +10,26 @@ from fleetlens import streaming
 from fleetlens.plans.accidents.sql import REJECTED_ACCIDENT_REPORTS
 from fleetlens.plans.widgets.sql import REJECTED_WIDGET_POINTS
 from fleetlens.settings import STREAM_INTERVAL
-from fleetlens.sources.sinks import create_table_as, scratch_database
+from fleetlens.sources.sinks import OutputFolder, create_table_as
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.versioned import VersionedTable
 from fleetlens.streaming import sql as streaming_sql
 from tests import awkward
-from tests.support import add_rows, assert_same_rows, configured, sql
+from tests.support import add_rows, assert_same_rows, configured, new_database, sql
 
 STREAMED = ["trips", "accident_reports", "widget_points", "geocode_responses", "csv_uploads"]
 
+TABLES = {
+    "stream_accident_rates": "segment_months",
+    "stream_city_trips_per_driver": "city_days",
+    "stream_completed_trips": "completed_trips",
+    "stream_driver_cancellation": "driver_records",
+    "stream_geocoded_totals": "geocoded_totals",
+    "stream_state_totals": "state_months",
+    "stream_trip_ingest": "trips",
+    "stream_widget_csv_ingest": "uploaded_points",
+}
+
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
@@ -42,7 +53,11 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, source, output)
 
-    assert_same_rows(job(spark, source, output), sql(source, getattr(streaming_sql, name.upper())))
+    expected = sql(source, getattr(streaming_sql, name.upper()))
+    assert_same_rows(job(spark, source, output), expected)
+    by_name = OutputFolder(spark.newSession(), output).published(TABLES[name])
+    assert by_name.columns == expected.column_names
+    assert_same_rows(by_name, expected)
     assert spark.streams.active == []
 
 
@@ -56,10 +71,19 @@ def test_the_highest_upload_wins_whenever_it_arrives(spark, tmp_path):
     assert_same_rows(deliver(5, "1,2\n1,2,3\n"), [("a.csv", 3, 5, 1.0, 2.0, 3.0)])
     assert_same_rows(deliver(4, "7,8,9\n" * 3), [("a.csv", 3, 5, 1.0, 2.0, 3.0)])
     assert_same_rows(deliver(6, ""), [])
-    quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantined_lines" / "*"))
+    quarantined = OutputFolder(spark, str(tmp_path / "out")).published("quarantined_lines")
     assert_same_rows(quarantined, [(5, "a.csv", 2, "1,2")])
 
 
+def test_an_upload_replaced_within_its_batch_is_quarantined_too(spark, tmp_path):
+    uploads = [(number, "widgets", "a.csv", "lat,lng,widgets\n1,2\n1,2,3") for number in (5, 6)]
+    source, output = add_rows(tmp_path, csv_uploads=uploads), str(tmp_path / "out")
+    points = streaming.stream_widget_csv_ingest(spark, source, output)
+    assert_same_rows(points.select("upload_id"), [(6,)])
+    quarantined = OutputFolder(spark, output).published("quarantined_lines")
+    assert_same_rows(quarantined.select("upload_id"), [(5,), (6,)])
+
+
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
@@ -71,18 +95,18 @@ def test_the_highest_upload_wins_whenever_it_arrives(spark, tmp_path):
 def test_bad_rows_are_quarantined(spark, awkward_source, tmp_path, job, table, expected):
     job(spark, awkward_source, str(tmp_path))
     reasons = sql(awkward_source, expected).select([0, 1])
-    quarantined = spark.read.parquet(str(tmp_path / table / "*"))
+    quarantined = OutputFolder(spark, str(tmp_path)).published(table)
     assert_same_rows(quarantined.select(*reasons.column_names), reasons)
 
 
 def test_with_an_interval_a_stream_follows_a_catalog_table(spark, awkward_source, tmp_path):
-    database = scratch_database(spark)
+    database = new_database(spark)
     reports = table_scan(spark, awkward_source, "accident_reports").coalesce(1)
     create_table_as(reports, f"{database}.accident_reports")
 
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
-        while len(list(tmp_path.glob("segment_months/*/_SUCCESS"))) < count:
+        while len(list(tmp_path.glob("segment_months/_log/[0-9]*.json"))) < count:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.2)
 
