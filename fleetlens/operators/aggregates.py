@@ -24,17 +24,17 @@ def pooled_rate(events: str, exposure: str) -> Column:
 
 
 def by_each_dimension(
-    df: DataFrame, dimensions: Mapping[str, str], *aggregates: Column
+    df: DataFrame, dimensions: Mapping[str, str], *aggregates: Column, within: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate by each of several columns separately, in one scan and one shuffle.
 
     `dimensions` maps a label to its column. The result has the label as `dimension`, the column's
-    value as the text `member`, and the aggregates.
+    value as the text `member`, the columns `within` which groups are formed, and the aggregates.
     """
     columns = list(dimensions.values())
     labels = [F.when(F.grouping(column) == 0, label) for label, column in dimensions.items()]
     member = F.coalesce(*[F.col(column).cast("string") for column in columns])
-    grouped = df.groupingSets([[column] for column in columns], *columns)
+    grouped = df.groupingSets([[column, *within] for column in columns], *columns, *within)
     named = [F.coalesce(*labels).alias("dimension"), member.alias("member")]
     return grouped.agg(*named, *aggregates).drop(*columns)
 

@@ -7,7 +7,7 @@ holds all distinct values of a group in one task.
 
 import math
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from fleetlens.functions.numbers import is_finite
 from fleetlens.operators.histogram import Histogram, refine_bins
 from fleetlens.operators.skew import one_part_per_core
 
+Side = Literal["upper", "both"]
+
 
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
     """The quantiles of a whole column, or Nones if it has no finite value."""
@@ -97,16 +99,22 @@ def within_cuts(column: str, low: float | None = None, high: float | None = None
     return kept
 
 
-def quantile_trim(
-    df: DataFrame, column: str, tail: float, side: Literal["upper", "both"] = "upper"
-) -> DataFrame:
+def trims_low(side: Side) -> bool:
+    if side not in get_args(Side):
+        raise ValueError(f"side must be 'upper' or 'both', got {side!r}")
+    return side == "both"
+
+
+def survives_trim(df: DataFrame, column: str, tail: float, side: Side = "upper") -> Column:
+    """Whether a row has a value within the `tail` quantile at the upper end, or at both."""
+    if trims_low(side):
+        return within_cuts(column, *quantiles(df, column, [tail, 1 - tail]))
+    return within_cuts(column, None, *quantiles(df, column, [1 - tail]))
+
+
+def quantile_trim(df: DataFrame, column: str, tail: float, side: Side = "upper") -> DataFrame:
     """Drop rows beyond the `tail` quantile at the upper or both ends, and those without a value."""
-    if side == "upper":
-        (high,) = quantiles(df, column, [1 - tail])
-        return df.where(within_cuts(column, high=high))
-    if side == "both":
-        return df.where(within_cuts(column, *quantiles(df, column, [tail, 1 - tail])))
-    raise ValueError(f"side must be 'upper' or 'both', got {side!r}")
+    return df.where(survives_trim(df, column, tail, side))
 
 
 def quantile_class(value: str, edges: Sequence[float | None]) -> Column:

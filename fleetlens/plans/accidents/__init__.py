@@ -7,6 +7,11 @@ from fleetlens.plans.accidents.cleaning import (
     rejected_accident_reports,
     repeated_accident_reports,
 )
+from fleetlens.plans.accidents.comparisons import (
+    accident_rate_change_breakdown,
+    accident_rate_intervals,
+    outlier_limit_sensitivity,
+)
 from fleetlens.plans.accidents.features import exact_train_test_split, one_hot_report_features
 from fleetlens.plans.accidents.forecasts import (
     accident_series_gaps,
@@ -26,11 +31,11 @@ from fleetlens.plans.accidents.models import (
     ridge_interaction_model,
     ridge_rate_coefficients,
     score_new_reports,
+    tuned_rate_model_job,
 )
 from fleetlens.plans.accidents.rates import (
     accident_rate_cube,
     accident_rates_by_dimension,
-    accident_totals_upsert,
     latest_rate_per_series,
     standardized_city_rates,
 )
@@ -39,11 +44,14 @@ from fleetlens.plans.accidents.spread import (
     iterative_rate_outlier_trim,
     product_rate_box_stats,
 )
+from fleetlens.plans.accidents.totals import accident_totals_upsert
 
 __all__ = [
     "accident_analysis_job",
     "accident_outlier_review",
+    "accident_rate_change_breakdown",
     "accident_rate_cube",
+    "accident_rate_intervals",
     "accident_rate_regression",
     "accident_rates_by_dimension",
     "accident_series_gaps",
@@ -61,6 +69,7 @@ __all__ = [
     "monthly_rate_forecast",
     "multiplicative_rate_model",
     "one_hot_report_features",
+    "outlier_limit_sensitivity",
     "product_rate_box_stats",
     "rate_autoregression_coefficients",
     "rate_forecast_backtest",
@@ -71,4 +80,5 @@ __all__ = [
     "ridge_rate_coefficients",
     "score_new_reports",
     "standardized_city_rates",
+    "tuned_rate_model_job",
 ]

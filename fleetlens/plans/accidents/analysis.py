@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import pooled_rate
-from fleetlens.plans.accidents.cleaning import check_reports, kept_reports
+from fleetlens.plans.accidents.cleaning import RATE_LIMIT, check_reports, kept_reports
 from fleetlens.plans.accidents.features import TRAIN_FRACTION
 from fleetlens.plans.accidents.forecasts import history_with_forecast
 from fleetlens.plans.accidents.models import random_holdout
@@ -18,7 +18,12 @@ from fleetlens.sources.workspace import materialize
 
 
 def accident_analysis_job(
-    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files: str | None = None,
+    rate_limit: float = RATE_LIMIT,
 ) -> DataFrame:
     """From accident CSV files to rates, box statistics, a forecast and a tested ridge model.
 
@@ -26,11 +31,11 @@ def accident_analysis_job(
     `monthly_forecast`, `rate_model` and `test_predictions`, and returns a one-row summary.
     """
     raw = feed_records(spark, source, ACCIDENT_FEED, ACCIDENT_CSV, files)
-    checked = materialize(check_reports(raw).drop(*map(str.lower, ACCIDENT_CSV)))
+    checked = materialize(check_reports(raw, rate_limit).drop(*map(str.lower, ACCIDENT_CSV)))
     clean = kept_reports(checked)
 
     results = OutputFolder(spark, output)
-    _, _, months, score = side_by_side(
+    rates, _, months, score = side_by_side(
         spark,
         lambda: results.publish("rates", rates_by_dimension(clean)),
         lambda: results.publish("product_boxes", product_boxes(clean)),
@@ -40,14 +45,15 @@ def accident_analysis_job(
 
     forecast = months.where("is_forecast")
     next_month = forecast.select(F.struct("month_ending", "accident_rate")).scalar()
-    totals = clean.agg(
-        F.count("*").alias("clean_reports"),
-        F.count_distinct("month_ending").alias("months"),
-        pooled_rate("reported_accidents", "miles").alias("overall_rate"),
+    counts = checked.selectExpr(
+        "count(*) AS raw_reports", "count_if(reason IS NULL) AS clean_reports"
     )
-    return totals.select(
-        checked.agg(F.count("*")).scalar().alias("raw_reports"),
+    overall = [F.count("*").alias("months"), pooled_rate("accidents", "miles").alias("rate")]
+    by_month = rates.where("dimension = 'month'").agg(F.struct(*overall)).scalar()
+    return counts.select(
         "*",
+        by_month["months"].alias("months"),
+        by_month["rate"].alias("overall_rate"),
         next_month["month_ending"].alias("forecast_month"),
         next_month["accident_rate"].alias("forecast_rate"),
         F.floor(F.col("clean_reports") * TRAIN_FRACTION).alias("train_reports"),

@@ -17,7 +17,7 @@ from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 
 # Reports with this many accidents per million miles, or more, are taken to be mistakes.
-RATE_LIMIT = 2000
+RATE_LIMIT = 2000.0
 
 # Labels are read by position, so `CITY 7` and `Product_3` are understood too.
 CITY_PREFIX = len("City ")
@@ -27,7 +27,7 @@ SEGMENT_PREFIX = len("Segment ")
 _TEXT_FIELDS = ("month_ending", "segment", "city", "product", "miles")
 
 
-def check_reports(raw: DataFrame, rate_limit: float = RATE_LIMIT) -> DataFrame:
+def check_reports(raw: DataFrame, rate_limit: float | None = RATE_LIMIT) -> DataFrame:
     """Add the typed fields as the struct `parsed`, and the `reason` to drop the report, if any."""
     parsed = F.struct(
         parse_date(F.col("month_ending")).alias("month_ending"),
@@ -67,28 +67,32 @@ def dropped_reports(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").drop("parsed", "accident_rate")
 
 
-def clean_accident_reports(spark: SparkSession, source: str) -> DataFrame:
+def clean_accident_reports(
+    spark: SparkSession, source: str, *, rate_limit: float | None = RATE_LIMIT
+) -> DataFrame:
     """The typed, valid reports without rate outliers. All accident analyses start from these.
 
     A report is kept if its date is real, its segment is not empty, its city and product end in
     an integer, its miles are positive, its accidents are not negative and its rate is below
-    `RATE_LIMIT`. Bad text never stops the job, and reports that repeat another all stay.
+    `rate_limit`, if any. Bad text never stops the job, and reports that repeat another all stay.
     """
-    return kept_reports(_checked(spark, source)).drop("received_on")
+    return kept_reports(_checked(spark, source, rate_limit)).drop("received_on")
 
 
 def rejected_accident_reports(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, rate_limit: float = RATE_LIMIT
 ) -> DataFrame:
     """Quarantine the reports that cleaning drops, with the first reason that applies to each."""
-    rejected = dropped_reports(_checked(spark, source))
+    rejected = dropped_reports(_checked(spark, source, rate_limit))
     stored = OutputFolder(spark, output).publish("rejected_reports", rejected)
     return stored.select("row_id", "reason")
 
 
-def accident_outlier_review(spark: SparkSession, source: str) -> DataFrame:
+def accident_outlier_review(
+    spark: SparkSession, source: str, *, rate_limit: float = RATE_LIMIT
+) -> DataFrame:
     """List the rate outliers beside the usual rate of their city and product, for inspection."""
-    checked = _checked(spark, source)
+    checked = _checked(spark, source, rate_limit)
     peer_group = ["city", "product"]
     peers = (
         kept_reports(checked)
@@ -117,8 +121,8 @@ def repeated_accident_reports(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _checked(spark: SparkSession, source: str) -> DataFrame:
-    return check_reports(table_scan(spark, source, "accident_reports"))
+def _checked(spark: SparkSession, source: str, rate_limit: float | None) -> DataFrame:
+    return check_reports(table_scan(spark, source, "accident_reports"), rate_limit)
 
 
 def _typed(checked: DataFrame) -> DataFrame:

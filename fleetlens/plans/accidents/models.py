@@ -16,8 +16,13 @@ from fleetlens.operators.linear_model import LinearModel, level_cells, r2_score,
 from fleetlens.operators.multiplicative import fit_rate_factors
 from fleetlens.operators.ranking import row_numbers
 from fleetlens.operators.ridge import ridge_cv, ridge_fit
-from fleetlens.operators.splits import contiguous_fold, shuffle_split
-from fleetlens.plans.accidents.cleaning import clean_accident_reports
+from fleetlens.operators.splits import (
+    contiguous_fold,
+    shuffle_positions,
+    shuffle_split,
+    training_size,
+)
+from fleetlens.plans.accidents.cleaning import RATE_LIMIT, clean_accident_reports
 from fleetlens.plans.accidents.features import (
     FEATURES,
     FOLDS,
@@ -27,6 +32,7 @@ from fleetlens.plans.accidents.features import (
     report_features,
 )
 from fleetlens.plans.accidents.rates import exposure_totals
+from fleetlens.session import side_by_side
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.workspace import checkpoint, materialize
 
@@ -90,8 +96,48 @@ def ridge_alpha_selection(
     chosen = _best_alpha(scores)
     model = ridge_fit(cells, FEATURES, chosen)
     OutputFolder(spark, output).publish("rate_model", model.coefficients())
-    table = pa.table({"alpha": list(scores), "mean_r2": pa.array(scores.values(), pa.float64())})
-    return spark.createDataFrame(table).withColumn("chosen", F.col("alpha") == chosen)
+    return _score_table(spark, scores)
+
+
+def tuned_rate_model_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rate_limit: float = RATE_LIMIT,
+    alphas: Sequence[float] = ALPHA_GRID,
+    seed: int = 0,
+) -> DataFrame:
+    """Choose the ridge penalty on a random 85% of the reports, and score that model on the rest.
+
+    The training reports are dealt into three folds, and the others have a null `fold`. Writes every
+    penalty's score as `alpha_scores`, the refitted `rate_model` and its `test_predictions`.
+    """
+    clean = report_features(clean_accident_reports(spark, source, rate_limit=rate_limit))
+    clean = materialize(clean.select("row_id", *FEATURES, "accident_rate"))
+    position = F.col("position")
+    fold = F.when(position < training_size(clean.count(), TRAIN_FRACTION), position % FOLDS)
+    shuffled = shuffle_positions(clean, "row_id", seed, "position")
+    reports = materialize(shuffled.withColumn("fold", fold.cast("int")))
+    cells = _cells(reports.where("fold IS NOT NULL"), "fold")
+    scores = ridge_cv(cells, FEATURES, alphas, FOLDS)
+    alpha = _best_alpha(scores)
+    model = ridge_fit(cells, FEATURES, alpha)
+
+    held_out = level_cells(reports.where("fold IS NULL"), FEATURES, "accident_rate")
+    rates = _as_rates(model.predict(reports))
+    rates = rates.select("row_id", "fold", "actual_rate", "predicted_rate")
+    weights = model.coefficients().withColumn("alpha", F.lit(alpha))
+    results = OutputFolder(spark, output)
+    (test_r2,), *_ = side_by_side(
+        spark,
+        model.predict(held_out).agg(r2_score()).first,
+        lambda: results.publish("alpha_scores", _score_table(spark, scores)),
+        lambda: results.publish("rate_model", weights),
+        lambda: results.publish("test_predictions", rates.where("fold IS NULL").drop("fold")),
+    )
+    found = {"alpha": alpha, "cv_r2": scores[alpha] or 0.0, "test_r2": test_r2}
+    return rates.withColumns({name: F.lit(value).cast("double") for name, value in found.items()})
 
 
 def score_new_reports(
@@ -182,6 +228,11 @@ def _as_rates(predicted: DataFrame) -> DataFrame:
     return predicted.withColumnsRenamed(names)
 
 
+def _score_table(spark: SparkSession, scores: dict[float, float | None]) -> DataFrame:
+    table = pa.table({"alpha": list(scores), "mean_r2": pa.array(scores.values(), pa.float64())})
+    return spark.createDataFrame(table).withColumn("chosen", F.col("alpha") == _best_alpha(scores))
+
+
 def _best_alpha(scores: dict[float, float | None]) -> float:
     known = {alpha: score for alpha, score in scores.items() if score is not None}
     if not known:

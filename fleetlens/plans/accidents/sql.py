@@ -144,3 +144,38 @@ ONE_HOT_REPORT_FEATURES = f"""
         (len(segments) + len(cities) + list_position(products, product) - 1)::INT AS product_slot,
         (len(segments) + len(cities) + len(products))::INT AS width
     FROM clean, levels"""
+
+_BY_MEMBER = f"""(
+    SELECT *, unnest(['segment', 'city', 'product']) AS dimension,
+        unnest([segment, city::TEXT, product::TEXT]) AS member
+    FROM {CLEAN})"""
+
+ACCIDENT_RATE_CHANGE_BREAKDOWN = f"""
+    WITH years AS (
+        SELECT year(month_ending)::INT AS report_year, dimension, member, {_RATE} AS rate,
+            sum(miles) / sum(sum(miles)) OVER (PARTITION BY report_year, dimension) AS share
+        FROM {_BY_MEMBER} GROUP BY 1, 2, 3),
+    pairs AS (
+        SELECT report_year, dimension, member,
+            coalesce(a.share, 0) AS share_a, coalesce(b.share, 0) AS share_b,
+            coalesce(a.rate, b.rate) AS rate_a, coalesce(b.rate, a.rate) AS rate_b
+        FROM (SELECT * REPLACE (report_year + 1 AS report_year) FROM years) a
+        FULL JOIN years b USING (report_year, dimension, member))
+    SELECT report_year, dimension, member, (share_b - share_a) * (rate_a + rate_b) / 2 mix_effect,
+        (rate_b - rate_a) * (share_a + share_b) / 2 AS rate_effect
+    FROM pairs
+    WHERE report_year IN (SELECT report_year FROM years INTERSECT SELECT report_year + 1 FROM years)
+    """
+
+STORED_RATE_TRENDS = f"""
+    WITH months AS (
+        SELECT dimension, member, date_trunc('month', month_ending)::DATE AS month_start, {TOTALS}
+        FROM {_BY_MEMBER} WHERE dimension != 'product' GROUP BY 1, 2, 3),
+    pairs AS (
+        SELECT dimension, member, m.month_start, h.accidents, h.miles,
+            date_diff('month', h.month_start, m.month_start) AS age
+        FROM months m JOIN months h USING (dimension, member) WHERE age BETWEEN 0 AND 23)
+    SELECT dimension, member, month_start, (count(*) FILTER (age < 12))::INT AS months,
+        sum(accidents) FILTER (age < 12) / sum(miles) FILTER (age < 12) * 1e6 AS rolling_rate,
+        sum(accidents) FILTER (age > 11) / sum(miles) FILTER (age > 11) * 1e6 AS prior_rate
+    FROM pairs GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """Jobs on trips, drivers and cities."""
 
+from fleetlens.plans.trips.analysis import trip_metrics_job
 from fleetlens.plans.trips.cancellations import (
     cancellation_by_experience,
     cancellation_rate_table,
@@ -12,6 +13,7 @@ from fleetlens.plans.trips.cancellations import (
 )
 from fleetlens.plans.trips.quality import trip_integrity_audit, trips_by_account_kind
 from fleetlens.plans.trips.refresh import cancellation_rate_refresh
+from fleetlens.plans.trips.shifts import driver_shifts
 from fleetlens.plans.trips.volume import (
     approx_active_drivers,
     busy_city_months,
@@ -33,6 +35,7 @@ __all__ = [
     "city_month_trip_metrics",
     "completed_trip_count",
     "driver_cancellation_scorecard",
+    "driver_shifts",
     "first_trips_per_driver",
     "local_hour_demand",
     "prior_trip_counts",
@@ -40,6 +43,7 @@ __all__ = [
     "top_cancelling_drivers",
     "trailing_cancellation_rate",
     "trip_integrity_audit",
+    "trip_metrics_job",
     "trips_by_account_kind",
     "trips_in_local_time",
     "trips_per_driver_by_city",

@@ -177,3 +177,27 @@ CANCELLATION_RATE_REFRESH = f"""
                 THEN 'updated'
             ELSE 'unchanged' END AS change_kind
     FROM {_with_history(REAL_TRIPS)} now LEFT JOIN {_with_history(_EARLY_TRIPS)} was USING (uuid)"""
+
+TRIP_METRICS_JOB = f"""
+    FROM (SELECT not_test_driver_percentage FROM ({REAL_DRIVER_SHARE})), ({COMPLETED_TRIP_COUNT}),
+        (SELECT count(*) AS cities, coalesce(sum(trips), 0)::BIGINT AS city_trips,
+            count(*) FILTER (trips > 100000) AS busy_cities FROM ({TRIPS_PER_DRIVER_BY_CITY})),
+        (SELECT count(*) AS cancellation_rows, avg(pct_cancelled) AS mean_pct_cancelled,
+            avg(pct_cancelled_last100) AS mean_pct_cancelled_last100
+        FROM ({CANCELLATION_RATE_TABLE}))"""
+
+DRIVER_SHIFTS = f"""
+    WITH spans AS (
+        SELECT *, greatest(request_at, completed_at) AS ends_at, max(ends_at) OVER (
+            PARTITION BY driver_uuid ORDER BY request_at, uuid
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+        FROM {REAL_TRIPS} WHERE request_at IS NOT NULL),
+    numbered AS (
+        SELECT *, count(*) FILTER (request_at > reached + INTERVAL 60 MINUTE) OVER (
+            PARTITION BY driver_uuid ORDER BY request_at, uuid) AS shift_no
+        FROM spans)
+    SELECT driver_uuid, min(request_at) AS shift_start, max(ends_at) AS shift_end,
+        count(*) AS trips, sum(cancelled)::BIGINT AS cancelled,
+        sum(greatest(epoch_us(ends_at) - epoch_us(greatest(request_at, reached)), 0)) / 1e6
+            AS busy_seconds
+    FROM numbered GROUP BY driver_uuid, shift_no"""

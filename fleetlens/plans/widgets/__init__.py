@@ -5,11 +5,13 @@ from fleetlens.plans.widgets.geocoding import (
     geocoded_state_totals,
     geocoder_polygon_agreement,
     geocoder_state_codes,
+    nearest_geocoder_answer,
     state_totals_with_fallback,
 )
 from fleetlens.plans.widgets.live_geocoding import live_reverse_geocoding
 from fleetlens.plans.widgets.maps import (
     geojson_feature_scan,
+    geojson_map_export,
     map_feature_totals,
     state_choropleth_classes,
     widget_grid_classes,
@@ -47,9 +49,11 @@ __all__ = [
     "geocoder_polygon_agreement",
     "geocoder_state_codes",
     "geojson_feature_scan",
+    "geojson_map_export",
     "live_reverse_geocoding",
     "map_feature_totals",
     "merge_state_totals",
+    "nearest_geocoder_answer",
     "nearest_state_for_unmatched",
     "point_state_assignment",
     "rejected_widget_points",

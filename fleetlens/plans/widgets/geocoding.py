@@ -8,6 +8,7 @@ from fleetlens.functions.geocoder import extract_admin_areas, geocoder_results
 from fleetlens.functions.numbers import sum_or_zero
 from fleetlens.operators.filters import has_usable_coordinates
 from fleetlens.operators.joins import Lookup, code_lookup
+from fleetlens.operators.neighbours import nearest_target
 from fleetlens.operators.quantiles import quantiles, within_cuts
 from fleetlens.operators.skew import for_all_cores
 from fleetlens.plans.widgets.readings import TAIL, trimmed
@@ -18,6 +19,9 @@ from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
 
+# Distances in degrees that differ by no more than this are equal.
+_SAME_DISTANCE = 1e-9
+
 
 def named_areas() -> Column:
     """The `areas` that a row's `response` names, or null if it is missing or unreadable."""
@@ -119,6 +123,33 @@ def geocode_backlog(spark: SparkSession, source: str, output: str | None = None)
     return OutputFolder(spark, output).publish("backlog", backlog)
 
 
+def nearest_geocoder_answer(spark: SparkSession, source: str, *, reach: float = 0.1) -> DataFrame:
+    """Reuse the nearest readable answer for each point without one, within `reach` plane degrees.
+
+    Of equally near answered points the lowest id is the source, and `state` is the first state that
+    its answer names, if any. Points at one place are searched for once.
+    """
+    placed = table_scan(spark, source, "widget_points").where(has_usable_coordinates())
+    answers = _answers(spark, source).where("areas IS NOT NULL")
+    answers = answers.selectExpr("point_id", "struct(point_id, get(areas, 0).state) AS target")
+    points = materialize(_with_answers(placed.select("point_id", "lng", "lat"), answers, "left"))
+    unanswered = points.where("target IS NULL").drop("target")
+    answered = points.where("target IS NOT NULL").groupBy("lng", "lat")
+    nearest = nearest_target(
+        checkpoint(unanswered.select("lng", "lat").distinct()),
+        checkpoint(answered.agg(F.min("target").alias("target"))),
+        reach + _SAME_DISTANCE,
+        _SAME_DISTANCE,
+    )
+    reused = Lookup.computed(nearest).join(unanswered, ["lng", "lat"])
+    return reused.selectExpr(
+        "point_id",
+        "target.point_id AS source_point_id",
+        f"IF(distance < {_SAME_DISTANCE}, 0, distance) AS distance",
+        "target.state",
+    )
+
+
 def _answers(spark: SparkSession, source: str) -> DataFrame:
     responses = for_all_cores(table_scan(spark, source, "geocode_responses"))
     return parse_responses(responses).distinct()

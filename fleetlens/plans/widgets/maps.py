@@ -7,16 +7,22 @@ from fleetlens.functions.numbers import rescale
 from fleetlens.operators.filters import reject_bad_points
 from fleetlens.operators.grid import connected_cells
 from fleetlens.operators.joins import code_lookup
-from fleetlens.operators.quantiles import quantile_class, quantiles, within_cuts
+from fleetlens.operators.quantiles import Side, quantile_class, quantiles, within_cuts
 from fleetlens.operators.spatial import RegionIndex
 from fleetlens.plans.deliveries import WIDGET_CSV, WIDGET_FEED
-from fleetlens.plans.widgets.readings import CLASS_QUANTILES, point_totals, trim_profile, trimmed
+from fleetlens.plans.widgets.readings import (
+    CLASS_QUANTILES,
+    TAIL,
+    point_totals,
+    trim_profile,
+    trimmed,
+)
 from fleetlens.plans.widgets.states import located_and_trimmed, state_index
 from fleetlens.plans.widgets.totals import export_totals, exported_totals, region_totals
 from fleetlens.session import side_by_side
 from fleetlens.sources.boundaries import ring_edges, shape_vertices, with_shape_measures
 from fleetlens.sources.csv_files import feed_records
-from fleetlens.sources.geojson import geojson_scan
+from fleetlens.sources.geojson import geojson_files, geojson_scan, geojson_sink, ring_area
 from fleetlens.sources.postal_codes import us_state_codes
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
@@ -33,16 +39,8 @@ def choropleth_table(totals: DataFrame, codes: DataFrame, features: DataFrame) -
     A feature's id is a postal code. The classes are cut among all state totals, including those
     without a code or a feature. A feature without a total has no class.
     """
-    millions = checkpoint(
-        totals.select("state", rescale(F.col("total_widgets")).alias("total_millions"))
-    )
-    edges = quantiles(millions, "total_millions", CLASS_QUANTILES)
-    by_code = code_lookup(millions, "state", codes).select(
-        F.col("state_code").alias("feature_id"),
-        "total_millions",
-        quantile_class("total_millions", edges).alias("map_class"),
-    )
-    classed = features.join(by_code, "feature_id", "left")
+    classes, edges = _classes_by_code(totals, codes)
+    classed = features.join(classes, "feature_id", "left")
     return classed.withColumn("class_edges", F.lit(edges).cast("array<double>"))
 
 
@@ -52,11 +50,18 @@ def geojson_feature_scan(spark: SparkSession, source: str, output: str | None =
     return with_shape_measures(stored).drop("shape")
 
 
-def state_choropleth_classes(spark: SparkSession, source: str) -> DataFrame:
+def state_choropleth_classes(
+    spark: SparkSession,
+    source: str,
+    *,
+    maps: str | None = None,
+    tail: float = TAIL,
+    side: Side = "upper",
+) -> DataFrame:
     """Give each map feature its state's trimmed total in millions, and one of seven classes."""
-    totals = region_totals(located_and_trimmed(spark, source))
+    totals = region_totals(located_and_trimmed(spark, source, tail, side))
     codes = table_scan(spark, source, "state_codes")
-    return choropleth_table(totals, codes, _features(spark, source)).select(*_CLASSED_FEATURE)
+    return choropleth_table(totals, codes, _features(spark, source, maps)).select(*_CLASSED_FEATURE)
 
 
 def map_feature_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -81,32 +86,63 @@ def widget_map_job(
     output: str | None = None,
     *,
     files: str | None = None,
+    maps: str | None = None,
+    tail: float = TAIL,
+    side: Side = "upper",
     us_codes: bool = False,
 ) -> DataFrame:
     """From widget CSV files to a profile, a file of state totals and the data of the map.
 
-    Reads the latest uploads, or the CSV `files` at a path. With `us_codes`, the built-in postal
-    codes stand in for the `state_codes` table. Writes `widget_profile`, `rejected_points`,
-    `state_totals.csv` and, from that file, `map_data` with shapes and class edges.
+    Reads the latest uploads or the CSV `files` at a path, and the `map_files` table or the GeoJSON
+    `maps` at a path. With `us_codes`, the built-in postal codes stand in for the `state_codes`
+    table. Writes `widget_profile`, `rejected_points`, `state_totals.csv` and, from that file,
+    `map_data` with shapes and class edges.
     """
     points = materialize(feed_records(spark, source, WIDGET_FEED, WIDGET_CSV, files))
-    usable, rejected = reject_bad_points(points)
     results = OutputFolder(spark, output)
-    (profile, cut), states, _ = side_by_side(
-        spark,
-        lambda: trim_profile(points),
-        lambda: state_index(spark, source),
-        lambda: results.publish("rejected_points", rejected),
-    )
-    results.publish("widget_profile", profile)
-
-    kept = usable.where(within_cuts("widgets", high=cut))
-    export_totals(region_totals(states.join(kept)), results)
+    totals = _export_trimmed_totals(points, source, results, tail, side)
     codes = us_state_codes(spark) if us_codes else table_scan(spark, source, "state_codes")
-    classed = choropleth_table(exported_totals(results), codes, _features(spark, source))
+    classed = choropleth_table(totals, codes, _features(spark, source, maps))
     return results.publish("map_data", classed).select(*_CLASSED_FEATURE)
 
 
+def geojson_map_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    maps: str | None = None,
+    tail: float = TAIL,
+    side: Side = "both",
+) -> DataFrame:
+    """Publish the widget map as GeoJSON whose features carry `total_millions` and `map_class`.
+
+    Outlines come from the `map_files` table or the files `maps` at a path, and each is written anew
+    into the folder `maps`. Also writes `widget_profile`, `rejected_points`, `state_totals.csv` and
+    the class edges as `map_legend`. Returns the features as read back from the written files.
+    """
+    results = OutputFolder(spark, output)
+    points, codes = (table_scan(spark, source, name) for name in ("widget_points", "state_codes"))
+    totals = _export_trimmed_totals(points, source, results, tail, side)
+    files = _map_files(spark, source, maps)
+    classes, edges = _classes_by_code(totals, codes)
+    legend = F.posexplode(F.lit(edges).cast("array<double>")).alias("edge_no", "total_millions")
+    results.publish("map_legend", spark.range(0, 1, 1, 1).select(legend))
+    written = geojson_sink(files, classes, results.child("maps"))
+    area = f"aggregate(flatten(shape), 0D, (total, ring) -> total + {ring_area('.lng', '.lat')})"
+    features = with_shape_measures(geojson_scan(written, total_millions="double", map_class="int"))
+    return features.selectExpr(
+        "map_file",
+        "feature_no",
+        "feature_id",
+        "feature_name",
+        "total_millions",
+        "map_class",
+        "vertices",
+        f"{area} AS signed_area",
+    )
+
+
 def widget_grid_classes(
     spark: SparkSession, source: str, *, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
@@ -136,8 +172,46 @@ def widget_hotspots(
     return hotspots.select("least.*", "cells", "points", "total_widgets")
 
 
-def _features(spark: SparkSession, source: str) -> DataFrame:
-    return geojson_scan(table_scan(spark, source, "map_files"))
+def _classes_by_code(totals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list[float | None]]:
+    """Each coded state's total and class by `feature_id`, and the class edges.
+
+    There is one total per state, few enough for Spark's own `percentile`.
+    """
+    millions = checkpoint(
+        totals.select("state", rescale(F.col("total_widgets")).alias("total_millions"))
+    )
+    (edges,) = millions.agg(F.percentile("total_millions", CLASS_QUANTILES)).first()
+    edges = edges or [None] * len(CLASS_QUANTILES)
+    classes = code_lookup(millions, "state", codes).select(
+        F.col("state_code").alias("feature_id"),
+        "total_millions",
+        quantile_class("total_millions", edges).alias("map_class"),
+    )
+    return classes, edges
+
+
+def _export_trimmed_totals(
+    points: DataFrame, source: str, results: OutputFolder, tail: float, side: Side
+) -> DataFrame:
+    """Write the profile, the rejected points and the file of totals, and read that file back."""
+    usable, rejected = reject_bad_points(points)
+    (profile, is_kept), states, _ = side_by_side(
+        results.spark,
+        lambda: trim_profile(points, tail, side),
+        lambda: state_index(results.spark, source),
+        lambda: results.publish("rejected_points", rejected),
+    )
+    results.publish("widget_profile", profile)
+    export_totals(region_totals(states.join(usable.where(is_kept))), results)
+    return exported_totals(results)
+
+
+def _map_files(spark: SparkSession, source: str, maps: str | None) -> DataFrame:
+    return geojson_files(spark, maps) if maps else table_scan(spark, source, "map_files")
+
+
+def _features(spark: SparkSession, source: str, maps: str | None = None) -> DataFrame:
+    return geojson_scan(_map_files(spark, source, maps))
 
 
 def _grid_totals(spark: SparkSession, source: str, cells_per_degree: int) -> DataFrame:

@@ -8,11 +8,13 @@ from fleetlens.operators.aggregates import with_empty_groups
 from fleetlens.operators.filters import reject_bad_points
 from fleetlens.operators.histogram import Histogram
 from fleetlens.operators.quantiles import (
+    Side,
     approx_quantiles,
     positions_of,
     quantile_class,
     quantile_trim,
     quantiles,
+    trims_low,
     values_between_ranks,
     within_cuts,
 )
@@ -41,19 +43,26 @@ def point_totals() -> list[Column]:
     return [F.count("*").alias("points"), F.sum("widgets").alias("total_widgets")]
 
 
-def trim_profile(points: DataFrame) -> tuple[DataFrame, float | None]:
-    """Statistics of the widgets at the stages `raw` and `trimmed`, and the cut between them.
+def trim_profile(
+    points: DataFrame, tail: float = TAIL, side: Side = "upper"
+) -> tuple[DataFrame, Column]:
+    """Statistics of the widgets at the stages `raw` and `trimmed`, and which points are kept.
 
-    The trimmed values are the start of the sorted raw ones, so one histogram serves both stages.
+    The trimmed values are a stretch of the sorted raw ones, so one histogram serves both stages.
     """
     histogram = Histogram(points, "widgets")
-    wanted = positions_of([TAIL, 1 - TAIL, *_QUARTILES], histogram.rows)
+    wanted = positions_of([tail, 1 - tail, *_QUARTILES], histogram.rows)
     cut_low, cut_high, *raw_quartiles = values_between_ranks(histogram, wanted)
-    wanted = positions_of(_QUARTILES, histogram.rows_through(cut_high))
-    trimmed_quartiles = values_between_ranks(histogram, wanted)
-
-    def describe(stage: str, cut: float | None, quartiles: list[float | None]) -> Column:
-        value = F.when(within_cuts("widgets", high=cut), F.col("widgets"))
+    low = cut_low if trims_low(side) else None
+    is_kept = within_cuts("widgets", low, cut_high)
+    is_below = is_finite("widgets") & (F.col("widgets") < low)
+    below = 0 if low is None else points.where(is_below).count()
+    kept = histogram.rows_through(cut_high) - below
+    wanted = [below + position for position in positions_of(_QUARTILES, kept)]
+    trimmed_quartiles = values_between_ranks(histogram, wanted) if kept > 0 else [None] * 3
+
+    def describe(stage: str, counts: Column, quartiles: list[float | None]) -> Column:
+        value = F.when(counts, F.col("widgets"))
         q1, median, q3 = map(_double, quartiles)
         return F.struct(
             F.lit(stage).alias("stage"),
@@ -65,19 +74,21 @@ def trim_profile(points: DataFrame) -> tuple[DataFrame, float | None]:
             F.max(value).alias("maximum"),
         )
 
-    before = describe("raw", None, raw_quartiles)
-    after = describe("trimmed", cut_high, trimmed_quartiles)
+    before = describe("raw", is_finite("widgets"), raw_quartiles)
+    after = describe("trimmed", is_kept, trimmed_quartiles)
     profile = points.agg(F.array(before, after).alias("stages")).select(F.inline("stages"))
     cuts = {"cut_low": _double(cut_low), "cut_high": _double(cut_high)}
-    return profile.withColumns(cuts), cut_high
+    return profile.withColumns(cuts), is_kept
 
 
-def widget_trim_profile(spark: SparkSession, source: str) -> DataFrame:
+def widget_trim_profile(
+    spark: SparkSession, source: str, *, tail: float = TAIL, side: Side = "upper"
+) -> DataFrame:
     """Mean, median and spread of the widgets before and after trimming, with the cut points.
 
-    The lower cut is reported but not applied.
+    The lower cut is always reported, but applied only if `side` is `both`.
     """
-    profile, _ = trim_profile(table_scan(spark, source, "widget_points"))
+    profile, _ = trim_profile(table_scan(spark, source, "widget_points"), tail, side)
     return profile
 
 

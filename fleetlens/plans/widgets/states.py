@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.filters import has_usable_coordinates
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.quantiles import quantiles, within_cuts
+from fleetlens.operators.quantiles import Side, quantiles, survives_trim
 from fleetlens.operators.spatial import RegionIndex, nearest_region
 from fleetlens.plans.widgets.readings import TAIL
 from fleetlens.session import side_by_side
@@ -50,11 +50,19 @@ def located_with_cuts(
 
 
 def located_and_trimmed(
-    spark: SparkSession, source: str, keep_unmatched: bool = False
+    spark: SparkSession,
+    source: str,
+    tail: float = TAIL,
+    side: Side = "upper",
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """`located_points` with finite widgets, except the upper tail."""
-    located, (cut,) = located_with_cuts(spark, source, [1 - TAIL], keep_unmatched)
-    return located.where(within_cuts("widgets", high=cut))
+    """`located_points` with finite widgets, except the upper tail or both tails."""
+    located, is_kept = side_by_side(
+        spark,
+        lambda: located_points(spark, source, keep_unmatched),
+        lambda: survives_trim(table_scan(spark, source, "widget_points"), "widgets", tail, side),
+    )
+    return located.where(is_kept)
 
 
 def state_boundary_layer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

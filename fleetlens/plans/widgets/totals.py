@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite_or_null, is_finite, sum_or_zero
 from fleetlens.operators.aggregates import merge_totals, with_empty_groups
 from fleetlens.operators.filters import first_reason, has_usable_coordinates, reject_bad_points
-from fleetlens.operators.quantiles import approx_quantiles, grouped_quantiles, within_cuts
+from fleetlens.operators.quantiles import Side, approx_quantiles, grouped_quantiles, within_cuts
 from fleetlens.operators.splits import hash_sample
 from fleetlens.plans.widgets.readings import SKETCH_ACCURACY, TAIL, point_totals
 from fleetlens.plans.widgets.states import (
@@ -17,9 +17,9 @@ from fleetlens.plans.widgets.states import (
 )
 from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import csv_scan
+from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder, csv_sink
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import upsert_by
 from fleetlens.sources.workspace import checkpoint, materialize
 
 TOTALS_FILE = "state_totals.csv"
@@ -39,7 +39,14 @@ def exported_totals(results: OutputFolder) -> DataFrame:
     return csv_scan(results.spark, results.child(TOTALS_FILE), schema, multi_line=True)
 
 
-def state_widget_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def state_widget_totals(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tail: float = TAIL,
+    side: Side = "upper",
+) -> DataFrame:
     """Sum the trimmed widgets by state and export the totals as `state_totals.csv`.
 
     Points with unusable coordinates are reported as `rejected_points` and do not stop the job.
@@ -49,7 +56,7 @@ def state_widget_totals(spark: SparkSession, source: str, output: str | None = N
     _, totals = side_by_side(
         spark,
         lambda: results.publish("rejected_points", rejected),
-        lambda: checkpoint(region_totals(located_and_trimmed(spark, source))),
+        lambda: checkpoint(region_totals(located_and_trimmed(spark, source, tail, side))),
     )
     export_totals(totals, results)
     return totals

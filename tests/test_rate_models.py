@@ -3,12 +3,15 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from fleetlens.operators.linear_model import level_cells
 from fleetlens.operators.multiplicative import fit_rate_factors
+from fleetlens.operators.ridge import fit_cells
 from fleetlens.plans import accidents
-from fleetlens.settings import DENSE_WIDTH
-from tests.brute_force import FEATURES, Ridge, clean_reports
+from fleetlens.settings import MAX_SOLVER_STEPS, MAX_WEIGHTS, PAIR_SUM_BYTES
+from tests.brute_force import FEATURES, Ridge, clean_reports, forecasts, rate_series
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -41,10 +44,98 @@ def test_coefficients(spark, source):
     assert_same_rows(accidents.ridge_rate_coefficients(spark, source), expected, TOLERANCE)
 
 
-def test_models_too_wide_for_the_closed_form_come_out_the_same(spark, awkward_source):
-    with configured(spark, {DENSE_WIDTH: 0}):
-        coefficients = accidents.ridge_rate_coefficients(spark, awkward_source)
-    assert_same_rows(coefficients, coefficient_rows(clean_reports(awkward_source)), 1e-4)
+def random_cells(spark, rows, **levels):
+    chance = np.random.default_rng(0)
+    reports = pd.DataFrame({name: chance.zipf(1.1, rows) % count for name, count in levels.items()})
+    reports["accident_rate"] = chance.exponential(100, rows)
+    return reports, level_cells(spark.createDataFrame(reports), list(levels), "accident_rate")
+
+
+@pytest.mark.parametrize(
+    ("rows", "levels", "least_width", "settings"),
+    [
+        pytest.param(5000, {"a": 9000, "b": 9000, "c": 5}, 4097, {}, id="wide"),
+        pytest.param(200, {"a": 3, "b": 2}, 5, {PAIR_SUM_BYTES: 0}, id="multiplied in Spark"),
+    ],
+)
+def test_every_width_and_way_gives_the_exact_weights(spark, rows, levels, least_width, settings):
+    reports, cells = random_cells(spark, rows, **levels)
+    with configured(spark, settings):
+        fitted = fit_cells(cells, list(levels), [0.1])
+    model = Ridge(reports, list(levels))
+    assert len(model.weights) >= least_width
+    expected = [(term.replace(":", "="), weight) for term, weight in model.weights.items()]
+    expected.append(("intercept=", model.intercept))
+    assert_same_rows(fitted[["term", "weight"]], expected, TOLERANCE)
+
+
+@pytest.mark.parametrize(("limit", "error"), [(MAX_SOLVER_STEPS, "converge"), (MAX_WEIGHTS, "see")])
+def test_a_model_beyond_a_limit_raises(spark, limit, error):
+    _, cells = random_cells(spark, 200, a=9, b=9)
+    with configured(spark, {limit: 2}), pytest.raises((RuntimeError, ValueError), match=error):
+        fit_cells(cells, ["a", "b"], [0.1])
+
+
+def test_the_penalty_is_tuned_on_training_reports_only(spark, awkward_source, tmp_path):
+    alphas = (0.1, 30.0, 1000.0)
+    tuned = accidents.tuned_rate_model_job(
+        spark, awkward_source, str(tmp_path), rate_limit=500, alphas=alphas
+    )
+    result = pandas_of(tuned)
+    clean = clean_reports(awkward_source).query("accident_rate < 500")
+    clean = clean.merge(result[["row_id", "fold"]], how="left")
+    train, test = clean.dropna(subset="fold"), clean[clean["fold"].isna()]
+    folds = [fold for _, fold in train.groupby("fold")]
+    sizes = map(len, np.array_split(range(math.floor(0.85 * len(clean))), 3))
+    assert list(map(len, folds)) == list(sizes)
+    scores = {
+        alpha: np.mean([Ridge(train.drop(fold.index), alpha=alpha).r2(fold) for fold in folds])
+        for alpha in alphas
+    }
+    best = max(scores, key=scores.get)
+    model = Ridge(train, alpha=best)
+    expected = clean[["row_id", "fold", "accident_rate"]].assign(
+        predicted=model.predict(clean), alpha=best, cv_r2=scores[best], test_r2=model.r2(test)
+    )
+    assert_same_rows(result, expected, TOLERANCE)
+    assert_same_rows(published(tmp_path, "alpha_scores").iloc[:, :2], scores.items(), TOLERANCE)
+    assert set(published(tmp_path, "rate_model")["alpha"]) == {best}
+    assert set(published(tmp_path, "test_predictions")["row_id"]) == set(test["row_id"])
+
+
+def test_each_outlier_limit_gets_its_own_rate_forecast_and_fit(spark, sample_source):
+    clean = clean_reports(sample_source)
+    outliers = accidents.accident_outlier_review(spark, sample_source).count()
+    expected = [(0, 0, len(clean) + outliers, None, None, None)]
+    for limit in (100, 2000):
+        kept = clean[clean["accident_rate"] < limit]
+        rate = kept["reported_accidents"].sum() / kept["miles"].sum() * 1e6
+        counts = len(kept), len(clean) + outliers - len(kept)
+        expected.append((limit, *counts, rate, *forecasts(rate_series(kept)), Ridge(kept).r2(kept)))
+    result = accidents.outlier_limit_sensitivity(spark, sample_source, limits=[2000, 0, 100])
+    unlimited, *limited = rows_of(result.orderBy("rate_limit"))
+    assert_same_rows(limited, expected, TOLERANCE)
+    assert unlimited[:3] == (None, len(clean) + outliers, 0)
+
+
+def test_intervals_lie_where_a_plain_bootstrap_puts_them(spark, sample_source):
+    clean, chance = clean_reports(sample_source), np.random.default_rng(0)
+    clean = clean.assign(month=clean["month_ending"])
+    intervals = accidents.accident_rate_intervals(spark, sample_source)
+    within = []
+    for dimension, member, reports, rate, low, high in rows_of(intervals):
+        own = clean[clean[dimension].astype(str) == member]
+        counts, miles = own["reported_accidents"].to_numpy(), own["miles"].to_numpy() / 1e6
+        assert (reports, rate) == (len(own), pytest.approx(counts.sum() / miles.sum()))
+        assert (low is None) == (high is None) == (reports < 30)
+        if reports >= 30:
+            picks = chance.integers(reports, size=(4000, reports))
+            rates = counts[picks].sum(axis=1) / miles[picks].sum(axis=1)
+            a, b, c, d = np.quantile(rates, [0.01, 0.05, 0.95, 0.99])
+            within.append(a <= low <= b and c <= high <= d)
+    assert np.mean(within) >= 0.95
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert_same_rows(accidents.accident_rate_intervals(spark, sample_source), intervals)
 
 
 def test_regression_trains_on_its_own_split_and_scores_the_rest(spark, source):
@@ -183,6 +274,8 @@ def test_without_training_reports_predictions_are_null(spark, awkward_source):
         accidents.holdout_r2_by_product,
         accidents.ridge_interaction_model,
         accidents.multiplicative_rate_model,
+        accidents.tuned_rate_model_job,
+        accidents.accident_rate_intervals,
     ],
 )
 def test_no_reports_give_no_rows(spark, job, empty_source):

@@ -11,15 +11,21 @@ from fleetlens.plans.accidents import sql as accidents_sql
 from fleetlens.plans.deliveries_sql import ACCIDENT_CSV_INGEST, UPLOADED_POINTS
 from fleetlens.plans.trips import sql as trips_sql
 from fleetlens.plans.widgets import sql as widgets_sql
+from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.versioned import VersionedTable
 from tests import awkward
 from tests.brute_force import clean_reports, forecasts, month_end, rate_series
-from tests.support import add_rows, assert_same_rows, pandas_of, published, rows_of, sql
+from tests.support import add_rows, assert_same_rows, configured, pandas_of, published, rows_of, sql
 
 
 def changed_tables(folder, **changes):
     return add_rows(folder, **(awkward.tables() | changes))
 
 
+def by_name(spark, output, name):
+    return OutputFolder(spark.newSession(), str(output)).published(name)
+
+
 def test_accident_analysis_summary_agrees_with_its_tables(spark, source, tmp_path):
     records = rows_of(sql(source, f"FROM ({ACCIDENT_CSV_INGEST}) WHERE NOT malformed"))
     reports = [(number, *record[3:], date(2017, 1, 1)) for number, record in enumerate(records)]
@@ -66,6 +72,17 @@ def test_accident_analysis_reads_plain_files(spark, empty_source, tmp_path):
     assert_same_rows(summary, [(3, 2, 2, 2.5, None, None, 1, None)])
 
 
+def test_accident_analysis_is_the_same_for_files_and_uploads(spark, awkward_source, tmp_path):
+    for _, feed, name, body in sorted(awkward.tables()["csv_uploads"]):
+        if feed == "accidents":
+            (tmp_path / name).write_bytes(body.encode())
+    uploaded = rows_of(accidents.accident_analysis_job(spark, awkward_source, rate_limit=150))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        options = {"files": str(tmp_path), "rate_limit": 150}
+        assert_same_rows(accidents.accident_analysis_job(spark, "unused", **options), uploaded)
+    assert uploaded[0][3] < 150
+
+
 def test_widget_map_job_writes_every_step(spark, awkward_source, tmp_path):
     classes = widgets.widget_map_job(spark, awkward_source, str(tmp_path))
     uploaded = rows_of(sql(awkward_source, UPLOADED_POINTS))
@@ -90,9 +107,11 @@ def test_widget_map_job_on_plain_files_with_built_in_codes(spark, tmp_path):
         tmp_path / "tables",
         state_layer=[(0, "Ohio")],
         state_vertices=awkward.vertex_rows([[[awkward.box(0, 0, 2, 2)]]]),
-        map_files=[("map", '{"type": "FeatureCollection", "features": [{"id": "OH"}]}')],
     )
-    classes = widgets.widget_map_job(spark, source, files=f"{tmp_path}/*.csv", us_codes=True)
+    (tmp_path / "more.csv").write_text("widgets,lat,lng\n1,1,1\n1,1,1,234\n")
+    (tmp_path / "map").write_text('{"type": "FeatureCollection", "features": [{"id": "OH"}]}')
+    paths = {"files": f"{tmp_path}/*.csv", "maps": str(tmp_path / "map")}
+    classes = widgets.widget_map_job(spark, source, **paths, side="both", us_codes=True)
     assert rows_of(classes) == [("map", 0, "OH", 4.0, 6)]
 
 
@@ -160,6 +179,7 @@ def test_a_rerun_replaces_only_the_months_that_it_covers(spark, awkward_source,
     other_months = [row for row in first if row[1] != date(2016, 7, 1)]
     expected = [*other_months, ("c0", date(2016, 7, 1), 1, 1, 0, 1, 1.0, 1.0)]
     assert_same_rows(trips.city_month_trip_metrics(spark, only_july, output), expected)
+    assert_same_rows(by_name(spark, output, "city_month_metrics"), expected)
 
 
 def test_quarters_count_once_in_whatever_runs_they_come(spark, awkward_source, tmp_path):
@@ -169,6 +189,8 @@ def test_quarters_count_once_in_whatever_runs_they_come(spark, awkward_source, t
         source = changed_tables(tmp_path / str(run), widget_points=part)
         merged = widgets.merge_state_totals(spark, source, str(tmp_path / "out"))
     assert_same_rows(merged, sql(awkward_source, widgets_sql.MERGE_STATE_TOTALS))
+    quarters = by_name(spark, tmp_path / "out", "quarter_totals")
+    assert_same_rows(quarters.groupBy("state").count(), merged.select("state", "batches"))
 
 
 def test_refreshing_again_writes_nothing(spark, awkward_source, tmp_path):
@@ -176,7 +198,8 @@ def test_refreshing_again_writes_nothing(spark, awkward_source, tmp_path):
     for _ in range(2):
         refreshed = pandas_of(trips.cancellation_rate_refresh(spark, awkward_source, str(tmp_path)))
         assert_same_rows(refreshed, expected)
-    _, delta = sorted((tmp_path / "cancellation_rates").iterdir())
+    assert_same_rows(by_name(spark, tmp_path, "cancellation_rates"), expected)
+    _, delta = sorted(tmp_path.glob("cancellation_rates/*-*-*"))
     assert len(pd.read_parquet(delta)) == (refreshed["change_kind"] != "unchanged").sum()
 
 
@@ -188,9 +211,67 @@ def test_accident_totals_resume_in_the_middle_of_a_year(spark, awkward_source, t
     expected = sql(awkward_source, accidents_sql.ACCIDENT_TOTALS_UPSERT)
     for _ in range(2):
         assert_same_rows(accidents.accident_totals_upsert(spark, awkward_source, output), expected)
-    commits = sorted((tmp_path / "out" / "city_month_accidents").iterdir())
-    years = [set(pd.read_parquet(commit)["batch"]) for commit in commits]
-    assert years == [{2015}, {2016}, {2016}, {2017}]
+    assert_same_rows(by_name(spark, output, "city_month_accidents"), expected)
+    commits = [pd.read_parquet(path) for path in tmp_path.glob("out/city_month_accidents/*-*-*")]
+    assert len(commits) == len([2015, 2016, 2016, 2017])
+    for commit in commits:
+        assert set(expected.column_names) < set(commit.columns)
+        assert not commit.duplicated(["month_ending", "city"]).any()
+
+
+def test_accident_totals_take_in_a_report_of_any_year_after_a_stop(spark, tmp_path, monkeypatch):
+    def report(row_id, count, year):
+        fields = "1/31/15", "Segment A", "City 1", "Product 1", "1,000,000"
+        return row_id, *fields, count, date(year, 6, 1)
+
+    def commit_then_stop(*arguments):
+        commit(*arguments)
+        raise OSError("stopped for the test")
+
+    output, commit, key = str(tmp_path / "out"), VersionedTable.commit, (date(2015, 1, 31), 1)
+    source = add_rows(tmp_path, accident_reports=[report(0, 1, 2015), report(1, 2, 2016)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(VersionedTable, "commit", commit_then_stop)
+        accidents.accident_totals_upsert(spark, source, output)
+    assert rows_of(by_name(spark, output, "city_month_accidents")) == [(*key, 1, 1e6, 1.0, 1.0, 1)]
+    totals = accidents.accident_totals_upsert(spark, source, output)
+    assert_same_rows(totals, [(*key, 3, 2e6, 1.5, 1.0, 2)])
+    add_rows(tmp_path, accident_reports=[report(2, 40, 2015)])
+    totals = accidents.accident_totals_upsert(spark, source, output)
+    assert_same_rows(totals, [(*key, 43, 3e6, 43 / 3, 20.5, 2)])
+
+
+def test_a_refresh_takes_in_old_trips_rewritten_files_and_cleared_accounts(spark, tmp_path):
+    def trip(name, driver, status, day):
+        return name, driver, None, status, datetime(2016, 1, day), None, datetime(2016, 1, day)
+
+    def refreshed():
+        rates = trips.cancellation_rate_refresh(spark, str(tmp_path), str(tmp_path / "out"))
+        return dict(rows_of(rates.select("trip_uuid", "pct_cancelled")))
+
+    first = [trip("a", "d", "completed", 5), trip("x", "flagged", "completed", 5)]
+    add_rows(tmp_path, trips=first, driver=[("flagged", True)])
+    assert refreshed() == {"a": 0.0}
+    add_rows(tmp_path, trips=[trip("b", "d", "cancelled", 1)])
+    assert refreshed() == {"a": 0.5, "b": 1.0}
+
+    add_rows(tmp_path / "new", trips=[trip("c", "d", "cancelled", 1)], driver=[("flagged", False)])
+    for table, part, expected in [
+        ("trips", 1, {"a": 2 / 3, "b": 1.0, "c": 1.0}),
+        ("driver", 0, {"a": 2 / 3, "b": 1.0, "c": 1.0, "x": 0.0}),
+    ]:
+        content = (tmp_path / "new" / f"{table}.parquet" / "part-0.parquet").read_bytes()
+        (tmp_path / f"{table}.parquet" / f"part-{part}.parquet").write_bytes(content)
+        assert refreshed() == expected
+
+
+def test_the_trip_analysis_refuses_to_replace_its_rates(spark, awkward_source, tmp_path):
+    summary = trips.trip_metrics_job(spark, awkward_source, str(tmp_path), threshold=0).first()
+    assert summary.busy_cities == summary.cities == len(published(tmp_path, "trips_per_driver"))
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        trips.trip_metrics_job(spark, awkward_source, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == written
 
 
 def test_the_backlog_shrinks_as_answers_come_in(spark, tmp_path):
