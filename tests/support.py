@@ -58,10 +58,8 @@ def add_rows(source: Path, **tables: Iterable[Sequence]) -> str:
 def sql(source: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
