@@ -5,8 +5,9 @@ records of one batch that go the same way travel as one compressed row instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass, replace
 from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,48 +44,76 @@ def bucket_count(df: DataFrame, records: float) -> int:
     return max(partitions, int(records // BUCKET_RECORDS.of(spark)) + 1)
 
 
-def reduce_buckets(
-    texts: DataFrame,
-    emit: Callable[[pa.RecordBatch], pa.Table],
-    fields: Sequence[str],
-    buckets: int,
-    reduce: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply `reduce` to the records of each bucket that `emit` makes from batches of texts.
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
-    Records have the 64-bit integer columns `bucket` and `fields`, and may have a binary `content`.
-    A record's path depends only on its bucket and its text's partition, so retries repeat it.
-    """
-    names = ["bucket", *fields]
-    hops = next(hops for hops in count(1) if FAN_OUT.of(texts.sparkSession) ** hops >= buckets)
-    fan_out = next(ways for ways in count(1) if ways**hops >= buckets)
-    first_span, *spans = [fan_out**hop for hop in reversed(range(hops))]
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = TaskContext.get().partitionId()
-        for batch in text_batches(batches):
-            yield from _packed(emit(batch), names, first_span, lane).to_batches()
-
-    def forward(span: int, parcels: pa.Table) -> pa.Table:
-        return _packed(_unpacked(parcels, names), names, span, parcels["lane"][0].as_py())
 
-    def by_route(parcels: DataFrame, step: Callable, result: object) -> DataFrame:
-        return parcels.groupBy("route", "lane").applyInArrow(lambda rows: step(rows), result)
-
-    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCEL))
-    for span in spans:
-        parcels = by_route(parcels, partial(forward, span), parcels.schema)
-    return by_route(parcels, lambda rows: reduce(_unpacked(rows, names)), schema)
+@dataclass(frozen=True)
+class Records:
+    """Records with the 64-bit integer columns `bucket` and `fields`, and maybe a binary `content`.
 
+    A record's path depends only on its bucket and on where it was made, so retries repeat it.
+    """
 
-def _packed(records: pa.Table, names: list[str], span: int, lane: int) -> pa.Table:
+    parcels: DataFrame
+    fields: Sequence[str]
+    spans: Sequence[int]
+
+    @classmethod
+    def of(
+        cls,
+        texts: DataFrame,
+        emit: Callable[[pa.RecordBatch], pa.Table],
+        fields: Sequence[str],
+        buckets: int,
+    ) -> Self:
+        """The records that `emit` makes from batches of texts."""
+        hops = next(hops for hops in count(1) if FAN_OUT.of(texts.sparkSession) ** hops >= buckets)
+        fan_out = next(ways for ways in count(1) if ways**hops >= buckets)
+        spans = [fan_out**hop for hop in reversed(range(hops))]
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lane = TaskContext.get().partitionId()
+            for batch in text_batches(batches):
+                yield from _packed(emit(batch), fields, spans[0], lane).to_batches()
+
+        return cls(texts.mapInArrow(send, from_arrow_schema(_PARCEL)), fields, spans)
+
+    def relay(self, step: Callable[[pa.Table], pa.Table], fields: Sequence[str]) -> Self:
+        """The records that `step` makes from those of each bucket."""
+        parcels = self._repacked(self._delivered(), step, fields, self.spans[0], "route")
+        return replace(self, parcels=parcels, fields=fields)
+
+    def reduce(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows that `step` makes from the records of each bucket."""
+        fields, by_bucket = self.fields, self._delivered().groupBy("route")
+        return by_bucket.applyInArrow(lambda parcels: step(_unpacked(parcels, fields)), schema)
+
+    def _delivered(self) -> DataFrame:
+        parcels = self.parcels
+        for span in self.spans[1:]:
+            parcels = self._repacked(parcels, lambda records: records, self.fields, span, "lane")
+        return parcels
+
+    def _repacked(
+        self, parcels: DataFrame, step: Callable, fields: Sequence[str], span: int, lane: str
+    ) -> DataFrame:
+        own_fields = self.fields
+
+        def repack(group: pa.Table) -> pa.Table:
+            return _packed(step(_unpacked(group, own_fields)), fields, span, group[lane][0].as_py())
+
+        return parcels.groupBy("route", "lane").applyInArrow(repack, parcels.schema)
+
+
+def _packed(records: pa.Table, fields: Sequence[str], span: int, lane: int) -> pa.Table:
     """One row for each `span` buckets. Numbers are stored by byte, as differences down the rows."""
     if not len(records):
         return _PARCEL.empty_table()
     routes = records["bucket"].to_numpy() // span
     order = np.argsort((routes - routes.min()).astype(np.uint16), kind="stable")
-    routes, columns = routes[order], [records[name].to_numpy()[order] for name in names]
+    routes = routes[order]
+    columns = [records[name].to_numpy()[order] for name in ("bucket", *fields)]
     has_content = "content" in records.column_names
     if has_content:
         content, offsets = raw_bytes(records["content"].take(order).combine_chunks())
@@ -109,7 +138,7 @@ def _compressed_by_row(compressor: zstandard.ZstdCompressor, rows: np.ndarray) -
     return b"".join([*blocks, stream.flush()])
 
 
-def _unpacked(parcels: pa.Table, names: list[str]) -> pa.Table:
+def _unpacked(parcels: pa.Table, fields: Sequence[str]) -> pa.Table:
     decompress, parts, content = zstandard.ZstdDecompressor().decompress, [], []
     for parcel in parcels.to_pylist():
         widths = parcel["widths"]
@@ -122,7 +151,7 @@ def _unpacked(parcels: pa.Table, names: list[str]) -> pa.Table:
         if parcel["content"] is not None:
             content.append(decompress(parcel["content"]))
     columns = np.concatenate(parts, axis=1)
-    records = dict(zip(names, columns))
+    records = dict(zip(("bucket", *fields), columns))
     if content:
         records["content"] = binary_array(b"".join(content), columns[-1])
     return pa.table(records)

@@ -68,10 +68,8 @@ def candidate_lists(
     """
     extract = partial(_signatures, similarity)
     layout = KeyLayout.plan(texts, extract, 1.5 * shingles)
-    entries = layout.reduce_shared(
-        texts,
-        extract,
-        partial(_list_entries, layout),
+    entries = layout.index(texts, extract).reduce(
+        lambda bucket: _list_entries(layout, layout.shared(bucket)),
         "doc_id long, list_id long, visiting long, segment long, level long, cost long",
     )
     return _allocated(entries.repartition("doc_id"), sets.select("doc_id", "spare_levels"))

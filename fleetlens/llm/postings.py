@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import run_bounds, scrambled, text_batches
-from fleetlens.llm.buckets import bucket_count, reduce_buckets
+from fleetlens.llm.buckets import Records, bucket_count, bucket_of
 
 # A key is heavy if it would fill this part of a bucket, and is expected this often in the sample.
 _HEAVY_SHARE = 0.25
@@ -60,44 +60,32 @@ class KeyLayout:
 
     def shortened(self, keys: np.ndarray) -> np.ndarray:
         """Each key's bucket, followed by 32 of its bits. Collisions only add candidates."""
-        return (self.bucket_of(keys) << 32) | (keys.view(np.int64) & 0xFFFFFFFF)
-
-    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).view(np.int64)
+        return (bucket_of(keys, self.buckets) << 32) | (keys.view(np.int64) & 0xFFFFFFFF)
 
     def is_heavy(self, short_keys: np.ndarray) -> np.ndarray:
         if not len(self.heavy):
             return np.zeros(len(short_keys), bool)
         return self.heavy[np.searchsorted(self.heavy[:-1], short_keys)] == short_keys
 
-    def reduce_shared(
-        self,
-        texts: DataFrame,
-        extract: Extractor,
-        reduce: Callable[[Postings], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Apply `reduce` to each bucket's postings of keys that several documents have.
-
-        They come sorted by their shortened key. The postings of a heavy key are dealt over all
-        buckets, and count as shared without meeting each other.
-        """
+    def index(self, texts: DataFrame, extract: Extractor) -> Records:
+        """All postings by bucket. Those of a heavy key are dealt over all buckets."""
 
         def emit(batch: pa.RecordBatch) -> pa.Table:
             found = extract(batch)
             keys = self.shortened(found.key)
             buckets, heavy = keys >> 32, np.flatnonzero(self.is_heavy(keys))
-            buckets[heavy] = self.bucket_of(scrambled(keys[heavy] + found.doc_id[heavy]))
+            buckets[heavy] = bucket_of(scrambled(keys[heavy] + found.doc_id[heavy]), self.buckets)
             return pa.table({"bucket": buckets, **found._replace(key=keys)._asdict()})
 
-        def shared(records: pa.Table) -> pa.Table:
-            keys, doc_ids, tags = (records[name].to_numpy() for name in Postings._fields)
-            order = np.argsort(keys)
-            keys, doc_ids = keys[order], doc_ids[order]
-            starts, stops = run_bounds(keys)
-            differs = doc_ids != np.repeat(doc_ids[starts], stops - starts)
-            is_shared = np.logical_or.reduceat(differs, starts) | self.is_heavy(keys[starts])
-            kept = np.repeat(is_shared, stops - starts)
-            return reduce(Postings(keys[kept], doc_ids[kept], tags[order[kept]]))
-
-        return reduce_buckets(texts, emit, Postings._fields, self.buckets, shared, schema)
+        return Records.of(texts, emit, Postings._fields, self.buckets)
+
+    def shared(self, bucket: pa.Table) -> Postings:
+        """A bucket's postings whose key is heavy or in several documents, by shortened key."""
+        keys, doc_ids, tags = (bucket[name].to_numpy() for name in Postings._fields)
+        order = np.argsort(keys)
+        keys, doc_ids = keys[order], doc_ids[order]
+        starts, stops = run_bounds(keys)
+        differs = doc_ids != np.repeat(doc_ids[starts], stops - starts)
+        is_shared = np.logical_or.reduceat(differs, starts) | self.is_heavy(keys[starts])
+        kept = np.repeat(is_shared, stops - starts)
+        return Postings(keys[kept], doc_ids[kept], tags[order[kept]])

@@ -20,21 +20,25 @@ from fleetlens.llm.batches import (
     binary_array,
     lists_of,
     octets,
-    offsets_of,
     ranges,
     raw_bytes,
     run_bounds,
     scrambled,
     text_batches,
 )
-from fleetlens.llm.buckets import BUCKET_RECORDS, reduce_buckets
+from fleetlens.llm.buckets import Records, bucket_of
 from fleetlens.llm.corpus import texts_of
 from fleetlens.llm.postings import KeyLayout, Postings
 from fleetlens.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 
 # Anchors are chosen for this many windows at a time, which keeps the work in the processor's cache.
 _BLOCK_BITS = 15
-_SLICES_PER_BUCKET = 16
+
+# A bucket's slices share no match, and are sorted a few at a time.
+_SLICES_PER_BUCKET = 256
+_SUFFIXES_AT_ONCE = 100_000
+
+_SPAN = ("doc_id", "start", "end")
 
 
 class _Runs(NamedTuple):
@@ -81,26 +85,40 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50) -> DataFrame:
     total_bytes = scanned.agg(F.sum(F.length("text"))).first()[0] or 0
     anchors = partial(_anchor_postings, min_bytes)
     layout = KeyLayout.plan(scanned, anchors, 1.5 * total_bytes / _anchor_places(min_bytes))
-    shared = layout.reduce_shared(scanned, anchors, _shared_runs, "doc_id long, runs array<int>")
+    marks = layout.index(scanned, anchors).relay(partial(_shared_runs, layout), ("doc_id", "run"))
 
     # Both joins use this one shuffle of the texts.
     texts = scanned.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    covered = reduce_buckets(
-        texts.join(_concatenated(shared, "runs"), "doc_id"),
+    contexts = Records.of(
+        texts.join(_by_document(marks, "runs"), "doc_id"),
         partial(_contexts, min_bytes, layout),
-        ("doc_id", "start", "end", "slice"),
+        (*_SPAN, "slice"),
         layout.buckets,
-        partial(_covered_spans, min_bytes, BUCKET_RECORDS.of(docs.sparkSession)),
-        "doc_id long, bounds array<int>",
     )
-    return texts.join(_concatenated(covered, "bounds"), "doc_id", "left").mapInArrow(
+    covered = contexts.relay(partial(_covered_spans, min_bytes, layout.buckets), _SPAN)
+    return texts.join(_by_document(covered, "bounds"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
 
-def _concatenated(rows: DataFrame, column: str) -> DataFrame:
-    lists = F.flatten(F.collect_list(column)).alias(column)
-    return rows.repartition("doc_id").groupBy("doc_id").agg(lists).hint("merge")
+def _to_documents(buckets: int, doc_id: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """Records that are addressed to their document's bucket."""
+    bucket = bucket_of(scrambled(doc_id), buckets)
+    return pa.table({"bucket": bucket, "doc_id": doc_id, **values}).take(np.argsort(doc_id))
+
+
+def _by_document(records: Records, name: str) -> DataFrame:
+    """One row per document, with the values of its records end to end in the list `name`."""
+    _, *fields = records.fields
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.take(np.argsort(bucket["doc_id"].to_numpy()))
+        starts, stops = run_bounds(bucket["doc_id"].to_numpy())
+        values = np.stack([bucket[field].to_numpy() for field in fields], axis=1, dtype=np.int32)
+        lists = lists_of(values.ravel(), (stops - starts) * len(fields))
+        return pa.table({"doc_id": bucket["doc_id"].take(starts), name: lists})
+
+    return records.reduce(gather, f"doc_id long, {name} array<int>").hint("merge")
 
 
 def _anchor_places(window: int) -> int:
@@ -115,11 +133,12 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> _Runs:
     places. Anchors are long enough to be rarely shared by chance, yet each serves many windows.
     """
     places, words = _anchor_places(window), octets(data)
+    choices = min(2 * places, window - 7)
     anchor_at = np.zeros(len(data) + 1, np.int32)
     for start in range(0, len(data) - window + 1, 1 << _BLOCK_BITS):
         size = min(1 << _BLOCK_BITS, len(data) - window + 1 - start)
         own = np.arange(size, dtype=np.int32)
-        least = _least_positions(words[start : start + size + window - 8], window - 7)
+        least = _least_positions(words[start : start + size + choices - 1], choices)
         anchor_at[start : start + size] = start + own + (least - own) % places
     stops = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     is_edge = np.append(True, anchor_at[1:] != anchor_at[:-1])
@@ -156,16 +175,9 @@ def _anchor_postings(window: int, batch: pa.RecordBatch) -> Postings:
     return Postings(runs.key, batch["doc_id"].to_numpy()[runs.row], runs.number)
 
 
-def _shared_runs(shared: Postings) -> pa.Table:
-    return _by_document(shared.doc_id, "runs", shared.tag[:, None])
-
-
-def _by_document(doc_ids: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
-    """One row per document, with its rows of `values` end to end in the list `name`."""
-    order = np.argsort(doc_ids)
-    starts, stops = run_bounds(doc_ids[order])
-    lists = lists_of(values[order].ravel().astype(np.int32), (stops - starts) * values.shape[1])
-    return pa.table({"doc_id": doc_ids[order[starts]], name: lists})
+def _shared_runs(layout: KeyLayout, bucket: pa.Table) -> pa.Table:
+    shared = layout.shared(bucket)
+    return _to_documents(layout.buckets, shared.doc_id, run=shared.tag)
 
 
 def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table:
@@ -188,7 +200,7 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
         lengths = (spans.end - spans.start) * with_content
         return pa.table(
             {
-                "bucket": layout.bucket_of(keys),
+                "bucket": bucket_of(keys, layout.buckets),
                 "doc_id": doc_ids[spans.owner],
                 "start": spans.start - offsets[spans.owner],
                 "end": spans.end - offsets[spans.owner],
@@ -211,24 +223,31 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
     )
 
 
-def _covered_spans(window: int, max_suffixes: int, contexts: pa.Table) -> pa.Table:
-    """The spans that a bucket's suffixes cover, sorting about `max_suffixes` of them at a time."""
-    data, offsets = raw_bytes(contexts["content"].combine_chunks())
-    doc_ids, starts, ends, slices = (
-        contexts[name].to_numpy() for name in ("doc_id", "start", "end", "slice")
-    )
-    windows = np.maximum(np.diff(offsets) - window + 1, 0)
-    spans = [tuple(column[windows == 0] for column in (doc_ids, starts, ends))]
-    parts = min(int(windows.sum()) // max_suffixes + 1, _SLICES_PER_BUCKET)
+def _covered_spans(window: int, buckets: int, contexts: pa.Table) -> pa.Table:
+    """The spans that a bucket's suffixes cover, from one suffix array for each slice of it.
+
+    Equal contexts enter once, for their first document. In later documents they are covered whole.
+    """
+    content = contexts["content"].combine_chunks()
+    doc_ids, starts, ends, slices = (contexts[name].to_numpy() for name in (*_SPAN, "slice"))
+    windows = pc.binary_length(content).to_numpy() - window + 1
+    equals = content.dictionary_encode().indices.to_numpy()
+    first_ids = np.full(len(equals), doc_ids.max())
+    np.minimum.at(first_ids, equals, doc_ids)
+    enters = (windows > 0) & (doc_ids == first_ids[equals])
+    spans = [(doc_ids[~enters], starts[~enters], ends[~enters])]
+    parts = int(windows[enters].sum()) // _SUFFIXES_AT_ONCE + 1
+    part_of = np.where(enters, slices * parts // _SLICES_PER_BUCKET, -1)
     for part in range(parts):
-        own = np.flatnonzero(slices * parts // _SLICES_PER_BUCKET == part)
-        suffixes, owners = ranges(offsets[own], windows[own]), np.repeat(own, windows[own])
-        is_covered = _has_earlier_match(data, suffixes, doc_ids[owners], window)
-        owners, first, last = _Spans(owners, suffixes, suffixes + window).take(is_covered).merged()
-        shift = starts[owners] - offsets[owners]
-        spans.append((doc_ids[owners], first + shift, last + shift))
-    doc_ids, *bounds = map(np.concatenate, zip(*spans))
-    return _by_document(doc_ids, "bounds", np.stack(bounds, axis=1))
+        own = np.flatnonzero(part_of == part)
+        data, offsets = raw_bytes(content.take(own))
+        suffixes = ranges(offsets[:-1], windows[own])
+        rows = np.repeat(np.arange(len(own)), windows[own])
+        is_covered = _has_earlier_match(data, suffixes, doc_ids[own][rows], window)
+        rows, first, last = _Spans(rows, suffixes, suffixes + window).take(is_covered).merged()
+        shift = starts[own[rows]] - offsets[rows]
+        spans.append((doc_ids[own[rows]], first + shift, last + shift))
+    return _to_documents(buckets, **dict(zip(_SPAN, map(np.concatenate, zip(*spans)))))
 
 
 def _has_earlier_match(

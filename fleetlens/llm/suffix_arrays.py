@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from fleetlens.llm.batches import octets, run_bounds
+from fleetlens.llm.batches import octets
 
 # A 64-bit number below the n-th of these has 8 - n leading zero bytes.
 _BYTE_STEPS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
@@ -17,22 +17,24 @@ def sort_suffixes(
     a time and only while they tie. `lcp[rank]` is what a suffix shares with the one before it.
     """
     words = octets(data, ">u8")
-    order, lcp = np.arange(len(starts)), np.zeros(len(starts), np.int32)
-    tied, groups = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    order, lcp = np.arange(len(starts)), np.full(len(starts), depth, np.int32)
+    lcp[:1] = 0
     for offset in range(0, depth, 8):
-        width = min(8, depth - offset)
-        unused_bits = np.uint64(64 - 8 * width)
+        continues = lcp == depth
+        tied = np.flatnonzero(continues | np.roll(continues, -1))
+        unused_bits = np.uint64(8 * max(offset + 8 - depth, 0))
         keys = words[starts[order[tied]] + offset].astype(np.uint64) >> unused_bits << unused_bits
+        # Only the groups of tied suffixes that these bytes tell apart need sorting.
+        groups = np.cumsum(~continues[tied])
+        splits = np.zeros(len(tied) + 1, bool)
+        splits[groups[continues[tied] & (keys != np.roll(keys, 1))]] = True
+        tied, keys, groups = (column[splits[groups]] for column in (tied, keys, groups))
         by_key = np.argsort(keys)
         ranked = by_key[np.sort(groups[by_key] << 32 | np.arange(len(keys))) & 0xFFFFFFFF]
         order[tied], keys = order[tied[ranked]], keys[ranked]
-        follows = np.flatnonzero(groups[1:] == groups[:-1]) + 1
-        equal_bytes = 8 - np.searchsorted(_BYTE_STEPS, keys[follows] ^ keys[follows - 1], "right")
-        lcp[tied[follows]] = offset + np.minimum(equal_bytes, width)
-        firsts, stops = run_bounds(groups, keys)
-        sizes = stops - firsts
-        still_tied = np.repeat(sizes > 1, sizes)
-        tied, groups = tied[still_tied], np.repeat(firsts, sizes)[still_tied]
+        parted = np.flatnonzero(continues[tied] & (keys != np.roll(keys, 1)))
+        difference = keys[parted] ^ keys[parted - 1]
+        lcp[tied[parted]] = offset + 8 - np.searchsorted(_BYTE_STEPS, difference, "right")
     return order, lcp
 
 
