@@ -1,12 +1,16 @@
 """Array helpers for the Arrow batches that tasks receive."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _BATCH_BYTES = 3 * 1024 * 1024
+_MEMO_CHUNKS = 1000
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
@@ -15,6 +19,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Itera
         sizes = pc.binary_length(batch[text]).to_numpy()
         for start, stop in zip(*run_bounds(offsets_of(sizes)[:-1] // _BATCH_BYTES)):
             yield batch.slice(start, stop - start)
+            # Arrow's allocator would otherwise sit on what the work on this batch has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -89,19 +95,42 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 1_500_000):
         self._compute, self._capacity = compute, capacity
-        self._words, self._values = pa.array([], pa.large_string()), compute([])
+        self._table = pa.table({"word": pa.array([], pa.string()), "value": compute([])})
 
     def __call__(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.large_string())
-        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        distinct = encoded.dictionary.cast(pa.string())
+        wanted_as = pc.index_in(self._table["word"], value_set=distinct)
+        known = self._table["value"].filter(wanted_as.is_valid())
         slots = np.full(len(distinct), -1)
-        slots[wanted_as[known]] = known
+        slots[wanted_as.drop_null().to_numpy()] = np.arange(len(known))
         new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        slots[slots < 0] = len(known) + np.arange(len(new))
         computed = self._compute(new.to_numpy(zero_copy_only=False).tolist())
-        values = pa.concat_arrays([self._values, computed])
-        kept = len(values) if len(values) <= self._capacity else self._capacity * 3 // 4
-        self._words, self._values = pa.concat_arrays([self._words, new])[:kept], values[:kept]
-        return values.take(slots[encoded.indices.to_numpy()])
+        self._remember(pa.table([new, computed], self._table.schema))
+        return pa.concat_arrays([*known.chunks, computed]).take(slots[encoded.indices.to_numpy()])
+
+    def _remember(self, rows: pa.Table) -> None:
+        """Add a chunk. Copying all into a larger array each time would fragment the heap."""
+        table = pa.concat_tables([self._table, rows])
+        if len(table) > self._capacity:
+            table = table.slice(0, self._capacity * 3 // 4)
+        self._table = table.combine_chunks() if table["word"].num_chunks > _MEMO_CHUNKS else table
+
+
+def once_per_worker(spark: SparkSession, data: Any, build: Callable) -> Callable[[], Any]:
+    """A function for tasks that returns `build(data)`, built once in each worker process.
+
+    A worker keeps a broadcast value between tasks, and with it whatever is stored there.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Any:
+        state = shared.value
+        if "built" not in state:
+            # What an earlier job built in this process may still be held by reference cycles.
+            gc.collect()
+            state["built"] = build(state["data"])
+        return state["built"]
+
+    return built

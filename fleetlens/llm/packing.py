@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from fleetlens.llm.batches import WordMemo, lists_of, offsets_of, split_words, text_batches
+from fleetlens.llm.batches import (
+    WordMemo,
+    lists_of,
+    offsets_of,
+    once_per_worker,
+    split_words,
+    text_batches,
+)
 from fleetlens.llm.corpus import texts_of, tokenizer_file
 from fleetlens.sources.workspace import materialize
 
@@ -81,14 +88,10 @@ def pack_documents(
     `end_id` alone, a long one spans several sequences, and a repeated row is packed each time.
     """
     definition = Path(tokenizer_file(tokenizer)).read_text(encoding="utf-8")
-    # A worker process keeps a broadcast value between tasks, and with it the words it has encoded.
-    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    encoder = once_per_worker(docs.sparkSession, definition, _text_encoder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = per_worker.value
-        if "encode" not in state:
-            state["encode"] = _text_encoder(Tokenizer.from_str(state["definition"]))
-        pieces = _whole_documents(batches, state["encode"], end_id)
+        pieces = _whole_documents(batches, encoder(), end_id)
         windows = _best_fit(pieces, length, open_windows, max_padding)
         return _sequences(windows, count(TaskContext.get().partitionId() << _NUMBER_BITS), pad_id)
 
@@ -128,11 +131,12 @@ def _best_fit(
     yield from windows
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to lists of ids.
 
     A tokenizer that drops white space has to encode each distinct word only once.
     """
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -167,7 +171,7 @@ def _whole_documents(
         ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
         bounds = offsets_of(encoded.value_lengths().to_numpy() + 1).tolist()
         for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
-            yield _Piece(doc_id, stop - start, 0, ids[start:stop])
+            yield _Piece(doc_id, stop - start, 0, ids[start:stop].copy())
 
 
 def _stored_pieces(sequences: pa.Table) -> Iterator[_Piece]:

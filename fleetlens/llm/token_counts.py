@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from fleetlens.llm.batches import WordMemo, offsets_of, text_batches
+from fleetlens.llm.batches import WordMemo, offsets_of, once_per_worker, text_batches
 from fleetlens.llm.corpus import texts_of, tokenizer_file
 
 # How SentencePiece writes the space before a word, and how far below the rarest piece it scores
@@ -50,18 +50,17 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     Returns one row per input row, repeated ones included: `doc_id`, `n_pretokens`, `n_tokens` and
     the segmentation's `log_probability`. All three are 0 for a null or empty text.
     """
-    # A worker process keeps a broadcast value between tasks, and with it the counts it has stored.
-    per_worker = docs.sparkSession.sparkContext.broadcast({"scores": dict(scores)})
+    stored_terminals = once_per_worker(
+        docs.sparkSession, dict(scores), lambda shared: WordMemo(UnigramModel(shared).terminals)
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = per_worker.value
-        if "terminals" not in state:
-            state["terminals"] = WordMemo(UnigramModel(state["scores"]).terminals)
+        terminals = stored_terminals()
         for batch in text_batches(batches):
             texts = pc.if_else(pc.equal(batch["text"], ""), None, batch["text"])
             pretokens = pc.split_pattern(texts, " ")
             sizes = pretokens.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-            tokens, log_probabilities = state["terminals"](pretokens.flatten()).flatten()
+            tokens, log_probabilities = terminals(pretokens.flatten()).flatten()
             rows = np.repeat(np.arange(len(batch)), sizes)
             totals = np.bincount(rows, log_probabilities.to_numpy(), len(batch))
             yield pa.record_batch(
