@@ -37,6 +37,7 @@ _BLOCK_BITS = 15
 # A bucket's slices share no match, and are sorted a few at a time.
 _SLICES_PER_BUCKET = 256
 _SUFFIXES_AT_ONCE = 100_000
+_STRETCHES_AT_ONCE = 2_000
 
 _SPAN = ("doc_id", "start", "end")
 
@@ -205,7 +206,7 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
                 "start": spans.start - offsets[spans.owner],
                 "end": spans.end - offsets[spans.owner],
                 "slice": keys.view(np.int64) % _SLICES_PER_BUCKET,
-                "content": binary_array(data[ranges(spans.start, lengths)], lengths),
+                "content": _stretches(data, spans.start, lengths),
             }
         )
 
@@ -223,6 +224,13 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
     )
 
 
+def _stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copy overlapping stretches a few at a time, since their indexes take eight times the room."""
+    parts = len(starts) // _STRETCHES_AT_ONCE + 1
+    places = map(ranges, np.array_split(starts, parts), np.array_split(lengths, parts))
+    return binary_array(np.concatenate([data[part] for part in places]), lengths)
+
+
 def _covered_spans(window: int, buckets: int, contexts: pa.Table) -> pa.Table:
     """The spans that a bucket's suffixes cover, from one suffix array for each slice of it.
 
