@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlens.llm.batches import binary_array, raw_bytes, run_bounds, text_batches
+from fleetlens.llm.batches import binary_array, offsets_of, raw_bytes, run_bounds, text_batches
 from fleetlens.settings import Setting
 
 # About how many records a task holds at once.
@@ -139,18 +139,18 @@ def _compressed_by_row(compressor: zstandard.ZstdCompressor, rows: np.ndarray) -
 
 
 def _unpacked(parcels: pa.Table, fields: Sequence[str]) -> pa.Table:
-    decompress, parts, content = zstandard.ZstdDecompressor().decompress, [], []
-    for parcel in parcels.to_pylist():
-        widths = parcel["widths"]
-        differences = np.frombuffer(decompress(parcel["numbers"]), np.uint8)
-        planes = differences.reshape(sum(widths), -1).cumsum(axis=1, dtype=np.uint8)
-        numbers = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-        for column, width in zip(numbers, widths):
-            column[:, :width], planes = planes[:width].T, planes[width:]
-        parts.append(numbers.view(np.int64)[..., 0])
-        if parcel["content"] is not None:
-            content.append(decompress(parcel["content"]))
-    columns = np.concatenate(parts, axis=1)
+    decompress, rows = zstandard.ZstdDecompressor().decompress, parcels.to_pylist()
+    sizes = [zstandard.frame_content_size(row["numbers"]) // sum(row["widths"]) for row in rows]
+    numbers = np.zeros((len(rows[0]["widths"]), sum(sizes), 8), np.uint8)
+    for row, start, size in zip(rows, offsets_of(sizes), sizes):
+        differences = np.frombuffer(decompress(row["numbers"]), np.uint8)
+        planes = differences.reshape(-1, size).cumsum(axis=1, dtype=np.uint8)
+        for column, width in zip(numbers, row["widths"]):
+            column[start : start + size, :width], planes = planes[:width].T, planes[width:]
+    content = [decompress(row["content"]) for row in rows if row["content"] is not None]
+    columns = numbers.view(np.int64)[..., 0]
+    # Arrow's allocator would otherwise sit on what the previous bucket has freed.
+    pa.default_memory_pool().release_unused()
     records = dict(zip(("bucket", *fields), columns))
     if content:
         records["content"] = binary_array(b"".join(content), columns[-1])

@@ -26,7 +26,7 @@ from fleetlens.sources.workspace import materialize
 
 # About how many bytes of text each side of a tile holds. A text counts as 2,000 more than it has,
 # which bounds the number of texts too.
-TILE_BYTES = Setting("spark.fleetlens.llm.tileBytes", 2_000_000)
+TILE_BYTES = Setting("spark.fleetlens.llm.tileBytes", 1_000_000)
 _BYTES_PER_TEXT = 2_000
 
 _PAIRS = "doc_id long, other_id long, jaccard double"
@@ -76,7 +76,9 @@ def drop_near_duplicates(docs: DataFrame, **similarity: int) -> DataFrame:
     classes = near_duplicate_classes(docs, **similarity)
     later = Lookup.computed(classes.where("doc_id != component_id").select("doc_id"))
     firsts = later.join_balanced(boxed(docs), ["doc_id"], "left_anti")
-    return unboxed(firsts.repartition("doc_id").dropDuplicates(["doc_id"]))
+    # Texts are shuffled only if some id really comes twice.
+    is_unique = texts_of(docs).groupBy("doc_id").count().where("count > 1").isEmpty()
+    return unboxed(firsts if is_unique else firsts.dropDuplicates(["doc_id"]))
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,8 @@ class _Join:
         shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
         lists = materialize(candidate_lists(distinct, sets, shingles, similarity))
 
-        pivot = F.max_by("doc_id", F.struct("popularity", -F.col("doc_id"))).alias("pivot")
-        probed = Lookup.computed(
-            lists.groupBy("list_id")
-            .agg(pivot, F.max("popularity").alias("rank"), F.max("is_probe").alias("probed"))
-            .where("probed")
-        )
-        entries = materialize(probed.join(lists, ["list_id"]).drop("popularity", "probed"))
+        probed = Lookup.computed(_distinct_probed_lists(lists))
+        entries = materialize(probed.join(lists, ["list_id"]).drop("popularity"))
         best = F.max_by("pivot", F.struct("rank", -F.col("pivot"))).alias("centre")
         centres = Lookup.computed(entries.groupBy("doc_id").agg(best))
         listed = centres.join_balanced(texts, ["doc_id"], "left_semi")
@@ -178,6 +175,21 @@ def _measured_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return digested.mapInArrow(measure, schema).dropDuplicates(["doc_id"])
 
 
+def _distinct_probed_lists(lists: DataFrame) -> DataFrame:
+    """The lists with a prober, each with its most popular document as `pivot` and its `rank`.
+
+    Two near copies share a list for each segment. One list stands for all with the same entries.
+    """
+    described = lists.groupBy("list_id").agg(
+        F.max_by("doc_id", F.struct("popularity", -F.col("doc_id"))).alias("pivot"),
+        F.max("popularity").alias("rank"),
+        F.max("is_probe").alias("is_probed"),
+        F.sum(F.xxhash64("doc_id", "is_probe").cast("decimal(28)")).alias("fingerprint"),
+    )
+    alike = described.where("is_probed").groupBy("pivot", "rank", "fingerprint")
+    return alike.agg(F.min("list_id").alias("list_id"))
+
+
 def _comparison(
     similarity: Similarity, choose: Callable[..., pa.Table]
 ) -> Callable[[pa.Table], pa.Table]:

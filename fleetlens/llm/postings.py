@@ -83,6 +83,8 @@ class KeyLayout:
         """A bucket's postings whose key is heavy or in several documents, by shortened key."""
         keys, doc_ids, tags = (bucket[name].to_numpy() for name in Postings._fields)
         order = np.argsort(keys)
+        repeats = np.diff(keys[order], prepend=-1) == 0
+        order = order[repeats | np.roll(repeats, -1) | self.is_heavy(keys)[order]]
         keys, doc_ids = keys[order], doc_ids[order]
         starts, stops = run_bounds(keys)
         differs = doc_ids != np.repeat(doc_ids[starts], stops - starts)
