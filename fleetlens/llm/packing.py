@@ -1,5 +1,6 @@
 """Packing tokenised documents into training sequences, online and in bounded space."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count, islice
@@ -39,9 +40,9 @@ _SEQUENCE = pa.schema(
 
 # A sequence id holds its partition above these bits, and its number in that partition in them.
 _NUMBER_BITS = 32
-_PARTITIONS_PER_MERGE = 64
-_SEQUENCES_PER_BATCH = 512
-_STRINGS_PER_CALL = 4096
+_PARTITIONS_PER_MERGE = 8
+_SEQUENCES_PER_BATCH = 128
+_STRINGS_PER_CALL = 256
 
 
 class _Piece(NamedTuple):
@@ -136,6 +137,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
     A tokenizer that drops white space has to encode each distinct word only once.
     """
+    # A task has one core. A pool of threads would take other tasks' cores, and a cache for each.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
