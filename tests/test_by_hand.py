@@ -158,6 +158,17 @@ def test_the_geocoder_places_only_points_outside_all_shapes(run):
     assert_same_rows(totals, [("Near", 10.0, 1, 5.0), ("Far", 5.0, 1, 5.0)])
 
 
+def test_only_points_that_lie_nowhere_are_swapped(run):
+    places = [(1, 11), (11, 1), (10, 1), (1, 2), (50, 50), (None, 1)]
+    swapped = run(
+        widgets.swapped_coordinate_points,
+        widget_points=[(n, *place, None, START) for n, place in enumerate(places)],
+        state_layer=[(0, "East"), (1, "Square")],
+        state_vertices=awkward.vertex_rows([[[box(10, 0, 12, 2)]], [[box(0, 0, 3, 3)]]]),
+    )
+    assert_same_rows(swapped, [(1, 1.0, 11.0, "East")])
+
+
 def test_only_whole_feature_collections_have_features(run):
     islands = [[box(0, 0, 4, 4), box(1, 1, 2, 2)], [box(-7, 5, -6, 6)]]
     body = collection(
