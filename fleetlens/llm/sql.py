@@ -48,7 +48,7 @@ BENCHMARK_HITS = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS n FROM benchmark WHERE n > 0),
 item_windows AS (
-    SELECT item_id, words[start:start + n - 1] AS gram
+    SELECT item_id, n, words[start:start + n - 1] AS gram
     FROM (SELECT *, unnest(range(1, len(words) - n + 2)) AS start FROM items)),
 document_windows AS (
     SELECT doc_id, start, n, list(word) OVER (
@@ -58,7 +58,7 @@ document_windows AS (
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit, list(DISTINCT item_id::VARCHAR) AS ids
     FROM (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word
-          FROM document_windows JOIN item_windows USING (gram))
+          FROM document_windows JOIN item_windows USING (n, gram))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(list_sort(ids), ','), '')) AS items_sha256,
