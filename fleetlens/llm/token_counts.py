@@ -57,9 +57,10 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terminals = stored_terminals()
         for batch in text_batches(batches):
-            texts = pc.if_else(pc.equal(batch["text"], ""), None, batch["text"])
-            pretokens = pc.split_pattern(texts, " ")
-            sizes = pretokens.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+            has_text = pc.binary_length(batch["text"]).to_numpy() > 0
+            pretokens = pc.split_pattern(batch["text"].filter(has_text), " ")
+            sizes = np.zeros(len(batch), np.int64)
+            sizes[has_text] = pretokens.value_lengths().to_numpy()
             tokens, log_probabilities = terminals(pretokens.flatten()).flatten()
             rows = np.repeat(np.arange(len(batch)), sizes)
             totals = np.bincount(rows, log_probabilities.to_numpy(), len(batch))

@@ -75,6 +75,12 @@ def test_counts_are_close_to_those_of_the_vocabularys_own_merges(spark, sample_s
     assert total == pytest.approx(sum(map(len, processor.encode(texts))), rel=0.05)
 
 
+def test_texts_beyond_the_first_megabytes_of_a_batch_count_alike(spark):
+    docs = documents(spark, ["ab " * 1_100_000 + "cc", "ab cc", "", "cc"]).coalesce(1)
+    counts = count_tokens(docs, SCORES).select("doc_id", "n_tokens")
+    assert_same_rows(counts, [(0, 2_200_001), (1, 3), (2, 0), (3, 1)])
+
+
 def test_untidy_and_empty_tables(spark):
     counts = count_tokens(untidy(documents(spark, ["ab cc", None])), SCORES)
     assert_same_rows(counts, [(0, 2, 3, -5.5), (1, 0, 0, 0.0)] * 2)
