@@ -7,7 +7,7 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleetlens.operators.skew import SAMPLES_PER_SLICE, Sample, slice_sample, stored_bytes
 from fleetlens.settings import BROADCAST_BYTES
@@ -117,6 +117,9 @@ def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
         total, item = f"total{depth}", f"item{depth}"
         each = _value_bytes(item, kind.elementType, depth + 1)
         return f"24 + coalesce(aggregate({value}, 0L, ({total}, {item}) -> {total} + {each}), 0)"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", ArrayType(entry), depth)
     return "8"
 
 

@@ -52,3 +52,8 @@ def test_territories_keep_their_row_without_a_postal_code(spark):
     coded = code_lookup(states, "state", us_state_codes(spark))
     assert_same_rows(coded, [("Ohio", "OH"), ("ohio", None), ("Puerto Rico", None)])
     assert us_state_codes(spark).select("state_code").distinct().count() == 51
+
+
+def test_the_contents_of_a_map_count_towards_a_lookups_size(spark):
+    rows = spark.range(10).selectExpr("map(repeat('k', 500), array(repeat('v', 500))) AS words")
+    assert Lookup.computed(rows).size > 10 * 1000
