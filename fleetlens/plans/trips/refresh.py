@@ -36,7 +36,7 @@ def cancellation_rate_refresh(
     `built_at`. Every trip that it lacks is then merged in, whatever its dates. `change_kind` is
     `inserted` for those, `updated` for stored trips whose rates they changed, and otherwise
     `unchanged`. A rerun reads only the input files that are new or changed, or all of them if the
-    test accounts have changed. A trip once stored stays, even if its driver is flagged later.
+    test accounts have changed. The stored trips of a driver who is flagged later are taken out.
     """
     results, driver = OutputFolder(spark, output), table_scan(spark, source, "driver")
     table = stored_rates(results)
@@ -47,6 +47,8 @@ def cancellation_rate_refresh(
             is_early = F.col("recorded_at") < wall_clock(built_at)
             build_rates(table, trips.where(is_early))
             trips = trips.where(~is_early)
+        else:
+            drop_test_accounts(table, driver)
         merge_trips(table, trips)
     return table.read()
 
@@ -62,6 +64,13 @@ def build_rates(table: VersionedTable, trips: DataFrame) -> None:
     table.replace(_as_stored(rated, F.lit("unchanged")))
 
 
+def drop_test_accounts(table: VersionedTable, driver: DataFrame) -> None:
+    """Rewrite the table if it has trips of test accounts. Finding that out scans only its ids."""
+    accounts = Lookup.stored(flagged_accounts(driver))
+    if not table.stored(lambda rows: accounts.join(rows, ["driver_uuid"], "left_semi")).isEmpty():
+        table.replace(real_trips(table.stored(), driver))
+
+
 def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
     """Add the trips that the table lacks and restate those they affect, in one commit.
 

@@ -265,6 +265,15 @@ def test_a_refresh_takes_in_old_trips_rewritten_files_and_cleared_accounts(spark
         assert refreshed() == expected
 
 
+def test_a_refresh_takes_out_the_trips_of_an_account_that_is_flagged_later(spark, tmp_path):
+    day, output = datetime(2016, 1, 1), str(tmp_path / "out")
+    rides = [(name, name.upper(), None, "cancelled", day, None, day) for name in "ab"]
+    for number, (is_flagged, expected) in enumerate([(False, "ab"), (True, "a"), (False, "ab")]):
+        source = add_rows(tmp_path / str(number), trips=rides, driver=[("B", is_flagged)])
+        rates = trips.cancellation_rate_refresh(spark, source, output)
+        assert_same_rows(rates.select("trip_uuid", "pct_cancelled"), [(n, 1.0) for n in expected])
+
+
 def test_the_trip_analysis_refuses_to_replace_its_rates(spark, awkward_source, tmp_path):
     summary = trips.trip_metrics_job(spark, awkward_source, str(tmp_path), threshold=0).first()
     assert summary.busy_cities == summary.cities == len(published(tmp_path, "trips_per_driver"))
