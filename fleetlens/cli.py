@@ -2,33 +2,37 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from fleetlens.jobs import JOBS
 from fleetlens.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    name, master, result = options.pop("job"), options.pop("master"), options.pop("result")
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "fleetlens",
+) -> None:
+    options = vars(_parser(jobs, program).parse_args(arguments))
+    name, source, master, result = map(options.pop, ("job", "source", "master", "result"))
     config = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    rows = JOBS[name](build_session(f"fleetlens {name}", master, config), **options)
+    rows = jobs[name](build_session(f"{program} {name}", master, config), source, **options)
     if result:
         rows.write.parquet(result)
     else:
         rows.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a folder of Parquet tables, or catalog:<database>")
     common.add_argument("--result", help="a new folder for the returned rows; default: show some")
     common.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
 
-    parser = argparse.ArgumentParser(prog="fleetlens")
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
