@@ -6,12 +6,14 @@ All but the last return the columns of the documents.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens import cli
 from fleetlens.llm.corpus import corpus_table
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.jaccard import drop_near_duplicates
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import filter_quality
 from fleetlens.llm.secret_scan import redact_secrets
+from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.workspace import materialize
 
 
@@ -49,9 +51,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, start_at: str = "quality"
+) -> DataFrame:
+    """Apply the stages to `documents`, storing each result as Parquet for the next one to read.
+
+    With an `output` folder, each result stays there as a table named after its stage, and a later
+    run can `start_at` any stage, from what the stage before it stored. Without one, the results lie
+    in the shared folder until the application ends.
+    """
+    names = [name for name, _ in STAGES]
+    if start_at not in (names if output else names[:1]):
+        raise ValueError(f"start_at is one of {names}, and all but the first need an output folder")
+    first, results = names.index(start_at), OutputFolder(spark, output)
+    if first:
+        docs = results.published(names[first - 1])
+    else:
+        docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
+        rows = stage(spark, docs, sf_dir)
+        docs = results.publish(name, rows) if output else materialize(rows)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run}, program="corpus_pipeline.py")

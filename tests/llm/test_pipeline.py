@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from fleetlens.sources.sinks import OutputFolder
 from tests.llm.support import ODD_TEXTS, documents, documents_table, prose, untidy
 from tests.support import arrow_table
 
@@ -40,3 +42,13 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     sequences = corpus_pipeline.run(spark, write_benchmark(tmp_path))
     assert "input_ids" in sequences.columns and sequences.count() == 0
+
+
+def test_a_run_starts_from_a_stored_stage_without_the_documents(spark, tmp_path):
+    results, source = OutputFolder(spark, str(tmp_path / "out")), write_benchmark(tmp_path)
+    results.publish("near_duplicates", documents(spark, [prose(0, 60), QUESTION, None]))
+    sequences = corpus_pipeline.run(spark, source, results.path, start_at="decontamination")
+    assert {piece.doc_id for piece in sequences.selectExpr("inline(pieces)").collect()} == {0, 2}
+    assert [results.published(name).count() for name in ("secrets", "packing")] == [2, 1]
+    with pytest.raises(ValueError, match="output folder"):
+        corpus_pipeline.run(spark, source, start_at="secrets")
