@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.llm.corpus import ascii_lower, boxed, text_hash, texts_of, unboxed
 from fleetlens.operators.joins import Lookup
+from fleetlens.sources.workspace import materialize
 
 # The ASCII characters that are neither letters nor digits. Everything else belongs to words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -22,16 +23,28 @@ def contamination_report(
     ASCII case. A window is `window` consecutive words of an item, or all the words of a shorter
     one. An item without words has no window, and one without an id hits words but is not listed.
 
+    Each word of a document makes one probe into a hash set of the windows' openings, which are as
+    long as the shortest window. So short items of many lengths cost no further probes. A matching
+    hash only proposes hits, and the windows' own words decide.
+
     Returns one row per document, however often it is repeated: `doc_id`, `text_hash`, `n_words`,
     `n_hit`, the sorted `hit_words` (positions from 0) and `item_ids`, and `contaminated`, which
     means that some words and at least `min_hit_percent` of them are hit. A null text has no words.
     """
-    index = Lookup.computed(_window_index(benchmark, window))
-    lengths = [row.length for row in index.rows.select("length").distinct().collect()]
-    windows = _document_windows(texts_of(docs), lengths or [window])
-    # A matching hash only proposes a hit. The window's own words decide.
-    items = F.try_element_at("items_by_words", F.concat_ws(" ", "window"))
-    probed = index.join(windows, ["length", "window_hash"], "left").withColumn("items", items)
+    items = benchmark.select("item_id", _words("text")).where(F.size("words") > 0)
+    shortest = min(items.agg(F.min(F.size("words"))).first()[0] or window, window)
+    item_windows = _windows(items, window, window, shortest)
+    by_opening = item_windows.groupBy("opening")
+    openings = Lookup.computed(by_opening.agg(F.collect_set(F.size("window")).alias("lengths")))
+    by_phrase = item_windows.groupBy(_phrase())
+    phrases = Lookup.computed(by_phrase.agg(F.collect_set("item_id").alias("items")))
+
+    texts = texts_of(docs).select("*", text_hash()).select(*_KEYS, _words("text"))
+    texts = texts.withColumn("n_words", F.size("words").cast("long"))
+    proposed = _proposed(_windows(texts, shortest, window, shortest), openings)
+    # A shuffled join samples its input first, which must not scan the corpus again.
+    proposed = proposed if phrases.is_small else materialize(proposed)
+    probed = phrases.join(proposed, ["phrase"], "left")
     is_hit = F.col("items").isNotNull()
     positions = F.sequence("start", F.col("start") + F.col("length") - 1)
     found = (
@@ -72,35 +85,32 @@ def _words(text: str) -> Column:
     return evaluated_once(words).alias("words")
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """A row for each run of `length` words. A text with fewer has one row, with all of them."""
-    last_start = F.greatest(F.size("words") - F.col("length"), F.lit(0))
+def _phrase() -> Column:
+    return F.concat_ws(" ", "window").alias("phrase")
+
+
+def _windows(rows: DataFrame, least: int, most: int, opening: int) -> DataFrame:
+    """Up to `most` words from each `start` that has `least` left, and the hash of their opening.
+
+    A text with fewer words has one row, with all of them.
+    """
+    last_start, first = F.greatest(F.size("words") - least, F.lit(0)), F.col("start") + 1
     return (
         rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("window", F.slice("words", F.col("start") + 1, F.col("length")))
-        .withColumn("window_hash", F.xxhash64("window"))
+        .withColumn("window", F.slice("words", first, most))
+        .withColumn("opening", F.xxhash64(F.slice("words", first, opening)))
         .drop("words")
     )
 
 
-def _window_index(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per window length and hash, with a map from the words to the items that have them."""
-    items = benchmark.select("item_id", _words("text")).where(F.size("words") > 0)
+def _proposed(windows: DataFrame, openings: Lookup) -> DataFrame:
+    """The phrases that open as a benchmark window does. Every document keeps its first row."""
     return (
-        _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))))
-        .groupBy("length", "window_hash", F.concat_ws(" ", "window").alias("words"))
-        .agg(F.collect_set("item_id").alias("items"))
-        .groupBy("length", "window_hash")
-        .agg(F.map_from_entries(F.collect_list(F.struct("words", "items"))).alias("items_by_words"))
-    )
-
-
-def _document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    return _windows(
-        texts.select("*", text_hash())
-        .select(*_KEYS, _words("text"))
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("length", F.explode(F.lit(lengths)))
+        openings.join(windows, ["opening"], "left")
+        .where("lengths IS NOT NULL OR start = 0")
+        .withColumn("length", F.explode_outer("lengths"))
+        .withColumn("window", F.slice("window", 1, F.col("length")))
+        .select(*_KEYS, "n_words", "start", F.size("window").alias("length"), _phrase())
     )
 
 

@@ -43,6 +43,16 @@ def test_odd_texts_and_short_items_match_sql(spark, tmp_path, either_way):
     assert_same_rows(benchmark_hits(spark, str(tmp_path)), duck(sql.BENCHMARK_HITS, **tables))
 
 
+def test_items_of_every_length_that_open_alike_match_sql(spark, tmp_path):
+    items = [(n, prose(n % 3, 2 + n // 2, vocabulary=3)) for n in range(30)]
+    texts = [prose(seed, seed % 40, vocabulary=3) for seed in range(120)]
+    texts += [f"{prose(7, 3)} {text}" for _, text in items]
+    tables = {"documents": documents_table(texts), "benchmark": arrow_table(BENCHMARK, items)}
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert_same_rows(benchmark_hits(spark, str(tmp_path)), duck(sql.BENCHMARK_HITS, **tables))
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     texts = [f"{QUESTION} {prose(2, filler)}" for filler in (380, 381)] + [prose(3, 30)]
     docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, ITEMS)
