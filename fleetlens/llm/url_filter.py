@@ -1,12 +1,12 @@
 """Allowing and blocking URLs: by explicit rules first, and otherwise by boosted trees."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import ascii_lower
@@ -18,6 +18,14 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's blocked share is drawn towards the overall one, as if by this many more URLs.
 _PRIOR_URLS = 20
 
+# A training URL gets the suffix statistics of the other folds. With its own label among them, the
+# trees would learn to read it off a rare suffix, which tells them nothing about a new URL.
+_FOLDS = 5
+
+# The learner draws its thresholds by partition. The bounded sample is dealt from one partition into
+# this many, so that it lies alike whatever the input's layout.
+_TRAINING_PARTITIONS = 8
+
 
 class Rule(NamedTuple):
     """A verdict for a host and its subdomains, wherever the path starts with `path`."""
@@ -31,12 +39,14 @@ class Rule(NamedTuple):
 class UrlModel:
     """Gradient-boosted trees on the lexical features of a URL.
 
-    Without examples of both kinds there are no trees, and every URL scores `blocked_share`.
+    `allowed` and `blocked` count the labelled rows. Without rows of both kinds there are no trees,
+    and every URL scores `blocked_share`.
     """
 
     trees: GBTClassificationModel | None
     suffixes: Lookup
-    blocked_share: float
+    allowed: int
+    blocked: int
 
     @classmethod
     def fit(
@@ -44,37 +54,66 @@ class UrlModel:
     ) -> Self:
         """Learn from rows of `url` and the boolean `blocked`, ignoring those with a null label.
 
-        Suffix statistics cover all rows. The trees see a sample of about `max_rows` at most, of
-        which each label may fill half, weighted to stand for all rows.
+        Suffix statistics cover all rows. The trees see a sample of about `max_rows` distinct URLs
+        at most, of which each label may fill half, weighted to stand for all rows. It is drawn by
+        hash, so the order and partitioning of the rows do not matter.
         """
         urls = _parsed(labelled.where(F.col("blocked").isNotNull()), "blocked")
-        counts = (F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked"))
-        suffixes = Lookup.computed(urls.groupBy("suffix").agg(*counts))
-        total, blocked = suffixes.rows.agg(F.sum("suffix_urls"), F.sum("suffix_blocked")).first()
-        untrained = cls(None, suffixes, blocked / total if total else 0.0)
-        if not blocked or blocked == total:
+        fold = F.pmod(F.hash("url"), F.lit(_FOLDS)).alias("fold")
+        counts = (F.count("*").alias("fold_urls"), F.count_if("blocked").alias("fold_blocked"))
+        folds = Lookup.computed(urls.groupBy("suffix", fold).agg(*counts))
+        sums = [F.sum(f"fold_{name}").alias(f"suffix_{name}") for name in ("urls", "blocked")]
+        suffixes = Lookup.computed(folds.rows.groupBy("suffix").agg(*sums))
+        untrained = cls(None, suffixes, *_label_counts(suffixes))
+        if not untrained.has_both_labels:
             return untrained
-        label_rows = F.when(F.col("blocked"), blocked).otherwise(total - blocked)
-        weighted = urls.withColumn("weight", F.greatest(2 * label_rows / max_rows, F.lit(1.0)))
-        sample = weighted.where(F.rand(0) * F.col("weight") < 1)
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        examples = untrained._with_features(sample).select(
-            "features", "weight", F.col("blocked").cast("double").alias("label")
+        label_rows = F.when(F.col("blocked"), untrained.blocked).otherwise(untrained.allowed)
+        sample = _weighted_sample(urls, 2 * label_rows / max_rows).withColumn("fold", fold)
+        sample = folds.join(suffixes.join(sample, ["suffix"]), ["suffix", "fold"]).withColumns(
+            {f"suffix_{n}": F.expr(f"suffix_{n} - fold_{n}") for n in ("urls", "blocked")}
+        )
+        dealt = checkpoint(sample.repartition(1)).repartition(_TRAINING_PARTITIONS)
+        examples = dealt.select(
+            untrained._features(), "weight", F.col("blocked").cast("double").alias("label")
         )
         learner = GBTClassifier(
             weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0
         )
-        fitted = learner.fit(checkpoint(examples.repartition(cores)))
-        return cls(fitted, suffixes, untrained.blocked_share)
+        return replace(untrained, trees=learner.fit(checkpoint(examples)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` has written, in this session or another."""
+        suffixes = Lookup.stored(spark.read.parquet(f"{folder}/suffixes"))
+        untrained = cls(None, suffixes, *_label_counts(suffixes))
+        if not untrained.has_both_labels:
+            return untrained
+        return replace(untrained, trees=GBTClassificationModel.load(f"{folder}/trees"))
+
+    def save(self, folder: str) -> None:
+        """Write the trees and the suffix statistics. Raises if the folder has a model already."""
+        self.suffixes.rows.write.parquet(f"{folder}/suffixes")
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+
+    @property
+    def has_both_labels(self) -> bool:
+        return self.allowed > 0 and self.blocked > 0
+
+    @property
+    def blocked_share(self) -> float:
+        return self.blocked / max(self.allowed + self.blocked, 1)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add `block_score`, the probability that a parsed URL should be blocked."""
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.blocked_share))
-        scored = self.trees.transform(self._with_features(urls))
+        described = self.suffixes.join(urls, ["suffix"], "left").select("*", self._features())
+        scored = self.trees.transform(described)
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 
-    def _with_features(self, urls: DataFrame) -> DataFrame:
+    def _features(self) -> Column:
+        """The vector of a parsed URL that has been joined to its suffix's statistics."""
         url, host, path = F.col("url"), F.col("host"), F.col("path")
         query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
         seen, blocked = (F.coalesce(name, F.lit(0)) for name in ("suffix_urls", "suffix_blocked"))
@@ -89,7 +128,7 @@ class UrlModel:
             (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS),
         ]
         vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-        return self.suffixes.join(urls, ["suffix"], "left").withColumn("features", vector)
+        return vector.alias("features")
 
 
 def judge_urls(
@@ -127,15 +166,33 @@ def url_host(url: Column) -> Column:
     return ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
 
 
-def _parsed(rows: DataFrame, kept: str) -> DataFrame:
+def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
     return (
-        rows.select(kept, F.coalesce("url", F.lit("")).alias("url"))
+        rows.select(*kept, F.coalesce("url", F.lit("")).alias("url"))
         .withColumn("host", url_host(F.col("url")))
         .withColumn("path", F.regexp_extract("url", _HOST_AND_PATH, 2))
         .withColumn("suffix", F.substring_index("host", ".", -1))
     )
 
 
+def _label_counts(suffixes: Lookup) -> tuple[int, int]:
+    total, blocked = suffixes.rows.agg(F.sum("suffix_urls"), F.sum("suffix_blocked")).first()
+    return (total - blocked, blocked) if total else (0, 0)
+
+
+def _weighted_sample(urls: DataFrame, rows_per_pick: Column) -> DataFrame:
+    """Distinct labelled URLs, each picked with a chance in proportion to its copies.
+
+    One with `rows_per_pick` copies or more is always picked, and weighs just what its copies do.
+    """
+    copies = F.col("copies")
+    draw = F.pmod(F.xxhash64("url", "blocked"), F.lit(1 << 53)) / (1 << 53)
+    distinct = urls.groupBy("url", "blocked").agg(F.count("*").alias("copies"))
+    picked = distinct.where(draw * rows_per_pick < copies)
+    weighted = picked.withColumn("weight", F.greatest(copies, rows_per_pick))
+    return _parsed(weighted, "blocked", "weight")
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 

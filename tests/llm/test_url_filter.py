@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -40,6 +41,39 @@ def test_held_out_urls_are_judged_rightly(spark, model):
     assert sum((row.verdict == "block") == url[2] for row, url in zip(verdicts, held_out)) >= 980
 
 
+def test_rare_suffixes_do_not_give_the_training_labels_away(spark):
+    def with_own_suffixes(seed, count):
+        rows = [row for row in made_up_urls(seed, count) if ".invalid" not in row[1]]
+        suffixes = prose(seed, len(rows), 10**9).split()
+        return [
+            (page_id, re.sub(r"\.(example|test)", f".{suffix}", url), blocked)
+            for (page_id, url, blocked), suffix in zip(rows, suffixes)
+        ]
+
+    model = UrlModel.fit(frame(spark, URLS, with_own_suffixes(2, 1500)), trees=3)
+    held_out = with_own_suffixes(3, 500)
+    verdicts = judge_urls(frame(spark, URLS, held_out), model).orderBy("page_id").collect()
+    right = sum((row.verdict == "block") == url[2] for row, url in zip(verdicts, held_out))
+    assert right >= 0.98 * len(held_out)
+
+
+def test_scores_do_not_depend_on_how_the_labelled_rows_are_laid_out(spark):
+    noisy = [(n, url, blocked != (n % 7 == 0)) for n, url, blocked in made_up_urls(0, 2000)]
+    noisy += noisy[:1] * 1000
+    layouts = frame(spark, URLS, noisy), frame(spark, URLS, noisy[::-1]).repartition(3)
+    pages = frame(spark, URLS, made_up_urls(1, 200))
+    models = [UrlModel.fit(rows, max_rows=500, trees=3) for rows in layouts]
+    assert_same_rows(*[judge_urls(pages, fitted) for fitted in models])
+
+
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    pages = frame(spark, URLS, made_up_urls(1, 200))
+    for name, saved in {"trees": model, "constant": UrlModel.fit(pages.where("blocked"))}.items():
+        saved.save(str(tmp_path / name))
+        loaded = UrlModel.load(spark, str(tmp_path / name))
+        assert_same_rows(judge_urls(pages, loaded), judge_urls(pages, saved))
+
+
 def test_the_longest_fitting_rule_decides(spark, model):
     cases = [
         ("http://A.Example.NET/en/x?y#z", "a.example.net", "/en/x", "example.net/en/"),
