@@ -12,6 +12,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+# An edited line is still recognised by this many characters at either of its ends.
+_END_CHARS = 40
+
 
 def quality_report(
     docs: DataFrame,
@@ -22,24 +25,28 @@ def quality_report(
     max_line_documents: int = 5,
     max_line_share: float = 0.02,
     min_left_percent: int = 50,
+    near_copy_percent: int = 80,
 ) -> DataFrame:
     """Judge each document by its own text and by the boilerplate of its host.
 
     `base_failed` marks a text with fewer than `min_words` words, or with more than
     `max_repeat_percent` of them in three-word windows that it repeats. A line is boilerplate if,
     ignoring case, spacing and which digits it has, it stands in more than `max_line_documents`
-    distinct texts of the host and in more than `max_line_share` of them. Exact copies count as one
-    text, so that they cannot erase each other. A document is `depleted` if less than
+    distinct texts of the host, however large the host is. A document is `depleted` if less than
     `min_left_percent` of its words are left without boilerplate, and `kept` if it is neither.
 
+    Exact copies count as one text, so that they cannot erase each other. A text is a near copy if
+    `near_copy_percent` of its words are in lines that begin or end alike in more than
+    `max_line_documents` texts. Near copies keep a line if they are `near_copy_percent` of the texts
+    that have it, unless it is the host's template: in more than `max_line_share` of all its texts.
+
     Returns one row per input row, repeated ones included: `doc_id`, the statistics, the verdicts,
     the input row as `document`, and `clean_text`, which is null where no line is removed. A null or
     empty text has no words and fails. Documents with a null host form one host.
     """
     lines = materialize(_hashed_lines(texts_of(docs, host=F.xxhash64(host))))
-    boilerplate = _frequent_lines(lines, max_line_documents, max_line_share)
     removals = (
-        boilerplate.join(lines.where("line_words > 0"), ["host", "line_hash"], "left_semi")
+        _boilerplate(lines, max_line_documents, max_line_share, near_copy_percent)
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("line_no", "line_words")).alias("removed"))
     )
@@ -75,25 +82,53 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     normal = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     words = F.when(F.col("line") == "", 0).otherwise(spaces + 1)
+    hashes = (
+        F.xxhash64("line").alias("line_hash"),
+        F.xxhash64(F.left("line", F.lit(_END_CHARS))).alias("head_hash"),
+        F.xxhash64(F.right("line", F.lit(_END_CHARS))).alias("tail_hash"),
+    )
     return (
         lines.select(*keys, "line_no", evaluated_once(normal).alias("line"))
         .where("line != '' OR line_no = 0")
-        .select(*keys, "line_no", F.xxhash64("line").alias("line_hash"), words.alias("line_words"))
+        .select(*keys, "line_no", *hashes, words.alias("line_words"))
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> Lookup:
-    """The `host` and `line_hash` of the lines above both limits.
+def _boilerplate(lines: DataFrame, max_documents: int, max_share: float, percent: int) -> DataFrame:
+    """The rows of `lines` that are to be removed.
 
     Distinct counts shuffle by text as well, so a hot host or line is spread over all tasks.
     """
-    texts = F.count_distinct("text_hash")
-    hosts = lines.where("line_no = 0").groupBy("host").agg(texts.alias("host_texts"))
-    counted = lines.where("line_words > 0").groupBy("host", "line_hash").agg(texts.alias("texts"))
+    worded, key, texts = lines.where("line_words > 0"), ["host", "line_hash"], F.col("texts")
+    near_copies = _near_copies(worded, max_documents, percent)
+    marked = near_copies.join(worded, ["host", "text_hash"], "left")
+    counted = (
+        marked.select(*key, "text_hash", "near_copy")
+        .distinct()
+        .groupBy(*key)
+        .agg(F.count("*").alias("texts"), F.count("near_copy").alias("copies"))
+    )
+    host_texts = F.count_distinct("text_hash").alias("host_texts")
+    hosts = lines.where("line_no = 0").groupBy("host").agg(host_texts)
     large_hosts = Lookup.computed(hosts.where(F.col("host_texts") > max_documents))
-    repeated = large_hosts.join(counted.where(F.col("texts") > max_documents), ["host"], like=lines)
-    frequent = repeated.where(F.col("texts") > max_share * F.col("host_texts"))
-    return Lookup.computed(frequent.select("host", "line_hash"))
+    repeated = large_hosts.join(counted.where(texts > max_documents), ["host"], like=lines)
+    is_template = texts > max_share * F.col("host_texts")
+    is_body = (100 * F.col("copies") >= percent * texts) & ~is_template
+    frequent = Lookup.computed(repeated.select(*key, is_body.alias("is_body")))
+    return frequent.join(marked, key, like=worded).where("near_copy IS NULL OR NOT is_body")
+
+
+def _near_copies(lines: DataFrame, max_documents: int, percent: int) -> Lookup:
+    """The `host` and `text_hash` of texts with `percent` of their words in much-shared lines."""
+    marked, ends = lines, {"head_hash": "common_head", "tail_hash": "common_tail"}
+    is_common = F.count_distinct("text_hash") > max_documents
+    for end, flag in ends.items():
+        common = Lookup.computed(lines.groupBy("host", end).agg(is_common.alias(flag)).where(flag))
+        marked = common.join(marked, ["host", end], "left", like=lines)
+    # Exact copies multiply both sums alike, so they need not be dropped first.
+    shared = F.sum(F.when(F.expr("common_head OR common_tail"), F.col("line_words")))
+    near_copy = (100 * shared >= percent * F.sum("line_words")).alias("near_copy")
+    return Lookup.computed(marked.groupBy("host", "text_hash").agg(near_copy).where("near_copy"))
 
 
 def _with_statistics(texts: DataFrame) -> DataFrame:

@@ -20,11 +20,24 @@ lines AS (
           FROM docs)
     WHERE len(words) > 0),
 hosts AS (SELECT source, count(DISTINCT body) AS host_texts FROM docs GROUP BY source),
+ends AS (
+    SELECT *, greatest(
+               count(DISTINCT text_hash) OVER (PARTITION BY source, left(normal, 40)),
+               count(DISTINCT text_hash) OVER (PARTITION BY source, right(normal, 40))) AS alike
+    FROM lines),
+marked AS (
+    SELECT *, 100 * sum(if(alike > 5, len(words), 0)) OVER own
+                  >= 80 * sum(len(words)) OVER own AS near_copy
+    FROM ends WINDOW own AS (PARTITION BY source, text_hash)),
+counted AS (
+    SELECT *, count(DISTINCT text_hash) OVER same AS texts,
+           count(DISTINCT if(near_copy, text_hash, NULL)) OVER same AS copies
+    FROM marked WINDOW same AS (PARTITION BY source, normal)),
 judged AS (
     SELECT doc_id, line, len(words) AS line_words,
-           count(DISTINCT text_hash) OVER (PARTITION BY lines.source, normal)
-               > greatest(5, 0.02 * host_texts) AS removed
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source),
+           texts > 5 AND NOT (near_copy AND 100 * copies >= 80 * texts
+                              AND texts <= 0.02 * host_texts) AS removed
+    FROM counted JOIN hosts ON counted.source IS NOT DISTINCT FROM hosts.source),
 by_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
            count_if(removed) AS removed_lines, sum(line_words) FILTER (removed) AS removed_words

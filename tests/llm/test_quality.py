@@ -60,6 +60,36 @@ def test_boilerplate_goes_by_host_and_copies_count_once(spark, either_way):
         assert row.n_chars == len(row.text)
 
 
+def test_the_same_boilerplate_goes_on_a_small_and_on_a_hot_host(spark, either_way):
+    bodies = [prose(seed, 60) for seed in range(600)]
+    pages = [f"{body}\nAll rights reserved." for body in bodies[:6]]
+    pages += [f"{prose(1000, 90)}\n{body}" for body in bodies[6:12]]
+    pages += [f"{body}\nOnly in five texts." for body in bodies[12:17]]
+    small, hot = documents(spark, pages, ["small"]), documents(spark, pages + bodies[17:], ["hot"])
+    hot = hot.withColumn("doc_id", hot.doc_id + len(pages))
+    left = bodies[:6] + pages[12:]
+    expected = [("small", text) for text in left] + [("hot", text) for text in left + bodies[17:]]
+    assert_same_rows(filter_quality(small.union(hot)).select("source", "text"), expected)
+
+
+def test_near_copies_on_a_hot_host_lose_only_their_boilerplate(spark, tmp_path):
+    def edited(seed: int, copy: int, places: list[int]) -> str:
+        paragraphs = [prose(seed + number, 40).split() for number in range(4)]
+        for place in places:
+            paragraphs[place % 4][copy] = prose(seed + 10 + copy, 1)
+        return "\n".join(map(" ".join, paragraphs))
+
+    bodies = [edited(5000, copy, [copy]) for copy in range(24)]
+    bodies += [edited(6000, copy, [copy, copy + 1, copy + 2]) for copy in range(40)]
+    bodies += [prose(seed, 50) for seed in range(4000)]
+    texts = [f"{body}\nBack to top" if 20 <= n < 80 else body for n, body in enumerate(bodies)]
+    kept = filter_quality(documents(spark, texts))
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(bodies)))
+    pq.write_table(table := documents_table(texts), tmp_path / "documents.parquet")
+    expected = duck(sql.QUALITY_VERDICTS, documents=table)
+    assert_same_rows(quality_verdicts(spark, str(tmp_path)), expected)
+
+
 def test_untidy_and_empty_tables(spark):
     docs = untidy(documents(spark, [f"{prose(seed, 60)}\nmenu" for seed in range(6)] + [None]))
     kept = filter_quality(docs)
