@@ -8,7 +8,7 @@ escaped, which keeps the decoded text safe to tokenise again.
 import base64
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from itertools import chain, cycle, groupby
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,10 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The split pattern that belongs to the byte-level BPE rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes time quadratic in the length of a word, so longer runs are encoded in stretches.
-_LONGEST_RUN = 4096
-_LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
+# The long matches of `\s+(?!\S)`, which can overflow the stack of the encoder's pattern matcher.
+# Unlike Python, the encoder does not count U+001C to U+001F as white space.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{4096,}})(?={_SPACE}|\Z)")
 _TOKENS_PER_BATCH = 1 << 20
 _LAST_SECTION = (1 << 63) - 1
 
@@ -141,6 +142,9 @@ class ChatTemplate:
         self._encoding = tiktoken.Encoding(
             "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers
         )
+        self._unsplit = tiktoken.Encoding(
+            "unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
+        )
         self._line_break = self._encode("\n")
 
     def encode_turn(self, role: str, text: str) -> EncodedTurn:
@@ -173,11 +177,9 @@ class ChatTemplate:
         return turns, "".join(unescape(self._decode(run)) for run in runs), self._decode(ids)
 
     def _encode(self, text: str) -> list[int]:
-        text = escape(text)
-        runs = _LONG_RUN.finditer(text) if len(text) > _LONGEST_RUN else ()
-        cuts = [cut for run in runs for cut in range(*run.span(), _LONGEST_RUN)[1:]]
-        stretches = (text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]))
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
+        """The tokenizer's own ids. A long pre-token of white space is merged whole, by itself."""
+        stretches = zip(cycle([self._encoding, self._unsplit]), _LONG_SPACE.split(escape(text)))
+        return list(chain.from_iterable(coder.encode_ordinary(part) for coder, part in stretches))
 
     def _decode(self, ids: np.ndarray) -> str:
         return self._encoding.decode(ids.tolist(), errors="strict")

@@ -3,6 +3,7 @@ from itertools import groupby
 
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from fleetlens.llm.chat import (
     TURN_END,
@@ -12,6 +13,7 @@ from fleetlens.llm.chat import (
     parse_conversations,
     unescape,
 )
+from fleetlens.llm.corpus import tokenizer_file
 from fleetlens.llm.queries import chat_digests
 from tests.llm.support import ODD_TEXTS, sample_rows, untidy
 from tests.support import assert_same_rows, frame
@@ -74,6 +76,17 @@ def test_a_huge_conversation_comes_in_ordered_parts(spark):
     assert [turn.text for part in parts for turn in part.turns] == list(map(str, range(100)))
 
 
+def test_long_runs_get_the_ids_of_the_tokenizer(spark):
+    texts = ['{"name":"value"},' * 900, "international" * 900, "a" + "\n" * 8193 + "b"]
+    texts += [" " * 1_100_000 + "word", "\n" * 5000 + "\x1c" + " " * 5001]
+    turns = frame(spark, TURNS, [(n, 0, "assistant", text) for n, text in enumerate(texts)])
+    rows = sorted(format_conversations(turns).collect())
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for row, text in zip(rows, texts, strict=True):
+        trained = [id_ for id_, is_trained in zip(row.input_ids, row.loss_mask) if is_trained]
+        assert trained == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_untidy_and_empty_tables(spark):
     turns = untidy(frame(spark, TURNS, [(0, 0, "assistant", "hi")]), "conv_id")
     counts = chat_digests(turns).select("conv_id", "n_turns", "loss_chars")
