@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import hashlib
 import random
 import re
 import string
@@ -29,10 +30,15 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 _CLASHING = (
     "words lines kept document text_hash host line start end spans digest component_id n_words "
-    "new_text bytes gaps pieces payload size features owner section part removed"
+    "new_text bytes gaps pieces payload size features owner section part removed tree index run "
+    "leaf proof copy id chunk shard weight score rank place"
 )
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def prose(seed: int, words: int, vocabulary: int = 5_000) -> str:
     chance = random.Random(seed)
     numbers = (f"{chance.randrange(vocabulary):03d}" for _ in range(words))
