@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.tables import CATALOG_PREFIX, table_scan
 
+# Any ASCII white space between words but a single blank.
+UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 
 def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read `documents`, `benchmark`, `pages` or `conversations` from a folder or the catalog."""

@@ -18,7 +18,7 @@ _MATRIX_CELLS = 4_000_000
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles end to end, and their numbers."""
     words, counts = split_words(pc.ascii_lower(texts))
-    hashes, sizes = _shingles(_word_hashes(words), counts, width, lambda a, b: scrambled(a) ^ b)
+    hashes, sizes = _shingles(word_hashes(words), counts, width, lambda a, b: scrambled(a) ^ b)
     return _as_sets(hashes, sizes)
 
 
@@ -48,7 +48,7 @@ def _numbered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return _numbered(pa.array(first << 32 | second))
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
+def word_hashes(words: pa.Array) -> np.ndarray:
     """Sum the hashes of a word's stretches of eight bytes, each mixed with its place."""
     data, offsets = raw_bytes(words)
     stretches = (np.diff(offsets) + 7) // 8

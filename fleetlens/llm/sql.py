@@ -77,3 +77,23 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(id
        sha256(coalesce(array_to_string(list_sort(ids), ','), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)"""
+
+REMOVED_WINDOWS = r"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) AS times FROM windows),
+covered AS (
+    SELECT *, max(times) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS removed
+    FROM counted),
+kept AS (
+    SELECT doc_id, count_if(removed) AS n_removed,
+           string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS body
+    FROM covered GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0)::BIGINT AS n_removed,
+       sha256(coalesce(body, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)"""
