@@ -14,13 +14,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlens.llm.batches import text_batches
 from fleetlens.llm.chat import format_conversations, parse_conversations
-from fleetlens.llm.corpus import corpus_table
+from fleetlens.llm.corpus import UNUSUAL_SPACE, corpus_table
 from fleetlens.llm.decontamination import contamination_report
 from fleetlens.llm.jaccard import near_duplicate_classes
+from fleetlens.llm.merkle import Manifest
 from fleetlens.llm.packing import ID_TYPE, pack_documents
 from fleetlens.llm.quality import quality_report
 from fleetlens.llm.repeats import remove_repeats
+from fleetlens.llm.resampling import ImportanceModel, importance_ranks
 from fleetlens.llm.secret_scan import DETECTORS, secret_report
+from fleetlens.llm.substrings import remove_repeated_windows
 from fleetlens.llm.token_counts import count_tokens, piece_scores
 from fleetlens.llm.warc_sink import write_warc
 from fleetlens.llm.warc_source import read_warc
@@ -163,6 +166,32 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def manifest_audit(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Build the manifest of `docs`, and check each row of a delivered copy by its proof."""
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return (
+        Manifest.build(docs)
+        .verify(delivered)
+        .withColumn("proof_sha256", F.sha2(F.concat_ws("", siblings), 256))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+    )
+
+
+def removed_windows(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document lie in repeated windows, and the digest of the others."""
+    spaced = F.trim(F.regexp_replace("text", UNUSUAL_SPACE, " "))
+    return remove_repeated_windows(corpus_table(spark, source, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
+    )
+
+
+def resampled_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh the documents towards the benchmark, and rank the quarter that is drawn."""
+    docs, target = (corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    ranks = importance_ranks(docs, ImportanceModel.fit(docs, target))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).cast("long")
 
