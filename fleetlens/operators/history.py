@@ -12,6 +12,9 @@ from fleetlens.operators.ranking import first_n_per_key
 from fleetlens.operators.skew import Sample
 from fleetlens.operators.slices import ORDER, SLICE, Slices, on_cut
 
+# All that later rows need to know of a history: its rows, its hits, and the hits among its first n.
+COUNTS = ("history_rows", "history_hits", "history_early_hits")
+
 
 def prior_count(
     df: DataFrame,
@@ -45,20 +48,61 @@ def first_n_rate(
 
     The columns are `cumulative_rate` and `first_n_rate`. Ties at the cut go by `row_id`.
     """
+    fresh = df.withColumns(dict.fromkeys(COUNTS, F.lit(0)))
+    rated = resumed_first_n_rate(fresh, key, time, row_id, condition, n, like=like)
+    return rated.select(*df.columns, "cumulative_rate", "first_n_rate")
+
+
+def resumed_first_n_rate(
+    df: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    condition: Column,
+    n: int,
+    *,
+    like: DataFrame | Sample | None = None,
+) -> DataFrame:
+    """`first_n_rate` for the ends of histories whose beginnings are known only by their `COUNTS`.
+
+    Each row of `df` has the counts of what precedes all of its key's rows. In the result, a key's
+    largest counts are those of its whole history, from which it can be resumed again.
+    """
+    rows_before, hits_before, early_before = map(F.col, COUNTS)
     slices = _sliced(df, key, time, condition, like)
-    is_early = F.row_number().over(slices.window(row_id)) <= n
+    is_early = rows_before + F.row_number().over(slices.window(row_id)) <= n
     early_hit = F.when(is_early, F.col("_hit")).otherwise(0)
     rows = slices.sums_within({"_early_hits": early_hit, **_counts()})
     rows = slices.add_preceding(rows, _counts())
-    early_hits = F.col("_early_hits")
+    own_early = F.col("_early_hits")
     if slices.heavy is not None:
         earliest = first_n_per_key(slices.heavy, [key], [ORDER, row_id], n, "_place")
-        per_key = earliest.groupBy(key).agg(F.sum("_hit").alias("_heavy_early_hits"))
+        early_hit = F.when(rows_before + F.col("_place") <= n, F.col("_hit")).otherwise(0)
+        per_key = earliest.groupBy(key).agg(F.sum(early_hit).alias("_heavy_early_hits"))
         rows = rows.join(F.broadcast(per_key), key, "left")
-        early_hits = F.coalesce("_heavy_early_hits", early_hits)
-    overall = F.try_divide("hits_so_far", "rows_so_far")
-    early = F.when(F.col("rows_so_far") > n, early_hits / n).otherwise(overall)
-    return rows.select(*df.columns, overall.alias("cumulative_rate"), early.alias("first_n_rate"))
+        own_early = F.coalesce("_heavy_early_hits", own_early)
+    size, hits = rows_before + F.col("rows_so_far"), hits_before + F.col("hits_so_far")
+    early_hits = early_before + own_early
+    has_history = F.col("rows_so_far") > 0
+    overall = F.when(has_history, F.try_divide(hits, size))
+    early = F.when(has_history & (size > n), early_hits / n).otherwise(overall)
+    return rows.select(
+        *df.drop(*COUNTS).columns,
+        *[count.alias(name) for name, count in zip(COUNTS, (size, hits, early_hits))],
+        overall.alias("cumulative_rate"),
+        early.alias("first_n_rate"),
+    )
+
+
+def rewound(counts: DataFrame, ends: DataFrame, key: str, condition: Column, n: int) -> DataFrame:
+    """Each key's `COUNTS` as they stood before `ends`, the latest rows of its history."""
+    sizes = F.count("*").alias("_rows"), F.count_if(condition).alias("_hits")
+    both = counts.join(ends.groupBy(key).agg(*sizes).hint("merge"), key, "left")
+    both = both.fillna(0, ["_rows", "_hits"])
+    all_rows, all_hits, early_hits = map(F.col, COUNTS)
+    size, hits = all_rows - F.col("_rows"), all_hits - F.col("_hits")
+    left = size, hits, F.when(size < n, hits).otherwise(early_hits)
+    return both.select(key, *[count.alias(name) for name, count in zip(COUNTS, left)])
 
 
 def last_n_rate(

@@ -22,13 +22,24 @@ def stored_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small_scan(df: DataFrame) -> bool:
+    """Whether `df` may be too small to occupy every core. The size of a stream is not known."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return not df.isStreaming and stored_bytes(df) < cores * _ROW_GROUP_BYTES
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for every core and every shuffle partition."""
+    return max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+
+
 def for_all_cores(df: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that may be too small to occupy every core by itself.
 
     This is worth a shuffle before parsing that costs far more per row. Large scans are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if stored_bytes(df) < cores * _ROW_GROUP_BYTES else df
+    return df.repartition(cores) if is_small_scan(df) else df
 
 
 def one_part_per_core(df: DataFrame) -> DataFrame:
@@ -36,8 +47,7 @@ def one_part_per_core(df: DataFrame) -> DataFrame:
 
     A group's sketches all meet in one task, which should get one per core and not one per split.
     """
-    context = df.sparkSession.sparkContext
-    return df.coalesce(max(context.defaultParallelism, _shuffle_partitions(df.sparkSession)))
+    return df.coalesce(task_count(df.sparkSession))
 
 
 @dataclass

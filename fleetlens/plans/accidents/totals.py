@@ -3,23 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import Lookup
 from fleetlens.plans.accidents.cleaning import check_reports, kept_reports
 from fleetlens.plans.accidents.rates import RATE_OF_TOTALS, exposure_totals
-from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.stored import WholeTable
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.workspace import checkpoint_with
+from fleetlens.sources.workspace import checkpoint
 
 CITY_MONTHS = "city_month_accidents"
-
-_KEY = ["month_ending", "city"]
+CITY_MONTH = ["month_ending", "city"]
 
 # A row also keeps what each batch adds to it, with a fingerprint of that batch's reports.
 _STORED = (
     "month_ending date, city int, accidents bigint, miles double, accident_rate double, "
     "first_rate double, batches bigint, "
-    "shares array<struct<batch: int, fingerprint: bigint, accidents: bigint, miles: double>>"
+    "_shares array<struct<batch: int, fingerprint: bigint, accidents: bigint, miles: double>>"
 )
 
 
@@ -29,48 +27,44 @@ def accident_totals_upsert(
     """Keep monthly totals per city in a table, restating the months that get late reports.
 
     Reports are applied to `city_month_accidents` in batches, one per year of receipt, oldest first.
-    Each run compares every year with the table and upserts only the rows that it changes, so a
-    batch applied again changes nothing, and a report added to any year counts. `first_rate` is the
-    rate after a row's first batch, and `batches` how many have touched it.
+    Each run compares every year with the table and applies only those that differ. So a batch
+    applied again changes nothing, and a report that is added to any year, corrected or withdrawn
+    gives the totals of a fresh run. `first_rate` is the rate after a row's first batch, and
+    `batches` how many have touched it.
     """
-    table = OutputFolder(spark, output).table(
-        CITY_MONTHS, _STORED, upsert_by(*_KEY), columns=["* EXCEPT (shares)"]
-    )
-    given = Lookup.computed(_shares(table_scan(spark, source, "accident_reports")))
-    stored = table.stored(lambda rows: given.join_balanced(rows, _KEY, "left_semi"))
-    steps, found = checkpoint_with(_restated(given.rows, stored), batches=F.collect_set("batch"))
-    for batch in sorted(found["batches"]):
-        table.commit(steps.where(F.col("batch") == batch))
-    if table.version() < 0:
-        table.replace(steps)
-    return table.read()
+    table = OutputFolder(spark, output).whole(CITY_MONTHS, _STORED)
+    given = checkpoint(_shares(table_scan(spark, source, "accident_reports")))
+    both = given.union(_stored_shares(table)).groupBy(*CITY_MONTH, "batch", "fingerprint")
+    differing = both.count().where("count = 1").select("batch").distinct()
+    for (batch,) in sorted(differing.collect()):
+        # A batch's earlier shares go first, so none stays under a key that its reports have left.
+        others = _stored_shares(table).where(F.col("batch") != batch)
+        table.write(_totals(others.union(given.where(F.col("batch") == batch))))
+    return table.read() if table.version() >= 0 else table.write(_totals(given))
 
 
 def _shares(raw: DataFrame) -> DataFrame:
     clean = kept_reports(check_reports(raw)).withColumn("batch", F.year("received_on"))
-    fingerprint = F.bit_xor(F.xxhash64("row_id", "miles", "reported_accidents"))
-    share = F.struct("batch", fingerprint.alias("fingerprint"), *exposure_totals())
-    by_batch = clean.groupBy(*_KEY, "batch").agg(share.alias("share"))
-    return by_batch.groupBy(*_KEY).agg(F.collect_list("share").alias("given"))
+    hashes = F.sum(F.xxhash64("row_id", "miles", "reported_accidents").cast("decimal(28)"))
+    by_batch = clean.groupBy(*CITY_MONTH, "batch")
+    return by_batch.agg(F.xxhash64(hashes).alias("fingerprint"), *exposure_totals())
+
+
+def _stored_shares(table: WholeTable) -> DataFrame:
+    return table.stored().select(*CITY_MONTH, F.inline("_shares"))
 
 
-def _restated(given: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each row as it stands after each `batch` that changes it."""
-    both = given.join(stored.select(*_KEY, "shares").hint("merge"), _KEY, "left")
-    changed = "filter(given, share -> NOT array_contains(kept.fingerprint, share.fingerprint))"
-    untouched = "filter(kept, share -> NOT array_contains(applied.batch, share.batch))"
+def _totals(shares: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*shares.drop(*CITY_MONTH).columns)))
     return (
-        both.selectExpr(*_KEY, "given", "coalesce(shares, array()) AS kept")
-        .withColumn("changed", F.expr(changed))
-        .withColumn("batch", F.explode("changed.batch"))
-        .withColumn("applied", F.expr("filter(changed, share -> share.batch <= batch)"))
-        .selectExpr(*_KEY, "batch", f"sort_array(concat({untouched}, applied)) AS shares")
+        shares.groupBy(*CITY_MONTH)
+        .agg(in_order.alias("_shares"))
         .selectExpr(
             "*",
-            "aggregate(shares.accidents, 0L, (total, part) -> total + part) AS accidents",
-            "aggregate(shares.miles, 0D, (total, part) -> total + part) AS miles",
-            "shares[0].accidents / shares[0].miles * 1e6 AS first_rate",
-            "CAST(size(shares) AS BIGINT) AS batches",
+            "aggregate(_shares.accidents, 0L, (total, part) -> total + part) AS accidents",
+            "aggregate(_shares.miles, 0D, (total, part) -> total + part) AS miles",
+            "_shares[0].accidents / _shares[0].miles * 1e6 AS first_rate",
+            "CAST(size(_shares) AS BIGINT) AS batches",
         )
         .withColumn("accident_rate", F.expr(RATE_OF_TOTALS))
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.plans.trips.cancellations import cancellation_rate_table
+from fleetlens.plans.trips.cancellations import CANCELLATION_RATE, cancellation_rate_table
 from fleetlens.plans.trips.volume import (
     CITY_PERIOD,
     COMPLETED_PERIOD,
@@ -32,12 +32,13 @@ def trip_metrics_job(
     """Publish the four trip reports, and sum up the stored tables in one row.
 
     The tables are `real_driver_share`, `completed_trip_count`, `trips_per_driver` and
-    `cancellation_rate`. If the last exists already, the job fails before it writes anything.
+    `cancellation_rate`. If the last exists already, the job fails before it writes anything. It is
+    written last, so a run that has stopped on the way can be repeated.
     """
     results = OutputFolder(spark, output)
-    cancellation_rate_table(spark, source, results.path)
+    results.require_new(CANCELLATION_RATE)
     completed, local = (dict(zip(("start", "end"), p)) for p in (completed_period, city_period))
-    side_by_side(
+    share, count, cities = side_by_side(
         spark,
         lambda: results.publish("real_driver_share", real_driver_share(spark, source)),
         lambda: results.publish(
@@ -47,17 +48,25 @@ def trip_metrics_job(
             spark, source, results.path, country=country, threshold=threshold, **local
         ),
     )
-    summaries = {
-        "completed_trip_count": "completed_trips",
-        "trips_per_driver": """count(*) AS cities, coalesce(sum(trips), 0) AS city_trips,
-            count_if(above_threshold) AS busy_cities""",
-        "cancellation_rate": """count(*) AS cancellation_rows,
-            avg(pct_cancelled) AS mean_pct_cancelled,
-            avg(pct_cancelled_last100) AS mean_pct_cancelled_last100""",
-    }
+    rates = cancellation_rate_table(spark, source, results.path)
     parts = {
-        name: results.published(name).select(F.expr(f"struct({fields})")).scalar()
-        for name, fields in summaries.items()
+        "of_count": _summed_up(count, "completed_trips"),
+        "of_cities": _summed_up(
+            cities,
+            "count(*) AS cities",
+            "coalesce(sum(trips), 0) AS city_trips",
+            "count_if(above_threshold) AS busy_cities",
+        ),
+        "of_rates": _summed_up(
+            rates,
+            "count(*) AS cancellation_rows",
+            "avg(pct_cancelled) AS mean_pct_cancelled",
+            "avg(pct_cancelled_last100) AS mean_pct_cancelled_last100",
+        ),
     }
-    summary = results.published("real_driver_share").withColumns(parts)
+    summary = share.withColumns(parts)
     return summary.select("not_test_driver_percentage", *[f"{name}.*" for name in parts])
+
+
+def _summed_up(table: DataFrame, *fields: str) -> Column:
+    return table.selectExpr(f"struct({', '.join(fields)})").scalar()

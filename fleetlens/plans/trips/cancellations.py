@@ -27,10 +27,12 @@ from fleetlens.plans.trips.selection import (
     trip_outcomes,
     without_replays,
 )
-from fleetlens.sources.sinks import OutputFolder, create_table_as
+from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
 
+CANCELLATION_RATE = "cancellation_rate"
+
 _IN_A_HISTORY = "driver_uuid IS NOT NULL AND request_at IS NOT NULL"
 
 
@@ -40,9 +42,12 @@ def cancellation_rate_table(
     """Create the table `cancellation_rate`: each trip with its driver's cancelled share so far.
 
     Test drivers are left out. Despite its name, `pct_cancelled_last100` covers the EARLIEST 100
-    trips of the history; `trailing_cancellation_rate` covers the latest. The table goes into the
-    output folder or, if one is named, the catalog `database`. The job fails rather than replace it.
+    trips of the history; `trailing_cancellation_rate` covers the latest. The table is plain
+    Parquet in the output folder, and is named in `database` or else in the current one. If the
+    folder or the name is taken, the job fails before it computes anything.
     """
+    results = OutputFolder(spark, output, database)
+    results.require_new(CANCELLATION_RATE)
     excluded = flagged_accounts(table_scan(spark, source, "driver"))
     trips = trip_outcomes(table_scan(spark, source, "trips"))
     sample = _history_sample(trips)
@@ -61,9 +66,7 @@ def cancellation_rate_table(
         "cumulative_rate AS pct_cancelled",
         "first_n_rate AS pct_cancelled_last100",
     )
-    if database:
-        return create_table_as(rates, f"{database}.cancellation_rate")
-    return OutputFolder(spark, output).create("cancellation_rate", rates)
+    return results.create(CANCELLATION_RATE, rates)
 
 
 def prior_trip_counts(spark: SparkSession, source: str) -> DataFrame:

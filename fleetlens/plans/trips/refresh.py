@@ -1,30 +1,34 @@
-"""Keeping stored cancellation rates current as new and late trips come in."""
+"""Keeping stored cancellation rates current as new and late trips come in.
+
+The table is partitioned by the month of the request. Beside it lie three counts for each driver,
+the test accounts as last seen, and the input files already taken in. A refresh winds a driver's
+counts back to the earliest new trip and carries on from there, so earlier months stay closed.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import month_start
 from fleetlens.operators.filters import wall_clock
-from fleetlens.operators.history import first_n_rate
+from fleetlens.operators.history import COUNTS, resumed_first_n_rate, rewound
 from fleetlens.operators.joins import Lookup
-from fleetlens.plans.trips.selection import (
-    CANCELLED,
-    RECORD_LENGTH,
-    flagged_accounts,
-    real_trips,
-    trip_outcomes,
-)
-from fleetlens.sources.increments import unapplied_rows
-from fleetlens.sources.merge_rules import upsert_by
+from fleetlens.plans.trips.selection import RECORD_LENGTH, flagged_accounts, trip_outcomes
+from fleetlens.sources.increments import FILES, increment
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.stored import PartitionedTable, partitions_of
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable
 from fleetlens.sources.workspace import materialize
 
 # Time and outcome are stored with the rates, so a refresh does not go back to earlier input.
-_STORED_RATES = (
-    "trip_uuid string, driver_uuid string, request_at timestamp_ntz, cancelled boolean, "
-    "pct_cancelled double, pct_cancelled_last100 double, change_kind string"
+_RATES = (
+    "trip_uuid string, driver_uuid string, pct_cancelled double, pct_cancelled_last100 double, "
+    "change_kind string, _request_at timestamp_ntz, _cancelled boolean"
 )
+_ACCOUNTS = "driver_uuid string"
+_COUNTS = ", ".join([_ACCOUNTS, *[f"{name} bigint" for name in COUNTS]])
+
+_DRIVER = ["driver_uuid"]
+_UNDATED = "undated"
 
 
 def cancellation_rate_refresh(
@@ -35,69 +39,108 @@ def cancellation_rate_refresh(
     If `cancellation_rates` does not exist yet, it is first built from the trips recorded before
     `built_at`. Every trip that it lacks is then merged in, whatever its dates. `change_kind` is
     `inserted` for those, `updated` for stored trips whose rates they changed, and otherwise
-    `unchanged`. A rerun reads only the input files that are new or changed, or all of them if the
-    test accounts have changed. The stored trips of a driver who is flagged later are taken out.
+    `unchanged`. A rerun reads only new or changed input files, also of a catalog table. The trips
+    of an account that has been flagged since are taken out, and those of a cleared one are fetched.
     """
-    results, driver = OutputFolder(spark, output), table_scan(spark, source, "driver")
-    table = stored_rates(results)
-    (flags,) = flagged_accounts(driver).selectExpr("bit_xor(xxhash64(driver_uuid))").first()
-    with unapplied_rows(source, "trips", table, str(flags)) as rows:
-        trips = real_trips(rows, driver)
-        if table.version() < 0:
-            is_early = F.col("recorded_at") < wall_clock(built_at)
-            build_rates(table, trips.where(is_early))
-            trips = trips.where(~is_early)
-        else:
-            drop_test_accounts(table, driver)
-        merge_trips(table, trips)
-    return table.read()
+    table = OutputFolder(spark, output).partitioned("cancellation_rates", _RATES)
+    flagged = Lookup.computed(flagged_accounts(table_scan(spark, source, "driver")))
+    arrived, files, has_new_files = increment(spark, source, "trips", table.state("files", FILES))
+    if table.version() < 0:
+        is_early = F.col("recorded_at") < wall_clock(built_at)
+        _build(table, arrived.where(is_early), flagged)
+        arrived = arrived.where(~is_early)
+
+    was_flagged = table.state("accounts", _ACCOUNTS)
+    cleared = Lookup.computed(was_flagged.subtract(flagged.rows))
+    barred = Lookup.computed(flagged.rows.subtract(was_flagged))
+    if cleared.size:
+        fetched = cleared.join(table_scan(spark, source, "trips"), _DRIVER, "left_semi")
+        arrived = arrived.unionByName(fetched)
+    new = _unknown(table, materialize(_real_outcomes(arrived, flagged)))
+    if not (has_new_files or cleared.size or barred.size) and new.isEmpty():
+        return table.read()
+    return _merge(table, new, barred, files=files, accounts=flagged.rows)
+
+
+def _build(table: PartitionedTable, trips: DataFrame, flagged: Lookup) -> None:
+    """No input file counts as taken in yet, so after a stop the other trips still come."""
+    fresh = _real_outcomes(trips, flagged).withColumns(dict.fromkeys(COUNTS, F.lit(0)))
+    rated = materialize(_rated(fresh, like=_outcomes(trips)))
+    table.write(
+        _as_stored(rated, F.lit("unchanged")),
+        _month(),
+        counts=_final_counts(rated),
+        accounts=flagged.rows,
+        files=table.state("files", FILES),
+    )
 
 
-def stored_rates(results: OutputFolder) -> VersionedTable:
-    shown = [f"* EXCEPT (request_at, {CANCELLED})"]
-    return results.table("cancellation_rates", _STORED_RATES, upsert_by("trip_uuid"), columns=shown)
+def _merge(
+    table: PartitionedTable, new: DataFrame, barred: Lookup, **state: DataFrame
+) -> DataFrame:
+    """Write anew, in one step, the months in which a row comes, changes or goes."""
+    counts = table.state("counts", _COUNTS)
+    rated = materialize(_rated(_resumed(table, counts, new)))
+    change_kind = F.expr("""
+        CASE
+            WHEN change_kind IS NULL THEN 'inserted'
+            WHEN cumulative_rate != pct_cancelled THEN 'updated'
+            WHEN first_n_rate != pct_cancelled_last100 THEN 'updated'
+        END""")
+    changed = _as_stored(rated, change_kind).where("change_kind IS NOT NULL")
+    months = partitions_of(changed, _month())
+    if barred.size:
+        months |= partitions_of(barred.join(table.stored(), _DRIVER, "left_semi"), _month())
+    replaced = Lookup.stored(changed.select("trip_uuid"))
+    others = barred.join(table.stored(months), _DRIVER, "left_anti")
+    others = replaced.join_balanced(others, ["trip_uuid"], "left_anti")
 
+    advanced = Lookup.computed(_final_counts(rated))
+    for leaving in (advanced, barred):
+        counts = leaving.join_balanced(counts, _DRIVER, "left_anti")
+    rows = others.unionByName(changed.select(*others.columns))
+    return table.write(rows, _month(), months, counts=counts.union(advanced.rows), **state)
 
-def build_rates(table: VersionedTable, trips: DataFrame) -> None:
-    """Compute the table from scratch."""
-    rated = _rated(trip_outcomes(trips).distinct(), like=trips)
-    table.replace(_as_stored(rated, F.lit("unchanged")))
 
+def _unknown(table: PartitionedTable, arrived: DataFrame) -> DataFrame:
+    """The trips that the table lacks. A replay is a copy, so it can only be in its own month."""
+    stored = table.stored(partitions_of(arrived, _month())).select("trip_uuid")
+    ids = Lookup.stored(arrived.select("trip_uuid"))
+    known = Lookup.computed(ids.join_balanced(stored, ["trip_uuid"], "left_semi"))
+    if not known.size:
+        return arrived
+    return materialize(known.join_balanced(arrived, ["trip_uuid"], "left_anti"))
 
-def drop_test_accounts(table: VersionedTable, driver: DataFrame) -> None:
-    """Rewrite the table if it has trips of test accounts. Finding that out scans only its ids."""
-    accounts = Lookup.stored(flagged_accounts(driver))
-    if not table.stored(lambda rows: accounts.join(rows, ["driver_uuid"], "left_semi")).isEmpty():
-        table.replace(real_trips(table.stored(), driver))
 
+def _resumed(table: PartitionedTable, counts: DataFrame, new: DataFrame) -> DataFrame:
+    """The new trips and the stored ones from then on, each with its driver's earlier counts."""
+    starts = Lookup.computed(new.groupBy(*_DRIVER).agg(F.min("_request_at").alias("since")))
+    (first,) = starts.rows.agg(F.min(_month_number("since"))).first()
+    dated = [int(month) for month in table.partitions() if month != _UNDATED]
+    recent = table.stored([] if first is None else [month for month in dated if month >= first])
+    ends = materialize(starts.join(recent, _DRIVER).where("_request_at >= since").drop("since"))
+    own_counts = starts.join_balanced(counts, _DRIVER, "left_semi")
+    before = rewound(own_counts, ends, "driver_uuid", F.col("_cancelled"), RECORD_LENGTH)
+    trips = ends.unionByName(new, allowMissingColumns=True)
+    return Lookup.computed(before).join(trips, _DRIVER, "left").fillna(0, COUNTS)
 
-def merge_trips(table: VersionedTable, trips: DataFrame) -> None:
-    """Add the trips that the table lacks and restate those they affect, in one commit.
 
-    Only the histories of the arriving drivers leave the scan, and only changed rows are written.
-    """
-    arrived = materialize(trip_outcomes(trips).distinct())
-    drivers = Lookup.computed(arrived.select("driver_uuid").distinct())
-    if not drivers.size:
-        return
-    known = materialize(table.stored(lambda rows: drivers.join(rows, ["driver_uuid"], "left_semi")))
-    new = materialize(arrived.join(known.hint("merge"), "trip_uuid", "left_anti"))
-    if new.isEmpty():
-        return
-    rated = _rated(known.unionByName(new, allowMissingColumns=True))
-    change_kind = F.expr("""
-        CASE
-            WHEN change_kind IS NULL THEN 'inserted'
-            WHEN cumulative_rate != pct_cancelled THEN 'updated'
-            WHEN first_n_rate != pct_cancelled_last100 THEN 'updated'
-        END""")
-    table.commit(_as_stored(rated, change_kind).where("change_kind IS NOT NULL"))
+def _outcomes(trips: DataFrame) -> DataFrame:
+    return trip_outcomes(trips).toDF("trip_uuid", "driver_uuid", "_request_at", "_cancelled")
+
+
+def _real_outcomes(trips: DataFrame, flagged: Lookup) -> DataFrame:
+    with_driver = _outcomes(trips.where("driver_uuid IS NOT NULL"))
+    return flagged.join(with_driver, _DRIVER, "left_anti").distinct()
 
 
 def _rated(trips: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    return first_n_rate(
-        trips, "driver_uuid", "request_at", "trip_uuid", F.col(CANCELLED), RECORD_LENGTH, like=like
-    )
+    order = "driver_uuid", "_request_at", "trip_uuid"
+    return resumed_first_n_rate(trips, *order, F.col("_cancelled"), RECORD_LENGTH, like=like)
+
+
+def _final_counts(rated: DataFrame) -> DataFrame:
+    return rated.groupBy(*_DRIVER).agg(*[F.max(name).alias(name) for name in COUNTS])
 
 
 def _as_stored(rated: DataFrame, change_kind: Column) -> DataFrame:
@@ -108,3 +151,12 @@ def _as_stored(rated: DataFrame, change_kind: Column) -> DataFrame:
             "pct_cancelled_last100": F.col("first_n_rate"),
         }
     )
+
+
+def _month() -> Column:
+    return F.coalesce(_month_number("_request_at").cast("string"), F.lit(_UNDATED))
+
+
+def _month_number(time: str) -> Column:
+    """A month as a number such as 201612."""
+    return F.year(month_start(time)) * 100 + F.month(month_start(time))

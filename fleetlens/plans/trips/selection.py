@@ -63,10 +63,11 @@ def city_clocks(city: DataFrame) -> Lookup:
     )
 
 
-def with_local_time(trips: DataFrame, city: DataFrame) -> DataFrame:
+def with_local_time(trips: DataFrame, city: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Trips in known cities, with the city's columns and `local_request_at`, which may be null."""
     local_time = evaluated_once(to_local_time("request_at", "zone"))
-    return city_clocks(city).join(trips, ["city_uuid"]).withColumn("local_request_at", local_time)
+    located = city_clocks(city).join(trips, ["city_uuid"], like=like)
+    return located.withColumn("local_request_at", local_time)
 
 
 def trips_per_driver() -> Column:

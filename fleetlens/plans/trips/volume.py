@@ -20,7 +20,6 @@ from fleetlens.plans.trips.selection import (
     with_local_time,
     without_replays,
 )
-from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 
@@ -142,11 +141,8 @@ def city_month_trip_metrics(
     )
     counts = merge_totals([of_real_drivers(by_driver, driver).drop("driver_uuid")], city_month)
     metrics = counts.select("*", trips_per_driver(), F.expr("cancelled / trips AS pct_cancelled"))
-    table = OutputFolder(spark, output).table(
-        "city_month_metrics", metrics.schema, upsert_by("month_start"), ["month_start"]
-    )
-    table.commit(metrics)
-    return table.read()
+    table = OutputFolder(spark, output).partitioned("city_month_metrics", metrics.schema)
+    return table.write(metrics.hint("rebalance", "month_start"), F.col("month_start"))
 
 
 def local_hour_demand(spark: SparkSession, source: str) -> DataFrame:

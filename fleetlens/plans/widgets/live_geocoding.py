@@ -10,10 +10,9 @@ from fleetlens.plans.widgets.geocoding import named_areas
 from fleetlens.plans.widgets.readings import point_totals, trimmed
 from fleetlens.plans.widgets.totals import export_totals
 from fleetlens.sources.geocoding_service import ANSWER_SCHEMA, Geocoder, over_http
-from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.stored import KeyedTable
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable
 from fleetlens.sources.workspace import checkpoint, materialize
 
 _PLACE = ["lat", "lng"]
@@ -49,7 +48,7 @@ def geocode_and_total(
     usable, rejected = reject_bad_points(trimmed(points))
     results.publish("rejected_points", rejected)
     places = materialize(usable.groupBy(*_PLACE).agg(*point_totals()))
-    table = results.table("place_answers", _PLACE_ANSWERS, upsert_by(*_PLACE))
+    table = results.keyed("place_answers", _PLACE_ANSWERS, _PLACE)
     _ask_for_missing(places, table, geocoder, seconds_per_commit)
 
     answered = places.join(table.read().hint("merge"), _PLACE)
@@ -63,11 +62,11 @@ def geocode_and_total(
 
 
 def _ask_for_missing(
-    places: DataFrame, table: VersionedTable, geocoder: Geocoder, seconds_per_commit: float
+    places: DataFrame, table: KeyedTable, geocoder: Geocoder, seconds_per_commit: float
 ) -> None:
-    known = table.read().where("areas IS NOT NULL").hint("merge")
+    known = table.stored().where("areas IS NOT NULL").hint("merge")
     missing = places.join(known, _PLACE, "left_anti")
     parts = max(1, math.ceil(missing.count() / geocoder.calls_per_second / seconds_per_commit))
     for part in range(parts):
         share = missing.where(F.pmod(F.xxhash64(*_PLACE), F.lit(parts)) == part)
-        table.commit(geocoder.answer(share).select("*", named_areas()))
+        table.upsert(geocoder.answer(share).select("*", named_areas()))

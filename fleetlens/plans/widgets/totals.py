@@ -17,7 +17,6 @@ from fleetlens.plans.widgets.states import (
 )
 from fleetlens.session import side_by_side
 from fleetlens.sources.csv_files import csv_scan
-from fleetlens.sources.merge_rules import upsert_by
 from fleetlens.sources.sinks import OutputFolder, csv_sink
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint, materialize
@@ -118,12 +117,10 @@ def merge_state_totals(spark: SparkSession, source: str, output: str | None = No
     """
     quarter = F.trunc(F.col("observed_at").cast("date"), "quarter").alias("quarter")
     totals = _located_readings(spark, source).groupBy(quarter, "state").agg(*point_totals())
-    table = OutputFolder(spark, output).table(
-        "quarter_totals", totals.schema, upsert_by("quarter"), ["quarter"]
-    )
-    table.commit(totals)
-    stored = table.read().selectExpr("state", "1 AS batches", "points", "total_widgets")
-    return merge_totals([stored], ["state"])
+    table = OutputFolder(spark, output).partitioned("quarter_totals", totals.schema)
+    stored = table.write(totals, F.col("quarter"))
+    quarters = stored.selectExpr("state", "1 AS batches", "points", "total_widgets")
+    return merge_totals([quarters], ["state"])
 
 
 def approx_trimmed_state_totals(

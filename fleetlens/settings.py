@@ -17,6 +17,12 @@ class Setting:
 # Lookup tables above this size are joined by a salted shuffle instead of a broadcast.
 BROADCAST_BYTES = Setting("spark.fleetlens.broadcastBytes", 64 * 1024 * 1024)
 
+# The largest filter of such a table's keys that is broadcast in its place. At 0, none is built.
+KEY_FILTER_BYTES = Setting("spark.fleetlens.keyFilterBytes", 64 * 1024 * 1024)
+
+# An upload above this size is parsed by several tasks.
+LARGE_UPLOAD_BYTES = Setting("spark.fleetlens.largeUploadBytes", 4 * 1024 * 1024)
+
 # Keys with fewer rows than this are never split over several tasks.
 MIN_SLICE_ROWS = Setting("spark.fleetlens.minSliceRows", 25_000)
 
@@ -30,6 +36,9 @@ PAIR_SUM_BYTES = Setting("spark.fleetlens.pairSumBytes", 256 * 1024 * 1024)
 MAX_WEIGHTS = Setting("spark.fleetlens.maxWeights", 1_000_000)
 MAX_SOLVER_STEPS = Setting("spark.fleetlens.maxSolverSteps", 100_000)
 
+# The partitions of a new table that is upserted by key. A batch rewrites those that it touches.
+TABLE_BUCKETS = Setting("spark.fleetlens.tableBuckets", 16)
+
 # The most input files that a streaming job takes into one batch.
 FILES_PER_BATCH = Setting("spark.fleetlens.stream.filesPerBatch", 10_000)
 

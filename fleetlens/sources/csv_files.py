@@ -14,7 +14,8 @@ from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.numbers import looks_numeric, parse_integer
 from fleetlens.functions.text import csv_fields, csv_unquote
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.skew import for_all_cores
+from fleetlens.operators.skew import for_all_cores, is_small_scan, task_count
+from fleetlens.settings import LARGE_UPLOAD_BYTES
 from fleetlens.sources.tables import named_texts, table_scan
 from fleetlens.sources.workspace import materialize
 
@@ -156,8 +157,19 @@ def _records(chunks: DataFrame, schema: CsvSchema, *origin: str) -> DataFrame:
 def _chunks(uploads: DataFrame) -> DataFrame:
     """Uploads cut into chunks of `lines`, each with `lines_before` and its file's `header`.
 
-    Chunks let several tasks share a file that is large beside the others.
+    Parsing costs far more than reading. So the chunks of a large upload are dealt out to several
+    tasks, while the other uploads stay where they are read. A table that is too small to occupy
+    every core is dealt out whole.
     """
+    if is_small_scan(uploads):
+        return _with_names(for_all_cores(_cut(uploads)))
+    is_large = F.octet_length("body") > LARGE_UPLOAD_BYTES.of(uploads.sparkSession)
+    tasks = task_count(uploads.sparkSession)
+    dealt = _cut(uploads.where(is_large)).repartition(tasks, "upload_id", "lines_before")
+    return _with_names(_cut(uploads.where(~is_large.eqNullSafe(True))).union(dealt))
+
+
+def _cut(uploads: DataFrame) -> DataFrame:
     lines = F.split(F.regexp_replace("body", _BEFORE_HEADER, ""), "\n").alias("lines")
     starts = f"sequence(0, size(lines) - 1, {_CHUNK_LINES})"
     chunk = f"struct(start AS lines_before, slice(lines, start + 1, {_CHUNK_LINES}) AS lines)"
@@ -167,8 +179,7 @@ def _chunks(uploads: DataFrame) -> DataFrame:
         "lines[0] AS header",
         f"transform({starts}, start -> {chunk}) AS chunks",
     )
-    chunks = chunks.selectExpr("* EXCEPT (chunks)", "inline_outer(chunks)")
-    return _with_names(for_all_cores(chunks))
+    return chunks.selectExpr("* EXCEPT (chunks)", "inline_outer(chunks)")
 
 
 def _with_names(rows: DataFrame) -> DataFrame:

@@ -21,10 +21,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root. The catalog would take it from the warehouse."""
     store, location = file_system(spark, path)
-    return store.getContentSummary(location).getLength()
+    return store.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the files and folders that match a glob pattern."""
+    store, location = file_system(spark, pattern)
+    return sorted(found.getPath().toString() for found in store.globStatus(location) or ())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    store, location = file_system(spark, path)
+    store.mkdirs(location)
+
+
+def move_to_new(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished folder to a path where there is nothing yet."""
+    store, location = file_system(spark, path)
+    if store.exists(location) or not store.rename(file_system(spark, draft)[1], location):
+        raise FileExistsError(f"{draft} could not be moved to {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

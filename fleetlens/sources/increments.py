@@ -1,42 +1,68 @@
-"""Reading only what has been added to an input table since a stored table last took it in."""
+"""Reading only the files that a table has gained or changed since it was last taken in."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.merge_rules import upsert_by
-from fleetlens.sources.tables import CATALOG_PREFIX, table_scan
-from fleetlens.sources.versioned import VersionedTable
-from fleetlens.sources.workspace import checkpoint
+from fleetlens.sources.tables import CATALOG_PREFIX, catalog_name, table_scan
+from fleetlens.sources.workspace import checkpoint_with
 
-_FILE = ("file_path", "file_size", "file_modification_time")
+FILES = "file_path string, file_size bigint, modified_at bigint"
 
+_MODIFIED_AT = "unix_micros(_metadata.file_modification_time)"
 
-@contextmanager
-def unapplied_rows(
-    source: str, name: str, target: VersionedTable, context: str
-) -> Iterator[DataFrame]:
-    """The rows of the input files that `target` has not taken in as they are now.
+# More new files than this are picked by their age instead of their names.
+_MOST_NAMED_FILES = 10_000
 
-    If the block succeeds, the files are recorded as applied, below the target's own path. After a
-    stop they come again, so applying rows twice must be harmless. `context` stands for whatever
-    else decides which rows count, and all files come again when it changes. A catalog table need
-    not consist of files, so all its rows come each time.
+
+class Increment(NamedTuple):
+    """The `rows` to apply, and the listing of `files` to store with the result."""
+
+    rows: DataFrame
+    files: DataFrame
+    has_new_files: bool
+
+
+def increment(spark: SparkSession, source: str, name: str, applied: DataFrame) -> Increment:
+    """All rows of a table that are not in the `applied` files, and maybe some that are.
+
+    Other files are not opened, be the table a folder or in the catalog. A catalog table that does
+    not consist of files, such as a view, comes whole each time.
     """
-    spark = target.spark
     if source.startswith(CATALOG_PREFIX):
-        yield table_scan(spark, source, name)
-        return
-    listing = spark.read.format("binaryFile").load(f"{source}/{name}.parquet")
-    files = listing.select("_metadata.*").select(*_FILE, F.lit(context).alias("context"))
-    applied = VersionedTable(spark, f"{target.path}/inputs", files.schema, upsert_by("file_path"))
-    rows = table_scan(spark, source, name)
-    if applied.version() >= 0:
-        files = checkpoint(files.subtract(applied.read()))
-        paths = [file.file_path for file in files.collect()]
-        rows = rows.where(F.col("_metadata.file_path").isin(paths))
-    yield rows
-    if not files.isEmpty():
-        applied.commit(files)
+        spark.catalog.refreshTable(catalog_name(source, name))
+        rows = table_scan(spark, source, name)
+        if not (paths := _file_patterns(rows)):
+            return Increment(rows, applied, False)
+        files = _listing(spark, paths)
+    else:
+        # The listing comes first, so it holds no file that the scan has missed.
+        files = _listing(spark, [f"{source}/{name}.parquet"])
+        rows = table_scan(spark, source, name)
+    new, found = checkpoint_with(
+        files.subtract(applied), count=F.count("*"), oldest=F.min("modified_at")
+    )
+    if found["count"] <= _MOST_NAMED_FILES:
+        is_new = F.col("_metadata.file_path").isin([file.file_path for file in new.collect()])
+    else:
+        is_new = F.expr(_MODIFIED_AT) >= found["oldest"]
+    return Increment(rows.where(is_new), files, found["count"] > 0)
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    listed = spark.read.format("binaryFile").load(paths)
+    modified_at = f"{_MODIFIED_AT} AS modified_at"
+    return listed.selectExpr("_metadata.file_path", "_metadata.file_size", modified_at)
+
+
+def _file_patterns(table: DataFrame) -> list[str]:
+    """The table's files as a reader takes them, if each of its rows can be traced to one."""
+    try:
+        table.selectExpr(_MODIFIED_AT)
+    except AnalysisException:
+        return []
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in table.inputFiles()]

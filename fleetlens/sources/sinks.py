@@ -1,53 +1,142 @@
-"""Where jobs put their results."""
+"""Where jobs put their results: plain Parquet in an output folder, named in the catalog."""
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.files import copy_part
-from fleetlens.sources.merge_rules import APPEND, MergeRule
-from fleetlens.sources.versioned import VersionedTable
+from fleetlens.sources import files
+from fleetlens.sources.catalog import TableName, quoted
+from fleetlens.sources.stored import (
+    COLUMNS_FOLDER,
+    KeyedTable,
+    PartitionedTable,
+    WholeTable,
+    finished_folders,
+    partition_folders,
+    partitions_pattern,
+    shown,
+)
 from fleetlens.sources.workspace import fresh_folder, scratch_folder
 
+_TRIAL_FOLDER = re.compile(r"/fleetlens/trial-[0-9a-f]{32}$")
+
 
 class OutputFolder:
-    """A job's results, each under its own name. Without a path, a new shared folder is used."""
+    """A job's results, each under its own name both in the folder and in `database`.
+
+    The database is the session's current one by default. Without a path the run is a trial: its
+    tables lie in the shared folder, and hold their names only until another run wants them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, database: str | None = None
+    ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/") if path else fresh_folder(spark, "output")
+        self.path = files.qualified(spark, path or fresh_folder(spark, "trial"))
+        self.database = database or quoted(spark.catalog.currentDatabase())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def table(
-        self,
-        name: str,
-        schema: StructType | str,
-        merge: MergeRule = APPEND,
-        partition_by: Sequence[str] = (),
-        **view: Sequence[str] | str,
-    ) -> VersionedTable:
-        """A table that is kept up to date batch by batch. `view` is what readers get of it."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return VersionedTable(self.spark, self.child(name), schema, merge, partition_by, **view)
+    def name_of(self, name: str) -> TableName:
+        is_trial = _TRIAL_FOLDER.search(self.path) is not None
+        return TableName(self.spark, f"{self.database}.{quoted(name)}", is_trial)
+
+    def whole(self, name: str, schema: StructType | str) -> WholeTable:
+        return WholeTable(*self._placed(name, schema))
+
+    def partitioned(self, name: str, schema: StructType | str) -> PartitionedTable:
+        return PartitionedTable(*self._placed(name, schema))
+
+    def keyed(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(*self._placed(name, schema), key)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as a table, in place of any earlier result, and return the stored rows."""
-        table = self.table(name, rows.schema)
-        table.replace(rows)
-        return table.stored()
+        """Store `rows` as a table, in place of any earlier result, and read it by name."""
+        return self.whole(name, rows.schema).write(rows)
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
-        """`publish`, but raise rather than replace a table."""
-        if self.table(name, rows.schema).version() >= 0:
-            raise FileExistsError(f"The table {self.child(name)} already exists")
-        return self.publish(name, rows)
+        """Store `rows` as a new table that is never replaced, right in `<path>/<name>`."""
+        return create_table_as(rows, self.name_of(name), self.child(name))
+
+    def require_new(self, name: str) -> None:
+        """Raise now what `create` would raise later."""
+        _require_new(self.name_of(name), self.child(name))
 
     def published(self, name: str) -> DataFrame:
-        """The current rows of any table that a job has stored here, in this session or another."""
-        return VersionedTable.open(self.spark, self.child(name)).read()
+        """The current rows of any table that a job has stored here. This needs no catalog."""
+        if not (location := self.location(name)):
+            raise FileNotFoundError(f"There is no table at {self.child(name)}")
+        rows = self.spark.read.parquet(location)
+        return rows.select(*map(quoted, shown(rows.schema).names))
+
+    def location(self, name: str) -> str | None:
+        """The path by which a plain Parquet read finds a table's current rows, if there is one."""
+        path = self.child(name)
+        if files.matching(self.spark, f"{path}/{{_SUCCESS,_spark_metadata}}"):
+            return path
+        if not (finished := finished_folders(self.spark, path)):
+            return None
+        if self._is_partitioned(name):
+            return partitions_pattern(self.spark, path)
+        return f"{path}/{finished[-1]}"
+
+    def register(self) -> list[str]:
+        """Name all the folder's tables in a catalog that does not know them, and list them."""
+        names = [name for name in self._children(self.path) if self.location(name)]
+        for name in names:
+            schema = self.published(name).schema
+            if self._is_partitioned(name):
+                self.partitioned(name, schema).read()
+            else:
+                self.name_of(name).point_at(self.location(name), schema)
+        return names
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders that a table has outgrown, for a retention policy to remove."""
+        path = self.child(name)
+        newest = max(finished_folders(self.spark, path), default="")
+        current = set(partition_folders(self.spark, path).values())
+        in_use, outgrown = {partition.split("/")[0] for partition in current}, []
+        for folder in self._children(path, "[0-9]*"):
+            if folder in in_use:
+                parts = self._children(f"{path}/{folder}", "*=*")
+                outgrown += sorted({f"{folder}/{part}" for part in parts} - current)
+            elif folder < newest:
+                outgrown.append(folder)
+        return [f"{path}/{folder}" for folder in outgrown]
+
+    def _placed(self, name: str, schema: StructType | str) -> tuple[TableName, str, StructType]:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self.name_of(name), self.child(name), schema
+
+    def _is_partitioned(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.child(name)}/{COLUMNS_FOLDER}")
+
+    def _children(self, path: str, pattern: str = "[!._]*") -> list[str]:
+        return [found.split("/")[-1] for found in files.matching(self.spark, f"{path}/{pattern}")]
+
+
+def create_table_as(rows: DataFrame, name: TableName | str, folder: str | None = None) -> DataFrame:
+    """Store `rows` as a new catalog table and read it. Raises if the name or the folder is taken.
+
+    With a `folder` the table is external. It is written beside that place and then moved there, so
+    a stop leaves nothing in the way of another try. Without one, the catalog manages the files.
+    """
+    spark = rows.sparkSession
+    table = TableName(spark, name) if isinstance(name, str) else name
+    if folder is None:
+        rows.write.mode("errorifexists").saveAsTable(table.name, format="parquet")
+        return spark.table(table.name)
+    folder = files.qualified(spark, folder)
+    _require_new(table, folder)
+    draft = f"{folder.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    files.move_to_new(spark, draft, folder)
+    return table.point_at(folder, rows.schema)
 
 
 def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -60,10 +149,10 @@ def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    copy_part(report.sparkSession, staging, path)
+    files.copy_part(report.sparkSession, staging, path)
 
 
-def create_table_as(rows: DataFrame, name: str) -> DataFrame:
-    """Store `rows` as a new catalog table and return it. Raises if the name is taken."""
-    rows.write.mode("errorifexists").saveAsTable(name, format="parquet")
-    return rows.sparkSession.table(name)
+def _require_new(name: TableName, folder: str) -> None:
+    if files.exists(name.spark, folder):
+        raise FileExistsError(f"The table {folder} already exists")
+    name.require_free()

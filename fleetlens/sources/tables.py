@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetlens.settings import FILES_PER_BATCH
 
@@ -43,17 +44,25 @@ def table_scan(spark: SparkSession, source: str, name: str) -> DataFrame:
     `catalog:<database>`. Plain `catalog:` stands for the current database and temporary views.
     """
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(_qualified(source, name))
+        return spark.table(catalog_name(source, name))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
 def table_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Like `table_scan`, as a stream that picks up files as they are added to the table."""
-    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
+    reader = stream_reader(spark).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
+    return open_stream(reader, source, name)
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader whose batches hold all the files that have been added, however many or old."""
     # By default, a file that arrives with a modification time over a week old is skipped.
-    reader = reader.option("maxFileAge", "36500d")
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def open_stream(reader: DataStreamReader, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
-        return reader.table(_qualified(source, name))
+        return reader.table(catalog_name(source, name))
     # The file source takes a single file only through a glob pattern.
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
@@ -70,6 +79,6 @@ def named_texts(scan: DataFrame) -> DataFrame:
     return scan.select(name, F.col("_metadata.file_block_start").alias("split"), "value")
 
 
-def _qualified(source: str, name: str) -> str:
+def catalog_name(source: str, name: str) -> str:
     database = source.removeprefix(CATALOG_PREFIX)
     return f"{database}.{name}" if database else name

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from fleetlens.sources.files import file_system
 
 _SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -37,9 +42,23 @@ def scratch_folder(spark: SparkSession) -> str:
     files, location = file_system(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    _SHORT_LIVED.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this block makes when it ends, as each batch of a stream."""
+    token = _SHORT_LIVED.set(made := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for files, location in (file_system(spark, path) for path in made):
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute an aggregate once and cut its lineage."""
     shared_folder(df.sparkSession)

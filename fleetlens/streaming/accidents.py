@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans.accidents.cleaning import check_reports, dropped_reports, kept_reports
 from fleetlens.plans.accidents.rates import RATE_OF_TOTALS, exposure_totals
-from fleetlens.sources.merge_rules import add_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_stream
-from fleetlens.streaming.runner import run_stream
+from fleetlens.streaming.runner import add_totals, run_stream
 
 SEGMENT_MONTHS = "segment_months"
 
 _SEGMENT_MONTH = ["month_ending", "segment"]
-_TOTALS = "month_ending date, segment string, reports bigint, accidents bigint, miles double"
+_TOTALS = (
+    "month_ending date, segment string, reports bigint, accidents bigint, miles double, "
+    "accident_rate double"
+)
 
 
 def stream_accident_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -23,14 +25,12 @@ def stream_accident_rates(spark: SparkSession, source: str, output: str | None =
     """
     checked = check_reports(table_stream(spark, source, "accident_reports"))
     results = OutputFolder(spark, output)
-    quarantine = results.table("quarantined_reports", dropped_reports(checked).schema)
-    shown = ["*", f"{RATE_OF_TOTALS} AS accident_rate"]
-    totals = results.table(SEGMENT_MONTHS, _TOTALS, add_by(*_SEGMENT_MONTH), columns=shown)
+    totals = results.whole(SEGMENT_MONTHS, _TOTALS)
 
-    def add(batch: DataFrame, number: int) -> None:
-        quarantine.commit(dropped_reports(batch), number)
-        by_month = kept_reports(batch).groupBy(*_SEGMENT_MONTH)
-        totals.commit(by_month.agg(F.count("*").alias("reports"), *exposure_totals()), number)
+    def add(clean: DataFrame, number: int) -> None:
+        sums = clean.groupBy(*_SEGMENT_MONTH).agg(F.count("*").alias("reports"), *exposure_totals())
+        add_totals(totals, sums, _SEGMENT_MONTH, number, f"{RATE_OF_TOTALS} AS accident_rate")
 
-    run_stream(checked, results, SEGMENT_MONTHS, add)
+    dropped = dropped_reports(checked)
+    run_stream(kept_reports(checked), results, SEGMENT_MONTHS, add, quarantined_reports=dropped)
     return totals.read()

@@ -1,20 +1,26 @@
-"""Running a stream into versioned tables, exactly once.
+"""Running streams into tables, exactly once.
 
-Spark repeats a batch after a stop under the same number, and a table ignores a version it already
+Rows that are only appended go through Spark's file sink. Other tables are written batch by batch:
+Spark repeats a batch after a stop under the same number, and a table ignores a number it already
 has. Results must be final however late rows arrive, so there are no watermarks. What has to be
 remembered per row lives in RocksDB, backed by the checkpoint folder, unless the session names
 another state store.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlens.operators.aggregates import merge_totals
 from fleetlens.session import is_local
 from fleetlens.settings import STREAM_INTERVAL
+from fleetlens.sources import files
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.stored import WholeTable
+from fleetlens.sources.workspace import short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -29,19 +35,23 @@ _STATE_ON_DISK = {
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def run_stream(stream: DataFrame, results: OutputFolder, name: str, handle: BatchHandler) -> None:
+def run_stream(
+    stream: DataFrame, results: OutputFolder, name: str, handle: BatchHandler, **appended: DataFrame
+) -> None:
     """Pass each batch and its number to `handle`, resuming where the stream `name` left off.
 
-    Returns once the available input is used up, unless an interval between batches is set.
+    The `appended` streams run beside it, each into the table of its name. Returns once the
+    available input is used up, unless an interval between batches is set.
     """
-    interval = STREAM_INTERVAL.of(stream.sparkSession)
-    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    query = writer.start(checkpointLocation=results.child(f"checkpoints/{name}"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(results.spark):
+            handle(batch, number)
+
+    sinks = {table: _file_sink(rows, results, table) for table, rows in appended.items()}
+    _run(results, {name: stream.writeStream.foreachBatch(handle_and_tidy), **sinks})
+    for table, rows in appended.items():
+        _appended_rows(rows, results, table)
 
 
 def run_stateful_stream(
@@ -58,15 +68,25 @@ def run_stateful_stream(
         finally:
             batch.unpersist()
 
-    spark = stream.sparkSession
-    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
-    if is_local(spark):
-        # Every partition opens a store, and Spark's default of 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with _defaults(results.spark, _state_settings(results.spark)):
         run_stream(stream, results, name, advance_then_handle)
 
 
+def append_stream(stream: DataFrame, results: OutputFolder, name: str) -> DataFrame:
+    """Append a stream, which may drop duplicates, to the table `name`, and read that table."""
+    with _defaults(results.spark, _state_settings(results.spark)):
+        _run(results, {name: _file_sink(stream, results, name)})
+    return _appended_rows(stream, results, name)
+
+
+def add_totals(
+    table: WholeTable, totals: DataFrame, by: Sequence[str], number: int, *derived: str
+) -> None:
+    """Write a small table anew, with a batch's sums added and the `derived` SQL columns redone."""
+    summed = merge_totals([table.stored().select(*totals.columns), totals], by)
+    table.write(summed.selectExpr("*", *derived), number)
+
+
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Let through only the first row of each key, however much later its copies come.
 
@@ -83,6 +103,39 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
+def _run(results: OutputFolder, writers: Mapping[str, DataStreamWriter]) -> None:
+    interval = STREAM_INTERVAL.of(results.spark)
+    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
+    with ExitStack() as stopping:
+        running = []
+        for name, writer in writers.items():
+            folder = results.child(f"checkpoints/{name}")
+            running.append(writer.trigger(**trigger).start(checkpointLocation=folder))
+            stopping.callback(running[-1].stop)
+        # Waiting in turns lets the failure of any one stream stop them all.
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _file_sink(stream: DataFrame, results: OutputFolder, name: str) -> DataStreamWriter:
+    """The table is named at once, so that it can be queried while the stream runs."""
+    files.make_folder(results.spark, results.child(name))
+    _appended_rows(stream, results, name)
+    return stream.writeStream.format("parquet").option("path", results.child(name))
+
+
+def _appended_rows(stream: DataFrame, results: OutputFolder, name: str) -> DataFrame:
+    return results.name_of(name).point_at(results.child(name), stream.schema)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition opens a store, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session leaves open."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import month_start
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.ranking import first_n_per_key
 from fleetlens.plans.trips.selection import (
@@ -16,45 +15,43 @@ from fleetlens.plans.trips.selection import (
     real_trips,
     with_local_time,
 )
-from fleetlens.sources.merge_rules import add_by, upsert_by
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan, table_stream
-from fleetlens.sources.workspace import checkpoint
-from fleetlens.streaming.runner import first_arrivals, run_stateful_stream
+from fleetlens.streaming.runner import (
+    add_totals,
+    append_stream,
+    first_arrivals,
+    run_stateful_stream,
+)
 
+_COMPLETED_DAY = ["completed_on", "city_uuid"]
 _COMPLETED = "completed_on date, city_uuid string, completed_trips bigint"
 
 _CITY_DAY = ["city_uuid", "local_date"]
-_CITY_DAYS = "city_uuid string, local_date date, trips bigint, drivers bigint"
-_ACTIVE_DRIVERS = "city_uuid string, local_date date, driver_uuid string, batch bigint, month date"
+_CITY_DAYS = (
+    "city_uuid string, local_date date, trips bigint, drivers bigint, "
+    "average_trip_per_driver double"
+)
 
 _DRIVER_RECORDS = (
-    "driver_uuid string, trips bigint, cancellations bigint, "
-    "latest array<struct<request_at: timestamp_ntz, uuid: string, cancelled: boolean>>"
+    "driver_uuid string, trips bigint, last_request_at timestamp_ntz, pct_cancelled double, "
+    "pct_latest100 double, _cancellations bigint, "
+    "_latest array<struct<request_at: timestamp_ntz, uuid: string, cancelled: boolean>>"
 )
-_DRIVER_SHARES = [
-    "driver_uuid",
-    "trips",
-    "latest[0].request_at AS last_request_at",
-    "cancellations / trips AS pct_cancelled",
-    "size(array_remove(latest.cancelled, false)) / size(latest) AS pct_latest100",
-]
 
 
 def stream_trip_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Land each trip in the table `trips` exactly once, marking those of test drivers."""
-    trips = table_stream(spark, source, "trips").withColumnRenamed("uuid", "trip_uuid")
-    results = OutputFolder(spark, output)
-    landed = results.table("trips", f"{trips.schema.toDDL()}, is_test_trip boolean")
-
-    def land(batch: DataFrame, number: int) -> None:
-        accounts = flagged_accounts(table_scan(spark, source, "driver"))
-        flagged = Lookup.stored(accounts.withColumn("is_test_trip", F.lit(True)))
-        marked = flagged.join(batch, ["driver_uuid"], "left").fillna({"is_test_trip": False})
-        landed.commit(marked, number)
+    """Land each trip in `landed_trips` exactly once, marking those of test drivers.
 
-    run_stateful_stream(first_arrivals(trips, "trip_uuid"), results, "trips", land)
-    return landed.read()
+    The test accounts are those at the start of the run.
+    """
+    trips = table_stream(spark, source, "trips").withColumnRenamed("uuid", "trip_uuid")
+    accounts = flagged_accounts(table_scan(spark, source, "driver"))
+    flagged = Lookup.stored(accounts.withColumn("is_test_trip", F.lit(True)))
+    stored = table_scan(spark, source, "trips")
+    marked = flagged.join(first_arrivals(trips, "trip_uuid"), ["driver_uuid"], "left", like=stored)
+    landed = marked.select(*trips.columns, F.isnotnull("is_test_trip").alias("is_test_trip"))
+    return append_stream(landed, OutputFolder(spark, output), "landed_trips")
 
 
 def stream_completed_trips(
@@ -62,12 +59,12 @@ def stream_completed_trips(
 ) -> DataFrame:
     """Keep the number of completed real trips per city and UTC day in `completed_trips`."""
     results = OutputFolder(spark, output)
-    counts = results.table("completed_trips", _COMPLETED, add_by("completed_on", "city_uuid"))
+    counts = results.whole("completed_trips", _COMPLETED)
 
     def count(batch: DataFrame, number: int) -> None:
         real = real_trips(batch, table_scan(spark, source, "driver"))
-        by_day = real.groupBy("completed_on", "city_uuid")
-        counts.commit(by_day.agg(F.count("*").alias("completed_trips")), number)
+        by_day = real.groupBy(*_COMPLETED_DAY).agg(F.count("*").alias("completed_trips"))
+        add_totals(counts, by_day, _COMPLETED_DAY, number)
 
     completed = (
         table_stream(spark, source, "trips")
@@ -83,35 +80,27 @@ def stream_city_trips_per_driver(
 ) -> DataFrame:
     """Keep trips and exact distinct drivers per city and local day in `city_days`.
 
-    `active_drivers` remembers who has been counted for a day. A batch opens only the months that it
-    has trips in, reads only its own days there, and takes from them only its own drivers.
+    Each row stands for two things to be counted, its trip and its driver's day in that city. The
+    stream lets each through once, so a batch only adds up what reaches it. The cities are those at
+    the start of the run.
     """
     results = OutputFolder(spark, output)
-    shown = ["*", TRIPS_PER_DRIVER]
-    days = results.table("city_days", _CITY_DAYS, add_by(*_CITY_DAY), columns=shown)
-    active = results.table("active_drivers", _ACTIVE_DRIVERS, partition_by=["month"])
-    driver_day = [*_CITY_DAY, "driver_uuid"]
+    days = results.whole("city_days", _CITY_DAYS)
 
     def count(batch: DataFrame, number: int) -> None:
-        located = with_local_time(batch, table_scan(spark, source, "city"))
-        dated = located.withColumn("local_date", F.col("local_request_at").cast("date"))
-        seen = Lookup.computed(dated.where("local_date IS NOT NULL").groupBy(*driver_day).count())
-        dates = [date for (date,) in seen.rows.select("local_date").distinct().collect()]
-        months = list({date.replace(day=1) for date in dates})
-        is_near = F.col("month").isin(months) & F.col("local_date").isin(dates)
-        earlier = active.stored().where(is_near & (F.col("batch") < number))
-        known = seen.join_balanced(earlier, driver_day, "left_semi")
-        compared = checkpoint(seen.rows.join(known.hint("merge"), driver_day, "left"))
-        is_new = F.expr("driver_uuid IS NOT NULL AND batch IS NULL")
-        stamps = {"batch": F.lit(number).cast("bigint"), "month": month_start("local_date")}
-        newcomers = compared.where(is_new).withColumns(stamps).hint("rebalance", "local_date")
-        active.commit(newcomers.sortWithinPartitions("month", "local_date"), number)
-        added = [F.sum("count").alias("trips"), F.count_if(is_new).alias("drivers")]
-        days.commit(compared.groupBy(*_CITY_DAY).agg(*added), number)
-
-    trips = table_stream(spark, source, "trips")
-    requests = trips.select("uuid", "driver_uuid", "city_uuid", "request_at")
-    run_stateful_stream(first_arrivals(requests, "uuid"), results, "city_days", count)
+        is_trip = F.col("is_trip")
+        added = F.count_if(is_trip).alias("trips"), F.count_if(~is_trip).alias("drivers")
+        add_totals(days, batch.groupBy(*_CITY_DAY).agg(*added), _CITY_DAY, number, TRIPS_PER_DRIVER)
+
+    city, stored = (table_scan(spark, source, name) for name in ("city", "trips"))
+    counted = (
+        with_local_time(table_stream(spark, source, "trips"), city, like=stored)
+        .withColumn("local_date", F.col("local_request_at").cast("date"))
+        .selectExpr(*_CITY_DAY, "stack(2, true, uuid, false, driver_uuid) AS (is_trip, id)")
+        .dropna()
+    )
+    firsts = first_arrivals(counted, *counted.columns)
+    run_stateful_stream(firsts, results, "city_days", count)
     return days.read()
 
 
@@ -121,18 +110,14 @@ def stream_driver_cancellation(
     """Keep each real driver's overall and recent cancelled share in `driver_records`.
 
     A record holds two counts and the latest 100 trips by request time, which is all it takes to
-    place a late trip. A batch takes and rewrites only the records of its own drivers.
+    place a late trip. A batch rewrites only the partitions of its own drivers.
     """
     results = OutputFolder(spark, output)
-    records = results.table(
-        "driver_records", _DRIVER_RECORDS, upsert_by("driver_uuid"), columns=_DRIVER_SHARES
-    )
+    records = results.keyed("driver_records", _DRIVER_RECORDS, ["driver_uuid"])
 
     def update(batch: DataFrame, number: int) -> None:
         new = _driver_records(real_trips(batch, table_scan(spark, source, "driver")))
-        drivers = Lookup.computed(batch.select("driver_uuid").distinct())
-        old = records.stored(lambda rows: drivers.join_balanced(rows, ["driver_uuid"], "left_semi"))
-        records.commit(_combined_records(new, old), number)
+        records.upsert(_combined_records(new, records.matching(batch)), number)
 
     timed = (
         table_stream(spark, source, "trips")
@@ -156,11 +141,16 @@ def _driver_records(trips: DataFrame) -> DataFrame:
 
 
 def _combined_records(new: DataFrame, stored: DataFrame) -> DataFrame:
-    both = "concat(new.latest, coalesce(old.latest, array()))"
+    both = "concat(new.latest, coalesce(old._latest, array()))"
     paired = new.alias("new").join(stored.alias("old").hint("merge"), "driver_uuid", "left")
     return paired.selectExpr(
         "driver_uuid",
         "new.trips + coalesce(old.trips, 0) AS trips",
-        "new.cancellations + coalesce(old.cancellations, 0) AS cancellations",
-        f"slice(sort_array({both}, false), 1, {RECORD_LENGTH}) AS latest",
+        "new.cancellations + coalesce(old._cancellations, 0) AS _cancellations",
+        f"slice(sort_array({both}, false), 1, {RECORD_LENGTH}) AS _latest",
+    ).selectExpr(
+        "*",
+        "_latest[0].request_at AS last_request_at",
+        "_cancellations / trips AS pct_cancelled",
+        "size(array_remove(_latest.cancelled, false)) / size(_latest) AS pct_latest100",
     )

@@ -1,26 +1,33 @@
 """Widget tables and totals that follow the streams of files, points and geocoder answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.times import month_start
 from fleetlens.operators.filters import reject_bad_points
+from fleetlens.operators.joins import Lookup
 from fleetlens.operators.quantiles import within_cuts
 from fleetlens.plans.deliveries import WIDGET_CSV, WIDGET_FEED, malformed_lines
 from fleetlens.plans.widgets.geocoding import parse_responses, totals_by_area
 from fleetlens.plans.widgets.readings import point_totals
 from fleetlens.plans.widgets.states import state_index
 from fleetlens.sources.csv_files import upload_records
-from fleetlens.sources.merge_rules import add_by, highest_by
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.stored import PartitionedTable, partitions_of
 from fleetlens.sources.tables import table_stream
-from fleetlens.sources.workspace import materialize
-from fleetlens.streaming.runner import first_arrivals, run_stateful_stream, run_stream
+from fleetlens.streaming.runner import add_totals, first_arrivals, run_stateful_stream, run_stream
 
 # A stream has no final quantile, so it is trimmed at the upper cut of an earlier full analysis.
 FIXED_CUT = 9288.83183
 
-_POINTS = "file_name string, line_no int, upload_id bigint, lat double, lng double, widgets double"
-_LINES = "upload_id bigint, file_name string, line_no int, line string"
+_POINTS = (
+    "file_name string, line_no int, upload_id bigint, lat double, lng double, widgets double, "
+    "_partition string"
+)
+_LOADED_FILES = "file_name string, upload_id bigint, _partition string"
+_FILES_PER_PARTITION = 1_000
+
+_STATE_MONTH = ["state", "month_start"]
 _STATE_MONTHS = "state string, month_start date, points bigint, total_widgets double"
 _GEOCODED = "state string, results bigint, total_widgets double"
 
@@ -30,24 +37,19 @@ def stream_widget_csv_ingest(
 ) -> DataFrame:
     """Load widget files into `uploaded_points` as they arrive; a resent file replaces its rows.
 
-    The highest upload of a file wins, whenever it comes. Each also stores a row for its header
-    line, so that a file without records can replace one too. The malformed lines of every upload,
-    replaced or not, go to `quarantined_lines`, so it does not matter how the batches fall.
+    The highest upload of a file wins, whenever it comes and even if it has no records. The
+    malformed lines of every upload, replaced or not, go to `quarantined_lines`, so it does not
+    matter how the batches fall.
     """
     results = OutputFolder(spark, output)
-    latest = highest_by("file_name", edition="upload_id")
-    points = results.table("uploaded_points", _POINTS, latest, condition="line_no > 1")
-    quarantine = results.table("quarantined_lines", _LINES)
+    points = results.partitioned("uploaded_points", _POINTS)
+    uploads = table_stream(spark, source, "csv_uploads").where(F.col("feed") == WIDGET_FEED)
+    malformed = malformed_lines(upload_records(uploads, WIDGET_CSV))
 
     def load(batch: DataFrame, number: int) -> None:
-        uploads = batch.where(batch["feed"] == WIDGET_FEED)
-        records = materialize(upload_records(uploads, WIDGET_CSV))
-        quarantine.commit(malformed_lines(records), number)
-        headers = uploads.selectExpr("file_name", "1 AS line_no", "upload_id")
-        well_formed = records.where("NOT malformed")
-        points.commit(well_formed.unionByName(headers, allowMissingColumns=True), number)
-
-    run_stream(table_stream(spark, source, "csv_uploads"), results, "uploaded_points", load)
+        _load_uploads(points, batch, number)
+
+    run_stream(uploads, results, "uploaded_points", load, quarantined_lines=malformed)
     return points.read()
 
 
@@ -58,20 +60,18 @@ def stream_state_totals(
 
     Points with unusable coordinates go to `quarantined_points`.
     """
-    points = table_stream(spark, source, "widget_points")
+    usable, rejected = reject_bad_points(table_stream(spark, source, "widget_points"))
     states = state_index(spark, source)
     results = OutputFolder(spark, output)
-    quarantine = results.table("quarantined_points", reject_bad_points(points)[1].schema)
-    totals = results.table("state_months", _STATE_MONTHS, add_by("state", "month_start"))
+    totals = results.whole("state_months", _STATE_MONTHS)
 
     def add(batch: DataFrame, number: int) -> None:
-        usable, rejected = reject_bad_points(batch)
-        quarantine.commit(rejected, number)
-        located = states.join(usable.where(within_cuts("widgets", high=cut)))
-        by_month = located.groupBy("state", month_start("observed_at").alias("month_start"))
-        totals.commit(by_month.agg(*point_totals()), number)
+        located = states.join(batch).withColumn("month_start", month_start("observed_at"))
+        by_month = located.groupBy(*_STATE_MONTH).agg(*point_totals())
+        add_totals(totals, by_month, _STATE_MONTH, number)
 
-    run_stream(points, results, "state_months", add)
+    kept = usable.where(within_cuts("widgets", high=cut))
+    run_stream(kept, results, "state_months", add, quarantined_points=rejected)
     return totals.read()
 
 
@@ -84,10 +84,10 @@ def stream_geocoded_totals(
     totals are kept in `geocoded_totals`.
     """
     results = OutputFolder(spark, output)
-    totals = results.table("geocoded_totals", _GEOCODED, add_by("state"))
+    totals = results.whole("geocoded_totals", _GEOCODED)
 
     def add(batch: DataFrame, number: int) -> None:
-        totals.commit(totals_by_area(batch), number)
+        add_totals(totals, totals_by_area(batch), ["state"], number)
 
     points = table_stream(spark, source, "widget_points").where(within_cuts("widgets", high=cut))
     parsed = parse_responses(table_stream(spark, source, "geocode_responses"))
@@ -96,3 +96,26 @@ def stream_geocoded_totals(
     pairs = points.select("point_id", "widgets").join(answers, "point_id")
     run_stateful_stream(pairs, results, "geocoded_totals", add)
     return totals.read()
+
+
+def _load_uploads(points: PartitionedTable, uploads: DataFrame, number: int) -> None:
+    """Put a batch's files into new partitions, and rewrite only those that held a resent one."""
+    loaded = points.state("files", _LOADED_FILES)
+    sent = Lookup.computed(uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id")))
+    earlier = sent.join_balanced(loaded, ["file_name"], "left_semi")
+    earlier = earlier.toDF("file_name", "earlier_id", "earlier_partition").hint("merge")
+    place = F.pmod(F.xxhash64("file_name"), F.lit(sent.rows.count() // _FILES_PER_PARTITION + 1))
+    partition = F.concat_ws("-", F.lit(number), place)
+    winners = Lookup.computed(
+        sent.rows.join(earlier, "file_name", "left")
+        .where("earlier_id IS NULL OR earlier_id < upload_id")
+        .withColumn("_partition", partition)
+    )
+    touched = partitions_of(winners.rows, F.col("earlier_partition"))
+    files = winners.view(lambda rows: rows.select(*loaded.columns))
+    records = upload_records(files.join_balanced(uploads, ["file_name", "upload_id"]), WIDGET_CSV)
+    new = records.where("NOT malformed").withColumn("_partition", partition)
+    others = files.join(points.stored(touched), ["file_name"], "left_anti")
+    rows = others.unionByName(new.select(*others.columns))
+    loaded = files.join_balanced(loaded, ["file_name"], "left_anti").union(files.rows)
+    points.write(rows, F.col("_partition"), touched, number, files=loaded)
