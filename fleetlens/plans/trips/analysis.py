@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.plans.trips.cancellations import CANCELLATION_RATE, cancellation_rate_table
 from fleetlens.plans.trips.volume import (

@@ -23,7 +23,7 @@ _NAMING = threading.RLock()
 class TableName:
     """A name in the catalog, with or without its database.
 
-    A trial is a run without an output folder. It takes a name only from another trial.
+    A trial is a run that was given no place for its output. It takes names only from trials.
     """
 
     spark: SparkSession

@@ -56,13 +56,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def copy_part(spark: SparkSession, folder: str, path: str) -> None:
-    """Give `path` the contents of the one file that Spark has written to `folder`."""
+def deliver_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Put at `path` the one file that Spark has written to a scratch `folder`.
+
+    Within one store the file is renamed, and its bytes do not pass through this process.
+    """
     source, pattern = file_system(spark, f"{folder}/part-*")
     (part,) = source.globStatus(pattern)
     copy = _hadoop_class(spark.sparkContext, "FileUtil").copy
     with _replacing(spark, path) as (store, draft):
-        copy(source, part.getPath(), store, draft, False, store.getConf())
+        store.mkdirs(draft.getParent())
+        if not (source.getUri().equals(store.getUri()) and store.rename(part.getPath(), draft)):
+            copy(source, part.getPath(), store, draft, False, store.getConf())
 
 
 @contextmanager

@@ -27,8 +27,8 @@ _TRIAL_FOLDER = re.compile(r"/fleetlens/trial-[0-9a-f]{32}$")
 class OutputFolder:
     """A job's results, each under its own name both in the folder and in `database`.
 
-    The database is the session's current one by default. Without a path the run is a trial: its
-    tables lie in the shared folder, and hold their names only until another run wants them.
+    The database is the session's current one by default. Without a path, the tables lie in the
+    shared folder. Without either the run is a trial, whose names last until another run wants them.
     """
 
     def __init__(
@@ -37,13 +37,13 @@ class OutputFolder:
         self.spark = spark
         self.path = files.qualified(spark, path or fresh_folder(spark, "trial"))
         self.database = database or quoted(spark.catalog.currentDatabase())
+        self._is_trial = not database and _TRIAL_FOLDER.search(self.path) is not None
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def name_of(self, name: str) -> TableName:
-        is_trial = _TRIAL_FOLDER.search(self.path) is not None
-        return TableName(self.spark, f"{self.database}.{quoted(name)}", is_trial)
+        return TableName(self.spark, f"{self.database}.{quoted(name)}", self._is_trial)
 
     def whole(self, name: str, schema: StructType | str) -> WholeTable:
         return WholeTable(*self._placed(name, schema))
@@ -149,7 +149,7 @@ def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    files.copy_part(report.sparkSession, staging, path)
+    files.deliver_part(report.sparkSession, staging, path)
 
 
 def _require_new(name: TableName, folder: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from fleetlens.session import build_session
 from fleetlens.sources.tables import SCHEMAS
 from tests import awkward
-from tests.support import AS_IF_HUGE, add_rows, configured
+from tests.support import AS_IF_HUGE, add_rows, configured, new_database
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def own_database(request: pytest.FixtureRequest) -> None:
+    """Jobs name their tables in the current database, so each test gets a new one."""
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        session.catalog.setCurrentDatabase(new_database(session))
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -2,8 +2,10 @@
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.settings import BIN_PARTS, BROADCAST_BYTES, FILES_PER_BATCH, MIN_SLICE_ROWS, Setting
@@ -69,7 +72,48 @@ def pandas_of(df: DataFrame) -> pd.DataFrame:
 
 def published(output: Path, name: str) -> pd.DataFrame:
     """The newest version of a table that a job has published."""
-    return pq.read_table(max((output / name).glob("*-full-*"))).to_pandas()
+    return pq.read_table(versions(output, name)[-1]).to_pandas()
+
+
+def versions(output: Path, name: str) -> list[Path]:
+    """The finished folders of a stored table, oldest first."""
+    return sorted(mark.parent for mark in (output / name).glob("[0-9]*/_SUCCESS"))
+
+
+@contextmanager
+def stopping_after(owner: object, step: str, times: int = 1) -> Iterator[None]:
+    """Make the block fail, as it must, when a function or method has done its work `times`."""
+    original, calls = getattr(owner, step), count(1)
+
+    def work_then_stop(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(calls) >= times:
+            raise OSError("stopped for the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
+        patch.setattr(owner, step, work_then_stop)
+        yield
+
+
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the block's stages have `read`, `shuffled` and `written`."""
+    context, totals, tag = spark.sparkContext._jsc.sc(), Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        totals["read"] += stage.inputRecords()
+        totals["shuffled"] += stage.shuffleWriteRecords()
+        totals["shuffled bytes"] += stage.shuffleWriteBytes()
+        totals["written"] += stage.outputRecords()
 
 
 def new_database(spark: SparkSession) -> str:

@@ -1,103 +1,24 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.plans import trips
 from fleetlens.plans.deliveries import WIDGET_CSV
+from fleetlens.settings import LARGE_UPLOAD_BYTES
+from fleetlens.sources import csv_files
 from fleetlens.sources.csv_files import csv_scan, file_records, upload_records
-from fleetlens.sources.merge_rules import APPEND, add_by, highest_by, upsert_by
-from fleetlens.sources.sinks import OutputFolder, create_table_as, csv_sink
+from fleetlens.sources.sinks import create_table_as, csv_sink
 from fleetlens.sources.tables import SCHEMAS, table_scan
-from fleetlens.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, configured, frame, new_database
+from fleetlens.sources.workspace import materialize, shared_folder, short_lived_scratch
+from tests.support import assert_same_rows, configured, frame, new_database, rows_of
 
 PAIRS = "key string, value bigint"
 
 
-@pytest.fixture
-def results(spark, tmp_path):
-    return OutputFolder(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize(
-    ("merge", "expected"),
-    [
-        pytest.param(APPEND, [("a", 1), ("b", 2), (None, 3), ("a", 4), (None, 5)], id="append"),
-        pytest.param(upsert_by("key"), [("a", 4), ("b", 2), (None, 5)], id="upsert"),
-        pytest.param(add_by("key"), [("a", 5), ("b", 2), (None, 8)], id="add"),
-    ],
-)
-def test_batches_merge_and_a_replay_is_ignored(spark, results, merge, expected):
-    table = results.table("pairs", PAIRS, merge)
-    assert (table.version(), table.read().count()) == (-1, 0)
-    table.commit(frame(spark, PAIRS, [("a", 1), ("b", 2), (None, 3)]), 0)
-    table.commit(frame(spark, PAIRS, [("a", 4), (None, 5)]), 7)
-    table.commit(frame(spark, PAIRS, [("a", 99)]), 7)
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(results.published("pairs"), expected)
-
-
-def test_the_highest_edition_wins_and_readers_get_the_saved_view(spark, results):
-    view = {"columns": ["upper(key)", "value"], "condition": "value > 0"}
-    table = results.table("pairs", PAIRS, highest_by("key", edition="value"), **view)
-    table.commit(frame(spark, PAIRS, [("a", 2), ("a", 2), ("a", 1), ("b", 1), ("c", 0)]))
-    table.commit(frame(spark, PAIRS, [("a", 1), ("b", 3)]))
-    assert_same_rows(results.published("pairs"), [("A", 2), ("A", 2), ("B", 3)])
-    with pytest.raises(FileNotFoundError):
-        results.published("other")
-
-
-def test_a_batch_replaces_whole_partitions(spark, results):
-    table = results.table("pairs", PAIRS, upsert_by("key"), ["key"])
-    table.commit(frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 3)]))
-    table.commit(frame(spark, PAIRS, []))
-    table.commit(frame(spark, PAIRS, [("a", 4), ("c", 5)]))
-    assert_same_rows(table.read(), [("a", 4), ("b", 3), ("c", 5)])
-
-
-def test_a_failed_write_leaves_the_old_table(spark, results, tmp_path):
-    table = results.table("pairs", PAIRS, add_by("key"))
-    rows = frame(spark, PAIRS, [("a", 1)])
-    table.commit(rows, 0)
-    with pytest.raises(PySparkException):
-        table.commit(rows.repartition(2).withColumn("value", F.raise_error("key").cast("long")), 1)
-    # Data files that no manifest names are what a stop in the middle of committing leaves behind.
-    rows.write.parquet(str(tmp_path / "pairs" / "00000001-delta-stopped"))
-    assert_same_rows(table.read(), [("a", 1)])
-    table.commit(rows, 1)
-    assert_same_rows(table.read(), [("a", 2)])
-
-
-@pytest.mark.parametrize("merge", [APPEND, add_by("key")], ids=["append", "add"])
-def test_small_batches_are_merged_and_the_large_one_is_not_rewritten(spark, results, merge):
-    table = results.table("pairs", PAIRS, merge)
-    table.commit(spark.range(0, 60_000, 1, 1).selectExpr("md5(string(id)) AS key", "0L AS value"))
-    (large,) = table.read().inputFiles()
-    for _ in range(19):
-        table.commit(frame(spark, PAIRS, [("a", 1)]))
-    assert_same_rows(table.read().selectExpr("count(DISTINCT key)", "sum(value)"), [(60_001, 19)])
-    assert len(table.read().inputFiles()) == 4 and large in table.read().inputFiles()
-
-
-def test_publishing_again_supersedes_the_result_and_spares_other_files(spark, results, tmp_path):
-    results.publish("pairs", frame(spark, PAIRS, [("a", 1)]))
-    (tmp_path / "pairs" / "notes.txt").write_text("keep me")
-    assert_same_rows(results.publish("pairs", frame(spark, PAIRS, [("b", 2)])), [("b", 2)])
-    assert_same_rows(OutputFolder(spark, str(tmp_path)).published("pairs"), [("b", 2)])
-    assert (tmp_path / "pairs" / "notes.txt").exists()
-
-
-def test_a_batch_that_two_attempts_finished_counts_once(spark, results, tmp_path):
-    table = results.table("pairs", PAIRS, add_by("key"))
-    rows = frame(spark, PAIRS, [("a", 1)])
-    table.commit(rows, 0)
-    rows.write.parquet(str(tmp_path / "pairs" / "00000000-delta-other"))
-    assert_same_rows(table.read(), [("a", 1)])
-
-
 def test_files_give_the_same_records_as_uploads_wherever_they_are_split(spark, tmp_path):
     # Made-up files with deliberately broken lines.
     lines = ["1,2,3", "1,1,1,234", "1,2", '1,2,"3', "", '"4",5e0, 6\r', "\r", "7,8\r9,nan"]
@@ -118,6 +39,19 @@ def test_files_give_the_same_records_as_uploads_wherever_they_are_split(spark, t
             assert_same_rows(records, uploaded.drop("upload_id"))
 
 
+def test_one_huge_upload_in_a_large_table_is_parsed_by_several_tasks(spark, monkeypatch):
+    sizes = enumerate([20_000, 1_000, 0])
+    rows = [(n, "widgets", f"{n}.csv", "lat,lng,widgets\n" + "1,2,3\n4,5\n" * k) for n, k in sizes]
+    uploads = frame(spark, SCHEMAS["csv_uploads"], rows)
+    expected = rows_of(upload_records(uploads, WIDGET_CSV))
+    monkeypatch.setattr(csv_files, "is_small_scan", lambda rows: False)
+    with configured(spark, {LARGE_UPLOAD_BYTES: 100_000}):
+        records = upload_records(uploads, WIDGET_CSV)
+    assert_same_rows(records, expected)
+    placed = records.select("upload_id", F.spark_partition_id()).distinct()
+    assert_same_rows(placed.groupBy("upload_id").agg(F.count("*") > 4), [(0, True), (1, False)])
+
+
 def test_csv_is_one_file_in_code_point_order_and_reads_back_unchanged(spark, tmp_path):
     path = tmp_path / "report.csv"
     rows = [("É", 1), ("a", 2), ('B, "the" ', 3), (" two\nlines", 4), ("back\\slash", None)]
@@ -149,6 +83,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_goes_with_its_block_and_spares_the_rest(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        assert Path(urlsplit(file).path).exists()
+    assert not Path(urlsplit(file).path).exists() and lasting.count() == 3
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf={})

@@ -6,16 +6,26 @@ from datetime import date, datetime
 import pandas as pd
 import pytest
 
-from fleetlens.plans import accidents, deliveries, trips, widgets
+from fleetlens.plans import accidents, deliveries, trends, trips, widgets
 from fleetlens.plans.accidents import sql as accidents_sql
 from fleetlens.plans.deliveries_sql import ACCIDENT_CSV_INGEST, UPLOADED_POINTS
 from fleetlens.plans.trips import sql as trips_sql
 from fleetlens.plans.widgets import sql as widgets_sql
 from fleetlens.sources.sinks import OutputFolder
-from fleetlens.sources.versioned import VersionedTable
+from fleetlens.sources.stored import WholeTable
 from tests import awkward
 from tests.brute_force import clean_reports, forecasts, month_end, rate_series
-from tests.support import add_rows, assert_same_rows, configured, pandas_of, published, rows_of, sql
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    configured,
+    pandas_of,
+    published,
+    rows_of,
+    sql,
+    stopping_after,
+    versions,
+)
 
 
 def changed_tables(folder, **changes):
@@ -199,8 +209,8 @@ def test_refreshing_again_writes_nothing(spark, awkward_source, tmp_path):
         refreshed = pandas_of(trips.cancellation_rate_refresh(spark, awkward_source, str(tmp_path)))
         assert_same_rows(refreshed, expected)
     assert_same_rows(by_name(spark, tmp_path, "cancellation_rates"), expected)
-    _, delta = sorted(tmp_path.glob("cancellation_rates/*-*-*"))
-    assert len(pd.read_parquet(delta)) == (refreshed["change_kind"] != "unchanged").sum()
+    assert_same_rows(spark.table("cancellation_rates"), expected)
+    assert len(versions(tmp_path, "cancellation_rates")) == len(["built", "merged"])
 
 
 def test_accident_totals_resume_in_the_middle_of_a_year(spark, awkward_source, tmp_path):
@@ -212,26 +222,21 @@ def test_accident_totals_resume_in_the_middle_of_a_year(spark, awkward_source, t
     for _ in range(2):
         assert_same_rows(accidents.accident_totals_upsert(spark, awkward_source, output), expected)
     assert_same_rows(by_name(spark, output, "city_month_accidents"), expected)
-    commits = [pd.read_parquet(path) for path in tmp_path.glob("out/city_month_accidents/*-*-*")]
+    commits = [pd.read_parquet(path) for path in versions(tmp_path, "out/city_month_accidents")]
     assert len(commits) == len([2015, 2016, 2016, 2017])
     for commit in commits:
         assert set(expected.column_names) < set(commit.columns)
         assert not commit.duplicated(["month_ending", "city"]).any()
 
 
-def test_accident_totals_take_in_a_report_of_any_year_after_a_stop(spark, tmp_path, monkeypatch):
+def test_accident_totals_take_in_a_report_of_any_year_after_a_stop(spark, tmp_path):
     def report(row_id, count, year):
         fields = "1/31/15", "Segment A", "City 1", "Product 1", "1,000,000"
         return row_id, *fields, count, date(year, 6, 1)
 
-    def commit_then_stop(*arguments):
-        commit(*arguments)
-        raise OSError("stopped for the test")
-
-    output, commit, key = str(tmp_path / "out"), VersionedTable.commit, (date(2015, 1, 31), 1)
+    output, key = str(tmp_path / "out"), (date(2015, 1, 31), 1)
     source = add_rows(tmp_path, accident_reports=[report(0, 1, 2015), report(1, 2, 2016)])
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "commit", commit_then_stop)
+    with stopping_after(WholeTable, "write"):
         accidents.accident_totals_upsert(spark, source, output)
     assert rows_of(by_name(spark, output, "city_month_accidents")) == [(*key, 1, 1e6, 1.0, 1.0, 1)]
     totals = accidents.accident_totals_upsert(spark, source, output)
@@ -241,6 +246,40 @@ def test_accident_totals_take_in_a_report_of_any_year_after_a_stop(spark, tmp_pa
     assert_same_rows(totals, [(*key, 43, 3e6, 43 / 3, 20.5, 2)])
 
 
+def test_accident_totals_drop_what_a_corrected_or_withdrawn_report_had_added(spark, tmp_path):
+    def report(row_id, city, year):
+        return row_id, "1/31/15", "Segment A", city, "Product 1", "1,000,000", 5, date(year, 6, 1)
+
+    runs = [
+        [report(0, "City 1", 2015), report(1, "City 3", 2015), report(2, "City 3", 2016)],
+        [report(0, "City 2", 2015), report(1, "City 3", 2015), report(2, "City 3", 2016)],
+        [report(0, "no city", 2015), report(2, "City 3", 2016)],
+        [],
+    ]
+    for number, reports in enumerate(runs):
+        source = add_rows(tmp_path / str(number), accident_reports=reports)
+        totals = accidents.accident_totals_upsert(spark, source, str(tmp_path / "out"))
+        assert_same_rows(totals, sql(source, accidents_sql.ACCIDENT_TOTALS_UPSERT))
+
+
+def test_trends_are_reported_in_a_new_session_from_the_stored_tables_alone(spark, tmp_path):
+    counts = {"1/31/15": 2, "12/31/15": 4, "1/31/16": 12}
+    reports = [
+        (n, month, "Segment A", "City 1", "Product 1", "1,000,000", count, date(2016, 2, 1))
+        for n, (month, count) in enumerate(counts.items())
+    ]
+    output = str(tmp_path / "out")
+    trends.stored_rate_trends(spark, add_rows(tmp_path, accident_reports=reports), output)
+    windows = [
+        (date(2015, 1, 1), 1, 2.0, None),
+        (date(2015, 12, 1), 2, 3.0, None),
+        (date(2016, 1, 1), 2, 8.0, 2.0),
+    ]
+    members = [("city", "1"), ("segment", "Segment A")]
+    expected = [(*member, *window) for member in members for window in windows]
+    assert_same_rows(trends.rate_trends(spark.newSession(), output), expected)
+
+
 def test_a_refresh_takes_in_old_trips_rewritten_files_and_cleared_accounts(spark, tmp_path):
     def trip(name, driver, status, day):
         return name, driver, None, status, datetime(2016, 1, day), None, datetime(2016, 1, day)
@@ -283,6 +322,20 @@ def test_the_trip_analysis_refuses_to_replace_its_rates(spark, awkward_source, t
     assert sorted(tmp_path.rglob("*")) == written
 
 
+def test_a_stopped_trip_analysis_can_be_run_again(spark, awkward_source, tmp_path):
+    with stopping_after(WholeTable, "write"):
+        trips.trip_metrics_job(spark, awkward_source, str(tmp_path))
+    summary = trips.trip_metrics_job(spark, awkward_source, str(tmp_path))
+    assert_same_rows(summary, sql(awkward_source, trips_sql.TRIP_METRICS_JOB))
+    for name, statement in {
+        "real_driver_share": trips_sql.REAL_DRIVER_SHARE,
+        "completed_trip_count": trips_sql.COMPLETED_TRIP_COUNT,
+        "trips_per_driver": trips_sql.TRIPS_PER_DRIVER_BY_CITY,
+        "cancellation_rate": trips_sql.CANCELLATION_RATE_TABLE,
+    }.items():
+        assert_same_rows(spark.table(name), sql(awkward_source, statement))
+
+
 def test_the_backlog_shrinks_as_answers_come_in(spark, tmp_path):
     output, now = str(tmp_path / "out"), datetime(2016, 1, 1)
     points = [(1, 0.0, 5.0, 1.0, now), (2, -0.0, 5.0, 1.0, now), (3, 7.0, 7.0, 1.0, now)]

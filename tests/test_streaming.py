@@ -4,18 +4,25 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from fleetlens import streaming
 from fleetlens.plans.accidents.sql import REJECTED_ACCIDENT_REPORTS
 from fleetlens.plans.widgets.sql import REJECTED_WIDGET_POINTS
 from fleetlens.settings import STREAM_INTERVAL
+from fleetlens.sources.catalog import TableName
 from fleetlens.sources.sinks import OutputFolder, create_table_as
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.versioned import VersionedTable
 from fleetlens.streaming import sql as streaming_sql
 from tests import awkward
-from tests.support import add_rows, assert_same_rows, configured, new_database, sql
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    configured,
+    new_database,
+    sql,
+    stopping_after,
+    versions,
+)
 
 STREAMED = ["trips", "accident_reports", "widget_points", "geocode_responses", "csv_uploads"]
 
@@ -26,15 +33,16 @@ TABLES = {
     "stream_driver_cancellation": "driver_records",
     "stream_geocoded_totals": "geocoded_totals",
     "stream_state_totals": "state_months",
-    "stream_trip_ingest": "trips",
+    "stream_trip_ingest": "landed_trips",
     "stream_widget_csv_ingest": "uploaded_points",
 }
 
+# These name a table of bad rows before they write their own.
+WITH_QUARANTINE = {"stream_accident_rates", "stream_state_totals", "stream_widget_csv_ingest"}
+
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
-    spark, name, tmp_path, monkeypatch
-):
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, name, tmp_path):
     job, output = getattr(streaming, name), str(tmp_path / "out")
     tables = awkward.tables()
     later = {table: tables[table][1::2] for table in STREAMED}
@@ -42,15 +50,13 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
     job(spark, source, output)
 
     add_rows(tmp_path, **later)
-    commit = VersionedTable.commit
-
-    def commit_then_stop(*arguments):
-        commit(*arguments)
-        raise OSError("stopped for the test")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "commit", commit_then_stop)
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+    if job is streaming.stream_trip_ingest:
+        # A stop just after Spark's file sink has taken a batch leaves it without this record.
+        job(spark, source, output)
+        for record in tmp_path.glob("out/checkpoints/landed_trips/commits/*1*"):
+            record.unlink()
+    else:
+        with stopping_after(TableName, "_take", 2 if name in WITH_QUARANTINE else 1):
             job(spark, source, output)
 
     expected = sql(source, getattr(streaming_sql, name.upper()))
@@ -58,6 +64,7 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
     by_name = OutputFolder(spark.newSession(), output).published(TABLES[name])
     assert by_name.columns == expected.column_names
     assert_same_rows(by_name, expected)
+    assert_same_rows(spark.table(TABLES[name]), expected)
     assert spark.streams.active == []
 
 
@@ -95,8 +102,8 @@ def test_an_upload_replaced_within_its_batch_is_quarantined_too(spark, tmp_path)
 def test_bad_rows_are_quarantined(spark, awkward_source, tmp_path, job, table, expected):
     job(spark, awkward_source, str(tmp_path))
     reasons = sql(awkward_source, expected).select([0, 1])
-    quarantined = OutputFolder(spark, str(tmp_path)).published(table)
-    assert_same_rows(quarantined.select(*reasons.column_names), reasons)
+    for quarantined in spark.table(table), spark.read.parquet(str(tmp_path / table)):
+        assert_same_rows(quarantined.select(*reasons.column_names), reasons)
 
 
 def test_with_an_interval_a_stream_follows_a_catalog_table(spark, awkward_source, tmp_path):
@@ -106,7 +113,7 @@ def test_with_an_interval_a_stream_follows_a_catalog_table(spark, awkward_source
 
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
-        while len(list(tmp_path.glob("segment_months/_log/[0-9]*.json"))) < count:
+        while len(versions(tmp_path, "segment_months")) < count:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.2)
 
