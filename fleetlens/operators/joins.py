@@ -9,20 +9,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from fleetlens.operators.key_filter import KeyFilter, hash_alike
 from fleetlens.operators.skew import SAMPLES_PER_SLICE, Sample, slice_sample, stored_bytes
-from fleetlens.settings import BROADCAST_BYTES
+from fleetlens.settings import BROADCAST_BYTES, MIN_SLICE_ROWS
 from fleetlens.sources.workspace import checkpoint_with
 
 # Room for how much larger rows are in memory than in compressed files.
 _FILE_EXPANSION = 16
 
+# What `row_bytes` gives for a single number.
+_LEAST_ROW_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, and its size in bytes.
 
-    It is broadcast if that size is within the limit. Otherwise both sides are shuffled, with the
-    rows of heavy keys spread over several tasks.
+    It is broadcast if that size is within the limit. Otherwise a filter of its keys is broadcast
+    instead, and only the facts that pass it are shuffled, with the rows of heavy keys spread over
+    several tasks. An inner or semi join drops the other facts, and an anti join keeps them where
+    they are.
     """
 
     rows: DataFrame
@@ -61,20 +67,59 @@ class Lookup:
         on: Sequence[str],
         how: str = "inner",
         like: DataFrame | Sample | None = None,
+        *,
+        sparse: bool = False,
     ) -> DataFrame:
         """Join `facts` to this table. `how` is inner, left, left_semi or left_anti.
 
         Heavy keys are sampled from `like` if it is given, a table with the same keys as `facts`
-        that is cheaper to scan, or a sample of one.
+        that is cheaper to scan, or a sample of one. `sparse` says that few facts of a left join
+        have a match, so that it pays to scan them twice and lead the others past the shuffle.
         """
-        if self.is_small or (sample := slice_sample(facts if like is None else like, *on)) is None:
+        if self.is_small:
             return self.join_balanced(facts, on, how)
-        return _salted_join(facts, self.rows, sample, how)
+        if (sample := slice_sample(facts if like is None else like, *on)) is not None:
+            return self._shuffled(facts, on, how, sparse, sample)
+        return self._narrowed_to(facts, on)._shuffled(facts, on, how, sparse)
 
-    def join_balanced(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_balanced(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", *, sparse: bool = False
+    ) -> DataFrame:
         """`join` for `facts` that have no heavy key, such as totals that are grouped by it."""
-        rows = F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
-        return facts.join(rows, list(on), how)
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        return self._shuffled(facts, on, how, sparse)
+
+    def _narrowed_to(self, few_facts: DataFrame, on: Sequence[str]) -> Self:
+        """Beside facts that fit into one task, it is this table that should not be shuffled."""
+        if few_facts.isStreaming or not hash_alike(few_facts, self.rows, on):
+            return self
+        wanted = KeyFilter.of(few_facts, on, MIN_SLICE_ROWS.of(few_facts.sparkSession))
+        return self.view(wanted.passing) if wanted else self
+
+    def _shuffled(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str,
+        sparse: bool,
+        sample: DataFrame | None = None,
+    ) -> DataFrame:
+        def joined(rows: DataFrame) -> DataFrame:
+            if sample is None:
+                return rows.join(self.rows.hint("merge"), list(on), how)
+            return _salted_join(rows, self.rows, sample, how)
+
+        keeps_unmatched = how in ("left", "left_anti")
+        # Reading a stream twice would also double whatever state it keeps.
+        may_split = (sparse or how == "left_anti") and not facts.isStreaming
+        is_of_use = (may_split or not keeps_unmatched) and hash_alike(facts, self.rows, on)
+        if not (keys := is_of_use and KeyFilter.of(self.rows, on, self.size // _LEAST_ROW_BYTES)):
+            return joined(facts)
+        matched = joined(keys.passing(facts))
+        if not keeps_unmatched:
+            return matched
+        return matched.unionByName(keys.failing(facts), allowMissingColumns=True)
 
 
 def exclude_keys(

@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import Lookup, code_lookup, exclude_keys
-from fleetlens.settings import BROADCAST_BYTES
+from fleetlens.operators.key_filter import KeyFilter
+from fleetlens.settings import BROADCAST_BYTES, KEY_FILTER_BYTES
 from fleetlens.sources.postal_codes import us_state_codes
-from tests.support import assert_same_rows, configured, frame, physical_plan
+from tests.support import assert_same_rows, configured, frame, metered, physical_plan, rows_of
 
 
 def skewed_facts(spark, heavy_key="7"):
@@ -31,6 +32,52 @@ def test_a_salted_join_spreads_a_heavy_key(spark, as_if_huge, heavy_key):
         assert max(row[1] for row in per_task.collect()) < 6000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("method", ["join", "join_balanced"])
+def test_past_the_limit_only_facts_that_can_match_are_shuffled(spark, method, how):
+    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 != 0 THEN md5(string(id)) END AS key"
+    facts = spark.range(100_000).selectExpr(key, "id")
+    table = spark.range(1, 100_000, 100).selectExpr("md5(string(id)) AS key", "id AS label")
+    with configured(spark, {BROADCAST_BYTES: 0}), metered(spark) as rows:
+        joined = rows_of(getattr(Lookup.computed(table), method)(facts, ["key"], how, sparse=True))
+    assert rows["shuffled"] < 4_000
+    assert_same_rows(joined, facts.join(table, "key", how))
+
+
+def test_beside_few_facts_a_large_lookup_is_not_shuffled_whole(spark):
+    table = spark.range(100_000).selectExpr("id AS key", "-id AS label")
+    with configured(spark, {BROADCAST_BYTES: 0}), metered(spark) as rows:
+        facts = frame(spark, "key int", [(5,), (-1,)])
+        assert_same_rows(Lookup.computed(table).join(facts, ["key"], "left"), [(5, -5), (-1, None)])
+    assert rows["shuffled"] < 100
+
+
+@pytest.mark.parametrize(
+    ("one", "other"),
+    [
+        ("7", "7L"),
+        ("'07'", "7"),
+        ("0D", "-0D"),
+        ("double('nan')", "double('nan')"),
+        ("1.5", "1.50"),
+        ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE"),
+        ("named_struct('x', 1, 'y', 'a')", "named_struct('x', 1, 'y', 'a')"),
+    ],
+)
+def test_the_filter_loses_no_key_that_is_only_written_otherwise(spark, as_if_huge, one, other):
+    facts, table = (spark.range(2).selectExpr("id", f"{value} AS key") for value in (one, other))
+    assert Lookup.computed(table).join_balanced(facts, ["key", "id"]).count() == 2
+
+
+def test_a_filter_keeps_to_its_size_and_is_given_up_when_full(spark):
+    keys, others = spark.range(20_000), spark.range(20_000, 120_000)
+    with configured(spark, {KEY_FILTER_BYTES: 40_000}):
+        found = KeyFilter.of(keys, ["id"], most_keys=10**9)
+        assert KeyFilter.of(others, ["id"], most_keys=10**9) is None
+    assert Lookup.computed(found.blocks).size <= 40_000
+    assert found.failing(keys).isEmpty() and found.passing(others).count() < 1_000
+
+
 def test_nested_values_count_towards_the_broadcast_limit(spark):
     long_texts = "array_repeat(named_struct('text', repeat('x', 1000)), 100) AS texts"
     lookup = Lookup.computed(spark.range(10).selectExpr("id", long_texts))
