@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fleetlens import streaming
-from fleetlens.plans import accidents, deliveries, trends, trips, widgets
+from fleetlens.plans import accidents, deliveries, driver_history, trends, trips, widgets
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(group, name)
-    for group in (trips, deliveries, accidents, widgets, streaming, trends)
+    for group in (trips, driver_history, deliveries, accidents, widgets, streaming, trends)
     for name in group.__all__
 }

@@ -14,6 +14,7 @@ from fleetlens.plans.trips.cancellations import (
 from fleetlens.plans.trips.quality import trip_integrity_audit, trips_by_account_kind
 from fleetlens.plans.trips.refresh import cancellation_rate_refresh
 from fleetlens.plans.trips.shifts import driver_shifts
+from fleetlens.plans.trips.turnover import driver_turnover
 from fleetlens.plans.trips.volume import (
     approx_active_drivers,
     busy_city_months,
@@ -36,6 +37,7 @@ __all__ = [
     "completed_trip_count",
     "driver_cancellation_scorecard",
     "driver_shifts",
+    "driver_turnover",
     "first_trips_per_driver",
     "local_hour_demand",
     "prior_trip_counts",

@@ -201,3 +201,34 @@ DRIVER_SHIFTS = f"""
         sum(greatest(epoch_us(ends_at) - epoch_us(greatest(request_at, reached)), 0)) / 1e6
             AS busy_seconds
     FROM numbered GROUP BY driver_uuid, shift_no"""
+
+DRIVER_HISTORY_JOB = f"""
+    WITH timed AS (
+        SELECT *, (date_trunc('quarter', recorded_at) + INTERVAL 3 MONTH)::DATE AS known_from
+        FROM {REAL_TRIPS} WHERE request_at IS NOT NULL),
+    periods AS (
+        SELECT driver_uuid, valid_from,
+            min(known_from) FILTER (known_from > valid_from) AS valid_to,
+            max(request_at) FILTER (known_from < valid_from) AS latest_before
+        FROM (SELECT DISTINCT driver_uuid, known_from AS valid_from FROM timed)
+        JOIN timed USING (driver_uuid) GROUP BY 1, 2)
+    SELECT driver_uuid, valid_from, valid_to, count(*) AS trips, avg(cancelled) AS pct_cancelled,
+        count(*) FILTER (known_from = valid_from AND request_at <= latest_before) AS late_trips
+    FROM periods JOIN timed USING (driver_uuid) WHERE known_from <= valid_from GROUP BY 1, 2, 3"""
+
+DRIVER_TURNOVER = f"""
+    WITH active AS (
+        SELECT DISTINCT city_uuid, driver_uuid, date_trunc('month', request_at)::DATE month_start
+        FROM {REAL_TRIP_ROWS} WHERE city_uuid IS NOT NULL AND request_at IS NOT NULL),
+    present AS (
+        SELECT *, month_start = min(month_start) OVER (PARTITION BY city_uuid, driver_uuid) is_new
+        FROM active),
+    expected AS (
+        SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start), true AS was_active
+        FROM active)
+    SELECT city_uuid, month_start, count(is_new) AS drivers, count(*) FILTER (is_new) new_drivers,
+        count(is_new) FILTER (was_active) AS retained_drivers,
+        drivers - new_drivers - retained_drivers AS returned_drivers,
+        count(*) - drivers AS lapsed_drivers
+    FROM present FULL JOIN expected USING (city_uuid, driver_uuid, month_start)
+    WHERE month_start <= (SELECT max(month_start) FROM active) GROUP BY 1, 2"""
