@@ -8,17 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS = 2048
+BLOCKS = 2048
 _DRAWS_AT_ONCE = 100
 
 
-def random_block(row_id: str, seed: int) -> Column:
+def random_block(row_id: str, seed: int, blocks: int = BLOCKS) -> Column:
     """A row's block. Sum rows by group and block, and pass the sums to `ratio_intervals`.
 
     The rows of a small group are nearly all alone in their blocks. In a large group the blocks are
     independent random parts, so resampling them spreads the ratio as resampling rows would.
+    With `blocks` at 0 every row is its own block, and a group's rows must fit into one task.
     """
-    return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(_BLOCKS)).alias("block")
+    hashed = F.xxhash64(F.lit(seed), row_id)
+    return (F.pmod(hashed, F.lit(blocks)) if blocks else hashed).alias("block")
 
 
 def ratio_intervals(

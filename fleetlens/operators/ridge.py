@@ -33,6 +33,7 @@ _WEIGHT_TYPES = {
     "weight": "float64",
 }
 
+# Multiplies several vectors at once, one in each row.
 _Product = Callable[[np.ndarray], np.ndarray]
 
 
@@ -47,6 +48,7 @@ def fit_cells(cells: DataFrame, features: Sequence[str], alphas: Sequence[float]
     A cell's `support` is its weight in the loss and `total` its weighted sum of labels. Spark adds
     these up for each two terms that occur together, which gives the sparse normal equations. They
     are fetched only if they measure little, and otherwise each step multiplies by them in Spark.
+    All alphas take their steps together, so one such product serves them all.
     Raises for more terms than `MAX_WEIGHTS`, and if the solver does not converge.
     """
     if min(alphas) <= 0:
@@ -67,9 +69,9 @@ def fit_cells(cells: DataFrame, features: Sequence[str], alphas: Sequence[float]
     names = terms.index
     product = _local_product(fetched, names) if is_small else _spark_product(pairs, names)
     support, total = terms.sum() / len(features)
+    solved = _solve(product, terms, support, np.array(alphas, float), MAX_SOLVER_STEPS.of(spark))
     models = []
-    for alpha in alphas:
-        weights = _solve(product, terms, support, alpha, MAX_SOLVER_STEPS.of(spark))
+    for alpha, weights in zip(alphas, solved):
         model = terms.assign(alpha=alpha, weight=weights)
         model.loc[INTERCEPT] = support, total, alpha, (total - terms["support"] @ weights) / support
         models.append(model)
@@ -112,53 +114,66 @@ def _local_product(pairs: pd.DataFrame, terms: pd.Index) -> _Product:
     order = np.lexsort([columns, rows])
     columns, values = columns[order], np.tile(halves, 2)[order]
     starts = np.searchsorted(rows[order], np.arange(len(terms)))
-    return lambda weights: np.add.reduceat(values * weights[columns], starts)
+    return lambda many: np.stack([np.add.reduceat(values * one[columns], starts) for one in many])
 
 
 def _spark_product(pairs: DataFrame, terms: pd.Index) -> _Product:
     mirrored = pairs.where("term != other").select("other", "term", "support")
     both_ways = pairs.select("term", "other", "support").union(mirrored)
 
-    def product(weights: np.ndarray) -> np.ndarray:
-        known = Lookup.local(pairs.sparkSession, pa.table({"other": terms, "weight": weights}))
-        sums = known.join(both_ways, ["other"]).groupBy("term").agg(F.expr("sum(support * weight)"))
-        return sums.toArrow().to_pandas().set_index("term").loc[terms].to_numpy().ravel()
+    def product(vectors: np.ndarray) -> np.ndarray:
+        weights = {f"weight_{number}": vector for number, vector in enumerate(vectors)}
+        known = Lookup.local(pairs.sparkSession, pa.table({"other": terms, **weights}))
+        products = [F.sum(F.col("support") * F.col(name)) for name in weights]
+        sums = known.join(both_ways, ["other"]).groupBy("term").agg(*products)
+        return sums.toArrow().to_pandas().set_index("term").loc[terms].to_numpy().T
 
     return product
 
 
 def _solve(
-    product: _Product, terms: pd.DataFrame, rows: float, alpha: float, max_steps: int
+    product: _Product, terms: pd.DataFrame, rows: float, alphas: np.ndarray, max_steps: int
 ) -> np.ndarray:
-    """The weights of `terms`, given the product with the matrix of their pair sums."""
+    """A row of weights for each alpha, given the product with the matrix of the pair sums."""
     support, total = terms["support"].to_numpy(), terms["total"].to_numpy()
     feature = pd.factorize(terms.index.str.split("=").str[0])[0]
     # Each feature's weights add up to zero at the optimum, so penalising that sum changes nothing.
     # It keeps the system well conditioned when alpha is tiny beside the number of rows.
     sum_penalty = rows / np.bincount(feature) ** 2
+    scales = (support + alphas[:, None]) ** -0.5
 
-    def system(weights: np.ndarray) -> np.ndarray:
+    def systems(scaled: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        weights = scales[chosen] * scaled
         # Centring takes the intercept out of the system.
-        centred = product(weights) - support * (support @ weights) / rows
-        return centred + alpha * weights + (sum_penalty * np.bincount(feature, weights))[feature]
+        centred = product(weights) - np.outer(weights @ support, support) / rows
+        sums = np.stack([sum_penalty * np.bincount(feature, own) for own in weights])
+        return scales[chosen] * (centred + alphas[chosen, None] * weights + sums[:, feature])
 
-    scale = (support + alpha) ** -0.5
     moments = total - support * total.sum() / support.sum()
-    scaled = _conjugate_gradients(lambda x: scale * system(scale * x), scale * moments, max_steps)
-    return scale * scaled
+    return scales * _conjugate_gradients(systems, scales * moments, max_steps)
 
 
-def _conjugate_gradients(system: _Product, target: np.ndarray, max_steps: int) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(target), target, target
+def _conjugate_gradients(
+    systems: Callable[[np.ndarray, np.ndarray], np.ndarray], targets: np.ndarray, max_steps: int
+) -> np.ndarray:
+    """Solve for every row of `targets`. Each step applies the systems that are not yet solved."""
+
+    def dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.sum(one * other, axis=1, keepdims=True)
+
+    solutions, residuals, directions = np.zeros_like(targets), targets.copy(), targets.copy()
+    enough = _TARGET_RESIDUAL**2 * dots(targets, targets)
     for _ in range(max_steps):
-        squared = residual @ residual
-        if squared <= _TARGET_RESIDUAL**2 * (target @ target):
+        if not len(going := np.flatnonzero(dots(residuals, residuals) > enough)):
             break
-        image = system(direction)
-        step = squared / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual + residual @ residual / squared * direction
-    norm = np.linalg.norm
-    if not norm(target - system(solution)) <= _ACCEPTED_RESIDUAL * (norm(target) + norm(solution)):
+        residual, direction = residuals[going], directions[going]
+        image, squared = systems(direction, going), dots(residual, residual)
+        step = squared / dots(direction, image)
+        solutions[going] += step * direction
+        residuals[going] = residual = residual - step * image
+        directions[going] = residual + dots(residual, residual) / squared * direction
+    norms = partial(np.linalg.norm, axis=1)
+    errors = norms(targets - systems(solutions, np.arange(len(targets))))
+    if not np.all(errors <= _ACCEPTED_RESIDUAL * (norms(targets) + norms(solutions))):
         raise RuntimeError(f"The ridge model did not converge within {max_steps} steps")
-    return solution
+    return solutions

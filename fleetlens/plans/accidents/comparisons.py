@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import MILLION
 from fleetlens.operators.aggregates import by_each_dimension, pooled_rate
 from fleetlens.operators.autoregression import ar_forecast
-from fleetlens.operators.bootstrap import random_block, ratio_intervals
+from fleetlens.operators.bootstrap import BLOCKS, random_block, ratio_intervals
 from fleetlens.operators.joins import Lookup
 from fleetlens.operators.linear_model import level_cells, r2_score
 from fleetlens.operators.ridge import ridge_fit
@@ -30,18 +30,21 @@ def accident_rate_intervals(
     level: float = 0.95,
     draws: int = 1000,
     min_reports: int = 30,
+    blocks: int = BLOCKS,
     seed: int = 0,
 ) -> DataFrame:
     """Put a bootstrap interval around the rate of each month, segment, city and product.
 
-    A member with fewer than `min_reports` reports has none.
+    A member with fewer than `min_reports` reports has none. A member's reports are summed into
+    `blocks` random blocks, which are resampled. At 0 the single reports are, each member's in one
+    task.
     """
-    clean = clean_accident_reports(spark, source).select("*", random_block("row_id", seed))
+    clean = clean_accident_reports(spark, source).select("*", random_block("row_id", seed, blocks))
     rows = F.count("*").alias("rows")
-    blocks = by_each_dimension(clean, DIMENSIONS, rows, *exposure_totals(), within=["block"])
+    sums = by_each_dimension(clean, DIMENSIONS, rows, *exposure_totals(), within=["block"])
     member = ["dimension", "member"]
     is_enough = F.col("rows") >= min_reports
-    return ratio_intervals(blocks, member, "accidents", "miles", level, draws).select(
+    return ratio_intervals(sums, member, "accidents", "miles", level, draws).select(
         *member,
         F.col("rows").alias("reports"),
         (F.col("ratio") * MILLION).alias("accident_rate"),

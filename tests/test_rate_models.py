@@ -1,11 +1,13 @@
 import math
 from datetime import date
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from fleetlens.operators import ridge
 from fleetlens.operators.linear_model import level_cells
 from fleetlens.operators.multiplicative import fit_rate_factors
 from fleetlens.operators.ridge import fit_cells
@@ -69,6 +71,23 @@ def test_every_width_and_way_gives_the_exact_weights(spark, rows, levels, least_
     assert_same_rows(fitted[["term", "weight"]], expected, TOLERANCE)
 
 
+def test_one_product_in_spark_serves_every_alpha(spark, monkeypatch):
+    def counted(pairs, terms):
+        product = spark_product(pairs, terms)
+        return lambda vectors: served.append(len(vectors)) or product(vectors)
+
+    spark_product, served, alphas = ridge._spark_product, [], [0.01, 0.1, 3.0, 500.0]
+    monkeypatch.setattr(ridge, "_spark_product", counted)
+    reports, cells = random_cells(spark, 200, a=3, b=2)
+    with configured(spark, {PAIR_SUM_BYTES: 0}):
+        fitted = fit_cells(cells, ["a", "b"], alphas).query("term != 'intercept='")
+    assert served[0] == len(alphas) and len(served) <= 8
+    for alpha, own in fitted.groupby("alpha"):
+        weights = Ridge(reports, ["a", "b"], alpha=alpha).weights
+        expected = [(term.replace(":", "="), weight) for term, weight in weights.items()]
+        assert_same_rows(own[["term", "weight"]], expected, TOLERANCE)
+
+
 @pytest.mark.parametrize(("limit", "error"), [(MAX_SOLVER_STEPS, "converge"), (MAX_WEIGHTS, "see")])
 def test_a_model_beyond_a_limit_raises(spark, limit, error):
     _, cells = random_cells(spark, 200, a=9, b=9)
@@ -118,10 +137,12 @@ def test_each_outlier_limit_gets_its_own_rate_forecast_and_fit(spark, sample_sou
     assert unlimited[:3] == (None, len(clean) + outliers, 0)
 
 
-def test_intervals_lie_where_a_plain_bootstrap_puts_them(spark, sample_source):
+@pytest.mark.parametrize("options", [{}, {"blocks": 0}], ids=["blocks", "single reports"])
+def test_intervals_lie_where_a_plain_bootstrap_puts_them(spark, sample_source, options):
     clean, chance = clean_reports(sample_source), np.random.default_rng(0)
     clean = clean.assign(month=clean["month_ending"])
-    intervals = accidents.accident_rate_intervals(spark, sample_source)
+    estimate = partial(accidents.accident_rate_intervals, spark, sample_source, **options)
+    intervals = estimate()
     within = []
     for dimension, member, reports, rate, low, high in rows_of(intervals):
         own = clean[clean[dimension].astype(str) == member]
@@ -135,7 +156,7 @@ def test_intervals_lie_where_a_plain_bootstrap_puts_them(spark, sample_source):
             within.append(a <= low <= b and c <= high <= d)
     assert np.mean(within) >= 0.95
     with configured(spark, {"spark.sql.shuffle.partitions": 3}):
-        assert_same_rows(accidents.accident_rate_intervals(spark, sample_source), intervals)
+        assert_same_rows(estimate(), intervals)
 
 
 def test_regression_trains_on_its_own_split_and_scores_the_rest(spark, source):
