@@ -43,3 +43,24 @@ def missing_months(df: DataFrame, by: Sequence[str], date: str) -> DataFrame:
         (F.months_between("month", "previous").cast("int") - 1).alias("missing_months"),
     )
     return gaps.where("missing_months > 0")
+
+
+def seasonal_parts(series: DataFrame, by: Sequence[str], month: str, value: str) -> DataFrame:
+    """Add the `trend` and the `seasonal` part of monthly values, by classical decomposition.
+
+    The trend is the centred mean over a year, and is null unless all thirteen calendar months have
+    a value. A month of the year's effect is its mean distance from the trend. The seasonal parts
+    are the effects less their mean, and are null throughout a series that lacks one of the twelve.
+    """
+    in_order = Window.partitionBy(*by).orderBy(F.year(month) * 12 + F.month(month))
+    outer, inner = in_order.rangeBetween(-6, 6), in_order.rangeBetween(-5, 5)
+    mean = (F.sum(value).over(outer) + F.sum(value).over(inner)) / 24
+    trended = series.withColumn("trend", F.when(F.count(value).over(outer) == 13, mean))
+
+    whole, season = Window.partitionBy(*by), Window.partitionBy(*by, F.month(month))
+    effect = F.avg(F.col(value) - F.col("trend")).over(season)
+    once = F.when(F.col(month) == F.min(month).over(season), effect)
+    centred = F.col("_effect") - F.avg("_once").over(whole)
+    seasonal = F.when(F.count("_once").over(whole) == 12, centred).alias("seasonal")
+    effects = trended.withColumns({"_effect": effect, "_once": once})
+    return effects.select(*trended.columns, seasonal)

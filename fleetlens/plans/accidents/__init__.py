@@ -35,10 +35,12 @@ from fleetlens.plans.accidents.models import (
 )
 from fleetlens.plans.accidents.rates import (
     accident_rate_cube,
+    accident_rate_seasonality,
     accident_rates_by_dimension,
     latest_rate_per_series,
     standardized_city_rates,
 )
+from fleetlens.plans.accidents.restatement import accident_restatement_job
 from fleetlens.plans.accidents.spread import (
     approx_rate_quartiles,
     iterative_rate_outlier_trim,
@@ -53,7 +55,9 @@ __all__ = [
     "accident_rate_cube",
     "accident_rate_intervals",
     "accident_rate_regression",
+    "accident_rate_seasonality",
     "accident_rates_by_dimension",
+    "accident_restatement_job",
     "accident_series_gaps",
     "accident_totals_upsert",
     "approx_rate_quartiles",

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import rate_per
+from fleetlens.functions.times import month_start
 from fleetlens.operators.aggregates import by_each_dimension, pooled_rate
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.series import last_observation
+from fleetlens.operators.series import last_observation, seasonal_parts
 from fleetlens.plans.accidents.cleaning import clean_accident_reports
 from fleetlens.sources.workspace import checkpoint
 
@@ -76,3 +77,12 @@ def latest_rate_per_series(spark: SparkSession, source: str) -> DataFrame:
     series = monthly_rates(clean_accident_reports(spark, source), *keys)
     latest = last_observation(series, keys, "month_ending", "accident_rate")
     return latest.withColumnRenamed("periods", "months")
+
+
+def accident_rate_seasonality(spark: SparkSession, source: str) -> DataFrame:
+    """Split each product's monthly rate into trend and season, and take the season out."""
+    clean = clean_accident_reports(spark, source)
+    by_month = clean.groupBy("product", month_start("month_ending").alias("month_start"))
+    series = by_month.agg(pooled_rate("reported_accidents", "miles").alias("accident_rate"))
+    parts = seasonal_parts(series, ["product"], "month_start", "accident_rate")
+    return parts.withColumn("adjusted_rate", F.col("accident_rate") - F.col("seasonal"))

@@ -2,7 +2,7 @@
 
 from fleetlens.plans.deliveries_sql import integer, number
 
-_CHECKED = rf"""(
+CHECKED = rf"""(
     WITH parsed AS (
         SELECT row_id, received_on, segment, reported_accidents,
             trim(r.month_ending, ' ') AS written,
@@ -28,7 +28,7 @@ _CHECKED = rf"""(
             WHEN accident_rate >= 2000 THEN 'outlier' END AS reason
     FROM parsed)"""
 
-CLEAN = f"(SELECT * FROM {_CHECKED} WHERE reason IS NULL)"
+CLEAN = f"(SELECT * FROM {CHECKED} WHERE reason IS NULL)"
 
 _RATE = "sum(reported_accidents) / sum(miles) * 1e6"
 
@@ -38,12 +38,12 @@ CLEAN_ACCIDENT_REPORTS = f"""
     SELECT row_id, month_ending, segment, city, product, miles, reported_accidents, accident_rate
     FROM {CLEAN}"""
 
-REJECTED_ACCIDENT_REPORTS = f"SELECT row_id, reason FROM {_CHECKED} WHERE reason IS NOT NULL"
+REJECTED_ACCIDENT_REPORTS = f"SELECT row_id, reason FROM {CHECKED} WHERE reason IS NOT NULL"
 
 ACCIDENT_OUTLIER_REVIEW = f"""
     SELECT row_id, month_ending, city, product, accident_rate, coalesce(peers, 0) AS peer_reports,
         peer_rate, peer_rate * miles / 1e6 AS expected_accidents
-    FROM {_CHECKED} LEFT JOIN (
+    FROM {CHECKED} LEFT JOIN (
         SELECT city, product, count(*) AS peers, {_RATE} AS peer_rate FROM {CLEAN} GROUP BY ALL
     ) USING (city, product)
     WHERE reason = 'outlier'"""
@@ -179,3 +179,39 @@ STORED_RATE_TRENDS = f"""
         sum(accidents) FILTER (age < 12) / sum(miles) FILTER (age < 12) * 1e6 AS rolling_rate,
         sum(accidents) FILTER (age > 11) / sum(miles) FILTER (age > 11) * 1e6 AS prior_rate
     FROM pairs GROUP BY ALL"""
+
+ACCIDENT_RATE_SEASONALITY = f"""
+    WITH rates AS (
+        SELECT product, date_trunc('month', month_ending)::DATE AS month_start,
+            {_RATE} AS accident_rate
+        FROM {CLEAN} GROUP BY 1, 2),
+    near AS (
+        SELECT own.*, other.accident_rate AS other_rate,
+            abs(date_diff('month', own.month_start, other.month_start)) AS apart
+        FROM rates own JOIN rates other USING (product) WHERE apart <= 6),
+    trends AS (
+        SELECT product, month_start, accident_rate, month(month_start) AS season,
+            if(count(*) = 13, sum(other_rate / if(apart = 6, 24, 12)), NULL) AS trend
+        FROM near GROUP BY 1, 2, 3),
+    effects AS (
+        SELECT product, season, avg(accident_rate - trend) AS effect FROM trends GROUP BY 1, 2),
+    levels AS (
+        SELECT product, if(count(effect) = 12, avg(effect), NULL) AS level FROM effects GROUP BY 1)
+    SELECT product, month_start, accident_rate, trend, effect - level AS seasonal,
+        accident_rate - seasonal AS adjusted_rate
+    FROM trends JOIN effects USING (product, season) JOIN levels USING (product)"""
+
+
+def restated_totals(changed: str) -> str:
+    """The totals of the clean reports, beside those of the clean reports that are `changed`."""
+    return f"""
+        SELECT month_ending, city, coalesce(old_reports, 0) AS old_reports, old_rate,
+            coalesce(reports, 0) AS reports, coalesce(accidents, 0) AS accidents,
+            coalesce(miles, 0) AS miles, accident_rate
+        FROM (SELECT month_ending, city, count(*) AS old_reports, {_RATE} AS old_rate
+              FROM {CLEAN} GROUP BY 1, 2)
+        FULL JOIN (SELECT month_ending, city, count(*) AS reports, {TOTALS}
+                   FROM {changed} GROUP BY 1, 2) USING (month_ending, city)"""
+
+
+ACCIDENT_RESTATEMENT_JOB = restated_totals(CLEAN)

@@ -238,3 +238,60 @@ def test_the_exported_map_keeps_its_features_and_turns_their_rings(spark, tmp_pa
     assert list(published(tmp_path, "map_legend")["total_millions"]) == [6.0] * 8
     profile = published(tmp_path, "widget_profile")[["stage", "points", "median", "iqr"]]
     assert_same_rows(profile, [("raw", 4, 3e6, 3.5e6), ("trimmed", 2, 3e6, 1e6)])
+
+
+def test_a_years_change_splits_into_mix_and_rate(run):
+    reports = [
+        report(0, "1/31/15", "A", count=10),
+        report(1, "1/31/15", "B", count=30),
+        report(2, "1/31/16", "A", miles="3,000,000", count=60),
+        report(3, "1/31/16", "C", count=8),
+        report(4, "1/31/18", "A", count=1),
+    ]
+    assert_same_rows(
+        run(accidents.accident_rate_change_breakdown, accident_reports=reports),
+        [
+            (2016, "segment", "Segment A", 3.75, 6.25),
+            (2016, "segment", "Segment B", -15.0, 0.0),
+            (2016, "segment", "Segment C", 2.0, 0.0),
+            (2016, "city", "1", 0.0, -3.0),
+            (2016, "product", "1", 0.0, -3.0),
+        ],
+    )
+
+
+def test_a_july_peak_is_taken_out_of_a_rising_rate_unless_a_month_is_missing(run):
+    months = [date(2015 + n // 12, n % 12 + 1, 1) for n in range(24)]
+    rates = [n + 12 * (month.month == 7) for n, month in enumerate(months)]
+    reports = [
+        report(100 * product + n, f"{month}", product=product, count=rates[n])
+        for product in (1, 2)
+        for n, month in enumerate(months)
+        if (product, n) != (2, 20)
+    ]
+    parts = run(accidents.accident_rate_seasonality, accident_reports=reports)
+    trends = [n + 1.0 if 6 <= n < 18 else None for n in range(24)]
+    expected = [(trends[n], rates[n] - n - 1.0, n + 1.0) for n in range(24)]
+    expected += [(trends[n] if n < 14 else None, None, None) for n in range(24) if n != 20]
+    assert_same_rows(parts.select("trend", "seasonal", "adjusted_rate"), expected)
+
+
+def test_drivers_start_stay_lapse_and_return(run):
+    months = {("a", "c"): [1, 1, 2, 5], ("b", "c"): [2], ("a", "d"): [6], ("test", "c"): [9]}
+    rides = [
+        (f"{driver}{month}", driver, city, None, datetime(2016, month, 9), None, START)
+        for (driver, city), active in months.items()
+        for month in active
+    ]
+    counts = {
+        ("c", 1): (1, 1, 0, 0, 0),
+        ("c", 2): (2, 1, 1, 0, 0),
+        ("c", 3): (0, 0, 0, 0, 2),
+        ("c", 5): (1, 0, 0, 1, 0),
+        ("c", 6): (0, 0, 0, 0, 1),
+        ("d", 6): (1, 1, 0, 0, 0),
+    }
+    assert_same_rows(
+        run(trips.driver_turnover, trips=rides, driver=[("test", True)]),
+        [(city, date(2016, month, 1), *row) for (city, month), row in counts.items()],
+    )
