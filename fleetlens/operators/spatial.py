@@ -1,7 +1,8 @@
 """Matching points with regions in the plane, as equi-joins on grid cells.
 
 Regions come as the edges of their rings (see `fleetlens.sources.boundaries.ring_edges`). Points
-have `lng` and `lat`, which are taken as plane coordinates and do not wrap.
+have `lng` and `lat`, which are taken as plane coordinates and do not wrap. Whether a point is
+inside a ring, outside or on it is decided exactly.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
+from fleetlens.functions.geometry import is_left_of
 from fleetlens.operators.joins import Lookup
 
 # In degrees. Smaller cells make the index larger and leave fewer points near an edge.
 CELL_SIZE = 0.25
+CELL = ["_column", "_row"]
 
 # Distances closer to each other than this count as equal.
 DISTANCE_TOLERANCE = 1e-9
@@ -23,22 +26,25 @@ _INDEX_PARTITIONS = 8
 
 _RING = ["record_no", "polygon_no", "ring_no"]
 
-# Positive if the point lies to the left of edge `e`, which runs upwards, and zero on its line.
-_SIDE = "((e.x2 - e.x1) * (lat - e.y1) - (e.y2 - e.y1) * (lng - e.x1))"
-
-# Whether the point is on the region's side of a ring; null if it is on the ring itself.
-_POINT_WITHIN_RING = f"""
-    aggregate(ring.edges, ring.within, (within, e) -> CASE
-        WHEN lat < e.y1 THEN within
-        WHEN lat > e.y2 THEN within != (e.exit_y IS NOT NULL)
-        WHEN {_SIDE} = 0 AND lng >= least(e.x1, e.x2) AND lng <= greatest(e.x1, e.x2) THEN NULL
-        ELSE within != ((lat < e.y2 AND {_SIDE} > 0) != coalesce(e.exit_y <= lat, false))
+# Edge `e` runs upwards, so a ray to the right crosses it if the point lies to its left.
+_IS_LEFT = is_left_of(("lng", "lat"), ("e.x1", "e.y1"), ("e.x2", "e.y2"))
+_IS_ABOVE_EXIT = "coalesce(e.exit_y <= lat, false)"
+
+# Whether the point is on the region's side of a ring; null if it is on the ring itself. Comparing
+# two truth values by `>` means "and not", except that it keeps that null.
+POINT_WITHIN_RING = f"""
+    aggregate(ring.edges, ring.within, (within, e) -> within != CASE
+        WHEN lat < e.y1 THEN false
+        WHEN lat > e.y2 THEN e.exit_y IS NOT NULL
+        WHEN lng > greatest(e.x1, e.x2) THEN {_IS_ABOVE_EXIT}
+        WHEN lng < least(e.x1, e.x2) THEN (lat < e.y2) != {_IS_ABOVE_EXIT}
+        ELSE ({_IS_LEFT} > (lat = e.y2)) != {_IS_ABOVE_EXIT}
     END)"""
 
 _FIRST_CONTAINING = f"""
     coalesce(
         _certain,
-        get(filter(_polygons, p -> forall(p.rings, ring -> {_POINT_WITHIN_RING})), 0).region)"""
+        get(filter(_polygons, p -> forall(p.rings, ring -> {POINT_WITHIN_RING})), 0).region)"""
 
 
 class RegionIndex:
@@ -59,8 +65,14 @@ class RegionIndex:
     ) -> None:
         """`labels` are the columns of `edges` that describe a record, such as its name."""
         self._cell_size = cell_size
-        self._labels = list(labels)
-        self._cells = Lookup.computed(self._polygons_by_cell(self._rings_by_cell(edges)))
+        is_certain = "size(polygons[0].rings) = 0"
+        self._cells = Lookup.computed(
+            polygons_by_cell(edges, labels, cell_size).selectExpr(
+                *CELL,
+                f"IF({is_certain}, polygons[0].region, NULL) AS _certain",
+                f"IF({is_certain}, NULL, polygons) AS _polygons",
+            )
+        )
 
     def join(self, points: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Add `record_no` and the labels of the lowest record that strictly contains each point.
@@ -68,62 +80,35 @@ class RegionIndex:
         Borders, holes and unusable coordinates are outside. Points in no region are dropped, or
         kept with nulls.
         """
-        located = points.selectExpr(
-            "*", f"{self._cell('lng')} AS _column", f"{self._cell('lat')} AS _row"
-        )
         how = "left" if keep_unmatched else "inner"
-        candidates = self._cells.join(located, ["_column", "_row"], how)
+        candidates = self._cells.join(with_cell(points, self._cell_size), CELL, how)
         matched = candidates.withColumn("_region", evaluated_once(F.expr(_FIRST_CONTAINING)))
         if not keep_unmatched:
             matched = matched.where("_region IS NOT NULL")
         return matched.select(*points.columns, "_region.*")
 
-    def _cell(self, coordinate: str) -> str:
-        return _cell(coordinate, self._cell_size)
 
-    def _rings_by_cell(self, edges: DataFrame) -> DataFrame:
-        """One row per ring and cell that it touches or encloses."""
-        leaves_column = f"{self._cell('greatest(x1, x2)')} > _column"
-        pieces = _edges_by_cell(edges, self._cell_size).selectExpr(
-            "*", f"IF({leaves_column}, IF(x1 > x2, y1, y2), NULL) AS exit_y"
-        )
-        # Every later step stays within a grid column, so this is the last shuffle.
-        pieces = pieces.repartition(_INDEX_PARTITIONS, "_column")
-        touched = pieces.groupBy("_column", "_row", *_RING, *self._labels).agg(
-            F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
-            F.expr(f"count_if(exit_y IS NOT NULL AND {self._cell('y2')} = _row) AS exits"),
-        )
-        upwards = Window.partitionBy("_column", *_RING).orderBy("_row")
-        touched = touched.withColumns(
-            {"exits_so_far": F.sum("exits").over(upwards), "next": F.lead("_row").over(upwards)}
-        )
-        reached = touched.selectExpr(
-            "*", "explode(sequence(_row, IF(exits_so_far % 2 = 1, next - 1, _row))) AS reached"
-        )
-        return reached.selectExpr(
-            "_column",
-            "reached AS _row",
-            *_RING,
-            *self._labels,
-            "IF(reached = _row, edges, NULL) AS edges",
-            "((exits_so_far - IF(reached = _row, exits, 0)) % 2 = 1) = (ring_no = 0) AS within",
-        )
+def with_cell(points: DataFrame, size: float = CELL_SIZE) -> DataFrame:
+    """Add each point's `CELL`, which is null for unusable coordinates."""
+    cell = [f"{_cell(axis, size)} AS {name}" for name, axis in zip(CELL, ("lng", "lat"))]
+    return points.selectExpr("*", *cell)
 
-    def _polygons_by_cell(self, rings: DataFrame) -> DataFrame:
-        """One row per cell, with its region if that is certain, or else the polygons to try."""
-        polygons = rings.groupBy("_column", "_row", "record_no", "polygon_no", *self._labels).agg(
-            F.expr("collect_list(IF(edges IS NULL, NULL, struct(within, edges))) AS rings"),
-            F.expr("min(ring_no) = 0 AND bool_and(within OR edges IS NOT NULL) AS possible"),
-        )
-        polygon = F.struct(F.struct("record_no", *self._labels).alias("region"), "rings")
-        by_cell = polygons.where("possible").groupBy("_column", "_row")
-        cells = by_cell.agg(F.sort_array(F.collect_list(polygon)).alias("polygons"))
-        return cells.selectExpr(
-            "_column",
-            "_row",
-            "IF(size(polygons[0].rings) = 0, polygons[0].region, NULL) AS _certain",
-            "IF(size(polygons[0].rings) = 0, NULL, polygons) AS _polygons",
-        )
+
+def edges_by_cell(edges: DataFrame, size: float = CELL_SIZE) -> DataFrame:
+    """Repeat each edge for every `CELL` that its box overlaps."""
+    return _with_cells(edges, ("least(x1, x2)", "greatest(x1, x2)"), ("y1", "y2"), size)
+
+
+def polygons_by_cell(edges: DataFrame, labels: Sequence[str], size: float = CELL_SIZE) -> DataFrame:
+    """For each `CELL`, the sorted `polygons` that reach it: a `region`, and its `rings` there."""
+    by_polygon = _rings_by_cell(edges, labels, size).groupBy(*CELL, *_RING[:2], *labels)
+    polygons = by_polygon.agg(
+        F.expr("collect_list(IF(edges IS NULL, NULL, struct(within, edges))) AS rings"),
+        F.expr("min(ring_no) = 0 AND bool_and(within OR edges IS NOT NULL) AS possible"),
+    )
+    polygon = F.struct(F.struct("record_no", *labels).alias("region"), "rings")
+    by_cell = polygons.where("possible").groupBy(*CELL)
+    return by_cell.agg(F.sort_array(F.collect_list(polygon)).alias("polygons"))
 
 
 def nearest_region(
@@ -156,7 +141,7 @@ def _edge_distances(places: DataFrame, edges: DataFrame, reach: float) -> DataFr
         (f"lat - {reach!r}D", f"lat + {reach!r}D"),
         cell_size,
     )
-    nearby = Lookup.computed(_edges_by_cell(edges, cell_size)).join(around, ["_column", "_row"])
+    nearby = Lookup.computed(edges_by_cell(edges, cell_size)).join(around, CELL)
     along = "least(1D, greatest(0D, try_divide(px * dx + py * dy, dx * dx + dy * dy))) AS t"
     distance = evaluated_once(F.expr("sqrt(pow(px - t * dx, 2) + pow(py - t * dy, 2))"))
     return (
@@ -172,8 +157,33 @@ def _cell(coordinate: str, size: float) -> str:
     return f"try_cast(floor(nanvl({coordinate}, NULL) / {float(size)!r}D) AS INT)"
 
 
-def _edges_by_cell(edges: DataFrame, size: float) -> DataFrame:
-    return _with_cells(edges, ("least(x1, x2)", "greatest(x1, x2)"), ("y1", "y2"), size)
+def _rings_by_cell(edges: DataFrame, labels: Sequence[str], size: float) -> DataFrame:
+    """One row per ring and cell that it touches or encloses."""
+    leaves_column = f"{_cell('greatest(x1, x2)', size)} > _column"
+    pieces = edges_by_cell(edges, size).selectExpr(
+        "*", f"IF({leaves_column}, IF(x1 > x2, y1, y2), NULL) AS exit_y"
+    )
+    # Every later step stays within a grid column, so this is the last shuffle.
+    pieces = pieces.repartition(_INDEX_PARTITIONS, "_column")
+    touched = pieces.groupBy(*CELL, *_RING, *labels).agg(
+        F.expr("collect_list(struct(x1, y1, x2, y2, exit_y)) AS edges"),
+        F.expr(f"count_if(exit_y IS NOT NULL AND {_cell('y2', size)} = _row) AS exits"),
+    )
+    upwards = Window.partitionBy("_column", *_RING).orderBy("_row")
+    touched = touched.withColumns(
+        {"exits_so_far": F.sum("exits").over(upwards), "next": F.lead("_row").over(upwards)}
+    )
+    reached = touched.selectExpr(
+        "*", "explode(sequence(_row, IF(exits_so_far % 2 = 1, next - 1, _row))) AS reached"
+    )
+    return reached.selectExpr(
+        "_column",
+        "reached AS _row",
+        *_RING,
+        *labels,
+        "IF(reached = _row, edges, NULL) AS edges",
+        "((exits_so_far - IF(reached = _row, exits, 0)) % 2 = 1) = (ring_no = 0) AS within",
+    )
 
 
 def _with_cells(df: DataFrame, xs: tuple[str, str], ys: tuple[str, str], size: float) -> DataFrame:

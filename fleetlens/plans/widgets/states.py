@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numbers import finite_or_null
 from fleetlens.operators.filters import has_usable_coordinates
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.overlaps import PAIR, Overlaps
 from fleetlens.operators.quantiles import Side, quantiles, survives_trim
 from fleetlens.operators.spatial import RegionIndex, nearest_region
 from fleetlens.plans.widgets.readings import TAIL
@@ -20,6 +22,8 @@ from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import materialize
 
+_NEGLIGIBLE = 1e-8
+
 
 def state_names(spark: SparkSession, source: str) -> DataFrame:
     """The `state` name of every `record_no`."""
@@ -105,6 +109,29 @@ def swapped_coordinate_points(spark: SparkSession, source: str) -> DataFrame:
     return states.join(swapped).drop("record_no")
 
 
+def state_overlap_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Find the states that touch or overlap, and the points on or inside both of two states.
+
+    `contested_points` are those that only the order of the records assigns. Lengths and areas are
+    in plane degrees, and are given as 0 below 1e-8. A point can count for several pairs.
+    """
+    listed = Lookup.stored(state_names(spark, source))
+    vertices = listed.join(table_scan(spark, source, "state_vertices"), ["record_no"], "left_semi")
+    overlaps, is_contested = Overlaps(vertices), ~F.col("on_border")
+    claims = overlaps.claims(table_scan(spark, source, "widget_points")).groupBy(*PAIR)
+    widgets = F.when(is_contested, finite_or_null(F.col("widgets")))
+    counts = claims.agg(
+        F.count_if("on_border").alias("border_points"),
+        F.count_if(is_contested).alias("contested_points"),
+        F.sum(widgets).alias("contested_widgets"),
+    )
+    sizes = {
+        name: F.when(F.col(name) >= _NEGLIGIBLE, F.col(name))
+        for name in ("border_length", "overlap_area")
+    }
+    return overlaps.pairs().withColumns(sizes).join(counts.hint("merge"), PAIR, "left").fillna(0)
+
+
 def _state_edges(spark: SparkSession, source: str) -> DataFrame:
     edges = ring_edges(table_scan(spark, source, "state_vertices"))
     return Lookup.stored(state_names(spark, source)).join(edges, ["record_no"])

@@ -15,10 +15,16 @@ def ring_edges(vertices: DataFrame) -> DataFrame:
 
     Neighbours that share a border thus hold the same numbers, whichever way their rings run.
     """
+    return directed_edges(vertices).drop("is_rising")
+
+
+def directed_edges(vertices: DataFrame) -> DataFrame:
+    """`ring_edges` with `is_rising`: whether the ring runs from the lower end to the upper."""
     ends = _with_next_vertex(vertices).where("next_lng IS NOT NULL")
     here, there = "struct(lat AS y, lng AS x)", "struct(next_lat AS y, next_lng AS x)"
     ends = ends.selectExpr("*", f"least({here}, {there}) AS a", f"greatest({here}, {there}) AS b")
-    return ends.selectExpr(*_RING, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+    corners = "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2"
+    return ends.selectExpr(*_RING, *corners, "next_lat > lat AS is_rising")
 
 
 def boundary_layer(vertices: DataFrame) -> DataFrame:

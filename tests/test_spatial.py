@@ -1,16 +1,19 @@
 import math
 import random
+from datetime import datetime
 from fractions import Fraction
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
+from fleetlens.functions.geometry import is_left_of
 from fleetlens.operators.grid import connected_cells
 from fleetlens.operators.spatial import RegionIndex, nearest_region
+from fleetlens.plans import widgets
 from fleetlens.sources.boundaries import boundary_layer, ring_edges, shape_vertices
 from fleetlens.sources.tables import SCHEMAS
 from tests.awkward import SHAPES, box, vertex_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import add_rows, assert_same_rows, frame, rows_of
 
 
 def vertices(spark, shapes):
@@ -46,7 +49,8 @@ def side_of_ring(ring, x, y):
             if y1 <= y <= y2:
                 return 0
             continue
-        height = Fraction(y1) + Fraction(y2 - y1) * Fraction(x - x1) / Fraction(x2 - x1)
+        x1, y1, x2, y2 = map(Fraction, (x1, y1, x2, y2))
+        height = y1 + (y2 - y1) * (Fraction(x) - x1) / (x2 - x1)
         if height == y:
             return 0
         crossings += height > y and x < x2
@@ -71,6 +75,94 @@ def test_containment_matches_exact_ray_casting_for_any_cell_size(spark, cell_siz
     assert_same_rows(located, enumerate(first_containing(shapes, *place) for place in places))
 
 
+def turn(start, end, point):
+    (x1, y1), (x2, y2), (x, y) = (map(Fraction, corner) for corner in (start, end, point))
+    return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+
+
+def hugging(rng, start, end):
+    """Points of a line as near as doubles get, and their neighbours one step away."""
+    for share in (0, 0.5, 1, rng.random(), rng.random()):
+        x, y = (a + share * (b - a) for a, b in zip(start, end))
+        yield from product(*[[math.nextafter(v, -9e9), v, math.nextafter(v, 9e9)] for v in (x, y)])
+
+
+def test_the_side_of_a_line_equals_rational_arithmetic(spark):
+    rng = random.Random(0)
+    lines = [[(rng.uniform(-s, s), rng.uniform(-s, s)) for _ in "ab"] for s in [1e-9, 1, 180] * 40]
+    lines += [[(-3.0, -1.0), (3.0, 1.0)], [(0.0, 0.0), (0.3, 0.9)], [(1.0, 1.0), (1.0, 1.0)]]
+    cases = [(start, end, point) for start, end in lines for point in hugging(rng, start, end)]
+    schema = ", ".join(f"{name} double" for name in ("x1", "y1", "x2", "y2", "x", "y"))
+    given = frame(spark, schema, [sum(case, ()) for case in cases])
+    found = given.selectExpr(is_left_of(("x", "y"), ("x1", "y1"), ("x2", "y2")))
+    assert rows_of(found) == [(turn(*case) > 0 if turn(*case) else None,) for case in cases]
+
+
+def test_points_on_and_one_step_beside_slanted_edges(spark):
+    rng = random.Random(1)
+    corners = [[(rng.uniform(-3, 3), rng.uniform(-3, 3)) for _ in "abc"] for _ in range(20)]
+    corners[0] = [(-0.3, -0.1), (0.3, 0.1), (0.1, 0.7)]
+    shapes = [[[[*triangle, triangle[0]]]] for triangle in corners]
+    places = [p for ((ring,),) in shapes for edge in pairwise(ring) for p in hugging(rng, *edge)]
+    index = RegionIndex(ring_edges(vertices(spark, shapes)), [])
+    located = index.join(points(spark, places), keep_unmatched=True).select("point_id", "record_no")
+    assert_same_rows(located, enumerate(first_containing(shapes, *place) for place in places))
+
+
+def edges_of(shape):
+    exact = [[tuple(map(Fraction, corner)) for corner in ring] for p in shape for ring in p]
+    return [sorted(edge) for ring in exact for edge in pairwise(ring) if edge[0] != edge[1]]
+
+
+def audit_of_pair(one, other, places):
+    """Compare all edges, and add up the slabs between corners and crossings that lie in both."""
+
+    def on_rings(shape, place):
+        return any(side_of_ring(ring, *place) == 0 for polygon in shape for ring in polygon)
+
+    def in_both(*place):
+        return all(first_containing([shape], *place) == 0 for shape in (one, other))
+
+    edges, meet, length, area = edges_of(one) + edges_of(other), False, 0.0, 0
+    xs = {corner[0] for edge in edges for corner in edge}
+    for (a, b), (c, d) in product(edges_of(one), edges_of(other)):
+        if turn(a, b, c) == turn(a, b, d) == 0:
+            if max(a, c) <= min(b, d):
+                meet, length = True, length + math.dist(max(a, c), min(b, d))
+        elif turn(a, b, c) * turn(a, b, d) <= 0 and turn(c, d, a) * turn(c, d, b) <= 0:
+            meet = True
+            xs.add(c[0] + (d[0] - c[0]) * turn(a, b, c) / (turn(a, b, c) - turn(a, b, d)))
+    for west, east in pairwise(sorted(xs)):
+        x = (west + east) / 2
+        crossed = [(a, b) for a, b in edges if a[0] < x < b[0]]
+        ys = sorted(y1 + (y2 - y1) * (x - x1) / (x2 - x1) for (x1, y1), (x2, y2) in crossed)
+        area += sum((east - west) * (b - a) for a, b in pairwise(ys) if in_both(x, (a + b) / 2))
+    if not meet and not area:
+        return None
+    contested = sum(in_both(*place) for place in places)
+    on_border = sum(on_rings(one, place) and on_rings(other, place) for place in places)
+    return length, float(area), 2 * on_border, 2 * contested, 3.0 * contested
+
+
+def test_the_overlap_audit_equals_rational_geometry(spark, tmp_path):
+    rng = random.Random(2)
+    nested, in_the_lake, by_a_corner = box(7, 3, 7.5, 3.5), box(1.1, 1.1, 1.2, 1.2), box(8, 4, 9, 5)
+    extra = [[[ring]] for ring in (nested, in_the_lake, by_a_corner, box(8, 1, 9, 2)[::-1])]
+    shapes = [*SHAPES.values(), *extra, random_star(rng), random_star(rng)]
+    places = [(x / 2, y / 2) for x, y in product(range(-4, 19), range(-2, 12))]
+    readings = [(*place[::-1], amount) for place in places for amount in (3.0, math.nan)]
+    source = add_rows(
+        tmp_path,
+        state_layer=[(number, str(number)) for number in range(len(shapes))],
+        state_vertices=vertex_rows([*shapes, [[box(-9, -9, 9, 9)]]]),
+        widget_points=[(n, *row, datetime(2016, 1, 1)) for n, row in enumerate(readings)],
+    )
+    pairs = combinations(range(len(shapes)), 2)
+    audits = {(a, b): audit_of_pair(shapes[a], shapes[b], places) for a, b in pairs}
+    expected = [(*pair, *audit) for pair, audit in audits.items() if audit]
+    assert_same_rows(widgets.state_overlap_audit(spark, source), expected)
+
+
 def test_unusable_coordinates_lie_in_no_region(spark):
     index = RegionIndex(ring_edges(vertices(spark, [[[box(-1, -1, 1, 1)]]])), [])
     odd = [None, math.nan, math.inf, -math.inf, 1e300]
