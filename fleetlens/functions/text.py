@@ -37,6 +37,11 @@ def csv_unquote(field: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_json(text: Column | str) -> Column:
+    """Whether text with balanced brackets is exactly one JSON value. Never null."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def parse_json_as(text: Column | str, schema: str) -> Column:
     """A JSON document as `schema`; null if it is broken or of another kind at the top.
 
@@ -53,5 +58,4 @@ def parse_json_as(text: Column | str, schema: str) -> Column:
 
     # As an array element, the document is parsed once although `choose` looks at it twice.
     parsed = F.from_json(wrapped, f"value {schema}, misfit string", _STRICT_JSON)
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(is_one_value, F.transform(F.array(parsed), choose)[0])
+    return F.when(is_json(text), F.transform(F.array(parsed), choose)[0])

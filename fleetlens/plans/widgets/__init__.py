@@ -18,6 +18,7 @@ from fleetlens.plans.widgets.maps import (
     widget_hotspots,
     widget_map_job,
 )
+from fleetlens.plans.widgets.point_layer import widget_point_layer_job
 from fleetlens.plans.widgets.readings import (
     approx_widget_quantiles,
     rejected_widget_points,
@@ -29,6 +30,7 @@ from fleetlens.plans.widgets.states import (
     nearest_state_for_unmatched,
     point_state_assignment,
     state_boundary_layer,
+    state_overlap_audit,
     swapped_coordinate_points,
 )
 from fleetlens.plans.widgets.totals import (
@@ -60,6 +62,7 @@ __all__ = [
     "sampled_state_totals",
     "state_boundary_layer",
     "state_choropleth_classes",
+    "state_overlap_audit",
     "state_totals_with_fallback",
     "state_widget_distribution",
     "state_widget_totals",
@@ -69,6 +72,7 @@ __all__ = [
     "widget_grid_classes",
     "widget_hotspots",
     "widget_map_job",
+    "widget_point_layer_job",
     "widget_quantile_classes",
     "widget_reconciliation",
     "widget_trim_profile",

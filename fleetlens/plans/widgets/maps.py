@@ -22,7 +22,13 @@ from fleetlens.plans.widgets.totals import export_totals, exported_totals, regio
 from fleetlens.session import side_by_side
 from fleetlens.sources.boundaries import ring_edges, shape_vertices, with_shape_measures
 from fleetlens.sources.csv_files import feed_records
-from fleetlens.sources.geojson import geojson_files, geojson_scan, geojson_sink, ring_area
+from fleetlens.sources.geojson import (
+    Collections,
+    geojson_files,
+    geojson_scan,
+    geojson_sink,
+    ring_area,
+)
 from fleetlens.sources.postal_codes import us_state_codes
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.tables import table_scan
@@ -206,7 +212,7 @@ def _export_trimmed_totals(
     return exported_totals(results)
 
 
-def _map_files(spark: SparkSession, source: str, maps: str | None) -> DataFrame:
+def _map_files(spark: SparkSession, source: str, maps: str | None) -> Collections | DataFrame:
     return geojson_files(spark, maps) if maps else table_scan(spark, source, "map_files")
 
 

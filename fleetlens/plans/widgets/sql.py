@@ -284,3 +284,10 @@ WIDGET_HOTSPOTS = f"""
     SELECT least_cell[1] AS cell_x, least_cell[2] AS cell_y, count(*) AS cells,
         sum(points)::BIGINT AS points, sum(total_widgets) AS total_widgets
     FROM named JOIN hot USING (cell_x, cell_y) GROUP BY least_cell"""
+
+WIDGET_POINT_LAYER_JOB = f"""
+    SELECT point_id, least(31, floor((lng + 180) / 360 * 32))::INT AS tile_x,
+        floor(16 * (1 - asinh(tan(radians(lat))) / pi()))::INT AS tile_y,
+        row_number() OVER (PARTITION BY tile_x, tile_y ORDER BY point_id) - 1 AS feature_no,
+        lng, lat, widgets
+    FROM {_trimmed()} WHERE lat BETWEEN -85 AND 85 AND lng BETWEEN -180 AND 180"""

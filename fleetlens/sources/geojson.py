@@ -1,23 +1,32 @@
-"""GeoJSON feature collections: reading them as a table of features, and writing them anew."""
+"""GeoJSON feature collections: reading them as a table of features, and writing them anew.
 
+Files are read and written feature by feature, so no row and no task's memory holds a whole one.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple, Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
-from fleetlens.functions.text import parse_json_as
-from fleetlens.sources.files import copy_part
-from fleetlens.sources.tables import named_texts
-from fleetlens.sources.workspace import materialize, scratch_folder
+from fleetlens.functions.text import is_json, parse_json_as
+from fleetlens.operators.joins import Lookup
+from fleetlens.sources.files import deliver_part
+from fleetlens.sources.json_parts import joined, json_parts
+from fleetlens.sources.workspace import checkpoint, materialize, scratch_folder
 
 # Coordinates stay text at first, because their depth depends on the geometry's type.
-_COLLECTION = """struct<
-    type: string,
-    features: array<struct<
-        id: string,
-        properties: struct<{properties}>,
-        geometry: struct<type: string, coordinates: string>>>>"""
+_FEATURE = """struct<
+    id: string,
+    properties: struct<{properties}>,
+    geometry: struct<type: string, coordinates: string>>"""
+
+# A document in which each array is cut down to the numbers of its first and last item.
+_OUTLINE = """
+    CASE mark WHEN '[' THEN '[' || item_no WHEN ']' THEN ',' || item_no || ']' ELSE mark END
+    || IF(is_item, '', text)"""
 
 _OBJECT = "map<string, variant>"
 
@@ -42,29 +51,74 @@ def ring_area(x: str, y: str) -> str:
     return f"aggregate({terms}, 0D, (twice, term) -> twice + coalesce(term, 0)) / 2"
 
 
-def geojson_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The files at a path as (`file_name`, `body`)."""
-    texts = named_texts(spark.read.text(path, wholetext=True))
-    return texts.select("file_name", F.regexp_replace("value", r"\A\x{FEFF}", "").alias("body"))
+class Collections(NamedTuple):
+    """Feature collections as JSON text, by `file_name`.
+
+    A file's `frame` is its top-level object, whose own features do not count. Its `features` are
+    rows of their own, each a `feature` in the order of `feature_no`.
+    """
+
+    frames: DataFrame
+    features: DataFrame
+
+    @classmethod
+    def of_bodies(cls, files: DataFrame) -> Self:
+        """The collections among files that a table holds whole, as `file_name` and `body`."""
+        document = evaluated_once(parse_json_as("body", _OBJECT)).alias("document")
+        is_collection = f"{_member('document', 'type', 'string')} = 'FeatureCollection'"
+        found = materialize(files.select("file_name", document).where(is_collection))
+        listed = f"transform({_member('document', 'features', 'array<variant>')}, f -> to_json(f))"
+        return cls(
+            found.selectExpr("file_name", f"{_without_features('document')} AS frame"),
+            found.selectExpr("file_name", f"posexplode({listed}) AS (feature_no, feature)"),
+        )
 
 
-def geojson_scan(files: DataFrame, **properties: str) -> DataFrame:
-    """One row per feature of files given as (`file_name`, `body`), with the typed `properties`.
+def geojson_files(spark: SparkSession, path: str | list[str], levels: int = 1) -> Collections:
+    """The collections among the files at a path. A large file is shared by many tasks.
+
+    The result does not depend on where a file is split, nor on how it is laid out in lines. A file
+    that is broken anywhere is left out. See `json_parts` for `levels`.
+    """
+    parts = json_parts(spark, path, levels)
+    in_outline = parts.where("mark != ',' AND (mark != '' OR NOT is_item)").groupBy("file_name")
+    outline = parse_json_as("outline", "struct<type: string, features: array<bigint>>")
+    spans = Lookup.computed(
+        in_outline.agg(joined(F.expr(_OUTLINE)).alias("outline"))
+        .withColumn("outline", evaluated_once(outline))
+        .where("outline.type = 'FeatureCollection'")
+        .selectExpr("file_name", "outline.features[0] AS first", "outline.features[1] AS last")
+    )
+    parts = spans.join(parts, ["file_name"])
+    is_feature = F.expr("(is_item AND item_no BETWEEN first AND last) IS TRUE")
+    frames = parts.where(~is_feature | (F.col("mark") == "[")).groupBy("file_name")
+    frame = F.concat("mark", F.when(is_feature, "").otherwise(F.col("text")))
+    frames = checkpoint(frames.agg(joined(frame).alias("frame")))
+
+    listed = parts.where(is_feature).withColumns(
+        {"feature_no": F.expr("item_no - first"), "is_alone": F.expr("first = last")}
+    )
+    keys = ["file_name", "feature_no", "is_alone"]
+    mended = listed.where("NOT is_whole").groupBy(*keys).agg(joined(F.col("text")).alias("text"))
+    items = listed.where("is_whole").select(*keys, "text").union(checkpoint(mended))
+    items = items.where(~(F.col("is_alone") & F.col("text").rlike(r"\A[ \t\r\n]*+\z")))
+    features = items.selectExpr("file_name", "feature_no", "text AS feature")
+
+    texts = features.select("file_name", "feature").union(frames)
+    broken = Lookup.computed(texts.where(~is_json("feature")).select("file_name").distinct())
+    whole = [broken.join(rows, ["file_name"], "left_anti") for rows in (frames, features)]
+    return Collections(*whole)
+
+
+def geojson_scan(files: Collections | DataFrame, **properties: str) -> DataFrame:
+    """One row per feature, with the typed `properties`. `files` may be (`file_name`, `body`).
 
     `shape` has the layout of `boundary_layer` and is empty unless the geometry is a Polygon or a
     MultiPolygon. A body that is no FeatureCollection gives no rows.
     """
-    fields = ", ".join(f"{name}: {kind}" for name, kind in {"name": "string", **properties}.items())
-    document = parse_json_as("body", _COLLECTION.format(properties=fields))
-    parsed = files.select("file_name", document.alias("document"))
-    features = parsed.selectExpr(
+    return _typed_features(files, {"name": "string", **properties}).selectExpr(
         "file_name AS map_file",
-        "posexplode(IF(document.type = 'FeatureCollection', document.features, NULL))"
-        " AS (feature_no, feature)",
-    )
-    return features.selectExpr(
-        "map_file",
-        "feature_no",
+        "INT(feature_no) AS feature_no",
         "feature.id AS feature_id",
         "feature.properties.name AS feature_name",
         "feature.geometry.type AS geometry_type",
@@ -73,22 +127,30 @@ def geojson_scan(files: DataFrame, **properties: str) -> DataFrame:
     )
 
 
-def geojson_sink(files: DataFrame, values: DataFrame, folder: str) -> DataFrame:
+def geojson_points(files: Collections | DataFrame, **properties: str) -> DataFrame:
+    """One row per Point feature, with its `lng` and `lat` and the typed `properties`."""
+    position = evaluated_once(F.from_json("feature.geometry.coordinates", "array<double>"))
+    points = _typed_features(files, properties).where("feature.geometry.type = 'Point'")
+    return points.withColumn("position", position).selectExpr(
+        "file_name AS map_file",
+        "BIGINT(feature_no) AS feature_no",
+        "feature.id AS feature_id",
+        "get(position, 0) AS lng",
+        "get(position, 1) AS lat",
+        "feature.properties.*",
+    )
+
+
+def geojson_sink(files: Collections | DataFrame, values: DataFrame, folder: str) -> Collections:
     """Write each FeatureCollection among `files` into `folder`, and return the files read back.
 
     Every feature gains the other columns of `values` as properties, by its `feature_id`. Outer
     rings are turned counterclockwise and holes clockwise, as RFC 7946 asks, and all else stays. A
     file keeps its name, percent-encoded, and replaces an earlier one at once.
     """
-    spark = files.sparkSession
-    document = evaluated_once(parse_json_as("body", _OBJECT)).alias("document")
-    collections = files.select("file_name", document).where(
-        f"{_member('document', 'type', 'string')} = 'FeatureCollection'"
-    )
-    collections = materialize(collections.withColumn("file_no", F.monotonically_increasing_id()))
-    listed = _member("document", "features", f"array<{_OBJECT}>")
-    features = collections.selectExpr("file_no", f"posexplode({listed}) AS (place, feature)")
-    features = features.withColumns(
+    given = files if isinstance(files, Collections) else Collections.of_bodies(files)
+    parsed = given.features.withColumn("feature", evaluated_once(parse_json_as("feature", _OBJECT)))
+    parsed = parsed.withColumns(
         {
             "feature_id": F.expr(_member("feature", "id", "string")),
             "properties": F.expr(_member("feature", "properties", _OBJECT)),
@@ -98,25 +160,59 @@ def geojson_sink(files: DataFrame, values: DataFrame, folder: str) -> DataFrame:
     added = {name: f"CAST({name} AS VARIANT)" for name in values.drop("feature_id").columns}
     properties = _with_members("properties", **added)
     rewritten = _with_members("feature", properties=properties, geometry=_rewound())
-    in_order = "array_sort(collect_list(struct(place, feature)), (a, b) -> a.place - b.place)"
-    lists = (
-        features.join(values, "feature_id", "left")
-        .withColumn("feature", F.expr(rewritten))
-        .groupBy("file_no")
-        .agg(F.expr(f"to_variant_object({in_order}.feature) AS features"))
-    )
-    body = _with_members("document", features="coalesce(features, parse_json('[]'))")
-    staging = f"{scratch_folder(spark)}/maps"
-    bodies = collections.join(lists, "file_no", "left").selectExpr("file_no", f"to_json({body})")
-    bodies.write.partitionBy("file_no").text(staging)
-
-    paths = []
-    for file_no, name in collections.select("file_no", "file_name").collect():
-        paths.append(f"{folder}/{_safe_name(name)}")
-        copy_part(spark, f"{staging}/file_no={file_no}", paths[-1])
-    if not paths:
-        return files.limit(0)
-    return geojson_files(spark, paths).withColumn("file_name", F.url_decode("file_name"))
+    valued = Lookup.computed(values).join(parsed, ["feature_id"], "left")
+    features = valued.withColumn("feature", F.expr(f"to_json({rewritten})"))
+    changed = Collections(given.frames, features)
+    if not (paths := write_collections(changed, lambda name: f"{folder}/{_safe_name(name)}")):
+        return given
+    written = geojson_files(values.sparkSession, paths)
+    decoded = [rows.withColumn("file_name", F.url_decode("file_name")) for rows in written]
+    return Collections(*decoded)
+
+
+def write_collections(collections: Collections, path_of: Callable[[str], str]) -> list[str]:
+    """Write each collection, a feature to a line, to the path of its name, and list the paths.
+
+    Features are spelt out wherever they lie. A file is one stream of bytes, so one task then puts
+    its finished lines in order, on disk if they are many.
+    """
+    frames, features = checkpoint(collections.frames), collections.features
+    file = F.concat(F.lit("f"), F.sha2("file_name", 256)).alias("file")
+    members = frames.withColumn("members", parse_json_as("frame", _OBJECT))
+    members = members.select(file, F.expr(_without_features("members")).alias("members"))
+    head = """concat(left(members, length(members) - 1), ',"features":[')"""
+    ends = members.selectExpr("file", f"stack(2, 0, {head}, 2, ']}}') AS (section, line)")
+    line = F.coalesce("feature", F.lit("null")).alias("line")
+    lines = features.select(file, F.lit(1).alias("section"), "feature_no", line)
+    lines = lines.unionByName(ends, allowMissingColumns=True)
+
+    order = ["section", "feature_no"]
+    previous = F.lag("section").over(Window.partitionBy("file").orderBy(*order))
+    comma = F.when((F.col("section") == 1) & (previous == 1), ",").otherwise("")
+    lines = lines.withColumn("line", F.concat(comma, "line")).sortWithinPartitions("file", *order)
+    staging = f"{scratch_folder(frames.sparkSession)}/collections"
+    writer = lines.select("file", "line").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("file").text(staging)
+    paths = {key: path_of(name) for key, name in frames.select(file, "file_name").collect()}
+    for key, path in paths.items():
+        deliver_part(frames.sparkSession, f"{staging}/file={key}", path)
+    return sorted(paths.values())
+
+
+def _typed_features(files: Collections | DataFrame, properties: dict[str, str]) -> DataFrame:
+    fields = ", ".join(f"{name}: {kind}" for name, kind in properties.items())
+    feature = _FEATURE.format(properties=fields)
+    if isinstance(files, Collections):
+        typed = evaluated_once(parse_json_as("feature", feature))
+        return files.features.withColumn("feature", typed)
+    document = parse_json_as("body", f"struct<type: string, features: array<{feature}>>")
+    listed = "IF(document.type = 'FeatureCollection', document.features, NULL)"
+    parsed = files.select("file_name", document.alias("document"))
+    return parsed.selectExpr("file_name", f"posexplode({listed}) AS (feature_no, feature)")
+
+
+def _without_features(members: str) -> str:
+    return f"to_json(to_variant_object(map_filter({members}, (name, _) -> name != 'features')))"
 
 
 def _member(members: str, name: str, kind: str) -> str:

@@ -67,13 +67,15 @@ def open_stream(reader: DataStreamReader, source: str, name: str) -> DataFrame:
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
-def named_texts(scan: DataFrame) -> DataFrame:
+def named_texts(scan: DataFrame, levels: int = 1) -> DataFrame:
     """Add to a scan of text files each row's `file_name`, and the offset of its input `split`.
 
-    The name is the file's path below the deepest folder that holds all the files.
+    The name is the file's path below the deepest folder that holds all the files, or the last
+    `levels` steps of its path if those are more.
     """
     paths = [urlsplit(file).path for file in scan.inputFiles()]
-    depth = os.path.commonprefix(paths).count("/")
+    shared = os.path.commonprefix(paths).count("/")
+    depth = min([shared, *[path.count("/") + 1 - levels for path in paths]])
     below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?([^/]*/){{{depth}}}", "")
     name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
     return scan.select(name, F.col("_metadata.file_block_start").alias("split"), "value")
