@@ -2,6 +2,9 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of the source tables.
 All but the last return the columns of the documents.
+
+In every stage, texts of any length are processed whole, a row without a `doc_id` is left out, other
+columns may be null and have any name, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,43 @@ from fleetlens.sources.workspace import materialize
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that the quality rules reject."""
+    """Remove each source's boilerplate lines, and the documents that the quality rules reject.
+
+    Null and empty texts are rejected, and a null source is one source. Repeated rows get the same
+    verdict, and of near copies the one with the smallest id keeps its lines.
+    """
     return filter_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first has the smallest id, and a repeated row is kept once. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which 5% of the words or more come from the benchmark."""
+    """Drop the documents in which 5% of the words or more come from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in each document."""
+    """Mask the live credentials in each document, but not placeholders or much-copied examples.
+
+    Null and empty texts pass unchanged, and repeated rows are masked alike.
+    """
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
+    """Tokenise the documents and pack them into sequences of 2,048 tokens.
+
+    A null or empty text is just its closing token.
+    """
     return pack_documents(docs)
 
 
