@@ -87,6 +87,7 @@ def pack_documents(
     `doc_tokens`, `offset` in the sequence) and `input_ids`, as bytes of `ID_TYPE` filled up with
     `pad_id`. A sequence whose `n_tokens` is a power of two is not padded. A null or empty text is
     `end_id` alone, a long one spans several sequences, and a repeated row is packed each time.
+    A row without an id is left out, other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_file(tokenizer)).read_text(encoding="utf-8")
     encoder = once_per_worker(docs.sparkSession, definition, _text_encoder)

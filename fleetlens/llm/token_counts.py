@@ -48,7 +48,9 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     fewer tokens counts. Nothing is shuffled.
 
     Returns one row per input row, repeated ones included: `doc_id`, `n_pretokens`, `n_tokens` and
-    the segmentation's `log_probability`. All three are 0 for a null or empty text.
+    the segmentation's `log_probability`. All three are 0 for a null or empty text, and a long one
+    is counted whole. A row without an id is left out, other columns are ignored, and an empty table
+    gives an empty result.
     """
     stored_terminals = once_per_worker(
         docs.sparkSession, dict(scores), lambda shared: WordMemo(UnigramModel(shared).terminals)
