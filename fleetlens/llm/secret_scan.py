@@ -99,9 +99,13 @@ def secret_report(docs: DataFrame, *columns: str | None, **limits: int) -> DataF
 def redact_secrets(
     docs: DataFrame, *columns: str | None, mask: str = "[REDACTED]", **limits: int
 ) -> DataFrame:
-    """All rows, with `mask` in place of each reported secret. Overlapping secrets share a mask."""
-    reported = secret_candidates(docs, *columns, **limits).where("reported")
-    secrets = reported.withColumn("start_byte", F.col("end_byte") - F.col("value_length"))
+    """All rows with an id, with `mask` in place of each live secret.
+
+    Widely copied examples and placeholders stay, and overlapping secrets share a mask. Null texts,
+    repeated rows and other columns of any name pass unchanged, and an empty table stays empty.
+    """
+    live = secret_candidates(docs, *columns, **limits).where("verdict = 'live'")
+    secrets = live.withColumn("start_byte", F.col("end_byte") - F.col("value_length"))
     earlier = Window.partitionBy(*_KEYS).orderBy("start_byte", "end_byte")
     resume = F.max("end_byte").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.struct(F.coalesce("resume", F.lit(0)).alias("start"), F.col("start_byte").alias("end"))
