@@ -15,7 +15,7 @@ from fleetlens.settings import BROADCAST_BYTES, MIN_SLICE_ROWS
 from fleetlens.sources.workspace import checkpoint_with
 
 # Room for how much larger rows are in memory than in compressed files.
-_FILE_EXPANSION = 16
+FILE_EXPANSION = 16
 
 # What `row_bytes` gives for a single number.
 _LEAST_ROW_BYTES = 24
@@ -37,7 +37,7 @@ class Lookup:
     @classmethod
     def stored(cls, rows: DataFrame) -> Self:
         """For rows and columns picked from a stored table. Tiny files need no measuring pass."""
-        by_files = cls(rows, stored_bytes(rows) * _FILE_EXPANSION)
+        by_files = cls(rows, stored_bytes(rows) * FILE_EXPANSION)
         if by_files.is_small:
             return by_files
         return cls(rows, rows.agg(F.sum(row_bytes(rows))).first()[0] or 0)

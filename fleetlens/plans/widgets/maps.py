@@ -24,6 +24,7 @@ from fleetlens.sources.boundaries import ring_edges, shape_vertices, with_shape_
 from fleetlens.sources.csv_files import feed_records
 from fleetlens.sources.geojson import (
     Collections,
+    geojson_bodies,
     geojson_files,
     geojson_scan,
     geojson_sink,
@@ -213,7 +214,9 @@ def _export_trimmed_totals(
 
 
 def _map_files(spark: SparkSession, source: str, maps: str | None) -> Collections | DataFrame:
-    return geojson_files(spark, maps) if maps else table_scan(spark, source, "map_files")
+    if maps:
+        return geojson_files(spark, maps)
+    return geojson_bodies(table_scan(spark, source, "map_files"))
 
 
 def _features(spark: SparkSession, source: str, maps: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ BROADCAST_BYTES = Setting("spark.fleetlens.broadcastBytes", 64 * 1024 * 1024)
 # The largest filter of such a table's keys that is broadcast in its place. At 0, none is built.
 KEY_FILTER_BYTES = Setting("spark.fleetlens.keyFilterBytes", 64 * 1024 * 1024)
 
-# An upload above this size is parsed by several tasks.
+# A CSV upload or map file in a table that is above this size is parsed by several tasks.
 LARGE_UPLOAD_BYTES = Setting("spark.fleetlens.largeUploadBytes", 4 * 1024 * 1024)
 
 # Keys with fewer rows than this are never split over several tasks.

@@ -63,6 +63,8 @@ class TableName:
             marks = self._properties()
             if marks is None:
                 self.spark.sql(create)
+                # This session may remember a table of that name which another one has dropped.
+                self.spark.catalog.refreshTable(self.name)
             elif marks.get(_HOLDER) not in (_TRIAL, self._holder):
                 self.require_replaceable()
                 return None

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.text import is_json, parse_json_as
-from fleetlens.operators.joins import Lookup
+from fleetlens.operators.joins import FILE_EXPANSION, Lookup
+from fleetlens.operators.skew import stored_bytes
+from fleetlens.settings import LARGE_UPLOAD_BYTES
 from fleetlens.sources.files import deliver_part
-from fleetlens.sources.json_parts import joined, json_parts
+from fleetlens.sources.json_parts import body_pieces, file_pieces, joined, json_parts
 from fleetlens.sources.workspace import checkpoint, materialize, scratch_folder
 
 # Coordinates stay text at first, because their depth depends on the geometry's type.
@@ -78,36 +80,18 @@ def geojson_files(spark: SparkSession, path: str | list[str], levels: int = 1) -
     """The collections among the files at a path. A large file is shared by many tasks.
 
     The result does not depend on where a file is split, nor on how it is laid out in lines. A file
-    that is broken anywhere is left out. See `json_parts` for `levels`.
+    that is broken anywhere is left out. `file_name` has at least `levels` steps of the path.
     """
-    parts = json_parts(spark, path, levels)
-    in_outline = parts.where("mark != ',' AND (mark != '' OR NOT is_item)").groupBy("file_name")
-    outline = parse_json_as("outline", "struct<type: string, features: array<bigint>>")
-    spans = Lookup.computed(
-        in_outline.agg(joined(F.expr(_OUTLINE)).alias("outline"))
-        .withColumn("outline", evaluated_once(outline))
-        .where("outline.type = 'FeatureCollection'")
-        .selectExpr("file_name", "outline.features[0] AS first", "outline.features[1] AS last")
-    )
-    parts = spans.join(parts, ["file_name"])
-    is_feature = F.expr("(is_item AND item_no BETWEEN first AND last) IS TRUE")
-    frames = parts.where(~is_feature | (F.col("mark") == "[")).groupBy("file_name")
-    frame = F.concat("mark", F.when(is_feature, "").otherwise(F.col("text")))
-    frames = checkpoint(frames.agg(joined(frame).alias("frame")))
+    return _collections(json_parts(file_pieces(spark, path, levels)))
 
-    listed = parts.where(is_feature).withColumns(
-        {"feature_no": F.expr("item_no - first"), "is_alone": F.expr("first = last")}
-    )
-    keys = ["file_name", "feature_no", "is_alone"]
-    mended = listed.where("NOT is_whole").groupBy(*keys).agg(joined(F.col("text")).alias("text"))
-    items = listed.where("is_whole").select(*keys, "text").union(checkpoint(mended))
-    items = items.where(~(F.col("is_alone") & F.col("text").rlike(r"\A[ \t\r\n]*+\z")))
-    features = items.selectExpr("file_name", "feature_no", "text AS feature")
 
-    texts = features.select("file_name", "feature").union(frames)
-    broken = Lookup.computed(texts.where(~is_json("feature")).select("file_name").distinct())
-    whole = [broken.join(rows, ["file_name"], "left_anti") for rows in (frames, features)]
-    return Collections(*whole)
+def geojson_bodies(files: DataFrame) -> Collections | DataFrame:
+    """A stored table of `file_name` and `body`, split by feature if some body is large."""
+    limit = LARGE_UPLOAD_BYTES.of(files.sparkSession)
+    is_tiny = stored_bytes(files) * FILE_EXPANSION <= limit
+    if is_tiny or files.where(F.octet_length("body") > limit).isEmpty():
+        return files
+    return _collections(json_parts(body_pieces(files, limit)))
 
 
 def geojson_scan(files: Collections | DataFrame, **properties: str) -> DataFrame:
@@ -199,6 +183,36 @@ def write_collections(collections: Collections, path_of: Callable[[str], str]) -
     return sorted(paths.values())
 
 
+def _collections(parts: DataFrame) -> Collections:
+    in_outline = parts.where("mark != ',' AND (mark != '' OR NOT is_item)").groupBy("file_name")
+    outline = parse_json_as("outline", "struct<type: string, features: array<bigint>>")
+    spans = Lookup.computed(
+        in_outline.agg(joined(F.expr(_OUTLINE)).alias("outline"))
+        .withColumn("outline", evaluated_once(outline))
+        .where("outline.type = 'FeatureCollection'")
+        .selectExpr("file_name", "outline.features[0] AS first", "outline.features[1] AS last")
+    )
+    parts = spans.join(parts, ["file_name"])
+    is_feature = F.expr("(is_item AND item_no BETWEEN first AND last) IS TRUE")
+    frames = parts.where(~is_feature | (F.col("mark") == "[")).groupBy("file_name")
+    frame = F.concat("mark", F.when(is_feature, "").otherwise(F.col("text")))
+    frames = checkpoint(frames.agg(joined(frame).alias("frame")))
+
+    listed = parts.where(is_feature).withColumns(
+        {"feature_no": F.expr("item_no - first"), "is_alone": F.expr("first = last")}
+    )
+    keys = ["file_name", "feature_no", "is_alone"]
+    mended = listed.where("NOT is_whole").groupBy(*keys).agg(joined(F.col("text")).alias("text"))
+    items = listed.where("is_whole").select(*keys, "text").union(checkpoint(mended))
+    items = items.where(~(F.col("is_alone") & F.col("text").rlike(r"\A[ \t\r\n]*+\z")))
+    features = items.selectExpr("file_name", "feature_no", "text AS feature")
+
+    texts = features.select("file_name", "feature").union(frames)
+    broken = Lookup.computed(texts.where(~is_json("feature")).select("file_name").distinct())
+    whole = [broken.join(rows, ["file_name"], "left_anti") for rows in (frames, features)]
+    return Collections(*whole)
+
+
 def _typed_features(files: Collections | DataFrame, properties: dict[str, str]) -> DataFrame:
     fields = ", ".join(f"{name}: {kind}" for name, kind in properties.items())
     feature = _FEATURE.format(properties=fields)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import Lookup
+from fleetlens.operators.skew import task_count
 from fleetlens.sources.tables import named_texts
 from fleetlens.sources.workspace import materialize
 
@@ -33,15 +34,26 @@ _STEPS = np.zeros(256, np.int8)
 _STEPS[list(b"[{")], _STEPS[list(b"]}")] = 1, -1
 
 
-def json_parts(spark: SparkSession, path: str | list[str], levels: int = 1) -> DataFrame:
-    """The files at a path, cut at the brackets of their members and at the commas between items.
+def file_pieces(spark: SparkSession, path: str | list[str], levels: int = 1) -> DataFrame:
+    """The files at a path, cut at every opening brace, which no escape sequence can span."""
+    return named_texts(spark.read.text(path, lineSep="{"), levels)
+
+
+def body_pieces(files: DataFrame, size: int) -> DataFrame:
+    """`file_pieces` for rows of `file_name` and `body`, of about `size` and dealt out to tasks."""
+    from_a_brace = F.lit(rf"(?s)\{{(.{{0,{min(size, _BLOCK_BYTES)}}}+[^{{]*+)")
+    pieces = F.regexp_extract_all(F.concat(F.lit("{"), "body"), from_a_brace)
+    cut = files.select("file_name", F.posexplode(pieces).alias("split", "value"))
+    return cut.repartition(task_count(files.sparkSession), "file_name", "split")
+
+
+def json_parts(pieces: DataFrame) -> DataFrame:
+    """Cut documents at the brackets of their members, and at the commas between their items.
 
     A part has the `mark` at which it was cut and the `text` up to the next cut. If it `is_item`, it
     belongs to the file's item number `item_no`, and is either the whole item (`is_whole`) or lies
-    at the edge of a block. `file_name` has at least the last `levels` steps of the path.
+    at the edge of a block.
     """
-    # No escape sequence can span an opening brace, so the pieces between them stand alone.
-    pieces = named_texts(spark.read.text(path, lineSep="{"), levels)
     pieces = pieces.withColumn("value", F.col("value").cast("binary"))
     blocks = materialize(pieces.mapInArrow(_gather_blocks, _BLOCKS))
     starts = (
@@ -117,7 +129,7 @@ def _cut_block(block: dict) -> pa.RecordBatch:
             "place": place,
             "mark": [text[max(cut, 0) : cut + 1] for cut in cuts[:-1]],
             "begun": np.cumsum(np.append(0, begins)),
-            "is_item": np.append(block["depth"] > 1, begins),
+            "is_item": np.append(depth > 1, begins),
             "is_whole": (place > 0) & (place < len(place) - 1),
             "text": [text[cut + 1 : following] for cut, following in zip(cuts, cuts[1:])],
         }
@@ -125,9 +137,7 @@ def _cut_block(block: dict) -> pa.RecordBatch:
 
 
 def _marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """The brackets and commas: their places, their steps in depth, and whether an odd number of
-    quotes comes before each. Then the number of all quotes.
-    """
+    """The place, step in depth and parity of quotes of each bracket and comma, and all quotes."""
     data = np.frombuffer(re.sub(rb"(?s)\\.", b"..", text), np.uint8)
     quotes = np.flatnonzero(data == _QUOTE)
     places = np.flatnonzero((_STEPS[data] != 0) | (data == ord(",")))

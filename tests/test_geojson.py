@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans.widgets.point_layer import LAYER_FILE, publish_point_layer
-from fleetlens.sources.geojson import geojson_files, geojson_scan, geojson_sink
-from fleetlens.sources.tables import SCHEMAS
+from fleetlens.settings import LARGE_UPLOAD_BYTES
+from fleetlens.sources.geojson import geojson_bodies, geojson_files, geojson_scan, geojson_sink
+from fleetlens.sources.tables import SCHEMAS, table_scan
 from tests import awkward
-from tests.support import assert_same_rows, configured, frame, published
+from tests.support import add_rows, assert_same_rows, configured, frame, published
 
 
 def large_map() -> dict:
@@ -52,6 +53,17 @@ def test_files_give_the_same_features_as_whole_bodies(spark, tmp_path, split_byt
     assert split_bytes > len(text) or large.select(F.spark_partition_id()).distinct().count() > 2
 
 
+@pytest.mark.parametrize("size", [1_000, 0], ids=["in pieces", "at every brace"])
+def test_a_large_body_in_a_table_is_shared_by_several_tasks(spark, tmp_path, size):
+    rows = [*awkward.tables()["map_files"], ("large.json", json.dumps(large_map()))]
+    table = table_scan(spark, add_rows(tmp_path, map_files=rows), "map_files")
+    with configured(spark, {LARGE_UPLOAD_BYTES: size}):
+        features = geojson_scan(geojson_bodies(table))
+    assert_same_rows(features, geojson_scan(table))
+    tasks = features.where("map_file = 'large.json'").select(F.spark_partition_id())
+    assert tasks.distinct().count() > 2
+
+
 def test_a_split_map_is_written_back_in_order_with_its_other_members(spark, tmp_path):
     (tmp_path / "in.json").write_text(json.dumps(large_map()))
     values = frame(spark, "feature_id string, total int", [("3", 30)])
