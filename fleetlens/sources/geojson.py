@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.functions.text import is_json, parse_json_as
 from fleetlens.operators.joins import FILE_EXPANSION, Lookup
-from fleetlens.operators.skew import stored_bytes
+from fleetlens.operators.skew import stored_bytes, task_count
 from fleetlens.settings import LARGE_UPLOAD_BYTES
 from fleetlens.sources.files import deliver_part
 from fleetlens.sources.json_parts import body_pieces, file_pieces, joined, json_parts
@@ -202,7 +202,8 @@ def _collections(parts: DataFrame) -> Collections:
         {"feature_no": F.expr("item_no - first"), "is_alone": F.expr("first = last")}
     )
     keys = ["file_name", "feature_no", "is_alone"]
-    mended = listed.where("NOT is_whole").groupBy(*keys).agg(joined(F.col("text")).alias("text"))
+    torn = listed.where("NOT is_whole").repartition(task_count(parts.sparkSession), *keys)
+    mended = torn.groupBy(*keys).agg(joined(F.col("text")).alias("text"))
     items = listed.where("is_whole").select(*keys, "text").union(checkpoint(mended))
     items = items.where(~(F.col("is_alone") & F.col("text").rlike(r"\A[ \t\r\n]*+\z")))
     features = items.selectExpr("file_name", "feature_no", "text AS feature")
