@@ -3,7 +3,8 @@
 The operators on documents share these rules. A document is identified by the integer `doc_id`: a
 row without one cannot be reported on and is left out, and rows that share one are taken for copies
 of each other. A null text is an empty one, texts of any length are processed whole, other columns
-may have any name, and an empty table gives an empty result.
+may have any name, and an empty table gives an empty result. Only the manifest, which must cover
+every row, takes each row for itself.
 """
 
 import sys

@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.evaluation import evaluated_once
-from fleetlens.llm.corpus import text_hash, texts_of, unboxed
+from fleetlens.llm.corpus import UNUSUAL_SPACE, text_hash, texts_of, unboxed
 from fleetlens.operators.joins import Lookup
 from fleetlens.sources.workspace import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
-# An edited line is still recognised by this many characters at either of its ends.
-_END_CHARS = 40
+_KEYS = ["doc_id", "text_hash"]
+_HOLDER = ["line_hash", "text_hash"]
 
 
 def quality_report(
@@ -23,7 +22,6 @@ def quality_report(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_line_documents: int = 5,
-    max_line_share: float = 0.02,
     min_left_percent: int = 50,
     near_copy_percent: int = 80,
 ) -> DataFrame:
@@ -35,35 +33,40 @@ def quality_report(
     distinct texts of the host, however large the host is. A document is `depleted` if less than
     `min_left_percent` of its words are left without boilerplate, and `kept` if it is neither.
 
-    Exact copies count as one text, so that they cannot erase each other. A text is a near copy if
-    `near_copy_percent` of its words are in lines that begin or end alike in more than
-    `max_line_documents` texts. Near copies keep a line if they are `near_copy_percent` of the texts
-    that have it, unless it is the host's template: in more than `max_line_share` of all its texts.
+    Copies must not erase each other, nor get holes that would hide them from deduplication. Exact
+    ones count as one text. A line's near copies share `near_copy_percent` of their length, and of
+    their word pairs, with its typical text: the first of those nearest to the mean length. They
+    keep the line if it is within the limit once they count as one, or if they are that percentage
+    of its texts. So a verdict depends on the texts that share a line, never on the host's size.
 
     Returns one row per input row, repeated ones included: `doc_id`, the statistics, the verdicts,
     the input row as `document`, and `clean_text`, which is null where no line is removed. A null or
-    empty text has no words and fails. Documents with a null host form one host.
+    empty text has no words and fails, and a long one is judged whole. Documents with a null host
+    form one host, and a row without an id is left out. Other columns may have any name, and an
+    empty table gives an empty result.
     """
-    lines = materialize(_hashed_lines(texts_of(docs, host=F.xxhash64(host))))
-    removals = (
-        _boilerplate(lines, max_line_documents, max_line_share, near_copy_percent)
-        .groupBy("doc_id", "text_hash")
+    texts = texts_of(docs, host=F.xxhash64(host), document=F.struct("*")).select("*", text_hash())
+    repeated = _repeated_lines(materialize(_hashed_lines(texts)), max_line_documents)
+    bodies = _lines_of_near_copies(repeated, texts, max_line_documents, near_copy_percent)
+    removals = Lookup.computed(
+        Lookup.computed(bodies)
+        .join(repeated, _HOLDER, "left_anti")
+        .groupBy(*_KEYS)
         .agg(F.collect_set(F.struct("line_no", "line_words")).alias("removed"))
     )
-    measured = _with_statistics(texts_of(docs, document=F.struct("*")))
     removed_words = F.expr("aggregate(removed.line_words, 0L, (total, words) -> total + words)")
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     words_left = n_words - F.col("n_removed_words")
     return (
-        measured.join(removals.hint("merge"), ["doc_id", "text_hash"], "left")
+        _with_statistics(removals.join_balanced(texts, _KEYS, "left", sparse=True))
         .withColumn("base_failed", (n_words < min_words) | too_repetitive)
         .withColumn("n_removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"))
         .withColumn("n_removed_words", F.coalesce(removed_words, F.lit(0)))
         .withColumn("depleted", 100 * words_left < min_left_percent * n_words)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
         .transform(_with_clean_text)
-        .drop("text_hash", "removed")
+        .drop("removed")
     )
 
 
@@ -73,62 +76,75 @@ def filter_quality(docs: DataFrame, host: str = "source", **limits: float) -> Da
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """A row for each line with a word. The first line always has one, so texts can be counted."""
-    keys = ("doc_id", "host", "text_hash")
-    lines = texts.select("*", text_hash()).select(
-        *keys, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    """A row for each line with a word. Its `line_hash` covers the host too."""
+    keys = (*_KEYS, "size")
+    lines = texts.withColumn("size", F.octet_length("text").cast("long")).select(
+        *keys, "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    spaced = F.trim(F.regexp_replace("line", _UNUSUAL_SPACE, " "))
+    spaced = F.trim(F.regexp_replace("line", UNUSUAL_SPACE, " "))
     normal = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    words = F.when(F.col("line") == "", 0).otherwise(spaces + 1)
-    hashes = (
-        F.xxhash64("line").alias("line_hash"),
-        F.xxhash64(F.left("line", F.lit(_END_CHARS))).alias("head_hash"),
-        F.xxhash64(F.right("line", F.lit(_END_CHARS))).alias("tail_hash"),
-    )
+    described = F.xxhash64("host", "line").alias("line_hash"), (spaces + 1).alias("line_words")
     return (
-        lines.select(*keys, "line_no", evaluated_once(normal).alias("line"))
-        .where("line != '' OR line_no = 0")
-        .select(*keys, "line_no", *hashes, words.alias("line_words"))
+        lines.select(*keys, "host", "line_no", evaluated_once(normal).alias("line"))
+        .where("line != ''")
+        .select(*keys, "line_no", *described)
     )
 
 
-def _boilerplate(lines: DataFrame, max_documents: int, max_share: float, percent: int) -> DataFrame:
-    """The rows of `lines` that are to be removed.
+def _repeated_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """The rows of the lines in too many `texts`, with those texts' `total_size`.
 
-    Distinct counts shuffle by text as well, so a hot host or line is spread over all tasks.
+    Texts are made distinct before they are counted, so a hot line is spread over all tasks.
     """
-    worded, key, texts = lines.where("line_words > 0"), ["host", "line_hash"], F.col("texts")
-    near_copies = _near_copies(worded, max_documents, percent)
-    marked = near_copies.join(worded, ["host", "text_hash"], "left")
-    counted = (
-        marked.select(*key, "text_hash", "near_copy")
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count("*").alias("texts"), F.count("near_copy").alias("copies"))
-    )
-    host_texts = F.count_distinct("text_hash").alias("host_texts")
-    hosts = lines.where("line_no = 0").groupBy("host").agg(host_texts)
-    large_hosts = Lookup.computed(hosts.where(F.col("host_texts") > max_documents))
-    repeated = large_hosts.join(counted.where(texts > max_documents), ["host"], like=lines)
-    is_template = texts > max_share * F.col("host_texts")
-    is_body = (100 * F.col("copies") >= percent * texts) & ~is_template
-    frequent = Lookup.computed(repeated.select(*key, is_body.alias("is_body")))
-    return frequent.join(marked, key, like=worded).where("near_copy IS NULL OR NOT is_body")
-
-
-def _near_copies(lines: DataFrame, max_documents: int, percent: int) -> Lookup:
-    """The `host` and `text_hash` of texts with `percent` of their words in much-shared lines."""
-    marked, ends = lines, {"head_hash": "common_head", "tail_hash": "common_tail"}
-    is_common = F.count_distinct("text_hash") > max_documents
-    for end, flag in ends.items():
-        common = Lookup.computed(lines.groupBy("host", end).agg(is_common.alias(flag)).where(flag))
-        marked = common.join(marked, ["host", end], "left", like=lines)
-    # Exact copies multiply both sums alike, so they need not be dropped first.
-    shared = F.sum(F.when(F.expr("common_head OR common_tail"), F.col("line_words")))
-    near_copy = (100 * shared >= percent * F.sum("line_words")).alias("near_copy")
-    return Lookup.computed(marked.groupBy("host", "text_hash").agg(near_copy).where("near_copy"))
+    by_line = lines.select(*_HOLDER, "size").distinct().groupBy("line_hash")
+    counted = by_line.agg(F.count("*").alias("texts"), F.sum("size").alias("total_size"))
+    frequent = Lookup.computed(counted.where(F.col("texts") > max_documents))
+    return materialize(frequent.join(lines, ["line_hash"]))
+
+
+def _lines_of_near_copies(
+    repeated: DataFrame, texts: DataFrame, max_documents: int, percent: int
+) -> DataFrame:
+    """The texts of a footer differ in length already, so few have their words compared."""
+
+    def where_enough(copies: DataFrame) -> DataFrame:
+        copies = materialize(copies)
+        are_enough = f"texts - count < {max_documents} OR 100 * count >= {percent} * texts"
+        lines = copies.groupBy("line_hash", "texts").count().where(are_enough)
+        return Lookup.computed(lines).join(copies, ["line_hash"], "left_semi")
+
+    size, typical_size = F.col("size"), F.col("typical_size")
+    holders = repeated.groupBy(*_HOLDER, "size", "texts", "total_size")
+    holders = materialize(holders.agg(F.min("doc_id").alias("doc_id")))
+    closeness = F.struct(F.abs(size * F.col("texts") - F.col("total_size")), "doc_id")
+    typical = [F.min_by(name, closeness).alias(f"typical_{name}") for name in ("doc_id", "size")]
+    typical = Lookup.computed(holders.groupBy("line_hash").agg(*typical))
+    is_as_long = 100 * F.least(size, typical_size) >= percent * F.greatest(size, typical_size)
+    candidates = where_enough(typical.join(holders, ["line_hash"]).where(is_as_long))
+    pair = ["doc_id", "typical_doc_id"]
+    similar = Lookup.computed(_similar(candidates.select(*pair).distinct(), texts, percent))
+    return where_enough(similar.join(candidates, pair, "left_semi")).select(*_HOLDER)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs of documents whose sets of word pairs share `percent` of their union."""
+
+    def with_word_pairs(wanted: DataFrame) -> DataFrame:
+        rows = Lookup.computed(wanted).join_balanced(texts.select("doc_id", "text"), ["doc_id"])
+        rows = rows.withColumn("words", evaluated_once(_words()))
+        hashes = F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))")
+        return rows.select(*wanted.columns, evaluated_once(F.array_distinct(hashes)).alias("own"))
+
+    typical = with_word_pairs(pairs.selectExpr("typical_doc_id AS doc_id").distinct())
+    typical = Lookup.computed(typical.distinct().toDF("typical_doc_id", "other"))
+    compared = typical.join(with_word_pairs(pairs), ["typical_doc_id"], like=pairs)
+    common, union = (F.size(both("own", "other")) for both in (F.array_intersect, F.array_union))
+    return compared.where(100 * common >= percent * union).select(*pairs.columns)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(_WORD), 0)
 
 
 def _with_statistics(texts: DataFrame) -> DataFrame:
@@ -141,13 +157,13 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_equal_windows(F.col("windows")),
     }
     return (
-        texts.withColumn("words", evaluated_once(F.regexp_extract_all("text", F.lit(_WORD), 0)))
+        texts.withColumn("words", evaluated_once(_words()))
         .withColumn("windows", evaluated_once(_sorted_windows(F.col("words"))))
         .withColumn("lines", worded_lines)
         .select(
             "doc_id",
-            text_hash(),
             "document",
+            "removed",
             *[value.cast("long").alias(name) for name, value in statistics.items()],
         )
     )

@@ -19,25 +19,32 @@ lines AS (
     FROM (SELECT doc_id, source, md5(body) AS text_hash, unnest(split(body, chr(10))) AS line
           FROM docs)
     WHERE len(words) > 0),
-hosts AS (SELECT source, count(DISTINCT body) AS host_texts FROM docs GROUP BY source),
-ends AS (
-    SELECT *, greatest(
-               count(DISTINCT text_hash) OVER (PARTITION BY source, left(normal, 40)),
-               count(DISTINCT text_hash) OVER (PARTITION BY source, right(normal, 40))) AS alike
-    FROM lines),
-marked AS (
-    SELECT *, 100 * sum(if(alike > 5, len(words), 0)) OVER own
-                  >= 80 * sum(len(words)) OVER own AS near_copy
-    FROM ends WINDOW own AS (PARTITION BY source, text_hash)),
-counted AS (
-    SELECT *, count(DISTINCT text_hash) OVER same AS texts,
-           count(DISTINCT if(near_copy, text_hash, NULL)) OVER same AS copies
-    FROM marked WINDOW same AS (PARTITION BY source, normal)),
+holders AS (
+    SELECT source, normal, text_hash, strlen(body) AS size, min(doc_id) AS first_id,
+           count(*) OVER same AS texts, sum(size) OVER same AS total_size
+    FROM lines JOIN (SELECT doc_id, body FROM docs) USING (doc_id) GROUP BY 1, 2, 3, 4
+    WINDOW same AS (PARTITION BY source, normal) QUALIFY texts > 5),
+word_pairs AS (
+    SELECT doc_id, list(DISTINCT concat(one, ' ', two)) AS pairs
+    FROM (SELECT doc_id, unnest(words) AS one, unnest(words[2:]) AS two FROM docs)
+    WHERE doc_id IN (SELECT first_id FROM holders) GROUP BY doc_id),
+compared AS (
+    SELECT source, normal, text_hash, texts,
+           100 * least(size, typical_size) >= 80 * greatest(size, typical_size)
+               AND 100 * len(list_intersect(own.pairs, other.pairs))
+                   >= 80 * list_unique(own.pairs || other.pairs) AS is_near
+    FROM (SELECT *, first(first_id) OVER near AS typical_id, first(size) OVER near AS typical_size
+          FROM holders WINDOW near AS (
+              PARTITION BY source, normal ORDER BY abs(size * texts - total_size), first_id))
+    JOIN word_pairs own ON own.doc_id = first_id
+    JOIN word_pairs other ON other.doc_id = typical_id),
+boilerplate AS (
+    SELECT *, count_if(is_near) OVER (PARTITION BY source, normal) AS copies FROM compared
+    QUALIFY NOT (is_near AND (texts - copies + 1 <= 5 OR 100 * copies >= 80 * texts))),
 judged AS (
-    SELECT doc_id, line, len(words) AS line_words,
-           texts > 5 AND NOT (near_copy AND 100 * copies >= 80 * texts
-                              AND texts <= 0.02 * host_texts) AS removed
-    FROM counted JOIN hosts ON counted.source IS NOT DISTINCT FROM hosts.source),
+    SELECT doc_id, line, len(words) AS line_words, b.normal IS NOT NULL AS removed
+    FROM lines LEFT JOIN boilerplate b ON b.source IS NOT DISTINCT FROM lines.source
+        AND b.normal = lines.normal AND b.text_hash = lines.text_hash),
 by_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
            count_if(removed) AS removed_lines, sum(line_words) FILTER (removed) AS removed_words

@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from fleetlens.sources.sinks import OutputFolder
+from fleetlens.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, documents_table, prose, untidy
 from tests.support import arrow_table
 
@@ -38,6 +39,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == kept["secrets"].keys()
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "secrets", "packing"])
+def test_a_later_stage_takes_null_empty_and_very_long_texts(spark, tmp_path, name):
+    texts = [*ODD_TEXTS, prose(0, 200_000)]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, untidy(documents(spark, texts)), write_benchmark(tmp_path))
+    if name == "packing":
+        pieces = result.selectExpr("inline(pieces)").collect()
+        assert {piece.doc_id for piece in pieces} == set(range(len(texts)))
+    else:
+        assert dict(result.select("doc_id", "text").collect()) == dict(enumerate(texts))
+
+
+def test_one_of_many_near_copies_on_a_small_host_comes_through(spark, tmp_path):
+    lines = [prose(seed, 17) for seed in range(12)]
+    texts = ["\n".join([*lines[:n], f"{lines[n]} edit", *lines[n + 1 :]]) for n in range(8)]
+    docs = documents(spark, texts)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert docs.select("doc_id", "text").collect() == [(0, texts[0])]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     sequences = corpus_pipeline.run(spark, write_benchmark(tmp_path))

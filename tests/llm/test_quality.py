@@ -1,3 +1,7 @@
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 
 from fleetlens.llm import sql
@@ -10,11 +14,56 @@ from tests.llm.support import (
     duck,
     prose,
     runs_no_python,
+    sample_rows,
     untidy,
 )
 from tests.support import assert_same_rows
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text)
+
+
+def kept_texts(rows: list[dict]) -> list[tuple]:
+    """The ids and texts that stay, by the default limits, from rows in the order of their ids."""
+
+    def key(host, line):
+        return host, re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
+
+    def are_near(one, other):
+        a, b = (set(pairwise([*words_of(text), None])) for text in (one, other))
+        shorter, longer = sorted(len(text.encode()) for text in (one, other))
+        return shorter >= 0.8 * longer and len(a & b) >= 0.8 * len(a | b)
+
+    holders, removed = defaultdict(dict), set()
+    for host, text in [(row["source"], row["text"] or "") for row in rows]:
+        for line in filter(words_of, text.split("\n")):
+            holders[key(host, line)][text] = len(text.encode())
+    for line, sizes in holders.items():
+        if len(sizes) > 5:
+            total = sum(sizes.values())
+            typical = min(sizes, key=lambda text: abs(sizes[text] * len(sizes) - total))
+            near = {text for text in sizes if are_near(text, typical)}
+            are_enough = len(sizes) - len(near) + 1 <= 5 or len(near) >= 0.8 * len(sizes)
+            spared = near if are_enough else set()
+            removed |= {(line, text) for text in sizes.keys() - spared}
+    kept = []
+    for row in rows:
+        host, text, words = row["source"], row["text"] or "", words_of(row["text"] or "")
+        times = Counter(windows := list(zip(words, words[1:], words[2:])))
+        repeats = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+        left = "\n".join(s for s in text.split("\n") if (key(host, s), text) not in removed)
+        if max(50, 2 * len(repeats)) <= len(words) <= 2 * len(words_of(left)):
+            kept.append((row["doc_id"], left))
+    return kept
+
+
+def test_the_sample_equals_plain_counting(spark, sample_source):
+    rows = sorted(sample_rows(sample_source, "documents"), key=lambda row: row["doc_id"])
+    kept = filter_quality(spark.read.parquet(f"{sample_source}/documents.parquet"))
+    assert_same_rows(kept.select("doc_id", "text"), kept_texts(rows))
+
+
 def test_verdicts_match_sql_and_run_without_python(spark, sample_source):
     verdicts = quality_verdicts(spark, sample_source)
     table = pq.read_table(f"{sample_source}/documents.parquet")
@@ -90,6 +139,27 @@ def test_near_copies_on_a_hot_host_lose_only_their_boilerplate(spark, tmp_path):
     assert_same_rows(quality_verdicts(spark, str(tmp_path)), expected)
 
 
+def test_an_article_and_a_notice_fare_alike_on_hosts_of_every_size(spark, tmp_path):
+    def edited(copy: int) -> str:
+        paragraphs = [prose(9_000 + number, 17).split() for number in range(12)]
+        paragraphs[copy][copy] = prose(9_100 + copy, 1)
+        return "\n".join(map(" ".join, paragraphs))
+
+    articles = [edited(copy) for copy in range(8)]
+    notices = [f"{prose(9_200, 81)}\n{prose(9_300 + page, 19)}" for page in range(30)]
+    texts, hosts, expected = [], [], []
+    for size in (50, 399, 400, 5_000):
+        others = [prose(seed, 50) for seed in range(size - 38)]
+        texts += [f"{text}\nBack to top" for text in articles + others[:12]] + notices + others[12:]
+        hosts += [str(size)] * size
+        expected += [(str(size), text) for text in articles + others]
+    kept = filter_quality(documents(spark, texts, hosts))
+    assert_same_rows(kept.select("source", "text"), expected)
+    pq.write_table(table := documents_table(texts, hosts), tmp_path / "documents.parquet")
+    expected = duck(sql.QUALITY_VERDICTS, documents=table)
+    assert_same_rows(quality_verdicts(spark, str(tmp_path)), expected)
+
+
 def test_untidy_and_empty_tables(spark):
     docs = untidy(documents(spark, [f"{prose(seed, 60)}\nmenu" for seed in range(6)] + [None]))
     kept = filter_quality(docs)
