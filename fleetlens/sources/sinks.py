@@ -14,7 +14,7 @@ from fleetlens.sources.stored import (
     KeyedTable,
     PartitionedTable,
     WholeTable,
-    finished_folders,
+    newest_folder,
     partition_folders,
     partitions_pattern,
     shown,
@@ -78,11 +78,11 @@ class OutputFolder:
         path = self.child(name)
         if files.matching(self.spark, f"{path}/{{_SUCCESS,_spark_metadata}}"):
             return path
-        if not (finished := finished_folders(self.spark, path)):
+        if not (newest := newest_folder(self.spark, path)):
             return None
         if self._is_partitioned(name):
             return partitions_pattern(self.spark, path)
-        return f"{path}/{finished[-1]}"
+        return f"{path}/{newest}"
 
     def register(self) -> list[str]:
         """Name all the folder's tables in a catalog that does not know them, and list them."""
@@ -98,7 +98,7 @@ class OutputFolder:
     def superseded(self, name: str) -> list[str]:
         """The folders that a table has outgrown, for a retention policy to remove."""
         path = self.child(name)
-        newest = max(finished_folders(self.spark, path), default="")
+        newest = newest_folder(self.spark, path) or ""
         current = set(partition_folders(self.spark, path).values())
         in_use, outgrown = {partition.split("/")[0] for partition in current}, []
         for folder in self._children(path, "[0-9]*"):

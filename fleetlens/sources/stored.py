@@ -39,16 +39,16 @@ class _NumberedFolders:
 
     def version(self) -> int:
         """The number of the newest finished folder, or -1 if there is none."""
-        finished = finished_folders(self.spark, self.path)
-        return int(finished[-1].partition("-")[0]) if finished else -1
+        newest = newest_folder(self.spark, self.path)
+        return int(newest.partition("-")[0]) if newest else -1
 
     def state(self, key: str, schema: str) -> DataFrame:
         """What the newest write has stored under `key`. It is empty before the first."""
         return self._from_newest(f"/_state/{key}", schema)
 
     def _from_newest(self, below: str, schema: StructType | str) -> DataFrame:
-        newest = finished_folders(self.spark, self.path)[-1:]
-        return _scan(self.spark, schema, [f"{self.path}/{folder}{below}" for folder in newest])
+        newest = newest_folder(self.spark, self.path)
+        return _scan(self.spark, schema, [f"{self.path}/{newest}{below}"] if newest else [])
 
     def _begin(self, number: int | None, state: dict[str, DataFrame]) -> str | None:
         """A new folder that holds `state`, or None if the table has reached `number` already."""
@@ -78,9 +78,9 @@ class WholeTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """Bring the table's name up to date, and read it by that name."""
-        if not (finished := finished_folders(self.spark, self.path)):
+        if not (newest := newest_folder(self.spark, self.path)):
             return _scan(self.spark, shown(self.schema), [])
-        return self.name.point_at(f"{self.path}/{finished[-1]}", shown(self.schema))
+        return self.name.point_at(f"{self.path}/{newest}", shown(self.schema))
 
 
 class PartitionedTable(_NumberedFolders):
@@ -167,14 +167,16 @@ def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
     return {value for (value,) in values.collect()}
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of a table's finished folders, oldest first."""
-    return sorted(mark.split("/")[-2] for mark in files.matching(spark, f"{path}/[0-9]*/_SUCCESS"))
+def newest_folder(spark: SparkSession, path: str) -> str | None:
+    """The name of a table's newest finished folder."""
+    folders = reversed(files.matching(spark, f"{path}/[0-9]*"))
+    finished = (folder for folder in folders if files.exists(spark, f"{folder}/_SUCCESS"))
+    return next((folder.rpartition("/")[2] for folder in finished), None)
 
 
 def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """For each partition, where its current rows lie below the table's path."""
-    finished = set(finished_folders(spark, path))
+    finished = {mark.split("/")[-2] for mark in files.matching(spark, f"{path}/[0-9]*/_SUCCESS")}
     written = [found.split("/")[-2:] for found in files.matching(spark, f"{path}/[0-9]*/{_PART}=*")]
     return {
         leaf.partition("=")[2]: f"{folder}/{leaf}"
