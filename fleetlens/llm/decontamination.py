@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.evaluation import evaluated_once
 from fleetlens.llm.corpus import ascii_lower, boxed, text_hash, texts_of, unboxed
 from fleetlens.operators.joins import Lookup
+from fleetlens.settings import Setting
 from fleetlens.sources.workspace import materialize
 
+# About the size of one broadcast shard of a benchmark's hashes. An executor holds all the shards.
+HASH_SET_BYTES = Setting("spark.fleetlens.llm.hashSetBytes", 64 * 1024 * 1024)
+
 # The ASCII characters that are neither letters nor digits. Everything else belongs to words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
@@ -23,28 +27,32 @@ def contamination_report(
     ASCII case. A window is `window` consecutive words of an item, or all the words of a shorter
     one. An item without words has no window, and one without an id hits words but is not listed.
 
-    Each word of a document makes one probe into a hash set of the windows' openings, which are as
-    long as the shortest window. So short items of many lengths cost no further probes. A matching
-    hash only proposes hits, and the windows' own words decide.
+    The documents' windows probe a broadcast set of the benchmark's 8-byte hashes, whatever its
+    size. Only those that are found are shuffled, and their own words then decide. Shorter windows
+    are tried only where a short item's first words stand.
 
     Returns one row per document, however often it is repeated: `doc_id`, `text_hash`, `n_words`,
     `n_hit`, the sorted `hit_words` (positions from 0) and `item_ids`, and `contaminated`, which
-    means that some words and at least `min_hit_percent` of them are hit. A null text has no words.
+    means that some words and at least `min_hit_percent` of them are hit. A null text has no words,
+    a long one is scanned whole, and a row without an id is left out. Other columns may have any
+    name. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     items = benchmark.select("item_id", _words("text")).where(F.size("words") > 0)
-    shortest = min(items.agg(F.min(F.size("words"))).first()[0] or window, window)
-    item_windows = _windows(items, window, window, shortest)
-    by_opening = item_windows.groupBy("opening")
-    openings = Lookup.computed(by_opening.agg(F.collect_set(F.size("window")).alias("lengths")))
-    by_phrase = item_windows.groupBy(_phrase())
-    phrases = Lookup.computed(by_phrase.agg(F.collect_set("item_id").alias("items")))
-
+    item_windows = _windows(_starts(items, window), F.lit(window))
     texts = texts_of(docs).select("*", text_hash()).select(*_KEYS, _words("text"))
     texts = texts.withColumn("n_words", F.size("words").cast("long"))
-    proposed = _proposed(_windows(texts, shortest, window, shortest), openings)
-    # A shuffled join samples its input first, which must not scan the corpus again.
-    proposed = proposed if phrases.is_small else materialize(proposed)
-    probed = phrases.join(proposed, ["phrase"], "left")
+    hashes = Lookup.computed(item_windows.select("hash").distinct())
+    # Every document keeps its first row, so that those without a hit are reported too.
+    proposed = materialize(
+        _probed(_candidates(texts, items, window), hashes, "hash", "found")
+        .where("found IS NOT NULL OR start = 0")
+        .withColumn("window", F.when(F.isnotnull("found"), F.col("window")))
+        .select(*_KEYS, "n_words", "start", "found", F.size("window").alias("length"), _phrase())
+    )
+    wanted = Lookup.computed(proposed.selectExpr("found AS hash").dropna().distinct())
+    by_phrase = wanted.join(item_windows, ["hash"], "left_semi").groupBy(_phrase())
+    phrases = Lookup.computed(by_phrase.agg(F.collect_set("item_id").alias("items")))
+    probed = phrases.join(proposed, ["phrase"], "left", sparse=True)
     is_hit = F.col("items").isNotNull()
     positions = F.sequence("start", F.col("start") + F.col("length") - 1)
     found = (
@@ -89,29 +97,46 @@ def _phrase() -> Column:
     return F.concat_ws(" ", "window").alias("phrase")
 
 
-def _windows(rows: DataFrame, least: int, most: int, opening: int) -> DataFrame:
-    """Up to `most` words from each `start` that has `least` left, and the hash of their opening.
+def _starts(rows: DataFrame, least: int) -> DataFrame:
+    """A row for each `start` that has `least` words left. A text with fewer words has one row."""
+    last_start = F.greatest(F.size("words") - least, F.lit(0))
+    return rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
 
-    A text with fewer words has one row, with all of them.
-    """
-    last_start, first = F.greatest(F.size("words") - least, F.lit(0)), F.col("start") + 1
-    return (
-        rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("window", F.slice("words", first, most))
-        .withColumn("opening", F.xxhash64(F.slice("words", first, opening)))
-        .drop("words")
-    )
 
+def _windows(starts: DataFrame, length: Column) -> DataFrame:
+    """Add the `window` of up to `length` words at each start, and its `hash`."""
+    window = F.slice("words", F.col("start") + 1, length)
+    return starts.withColumn("window", window).withColumn("hash", F.xxhash64("window"))
 
-def _proposed(windows: DataFrame, openings: Lookup) -> DataFrame:
-    """The phrases that open as a benchmark window does. Every document keeps its first row."""
-    return (
-        openings.join(windows, ["opening"], "left")
-        .where("lengths IS NOT NULL OR start = 0")
-        .withColumn("length", F.explode_outer("lengths"))
-        .withColumn("window", F.slice("window", 1, F.col("length")))
-        .select(*_KEYS, "n_words", "start", F.size("window").alias("length"), _phrase())
-    )
+
+def _candidates(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The full window at every start, and those as long as the short items that open alike."""
+    size = F.size("words")
+    shortest = min(items.agg(F.min(size)).first()[0] or window, window)
+    starts = _starts(texts, shortest)
+    if shortest == window:
+        return _windows(starts, F.lit(window))
+    short = _windows(items.where(size < window).withColumn("start", F.lit(0)), F.lit(shortest))
+    lengths = F.array_append(F.collect_set(size), window).alias("lengths")
+    openings = Lookup.computed(short.groupBy("hash").agg(lengths))
+    opened = _probed(_windows(starts, F.lit(shortest)), openings, "lengths", "lengths")
+    tried = opened.withColumn("length", F.explode(F.coalesce("lengths", F.lit([window]))))
+    return _windows(tried, F.col("length"))
+
+
+def _probed(rows: DataFrame, table: Lookup, value: str, name: str) -> DataFrame:
+    """Add as `name` the `value` that `table` has for each row's `hash`, without moving the rows.
+
+    The table is broadcast in as many shards as its measured size calls for.
+    """
+    shards = table.size // HASH_SET_BYTES.of(rows.sparkSession) + 1
+    probed, found = rows, []
+    for shard in range(shards):
+        own = table.rows.where(F.pmod("hash", F.lit(shards)) == shard)
+        own = own.toDF(*[f"{column}_{shard}" for column in own.columns])
+        probed = probed.join(F.broadcast(own), F.col("hash") == F.col(f"hash_{shard}"), "left")
+        found.append(f"{value}_{shard}")
+    return probed.select(*rows.columns, F.coalesce(*found).alias(name))
 
 
 def _sorted_union(arrays: Column) -> Column:

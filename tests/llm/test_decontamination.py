@@ -1,7 +1,11 @@
+import re
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 
 from fleetlens.llm import sql
 from fleetlens.llm.decontamination import (
+    HASH_SET_BYTES,
     contamination_report,
     cut_benchmark_spans,
     drop_contaminated,
@@ -9,6 +13,7 @@ from fleetlens.llm.decontamination import (
 from fleetlens.llm.queries import benchmark_hits
 from tests.llm.support import (
     ODD_TEXTS,
+    ascii_lower,
     documents,
     documents_table,
     duck,
@@ -16,7 +21,7 @@ from tests.llm.support import (
     runs_no_python,
     untidy,
 )
-from tests.support import arrow_table, assert_same_rows, frame, physical_plan
+from tests.support import arrow_table, assert_same_rows, configured, frame, metered, physical_plan
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = prose(1, 20)
@@ -53,6 +58,38 @@ def test_items_of_every_length_that_open_alike_match_sql(spark, tmp_path):
     assert_same_rows(benchmark_hits(spark, str(tmp_path)), duck(sql.BENCHMARK_HITS, **tables))
 
 
+def scanned(texts: list[str], items: list[tuple]) -> list[tuple]:
+    def words_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    owners, lengths, rows = defaultdict(list), set(), []
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        lengths.add(length := min(len(words), 13))
+        for start in range(len(words) - length + 1):
+            owners[" ".join(words[start : start + length])].append(item_id)
+    for doc_id, words in enumerate(map(words_of, texts)):
+        hit, ids = set(), set()
+        for length in lengths - {0}:
+            for start in range(len(words) - length + 1):
+                if found := owners.get(" ".join(words[start : start + length])):
+                    hit.update(range(start, start + length))
+                    ids.update(found)
+        rows.append((doc_id, len(words), sorted(hit), sorted(ids)))
+    return rows
+
+
+def test_a_large_benchmark_is_probed_in_shards_and_only_hits_are_shuffled(spark, as_if_huge):
+    items = [(n, prose(n, 100)) for n in range(100)] + [(-1, "ggg"), (-2, prose(5_000, 4))]
+    texts = [prose(5_000 + n, 1_000) for n in range(300)]
+    texts += [f"{prose(n, 40)} and {prose(n + 1, 13)}" for n in range(0, 100, 10)]
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, items)
+    with configured(spark, {HASH_SET_BYTES: 80_000}), metered(spark) as rows:
+        report = contamination_report(docs, benchmark)
+        found = report.select("doc_id", "n_words", "hit_words", "item_ids").toArrow()
+    assert_same_rows(found, scanned(texts, items))
+    assert rows["shuffled"] < 15_000
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     texts = [f"{QUESTION} {prose(2, filler)}" for filler in (380, 381)] + [prose(3, 30)]
     docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, ITEMS)
