@@ -3,7 +3,8 @@
 Exact copies are set aside first, and `pigeonhole` gives inverted lists for the rest. A list is
 never expanded into pairs. Each document is assigned a centre, the most typical document of its
 lists, and compared with that one: this alone connects most of a group of near copies. The lists
-that still join documents not known to be connected are then verified in tiles of bounded size.
+that still join documents not known to be connected are then verified in tiles of bounded size,
+after `crowds` has thinned out those in which many texts are alike without being similar.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import lists_of, text_batches
 from fleetlens.llm.components import connected_components, smallest_reachable
 from fleetlens.llm.corpus import boxed, texts_of, unboxed
+from fleetlens.llm.crowds import thinned_seats
 from fleetlens.llm.pigeonhole import Similarity, candidate_lists, size_band
 from fleetlens.llm.shingles import hashed_sets, overlaps
 from fleetlens.operators.joins import Lookup
@@ -29,6 +31,9 @@ from fleetlens.sources.workspace import materialize
 TILE_BYTES = Setting("spark.fleetlens.llm.tileBytes", 1_000_000)
 _BYTES_PER_TEXT = 2_000
 
+# A tile is partitioned again if each of its texts would be copied more often than this.
+_MOST_COPIES = 2
+
 _PAIRS = "doc_id long, other_id long, jaccard double"
 
 
@@ -38,7 +43,8 @@ def near_duplicate_classes(docs: DataFrame, *, width: int = 5, percent: int = 80
     Two documents are similar if their sets of `width`-word shingles share at least `percent` of
     their union. Returns one row per document, however often it is repeated: `doc_id`, `n_shingles`
     and `component_id`, the smallest id of its class. A text that is null or has no words is similar
-    to nothing, not even to another such text.
+    to nothing, not even to another such text, and a long one is compared whole. A row without an id
+    is left out, other columns are ignored, and an empty table gives an empty result.
     """
     join = _Join.prepare(docs, Similarity(width, percent))
     to_centre = join.centres.where("doc_id != centre").selectExpr(
@@ -130,10 +136,26 @@ class _Join:
         meetings = opposite.join(entries, ["list_id", "is_probe"], like=self.entries)
         tile = F.expr("if(is_probe, array(group, other), array(other, group))")
         is_open = (F.col("group") != F.col("other")) | ~F.col("group.is_settled")
-        return meetings.where(is_open).select(tile.alias("tile"), "doc_id", "is_probe")
+        seats = meetings.where(is_open).select(F.xxhash64(tile).alias("tile"), "doc_id", "is_probe")
+        return self._without_crowds(seats)
+
+    def _without_crowds(self, seats: DataFrame) -> DataFrame:
+        """Replace the tiles that are large on both sides, whose work would be quadratic."""
+        seated, tiles = self._measured(seats)
+        crowded = tiles.view(lambda rows: rows.where(F.least("rows", "columns") > _MOST_COPIES))
+        if crowded.rows.isEmpty():
+            return seated.select(*seats.columns)
+        crowd = (
+            crowded.join(seated, ["tile"])
+            .groupBy("tile", "doc_id", "first_id", F.greatest("rows", "columns").alias("parts"))
+            .agg(F.collect_set("is_probe").alias("sides"))
+            .join(self.texts.select("doc_id", "text").hint("merge"), "doc_id")
+        )
+        others = crowded.join(seated, ["tile"], "left_anti").select(*seats.columns)
+        return others.union(thinned_seats(crowd, self.similarity))
 
-    def verify(self, seats: DataFrame, choose: Callable[..., pa.Table]) -> DataFrame:
-        """Compare each tile's probers with its members, cutting a large side into parts."""
+    def _measured(self, seats: DataFrame) -> tuple[DataFrame, Lookup]:
+        """The distinct seats, and the tiles that have a pair, with the parts of their two sides."""
         limit = TILE_BYTES.of(seats.sparkSession)
         seated = seats.distinct().join(self.texts.select("doc_id", "weight"), "doc_id")
         seated = materialize(seated)
@@ -141,9 +163,13 @@ class _Join:
             name: F.ceil(F.sum(F.when(side, F.col("weight"))) / limit).alias(name)
             for name, side in (("rows", F.col("is_probe")), ("columns", ~F.col("is_probe")))
         }
-        has_pair = (F.min("doc_id") < F.max("doc_id")).alias("has_pair")
-        tiles = seated.groupBy("tile").agg(*parts.values(), has_pair)
-        tiles = Lookup.computed(tiles.where("has_pair AND rows > 0 AND columns > 0"))
+        ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+        tiles = seated.groupBy("tile").agg(*parts.values(), *ids)
+        return seated, Lookup.computed(tiles.where("first_id < last_id AND rows * columns > 0"))
+
+    def verify(self, seats: DataFrame, choose: Callable[..., pa.Table]) -> DataFrame:
+        """Compare each tile's probers with its members, cutting a large side into parts."""
+        seated, tiles = self._measured(seats)
 
         def places(is_own_side: Column, count: str) -> Column:
             own = F.array(F.pmod(F.xxhash64("doc_id"), count))

@@ -16,7 +16,7 @@ from fleetlens.llm.jaccard import (
 from fleetlens.llm.pigeonhole import Similarity, size_band
 from fleetlens.llm.queries import shingle_classes
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, sample_rows, untidy
-from tests.support import assert_same_rows, configured, frame
+from tests.support import assert_same_rows, configured, frame, metered
 
 SMALL_LIMITS = {BUCKET_RECORDS: 300, FAN_OUT: 16, TILE_BYTES: 20_000}
 
@@ -98,6 +98,33 @@ def test_no_pair_of_distinct_texts_is_lost(spark, width, percent, limits):
         assert_same_rows(members, enumerate(firsts))
 
 
+def test_pages_of_one_template_lose_no_link(spark):
+    template = prose(0, 270).split()
+    own = [prose(1 + n % 170, 4 + n % 37, vocabulary=50) for n in range(400)]
+    texts = [f"{' '.join(template[n % 4 * 3 :])} {words}" for n, words in enumerate(own)]
+    sets = [shingles(text, 3) for text in texts]
+    with configured(spark, {TILE_BYTES: 100_000}):
+        docs, links = documents(spark, texts), all_links(sets, 90)
+        found = near_duplicate_classes(docs, width=3, percent=90).drop("n_shingles")
+        assert_same_rows(found, enumerate(smallest_linked(len(texts), links)))
+        assert_same_rows(similar_pairs(docs, width=3, percent=90)[0], links)
+
+
+def test_pages_that_are_alike_but_not_similar_are_not_compared_all_with_all(spark):
+    def bytes_per_page(pages):
+        texts = [f"{prose(0, 270)} {prose(1 + page, 18)}" for page in range(pages)]
+        with configured(spark, {TILE_BYTES: 50_000}), metered(spark) as moved:
+            found = near_duplicate_classes(documents(spark, texts), width=3, percent=90)
+            assert found.where("doc_id != component_id").isEmpty()
+        return moved["shuffled bytes"] / pages
+
+    assert bytes_per_page(2_400) < 1.2 * bytes_per_page(400)
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert near_duplicate_classes(documents(spark, [])).count() == 0
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 99, 100])
 def test_every_prober_has_levels_to_spare(percent):
     sizes = np.arange(1, 5000)
