@@ -15,12 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import text_batches
-from fleetlens.llm.warc_source import MEMBER_HEADER, MEMBER_PREFIX, open_file_system, sha1_label
+from fleetlens.llm.warc_source import (
+    ARCHIVE_PREFIX,
+    INDEX_FOLDER,
+    MEMBER_HEADER,
+    MEMBER_PREFIX,
+    open_file_system,
+    sha1_label,
+)
 from fleetlens.operators.joins import Lookup
 
 # The profile of a revisit record whose payload equals an earlier one, from the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_UNFINISHED = ".open"
+
+# The index names a record about this often, so that readers can split a file there.
+_INDEX_STEP_BYTES = 256 * 1024
 
 
 def write_warc(
@@ -35,11 +44,12 @@ def write_warc(
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a
     response and the others are revisits of it, which keep the HTTP headers only. A record's id is
-    `<urn:page:ID>`. Files are closed at about `file_bytes` and get their final names once all tasks
-    have succeeded, so readers never see the work of a failed attempt.
+    `<urn:page:ID>`. Files are closed at about `file_bytes` and are never moved. The folder `_index`
+    lists those of the tasks that succeeded, and `read_warc` passes over the work of the others.
 
     A null html is an empty payload, and a null url leaves out the target header. A repeated row is
-    written each time, and a row without an id is left out. An empty table gives an empty folder.
+    written each time, and a row without an id is left out. Other columns are ignored, and an empty
+    table gives no archive.
     """
     files, root = open_file_system(folder)
     if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
@@ -52,16 +62,18 @@ def write_warc(
         rows = chain.from_iterable(batch.to_pylist() for batch in text_batches(batches, "payload"))
         members = (_gzip_member(_record(date, **row), level) for row in rows)
         for first in members:
-            path = f"{root}/pages-{uuid.uuid4().hex}.warc.gz"
-            with target.open_output_stream(path + _UNFINISHED, None, 1024 * 1024) as file:
+            name, starts = f"{ARCHIVE_PREFIX}{uuid.uuid4().hex}.warc.gz", [0]
+            with target.open_output_stream(f"{root}/{name}", None, 1024 * 1024) as file:
                 written = file.write(first)
                 while written < file_bytes and (member := next(members, None)):
+                    if written >= starts[-1] + _INDEX_STEP_BYTES:
+                        starts.append(written)
                     written += file.write(member)
-            yield pa.record_batch({"path": [path]})
+            yield pa.record_batch({"name": [name], "starts": [starts]})
 
     records = _with_originals(pages, min_revisit_bytes)
-    for (path,) in records.mapInArrow(write, "path string").collect():
-        files.move(path + _UNFINISHED, path)
+    archives = records.mapInArrow(write, "name string, starts array<long>")
+    archives.write.json(f"{folder}/{INDEX_FOLDER}", compression="none")
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:

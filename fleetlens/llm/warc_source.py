@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import io
+import json
 import operator
 import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,6 +38,13 @@ HEADER_COLUMNS = {
 MEMBER_HEADER = "<16sII"
 MEMBER_PREFIX = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 
+# The folder, beside written archives, that lists the finished ones and where their records start.
+INDEX_FOLDER = "_index"
+ARCHIVE_PREFIX = "pages-"
+
+# Hadoop's names for stores that PyArrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _KNOWN_FROM_HEADERS = {**dict.fromkeys(HEADER_COLUMNS, pa.string()), "content_length": pa.int64()}
 _HEADERS = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(
@@ -77,7 +86,8 @@ def read_warc(
 
     - `payloads=False` decodes no block at all, and leaves `payload` and `http_headers` null.
     - `verify=True` raises an error if a payload does not have its stated SHA-1 digest.
-    - `partition_bytes` is how much a task reads, in whole files.
+    - `partition_bytes` is about how much a task reads. The files of `write_warc` are split at the
+      records that its index names, and other files are read whole.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
@@ -90,6 +100,7 @@ def read_warc(
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes them, and the path within it."""
     scheme, found, rest = path.partition(":/")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
     return fs.FileSystem.from_uri(f"{scheme}:/{quote(rest, safe='/:@')}" if found else path)
 
 
@@ -97,6 +108,14 @@ def sha1_label(digest: bytes) -> str:
     return f"sha1:{base64.b32encode(digest).decode()}"
 
 
+class _Stretch(NamedTuple):
+    """The records of a file that start from `start` and before `end`."""
+
+    path: str
+    start: int
+    end: int
+
+
 class WarcDataSource(datasource.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -127,25 +146,24 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Large files first, each by itself, and then the small ones in groups."""
+        """Large stretches of files first, each by itself, and then the small ones in groups."""
         files, root = open_file_system(self.path)
         listed = [files.get_file_info(root)]
         if not listed[0].is_file:
             listed = files.get_file_info(fs.FileSelector(root, recursive=True))
-        archives = [file for file in listed if file.is_file and file.path.endswith(_SUFFIXES)]
-        groups, room = [], -1
-        for archive in sorted(archives, key=lambda archive: (-archive.size, archive.path)):
-            if archive.size > room:
+        stretches, groups, room = _stretches(files, listed, self.partition_bytes), [], -1
+        for stretch in sorted(stretches, key=lambda found: (found.start - found.end, found)):
+            if (size := stretch.end - stretch.start) > room:
                 groups.append([])
                 room = self.partition_bytes
-            groups[-1].append(archive.path)
-            room -= archive.size
+            groups[-1].append(tuple(stretch))
+            room -= size
         return [datasource.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.value:
-            for row in self._rows(path):
+        for stretch in partition.value:
+            for row in self._rows(*stretch):
                 rows.append(row)
                 size += _HEADER_BYTES + len(row.get("payload", b""))
                 if size >= _BATCH_BYTES:
@@ -154,10 +172,13 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         files, _ = open_file_system(self.path)
         with io.BufferedReader(files.open_input_file(path), 64 * _READ_BYTES) as file:
+            file.seek(start)
             for offset, headers, block in (_members if path.endswith(".gz") else _records)(file):
+                if offset >= end:
+                    return
                 row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
                 row["content_length"] = int(headers["content-length"])
                 if all(_holds(condition, row) for condition in self.conditions):
@@ -179,6 +200,26 @@ class WarcReader(datasource.DataSourceReader):
         return {"http_headers": http_headers, "payload": payload}
 
 
+def _stretches(files: fs.FileSystem, listed: list[fs.FileInfo], size: int) -> Iterator[_Stretch]:
+    """Cut the archives about every `size` bytes. Those of failed attempts are in no index."""
+    paths, indexed, starts = {file.path for file in listed}, set(), {}
+    for file in listed:
+        folder, is_index, name = file.path.rpartition(f"/{INDEX_FOLDER}")
+        if is_index:
+            indexed.add(folder)
+        if name.startswith("/part-") and f"{folder}/{INDEX_FOLDER}/_SUCCESS" in paths:
+            with files.open_input_stream(file.path) as stream:
+                entries = map(json.loads, stream.read().splitlines())
+            starts |= {f"{folder}/{entry['name']}": entry["starts"] for entry in entries}
+    for file in listed:
+        folder, _, name = file.path.rpartition("/")
+        is_stray = folder in indexed and name.startswith(ARCHIVE_PREFIX) and file.path not in starts
+        if file.is_file and name.endswith(_SUFFIXES) and not is_stray:
+            firsts = {start // size: start for start in reversed(starts.get(file.path, [0]))}
+            for start, end in pairwise([*sorted(firsts.values()), file.size]):
+                yield _Stretch(file.path, start, end)
+
+
 def _is_on_headers(condition: datasource.Filter) -> bool:
     if isinstance(condition, datasource.Not):
         return _is_on_headers(condition.child)

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql.datasource import EqualTo, IsNotNull, Not
 
 from fleetlens.llm.queries import archived_pages
 from fleetlens.llm.warc_sink import write_warc
-from fleetlens.llm.warc_source import WarcReader, read_warc
+from fleetlens.llm.warc_source import WarcReader, open_file_system, read_warc
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, untidy
 from tests.support import arrow_table, assert_same_rows, frame, physical_plan
 
@@ -74,7 +75,7 @@ def test_one_scan_serves_several_filters(spark, tmp_path):
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     rows = [(0, "http://a.test/", prose(0, 50_000)), (1, "http://b.test/", "wanted")]
     write_warc(frame(spark, PAGES, rows).coalesce(1), str(tmp_path))
-    [file] = tmp_path.iterdir()
+    [file] = tmp_path.glob("*.gz")
     whole = file.read_bytes()
     assert gzip.decompress(whole).count(b"WARC/1.1\r\n") == 2
     # The first payload is deliberately corrupted for the test.
@@ -86,6 +87,22 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
         read_here(file)
 
 
+def test_a_large_archive_is_split_and_a_failed_attempt_is_passed_over(spark, tmp_path):
+    rows = [(n, None, prose(n, 5_000)) for n in range(150)]
+    write_warc(frame(spark, PAGES, rows).coalesce(1), str(tmp_path))
+    [file] = tmp_path.glob("*.gz")
+    (tmp_path / "pages-failed.warc.gz").write_bytes(file.read_bytes()[:50_000])
+    records = read_warc(spark, str(tmp_path), partition_bytes=300_000)
+    assert_same_rows(records.selectExpr("string(payload)"), [(html,) for *_, html in rows])
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_hadoops_name_for_s3_is_understood(monkeypatch):
+    stores = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri))
+    monkeypatch.setattr("fleetlens.llm.warc_source.fs", stores)
+    assert open_file_system("s3a://made-up/a b") == "s3://made-up/a%20b"
+
+
 def test_other_writers_files_are_read(tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
