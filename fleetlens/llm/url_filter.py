@@ -18,8 +18,12 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's blocked share is drawn towards the overall one, as if by this many more URLs.
 _PRIOR_URLS = 20
 
+# A host has statistics for its last one, two and three labels.
+_DEPTHS = (1, 2, 3)
+
 # A training URL gets the suffix statistics of the other folds. With its own label among them, the
-# trees would learn to read it off a rare suffix, which tells them nothing about a new URL.
+# trees would learn to read it off a rare suffix, which tells them nothing about a new URL. Half of
+# the sites lie in one fold each, so that the trees also learn to judge a site never seen before.
 _FOLDS = 5
 
 # The learner draws its thresholds by partition. The bounded sample is dealt from one partition into
@@ -59,9 +63,12 @@ class UrlModel:
         hash, so the order and partitioning of the rows do not matter.
         """
         urls = _parsed(labelled.where(F.col("blocked").isNotNull()), "blocked")
-        fold = F.pmod(F.hash("url"), F.lit(_FOLDS)).alias("fold")
+        site = F.element_at("suffixes", -1)
+        fold = F.when(F.xxhash64(site) % 2 == 0, F.hash(site)).otherwise(F.hash("url"))
+        fold = F.pmod(fold, F.lit(_FOLDS)).alias("fold")
         counts = (F.count("*").alias("fold_urls"), F.count_if("blocked").alias("fold_blocked"))
-        folds = Lookup.computed(urls.groupBy("suffix", fold).agg(*counts))
+        by_suffix = urls.select(F.explode("suffixes").alias("suffix"), fold, "blocked")
+        folds = Lookup.computed(by_suffix.groupBy("suffix", "fold").agg(*counts))
         sums = [F.sum(f"fold_{name}").alias(f"suffix_{name}") for name in ("urls", "blocked")]
         suffixes = Lookup.computed(folds.rows.groupBy("suffix").agg(*sums))
         untrained = cls(None, suffixes, *_label_counts(suffixes))
@@ -69,12 +76,12 @@ class UrlModel:
             return untrained
         label_rows = F.when(F.col("blocked"), untrained.blocked).otherwise(untrained.allowed)
         sample = _weighted_sample(urls, 2 * label_rows / max_rows).withColumn("fold", fold)
-        sample = folds.join(suffixes.join(sample, ["suffix"]), ["suffix", "fold"]).withColumns(
-            {f"suffix_{n}": F.expr(f"suffix_{n} - fold_{n}") for n in ("urls", "blocked")}
-        )
+        left = [f"suffix_{name} - fold_{name} AS suffix_{name}" for name in ("urls", "blocked")]
+        others = suffixes.join_balanced(folds.rows, ["suffix"]).selectExpr("suffix", "fold", *left)
+        sample = untrained._described(sample, Lookup.computed(others), "fold")
         dealt = checkpoint(sample.repartition(1)).repartition(_TRAINING_PARTITIONS)
         examples = dealt.select(
-            untrained._features(), "weight", F.col("blocked").cast("double").alias("label")
+            _vector(dealt), "weight", F.col("blocked").cast("double").alias("label")
         )
         learner = GBTClassifier(
             weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0
@@ -104,31 +111,45 @@ class UrlModel:
     def blocked_share(self) -> float:
         return self.blocked / max(self.allowed + self.blocked, 1)
 
+    def features(self, urls: DataFrame) -> DataFrame:
+        """Each `url` with the named features that the trees see."""
+        return self._described(_parsed(urls), self.suffixes).select("url", "features.*")
+
     def score(self, urls: DataFrame) -> DataFrame:
         """Add `block_score`, the probability that a parsed URL should be blocked."""
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.blocked_share))
-        described = self.suffixes.join(urls, ["suffix"], "left").select("*", self._features())
-        scored = self.trees.transform(described)
+        described = self._described(urls, self.suffixes)
+        scored = self.trees.transform(described.select(*urls.columns, _vector(described)))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 
-    def _features(self) -> Column:
-        """The vector of a parsed URL that has been joined to its suffix's statistics."""
-        url, host, path = F.col("url"), F.col("host"), F.col("path")
-        query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-        seen, blocked = (F.coalesce(name, F.lit(0)) for name in ("suffix_urls", "suffix_blocked"))
-        features = [
-            *[F.length(part) for part in (url, host, path, query, F.col("suffix"))],
-            *[_count(host, pattern) for pattern in (r"\.", "-")],
-            _count(path, "/[^/]"),
-            _count(query, "[^&]+"),
-            *[_count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in (url, host)],
-            *[_entropy(part) for part in (url, host)],
-            F.log1p(seen),
-            (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS),
-        ]
-        vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-        return vector.alias("features")
+    def _described(self, urls: DataFrame, statistics: Lookup, *also_on: str) -> DataFrame:
+        """Parsed URLs with the struct of their `features`."""
+        parts = {name: F.col(name) for name in ("url", "host", "path")}
+        parts["query"] = F.regexp_extract("url", r"^[^?#]*\?([^#]*)", 1)
+        features = {f"{name}_length": F.length(part) for name, part in parts.items()} | {
+            "top_label_length": F.length(F.col("suffixes")[0]) - len("1:"),
+            "host_dots": _count(parts["host"], r"\."),
+            "host_hyphens": _count(parts["host"], "-"),
+            "depth": _count(parts["path"], "/[^/]"),
+            "parameters": _count(parts["query"], "[^&]+"),
+        }
+        for name in ("url", "host"):
+            length = F.greatest(F.length(name), F.lit(1))
+            features[f"{name}_digit_ratio"] = _count(parts[name], "[0-9]") / length
+            features[f"{name}_entropy"] = _entropy(parts[name])
+        rows = urls
+        for place, depth in enumerate(_DEPTHS):
+            own = {"suffix": F.col("suffixes")[place]}
+            on = ["suffix", *also_on]
+            rows = statistics.join(rows.withColumns(own), on, "left", urls.withColumns(own))
+            names = {f"suffix_{name}": f"{name}_{depth}" for name in ("urls", "blocked")}
+            rows = rows.withColumnsRenamed(names).fillna(0, [*names.values()])
+            seen, blocked = map(F.col, names.values())
+            share = (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS)
+            features |= {f"suffix{depth}_log_urls": F.log1p(seen), f"suffix{depth}_blocked": share}
+        named = [feature.cast("double").alias(name) for name, feature in features.items()]
+        return rows.select(*urls.columns, F.struct(*named).alias("features"))
 
 
 def judge_urls(
@@ -139,7 +160,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Where none fits, a URL
     is blocked if its `block_score` is above `threshold`. `host`, `path` and `rule` are returned
     too. A URL that is null or has no `://` has an empty host and path and is left to the model.
-    Every row is judged by itself, also a repeated one or one without an id.
+    Every row is judged by itself, also a repeated one or one without an id. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
@@ -167,14 +189,23 @@ def url_host(url: Column) -> Column:
 
 
 def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
+    """A suffix starts with its depth, and leaves out a user, a port and a closing dot."""
+    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+    suffixes = [F.concat(F.lit(f"{n}:"), F.substring_index("name", ".", -n)) for n in _DEPTHS]
     return (
         rows.select(*kept, F.coalesce("url", F.lit("")).alias("url"))
         .withColumn("host", url_host(F.col("url")))
-        .withColumn("path", F.regexp_extract("url", _HOST_AND_PATH, 2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumns({"path": F.regexp_extract("url", _HOST_AND_PATH, 2), "name": name})
+        .withColumn("suffixes", F.array(*suffixes))
+        .drop("name")
     )
 
 
+def _vector(described: DataFrame) -> Column:
+    names = described.schema["features"].dataType.names
+    return array_to_vector(F.array(*[f"features.{name}" for name in names])).alias("features")
+
+
 def _label_counts(suffixes: Lookup) -> tuple[int, int]:
     total, blocked = suffixes.rows.agg(F.sum("suffix_urls"), F.sum("suffix_blocked")).first()
     return (total - blocked, blocked) if total else (0, 0)

@@ -1,10 +1,12 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from fleetlens.llm.url_filter import Rule, UrlModel, judge_urls
-from tests.llm.support import prose, untidy
+from tests.llm.support import ascii_lower, prose, untidy
 from tests.support import assert_same_rows, frame
 
 URLS = "page_id bigint, url string, blocked boolean"
@@ -12,6 +14,7 @@ RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
     Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
 ]
 
 
@@ -41,6 +44,37 @@ def test_held_out_urls_are_judged_rightly(spark, model):
     assert sum((row.verdict == "block") == url[2] for row, url in zip(verdicts, held_out)) >= 980
 
 
+def test_every_feature_equals_plain_counting(spark, model):
+    def parts(url):
+        rest = url.partition("://")[2]
+        host = re.match("[^/?#]*", rest)[0]
+        query = url.partition("#")[0].partition("?")[2]
+        return url, ascii_lower(host), re.match("[^?#]*", rest[len(host) :])[0], query
+
+    def suffix(url, depth):
+        name = re.sub(r":\d*$", "", parts(url)[1].rpartition("@")[2]).removesuffix(".")
+        return ".".join(name.split(".")[-depth:])
+
+    def features(url):
+        _, host, path, query = parts(url)
+        found = [*map(len, parts(url)), len(suffix(url, 1)), host.count("."), host.count("-")]
+        found += [sum(map(bool, pieces)) for pieces in (path.split("/"), query.split("&"))]
+        for text in (url, host):
+            shares = [count / len(text) for count in Counter(text).values()]
+            found += [sum(map(str.isdigit, text)) / max(len(text), 1)]
+            found += [-sum(share * math.log2(share) for share in shares)]
+        for depth in (1, 2, 3):
+            alike = [row[2] for row in labelled if suffix(row[1], depth) == suffix(url, depth)]
+            found += [math.log1p(len(alike)), (sum(alike) + 20 * prior) / (len(alike) + 20)]
+        return url, *map(float, found)
+
+    labelled = made_up_urls(0, 3000)
+    prior = sum(row[2] for row in labelled) / len(labelled)
+    urls = [row[1] for row in labelled[:20]] + ["", "x", "ftp://u:p@A-b-É.9.test.:21//a/?&b&&c#?d"]
+    described = model.features(frame(spark, "url string", zip(urls)))
+    assert_same_rows(described, map(features, urls))
+
+
 def test_rare_suffixes_do_not_give_the_training_labels_away(spark):
     def with_own_suffixes(seed, count):
         rows = [row for row in made_up_urls(seed, count) if ".invalid" not in row[1]]
@@ -84,6 +118,8 @@ def test_the_longest_fitting_rule_decides(spark, model):
         ("http://planet/", "planet", "/", None),
         ("http://example.com:80/de/", "example.com:80", "/de/", None),
         ("a/b?c=d://É.example.com/de/\nx://y", "É.example.com", "/de/\nx://y", "example.com/de/"),
+        ("https://a.b.ORG/fr/1#/x", "a.b.org", "/fr/1", "org/fr/"),
+        ("https://a.org/fr", "a.org", "/fr", None),
         ("example.net/en/", "", "", None),
         (None, "", "", None),
         ("http://h/" + "x" * 50_000, "h", "/" + "x" * 50_000, None),
