@@ -14,8 +14,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.ordering import numbered
 from fleetlens.operators.joins import Lookup
-from fleetlens.operators.ranking import row_numbers
 from fleetlens.sources import files
 from fleetlens.sources.workspace import materialize, scratch_folder
 
@@ -66,10 +66,10 @@ class Manifest:
                 F.monotonically_increasing_id().alias("copy"),
             )
         )
-        leaves = _indexed(rows, F.struct("doc_id", "digest", "copy")).drop("copy")
+        leaves = _indexed(rows, "doc_id", "digest", "copy").drop("copy")
         by_source = _Forest.grow(leaves, arity, f"{folder}/rows")
         subroots = by_source.tops().select(F.col("tree").alias("source"), "digest")
-        subroots = _indexed(subroots.withColumn("tree", F.lit("")), F.col("source"))
+        subroots = _indexed(subroots.withColumn("tree", F.lit("")), "source")
         of_sources = _Forest.grow(subroots, arity, f"{folder}/sources")
         heights = {"rows": len(by_source.levels), "sources": len(of_sources.levels)}
         layout = {"fields": fields, "arity": arity, "heights": heights}
@@ -105,30 +105,32 @@ class Manifest:
         least digest among the unlisted rows with its id. `folded_root` follows from that and the
         proof, and `verified` says that it is the root. A missing row has nulls and is not verified.
         """
-        leaves = self.by_source.leaves.withColumn("id", _field("doc_id"))
-        found = materialize(self._digests(delivered).distinct())
-        intact = Lookup.stored(found.select("digest", F.col("digest").alias("intact")))
-        altered = self._not_listed(found).groupBy(_field("doc_id").alias("id"))
+        leaves = self.by_source.leaves
+        differences = materialize(self._differences(delivered).withColumn("id", _field("doc_id")))
+        altered = differences.where("NOT is_listed").groupBy("id")
         altered = Lookup.computed(altered.agg(F.min("digest").alias("altered")))
-        compared = altered.join(intact.join(leaves, ["digest"], "left"), ["id"], "left", leaves)
-        delivered_leaf = F.coalesce("intact", "altered").alias("delivered_leaf")
+        absent = altered.join(differences.where("is_listed"), ["id"], "left")
+        absent = Lookup.computed(absent.selectExpr("digest", "struct(altered) AS instead"))
+        compared = absent.join(leaves, ["digest"], "left", sparse=True)
+        delivered_leaf = F.expr("nvl2(instead, instead.altered, digest) AS delivered_leaf")
         return (
-            self._proved(compared.select(*self.by_source.leaves.columns, delivered_leaf))
+            self._proved(compared.select(*leaves.columns, delivered_leaf))
             .withColumn("folded_root", fold_proof(F.col("delivered_leaf"), F.col("proof")))
             .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
         )
 
     def unlisted(self, delivered: DataFrame) -> DataFrame:
         """The `doc_id` and `leaf` of the distinct delivered rows that were altered or added."""
-        unknown = self._not_listed(self._digests(delivered).distinct())
+        unknown = self._differences(delivered).where("NOT is_listed")
         return unknown.select("doc_id", F.col("digest").alias("leaf"))
 
-    def _digests(self, docs: DataFrame) -> DataFrame:
-        return docs.select(F.col("doc_id").cast("long"), row_digest(self.fields).alias("digest"))
-
-    def _not_listed(self, digests: DataFrame) -> DataFrame:
-        listed = self.by_source.leaves.select("digest").distinct()
-        return digests.join(listed.hint("merge"), "digest", "left_anti")
+    def _differences(self, delivered: DataFrame) -> DataFrame:
+        """The digests that are only listed, or only delivered. A sound delivery has none."""
+        listed = self.by_source.leaves.select("doc_id", "digest", F.lit(True).alias("side"))
+        found = delivered.select(F.expr("bigint(doc_id)"), row_digest(self.fields), F.lit(False))
+        sides = F.max("side").alias("is_listed"), F.max(~F.col("side")).alias("is_delivered")
+        both = listed.union(found).groupBy("doc_id", "digest").agg(*sides)
+        return both.where("is_listed != is_delivered")
 
     def _proved(self, leaves: DataFrame) -> DataFrame:
         """Proofs are put together for whole runs, so those of single rows are never shuffled."""
@@ -203,7 +205,7 @@ class _Forest:
         return above
 
     def below(self, runs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Give `nodes` the `top` and the `proof` of their runs, with their own siblings in front."""
+        """Give `nodes` the `top` and `proof` of their runs, with their own siblings in front."""
         slot = (F.col("index") % self.arity).cast("int")
         step = F.struct(
             F.array_join(F.slice("members", 1, slot), "").alias("left"),
@@ -243,9 +245,11 @@ def _is_top() -> Column:
     return (F.col("run") == 0) & (F.size("members") == 1)
 
 
-def _indexed(rows: DataFrame, order: Column) -> DataFrame:
-    numbered = row_numbers(rows, "tree", order, "index")
-    return numbered.withColumn("index", F.col("index").cast("long") - 1)
+def _indexed(rows: DataFrame, *order: str) -> DataFrame:
+    """Number all trees in one go, so that a large one is spread like any other rows."""
+    placed = numbered(rows, "index", "tree", *order)
+    firsts = Lookup.computed(placed.groupBy("tree").agg(F.min("index").alias("first")))
+    return firsts.join(placed, ["tree"]).selectExpr(*rows.columns, "index - first AS index")
 
 
 def _field(name: str) -> Column:

@@ -10,7 +10,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, repeat
+from itertools import repeat
 from typing import Self
 from zlib import crc32
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import offsets_of, text_batches
 from fleetlens.llm.corpus import boxed, texts_of, unboxed
+from fleetlens.llm.ordering import numbered
 from fleetlens.operators.joins import Lookup
 from fleetlens.sources.workspace import materialize
 
@@ -36,9 +37,6 @@ _NORMALISED = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
 
-# `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -105,9 +103,8 @@ def importance_ranks(
     is_eligible = F.col("n_words") >= min_words
     eligible = scored.where(is_eligible)
     is_drawn = is_eligible & among_highest(eligible, percent * eligible.count() // 100)
-    return _ranked(scored.where(is_drawn)).unionByName(
-        scored.where(~is_drawn), allowMissingColumns=True
-    )
+    ranked = numbered(scored.where(is_drawn), "rank", F.desc("score"), F.asc("doc_id"))
+    return ranked.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
 
 
 def resample(docs: DataFrame, target: DataFrame, **draw: int) -> DataFrame:
@@ -152,21 +149,6 @@ def _bisect(values: DataFrame, place: int) -> tuple[int, int]:
     return low, higher
 
 
-def _ranked(drawn: DataFrame) -> DataFrame:
-    """Sort ranges of the rows side by side, and add to each place the sizes of the ranges before.
-
-    The ranges come from a sample, so the rows are stored with their places before any is counted.
-    """
-    order = F.desc("score"), F.asc("doc_id")
-    in_order = drawn.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
-    part = F.shiftright("place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first_rank = F.from_json(F.lit(str(list(firsts))), "array<long>")[part]
-    return placed.withColumn("rank", first_rank + F.col("place") % (1 << _PLACE_BITS)).drop("place")
-
-
 def _noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
