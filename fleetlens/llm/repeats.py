@@ -4,6 +4,7 @@ One suffix array of a whole corpus fits no machine, so the suffixes are divided
 stretch within a suffix's first bytes that those bytes alone determine. Suffixes that match far
 enough have the same anchor, and meet in one small suffix array. A first shuffle of the anchors'
 hashes finds those that several documents have, and only their suffixes are sent and sorted.
+What a text repeats of itself, such as a long run of one character, is sent only once.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from fleetlens.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 # Anchors are chosen for this many windows at a time, which keeps the work in the processor's cache.
 _BLOCK_BITS = 15
 
+# Long texts are worked through in stretches of this many windows, which bounds a task's memory.
+_STRETCH_WINDOWS = 1 << 18
+
 # A bucket's slices share no match, and are sorted a few at a time.
 _SLICES_PER_BUCKET = 256
 _SUFFIXES_AT_ONCE = 100_000
@@ -46,11 +51,17 @@ class _Runs(NamedTuple):
     """Consecutive windows of a text that have the same anchor, and the anchor's hash."""
 
     row: np.ndarray
-    number: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     key: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "_Runs":
+        return self._make(column[rows] for column in self)
+
+    def numbers(self) -> np.ndarray:
+        """Each run's place among those of its text."""
+        return ranges(0, np.bincount(self.row))
+
 
 class _Spans(NamedTuple):
     """Stretches of one buffer, each within the part that its owner has in it."""
@@ -78,7 +89,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50) -> DataFrame:
 
     Returns one row per document, however often it is repeated: `doc_id`, `n_bytes`, the maximal
     removed `spans` (`start`, `end`) and the `kept` bytes, which may begin or end within a character
-    at a cut. A null text is empty, and a text below `min_bytes` loses nothing.
+    at a cut. A null text is empty, and a text below `min_bytes` loses nothing. A row without an id
+    is left out, other columns are ignored, and an empty table gives an empty result.
     """
     if not 8 <= min_bytes < 1 << _BLOCK_BITS:
         raise ValueError(f"min_bytes must be at least 8 and below {1 << _BLOCK_BITS}")
@@ -98,7 +110,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50) -> DataFrame:
     )
     covered = contexts.relay(partial(_covered_spans, min_bytes, layout.buckets), _SPAN)
     return texts.join(_by_document(covered, "bounds"), "doc_id", "left").mapInArrow(
-        _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+        partial(_cut, min_bytes),
+        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
 
 
@@ -149,7 +162,7 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> _Runs:
     counts = np.searchsorted(edges, stops) - firsts
     runs, rows = ranges(firsts, counts), np.repeat(np.arange(len(counts)), counts)
     keys = _hashes(words, anchor_at[edges[runs]], window - places + 1)
-    return _Runs(rows, runs - firsts[rows], edges[runs], edges[runs + 1] - edges[runs], keys)
+    return _Runs(rows, edges[runs], edges[runs + 1] - edges[runs], keys)
 
 
 def _least_positions(words: np.ndarray, width: int) -> np.ndarray:
@@ -171,9 +184,45 @@ def _hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _runs_by_stretch(
+    data: np.ndarray, offsets: np.ndarray, window: int
+) -> Iterator[tuple[_Runs, np.ndarray]]:
+    """The runs of a few stretches at a time, and for each the first with its bytes in its stretch.
+
+    Stretches are counted from the start of their text, so they do not depend on the batch.
+    """
+    counts = np.diff(offsets) // _STRETCH_WINDOWS + 1
+    rows = np.repeat(np.arange(len(counts)), counts)
+    starts = offsets[rows] + _STRETCH_WINDOWS * ranges(0, counts)
+    ends = np.minimum(starts + _STRETCH_WINDOWS + window - 1, offsets[rows + 1])
+    for first, stop in zip(*run_bounds(starts // _STRETCH_WINDOWS)):
+        bounds = np.append(starts[first:stop], ends[stop - 1])
+        runs = _anchor_runs(data[bounds[0] : bounds[-1]], bounds - bounds[0], window)
+        runs = runs._replace(row=rows[first + runs.row], start=runs.start + bounds[0])
+        yield runs, _first_equal(data, runs, window)
+
+
+def _first_equal(data: np.ndarray, runs: _Runs, window: int) -> np.ndarray:
+    """Only the runs whose anchor comes again in their text have their bytes compared."""
+    anchors = pa.array(runs.key + runs.row.view(np.uint64)).dictionary_encode().indices.to_numpy()
+    alike = np.flatnonzero(np.bincount(anchors)[anchors] > 1)
+    contents = _stretches(data, runs.start[alike], runs.windows[alike] + window - 1)
+    equals = runs.row[alike] << 32 | contents.dictionary_encode().indices.to_numpy()
+    _, firsts, groups = np.unique(equals, return_index=True, return_inverse=True)
+    originals = np.arange(len(anchors))
+    originals[alike] = alike[firsts][groups]
+    return originals
+
+
+def _distinct_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> _Runs:
+    stretches = _runs_by_stretch(data, offsets, window)
+    parts = [runs.take(originals == np.arange(len(originals))) for runs, originals in stretches]
+    return _Runs(*map(np.concatenate, zip(*parts)))
+
+
 def _anchor_postings(window: int, batch: pa.RecordBatch) -> Postings:
-    runs = _anchor_runs(*raw_bytes(batch["text"]), window)
-    return Postings(runs.key, batch["doc_id"].to_numpy()[runs.row], runs.number)
+    runs = _distinct_runs(*raw_bytes(batch["text"]), window)
+    return Postings(runs.key, batch["doc_id"].to_numpy()[runs.row], runs.numbers())
 
 
 def _shared_runs(layout: KeyLayout, bucket: pa.Table) -> pa.Table:
@@ -189,12 +238,12 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
     without content through a bucket of their document, so that no string fills one bucket.
     """
     data, offsets = raw_bytes(batch["text"])
-    runs = _anchor_runs(data, offsets, window)
+    runs = _distinct_runs(data, offsets, window)
     marked_rows = batch["runs"].value_parent_indices().to_numpy()
     marked = marked_rows << 32 | batch["runs"].flatten().to_numpy()
-    is_shared = pc.is_in(runs.row << 32 | runs.number, pa.array(marked)).to_numpy(False)
+    is_shared = pc.is_in(runs.row << 32 | runs.numbers(), pa.array(marked)).to_numpy(False)
     is_heavy = layout.is_heavy(layout.shortened(runs.key))
-    light = _Runs(*(column[is_shared & ~is_heavy] for column in runs))
+    light, heavy = runs.take(is_shared & ~is_heavy), runs.take(is_heavy)
     doc_ids = batch["doc_id"].to_numpy()
 
     def records(spans: _Spans, keys: np.ndarray, with_content: bool = True) -> pa.Table:
@@ -211,10 +260,14 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
         )
 
     whole_runs = _Spans(light.row, light.start, light.start + light.windows + window - 1)
-    starts = ranges(runs.start[is_heavy], runs.windows[is_heavy])
-    single = _Spans(np.repeat(runs.row[is_heavy], runs.windows[is_heavy]), starts, starts + window)
-    is_covered = _has_earlier_match(data, starts, doc_ids[single.owner], window)
-    firsts, covered = single.take(~is_covered), single.take(is_covered).merged()
+    starts = ranges(heavy.start, heavy.windows)
+    single = _Spans(np.repeat(np.arange(len(heavy.row)), heavy.windows), starts, starts + window)
+    is_covered = _has_earlier_match(data, starts, doc_ids[heavy.row][single.owner], window)
+    # A span stays within its run, so that it can be copied to the runs that equal that one.
+    firsts, covered = (
+        spans._replace(owner=heavy.row[spans.owner])
+        for spans in (single.take(~is_covered), single.take(is_covered).merged())
+    )
     return pa.concat_tables(
         [
             records(whole_runs, light.key),
@@ -225,10 +278,12 @@ def _contexts(window: int, layout: KeyLayout, batch: pa.RecordBatch) -> pa.Table
 
 
 def _stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Copy overlapping stretches a few at a time, since their indexes take eight times the room."""
-    parts = len(starts) // _STRETCHES_AT_ONCE + 1
-    places = map(ranges, np.array_split(starts, parts), np.array_split(lengths, parts))
-    return binary_array(np.concatenate([data[part] for part in places]), lengths)
+    """Copy overlapping stretches a few at a time, as rows of one length that are then trimmed."""
+    longest, parts = lengths.max(initial=0), len(starts) // _STRETCHES_AT_ONCE + 1
+    rows = sliding_window_view(np.pad(data, (0, longest)), longest)
+    few = zip(np.array_split(starts, parts), np.array_split(lengths, parts))
+    copies = [rows[own][np.arange(longest) < sizes[:, None]] for own, sizes in few]
+    return binary_array(np.concatenate(copies), lengths)
 
 
 def _covered_spans(window: int, buckets: int, contexts: pa.Table) -> pa.Table:
@@ -268,14 +323,28 @@ def _has_earlier_match(
     return factors >= window
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_copies(data: np.ndarray, offsets: np.ndarray, window: int, found: _Spans) -> _Spans:
+    """Give every run the sorted spans that were `found` in the first run with its bytes."""
+    parts = []
+    for runs, originals in _runs_by_stretch(data, offsets, window):
+        sources = runs.start[originals]
+        firsts, stops = np.searchsorted(found.start, [sources, sources + runs.windows])
+        owners, starts, ends = found.take(ranges(firsts, stops - firsts))
+        shifts = np.repeat(runs.start - sources, stops - firsts)
+        parts.append(_Spans(owners, starts + shifts, ends + shifts).merged())
+    return _Spans(*map(np.concatenate, zip(*parts))).merged()
+
+
+def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         data, offsets = raw_bytes(batch["text"])
         rows = batch["bounds"].value_parent_indices().to_numpy()[::2]
         starts, ends = batch["bounds"].flatten().to_numpy().reshape(-1, 2).T + offsets[rows]
-        rows, starts, ends = _Spans(rows, starts, ends).take(np.argsort(starts)).merged()
+        found = _Spans(rows, starts, ends).take(np.argsort(starts))
+        rows, starts, ends = _with_copies(data, offsets, window, found)
         left = np.diff(offsets) - np.bincount(rows, ends - starts, len(batch)).astype(np.int64)
-        kept = binary_array(np.delete(data, ranges(starts, ends - starts)), left)
+        lengths = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=len(data))
+        kept = binary_array(data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)], left)
         bounds = [starts - offsets[rows], ends - offsets[rows]]
         spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
         yield pa.record_batch(

@@ -13,7 +13,7 @@ from fleetlens.llm.queries import removed_repeats
 from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, untidy
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, metered
 
 
 def without_repeats(texts: list[str | None], width: int = 50) -> list[tuple]:
@@ -75,6 +75,17 @@ def test_odd_texts_and_a_hot_passage_over_many_buckets(spark, width):
         assert_same_rows(cleaned, without_repeats(texts, width))
 
 
+def test_long_runs_and_passages_that_a_text_repeats_itself(spark):
+    passage = prose(3, 40)
+    texts = ["=" * 60, "ab-" * 15, passage, f"x{'=' * 600_000}y", f"{'ab-' * 200_000}z"]
+    texts += [f"<{'ab-' * 100_000}>"]
+    texts += ["".join(f"{passage}{n}{'=' * (n % 70)}" for n in range(2_000))]
+    with metered(spark) as rows:
+        cleaned = remove_repeats(documents(spark, texts)).toArrow()
+    assert_same_rows(cleaned, without_repeats(texts))
+    assert rows["shuffled bytes"] < sum(map(len, texts)) / 2
+
+
 def test_edges_worked_by_hand(spark):
     first, second = prose(1, 30)[:100], prose(2, 30)[:100]
     texts = [first * 2, second, f"({first[:49]})", f"<{first[:50]}>", first[-25:] + second[:25]]
