@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,6 +24,13 @@ from fleetlens.sources.tables import SCHEMAS
 # Limits so low that small tables take the ways meant for very large ones.
 AS_IF_HUGE = {BROADCAST_BYTES: 0, MIN_SLICE_ROWS: 40, BIN_PARTS: 4, FILES_PER_BATCH: 1}
 
+_METRICS = {
+    "read": ("Input Metrics", "Records Read"),
+    "shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "shuffled bytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
+    "written": ("Output Metrics", "Records Written"),
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
@@ -98,22 +107,27 @@ def stopping_after(owner: object, step: str, times: int = 1) -> Iterator[None]:
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the block's stages have `read`, `shuffled` and `written`."""
-    context, totals, tag = spark.sparkContext._jsc.sc(), Counter(), uuid.uuid4().hex
-    context.addJobTag(tag)
-    try:
-        yield totals
-    finally:
-        context.removeJobTag(tag)
-    context.listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
-    for number in {number for job in jobs for number in job.stageIds()}:
-        stage = context.statusStore().lastStageAttempt(number)
-        totals["read"] += stage.inputRecords()
-        totals["shuffled"] += stage.shuffleWriteRecords()
-        totals["shuffled bytes"] += stage.shuffleWriteBytes()
-        totals["written"] += stage.outputRecords()
+    """Sum the `_METRICS` of the block's tasks, from an event log that covers just the block."""
+    context, java, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain = plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "block", java.scala.Option.empty(), place, plain, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "block").read_text().split("\n")[:-1]):
+            if task := event.get("Task Metrics"):
+                totals.update({name: task[group][key] for name, (group, key) in _METRICS.items()})
 
 
 def new_database(spark: SparkSession) -> str:

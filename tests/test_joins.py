@@ -40,7 +40,7 @@ def test_past_the_limit_only_facts_that_can_match_are_shuffled(spark, method, ho
     table = spark.range(1, 100_000, 100).selectExpr("md5(string(id)) AS key", "id AS label")
     with configured(spark, {BROADCAST_BYTES: 0}), metered(spark) as rows:
         joined = rows_of(getattr(Lookup.computed(table), method)(facts, ["key"], how, sparse=True))
-    assert rows["shuffled"] < 4_000
+    assert 1_000 < rows["shuffled"] < 4_000
     assert_same_rows(joined, facts.join(table, "key", how))
 
 
