@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"[^\S\x1c-\x1f]"
 _LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{4096,}})(?={_SPACE}|\Z)")
 _TOKENS_PER_BATCH = 1 << 20
+_SECTION_TURNS = 256
 _LAST_SECTION = (1 << 63) - 1
 
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64()}
@@ -59,7 +60,7 @@ def format_conversations(
     *,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
-    section_turns: int = 256,
+    section_turns: int = _SECTION_TURNS,
     part_tokens: int = 1 << 20,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `input_ids` and a `loss_mask`.
@@ -92,7 +93,7 @@ def format_conversations(
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.coalesce(F.expr(f"turn div {section_turns}"), F.lit(_LAST_SECTION)).alias("section"),
+        section_of_turn(section_turns).alias("section"),
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
@@ -101,6 +102,10 @@ def format_conversations(
     return rows.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
 
 
+def section_of_turn(section_turns: int = _SECTION_TURNS) -> Column:
+    return F.coalesce(F.expr(f"turn div {section_turns}"), F.lit(_LAST_SECTION))
+
+
 def parse_conversations(formatted: DataFrame, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """Decode the rows of `format_conversations` from their ids and masks alone.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlens.llm.batches import text_batches
-from fleetlens.llm.chat import format_conversations, parse_conversations
+from fleetlens.llm.chat import format_conversations, parse_conversations, section_of_turn
 from fleetlens.llm.corpus import UNUSUAL_SPACE, corpus_table
 from fleetlens.llm.decontamination import contamination_report
 from fleetlens.llm.jaccard import near_duplicate_classes
@@ -27,6 +27,7 @@ from fleetlens.llm.substrings import remove_repeated_windows
 from fleetlens.llm.token_counts import count_tokens, piece_scores
 from fleetlens.llm.warc_sink import write_warc
 from fleetlens.llm.warc_source import read_warc
+from fleetlens.operators.joins import Lookup
 from fleetlens.sources.workspace import scratch_folder
 
 _CHAT_DIGESTS = pa.schema(
@@ -44,20 +45,18 @@ _CHAT_DIGESTS = pa.schema(
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that their tokens give back.
 
-    A digest is sequential, so one task streams through all the parts of a conversation.
+    A digest is sequential. A conversation of one section is digested where it is formatted, and
+    only the parts of longer ones are brought together, for one task to stream through.
     """
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    parts = parse_conversations(format_conversations(turns)).select(
-        "conv_id",
-        "section",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("text"),
-        "loss_text",
-        F.length("formatted").alias("formatted_chars"),
-    )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+    section = section_of_turn()
+    spans = turns.groupBy("conv_id").agg((F.min(section) < F.max(section)).alias("is_long"))
+    long, identified = Lookup.computed(spans.where("is_long")), turns.where("conv_id IS NOT NULL")
+    in_place = _parts_read_back(long.join(identified, ["conv_id"], "left_anti"))
+    others = long.join(identified, ["conv_id"], "left_semi")
+    apart = _parts_read_back(others.unionByName(turns.where("conv_id IS NULL")))
+    gathered = apart.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    schema = from_arrow_schema(_CHAT_DIGESTS)
+    return in_place.union(gathered).mapInArrow(_digest_conversations, schema)
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
@@ -196,6 +195,19 @@ def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).cast("long")
 
 
+def _parts_read_back(turns: DataFrame) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return parse_conversations(format_conversations(turns)).select(
+        "conv_id",
+        "section",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("text"),
+        "loss_text",
+        F.length("formatted").alias("formatted_chars"),
+    )
+
+
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()

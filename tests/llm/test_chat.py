@@ -39,7 +39,10 @@ def digests(rows: list[tuple]) -> list[tuple]:
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
         whole_digest, loss_digest = (hashlib.sha256(s.encode()).hexdigest() for s in (whole, loss))
-        result.append((conv_id, len(turns), whole_digest, len(loss), loss_digest))
+        contents = [role.replace("%", "%25").replace("\n", "%0A") for role, _ in turns]
+        contents += [text for _, text in turns]
+        size = len("".join(map(escape, contents)) + f"{TURN_START}\n{TURN_END}\n" * len(turns))
+        result.append((conv_id, len(turns), whole_digest, len(loss), loss_digest, size))
     return result
 
 
@@ -50,7 +53,7 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
 
 def test_tokens_give_back_all_turns_and_the_trained_text(spark, sample_source):
     rows = [tuple(row.values()) for row in sample_rows(sample_source, "conversations")] + ODD_TURNS
-    assert_same_rows(chat_digests(frame(spark, TURNS, rows)).drop("formatted_chars"), digests(rows))
+    assert_same_rows(chat_digests(frame(spark, TURNS, rows)), digests(rows))
 
 
 def test_content_cannot_forge_a_turn(spark):
