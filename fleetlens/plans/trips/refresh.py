@@ -1,22 +1,22 @@
 """Keeping stored cancellation rates current as new and late trips come in.
 
-The table is partitioned by the month of the request. Beside it lie three counts for each driver,
-the test accounts as last seen, and the input files already taken in. A refresh winds a driver's
-counts back to the earliest new trip and carries on from there, so earlier months stay closed.
+The table is partitioned by a bucket of drivers and the month of the request. Beside it lie three
+counts for each driver, the test accounts as last seen, and the input files already taken in. A
+refresh winds a driver's counts back to the earliest new trip and carries on from there, so earlier
+months and other buckets stay closed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import month_start
 from fleetlens.operators.filters import wall_clock
 from fleetlens.operators.history import COUNTS, resumed_first_n_rate, rewound
 from fleetlens.operators.joins import Lookup
 from fleetlens.plans.trips.selection import RECORD_LENGTH, flagged_accounts, trip_outcomes
 from fleetlens.sources.increments import FILES, increment
 from fleetlens.sources.sinks import OutputFolder
-from fleetlens.sources.stored import PartitionedTable, partitions_of
 from fleetlens.sources.tables import table_scan
+from fleetlens.sources.timelines import TimelineTable
 from fleetlens.sources.workspace import materialize
 
 # Time and outcome are stored with the rates, so a refresh does not go back to earlier input.
@@ -28,7 +28,6 @@ _ACCOUNTS = "driver_uuid string"
 _COUNTS = ", ".join([_ACCOUNTS, *[f"{name} bigint" for name in COUNTS]])
 
 _DRIVER = ["driver_uuid"]
-_UNDATED = "undated"
 
 
 def cancellation_rate_refresh(
@@ -42,9 +41,11 @@ def cancellation_rate_refresh(
     `unchanged`. A rerun reads only new or changed input files, also of a catalog table. The trips
     of an account that has been flagged since are taken out, and those of a cleared one are fetched.
     """
-    table = OutputFolder(spark, output).partitioned("cancellation_rates", _RATES)
+    results = OutputFolder(spark, output)
+    table = results.timeline("cancellation_rates", _RATES, "driver_uuid", "_request_at")
     flagged = Lookup.computed(flagged_accounts(table_scan(spark, source, "driver")))
-    arrived, files, has_new_files = increment(spark, source, "trips", table.state("files", FILES))
+    gained = increment(spark, source, "trips", table.state("files", FILES))
+    arrived = gained.rows
     if table.version() < 0:
         is_early = F.col("recorded_at") < wall_clock(built_at)
         _build(table, arrived.where(is_early), flagged)
@@ -57,28 +58,25 @@ def cancellation_rate_refresh(
         fetched = cleared.join(table_scan(spark, source, "trips"), _DRIVER, "left_semi")
         arrived = arrived.unionByName(fetched)
     new = _unknown(table, materialize(_real_outcomes(arrived, flagged)))
-    if not (has_new_files or cleared.size or barred.size) and new.isEmpty():
+    if not (gained.has_new_files or cleared.size or barred.size) and new.isEmpty():
         return table.read()
-    return _merge(table, new, barred, files=files, accounts=flagged.rows)
+    return _merge(table, new, barred, files=gained.files, accounts=flagged.rows)
 
 
-def _build(table: PartitionedTable, trips: DataFrame, flagged: Lookup) -> None:
+def _build(table: TimelineTable, trips: DataFrame, flagged: Lookup) -> None:
     """No input file counts as taken in yet, so after a stop the other trips still come."""
     fresh = _real_outcomes(trips, flagged).withColumns(dict.fromkeys(COUNTS, F.lit(0)))
     rated = materialize(_rated(fresh, like=_outcomes(trips)))
-    table.write(
+    table.create(
         _as_stored(rated, F.lit("unchanged")),
-        _month(),
         counts=_final_counts(rated),
         accounts=flagged.rows,
         files=table.state("files", FILES),
     )
 
 
-def _merge(
-    table: PartitionedTable, new: DataFrame, barred: Lookup, **state: DataFrame
-) -> DataFrame:
-    """Write anew, in one step, the months in which a row comes, changes or goes."""
+def _merge(table: TimelineTable, new: DataFrame, barred: Lookup, **state: DataFrame) -> DataFrame:
+    """Write anew, in one step, the partitions in which a row comes, changes or goes."""
     counts = table.state("counts", _COUNTS)
     rated = materialize(_rated(_resumed(table, counts, new)))
     change_kind = F.expr("""
@@ -88,23 +86,23 @@ def _merge(
             WHEN first_n_rate != pct_cancelled_last100 THEN 'updated'
         END""")
     changed = _as_stored(rated, change_kind).where("change_kind IS NOT NULL")
-    months = partitions_of(changed, _month())
+    touched = table.partitions_for(changed)
     if barred.size:
-        months |= partitions_of(barred.join(table.stored(), _DRIVER, "left_semi"), _month())
+        taken_out = barred.join(table.beside(barred.rows), _DRIVER, "left_semi")
+        touched |= table.partitions_for(taken_out)
     replaced = Lookup.stored(changed.select("trip_uuid"))
-    others = barred.join(table.stored(months), _DRIVER, "left_anti")
+    others = barred.join(table.stored(touched), _DRIVER, "left_anti")
     others = replaced.join_balanced(others, ["trip_uuid"], "left_anti")
 
     advanced = Lookup.computed(_final_counts(rated))
     for leaving in (advanced, barred):
         counts = leaving.join_balanced(counts, _DRIVER, "left_anti")
-    rows = others.unionByName(changed.select(*others.columns))
-    return table.write(rows, _month(), months, counts=counts.union(advanced.rows), **state)
+    return table.replace(touched, others, changed, counts=counts.union(advanced.rows), **state)
 
 
-def _unknown(table: PartitionedTable, arrived: DataFrame) -> DataFrame:
-    """The trips that the table lacks. A replay is a copy, so it can only be in its own month."""
-    stored = table.stored(partitions_of(arrived, _month())).select("trip_uuid")
+def _unknown(table: TimelineTable, arrived: DataFrame) -> DataFrame:
+    """The trips that the table lacks. A replay is a copy, so only its partition can have it."""
+    stored = table.stored(table.partitions_for(arrived)).select("trip_uuid")
     ids = Lookup.stored(arrived.select("trip_uuid"))
     known = Lookup.computed(ids.join_balanced(stored, ["trip_uuid"], "left_semi"))
     if not known.size:
@@ -112,13 +110,11 @@ def _unknown(table: PartitionedTable, arrived: DataFrame) -> DataFrame:
     return materialize(known.join_balanced(arrived, ["trip_uuid"], "left_anti"))
 
 
-def _resumed(table: PartitionedTable, counts: DataFrame, new: DataFrame) -> DataFrame:
+def _resumed(table: TimelineTable, counts: DataFrame, new: DataFrame) -> DataFrame:
     """The new trips and the stored ones from then on, each with its driver's earlier counts."""
     starts = Lookup.computed(new.groupBy(*_DRIVER).agg(F.min("_request_at").alias("since")))
-    (first,) = starts.rows.agg(F.min(_month_number("since"))).first()
-    dated = [int(month) for month in table.partitions() if month != _UNDATED]
-    recent = table.stored([] if first is None else [month for month in dated if month >= first])
-    ends = materialize(starts.join(recent, _DRIVER).where("_request_at >= since").drop("since"))
+    recent = starts.join(table.onwards_from(new), _DRIVER)
+    ends = materialize(recent.where("_request_at >= since").drop("since"))
     own_counts = starts.join_balanced(counts, _DRIVER, "left_semi")
     before = rewound(own_counts, ends, "driver_uuid", F.col("_cancelled"), RECORD_LENGTH)
     trips = ends.unionByName(new, allowMissingColumns=True)
@@ -151,12 +147,3 @@ def _as_stored(rated: DataFrame, change_kind: Column) -> DataFrame:
             "pct_cancelled_last100": F.col("first_n_rate"),
         }
     )
-
-
-def _month() -> Column:
-    return F.coalesce(_month_number("_request_at").cast("string"), F.lit(_UNDATED))
-
-
-def _month_number(time: str) -> Column:
-    """A month as a number such as 201612."""
-    return F.year(month_start(time)) * 100 + F.month(month_start(time))

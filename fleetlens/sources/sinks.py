@@ -19,6 +19,7 @@ from fleetlens.sources.stored import (
     partitions_pattern,
     shown,
 )
+from fleetlens.sources.timelines import TimelineTable
 from fleetlens.sources.workspace import fresh_folder, scratch_folder
 
 _TRIAL_FOLDER = re.compile(r"/fleetlens/trial-[0-9a-f]{32}$")
@@ -54,6 +55,9 @@ class OutputFolder:
     def keyed(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(*self._placed(name, schema), key)
 
+    def timeline(self, name: str, schema: StructType | str, key: str, time: str) -> TimelineTable:
+        return TimelineTable(*self._placed(name, schema), key, time)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as a table, in place of any earlier result, and read it by name."""
         return self.whole(name, rows.schema).write(rows)

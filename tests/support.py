@@ -18,11 +18,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.settings import BIN_PARTS, BROADCAST_BYTES, FILES_PER_BATCH, MIN_SLICE_ROWS, Setting
+from fleetlens.settings import (
+    BIN_PARTS,
+    BROADCAST_BYTES,
+    BUCKET_BYTES,
+    FILES_PER_BATCH,
+    MIN_SLICE_ROWS,
+    Setting,
+)
 from fleetlens.sources.tables import SCHEMAS
 
 # Limits so low that small tables take the ways meant for very large ones.
-AS_IF_HUGE = {BROADCAST_BYTES: 0, MIN_SLICE_ROWS: 40, BIN_PARTS: 4, FILES_PER_BATCH: 1}
+AS_IF_HUGE = {
+    BROADCAST_BYTES: 0,
+    MIN_SLICE_ROWS: 40,
+    BIN_PARTS: 4,
+    FILES_PER_BATCH: 1,
+    BUCKET_BYTES: 20_000,
+}
 
 _METRICS = {
     "read": ("Input Metrics", "Records Read"),

@@ -3,12 +3,14 @@
 from datetime import date, datetime, timedelta
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.plans import trips
 from fleetlens.plans.driver_history import driver_history_job, update_driver_history
 from fleetlens.plans.trips import sql as trips_sql
-from fleetlens.sources import increments
+from fleetlens.settings import BUCKET_BYTES
+from fleetlens.sources import increments, timelines
 from fleetlens.sources.increments import FILES, increment
 from fleetlens.sources.sinks import create_table_as
 from fleetlens.sources.stored import PartitionedTable
@@ -16,7 +18,9 @@ from fleetlens.sources.tables import SCHEMAS, table_scan
 from tests import awkward
 from tests.support import (
     add_rows,
+    arrow_table,
     assert_same_rows,
+    configured,
     frame,
     metered,
     sql,
@@ -67,6 +71,35 @@ def test_one_trip_of_a_fleet_neither_reads_nor_moves_its_history(spark, tmp_path
     assert_same_rows(rates.groupBy("change_kind").count(), kinds)
 
 
+def test_a_very_late_trip_or_a_flagged_account_rewrites_one_bucket(spark, tmp_path, monkeypatch):
+    def refresh():
+        return trips.cancellation_rate_refresh(spark, source, str(tmp_path))
+
+    def assert_refreshes_one_bucket():
+        with metered(spark) as rows:
+            rates = refresh()
+        assert rows["written"] < len(history) / 5 and rows["read"] < len(history) / 2
+        written = versions(tmp_path, "cancellation_rates")[-1].glob("part=*")
+        assert len({folder.name.split("_")[0] for folder in written}) == 1
+        assert_as_if_built_at_once(rates, source)
+
+    monkeypatch.setattr(timelines, "_MOST_BUCKETS", 16)
+    start, statuses = datetime(2016, 1, 1), ["cancelled", "completed", "completed"]
+    history = [
+        trip(n, f"d{n % 200}", start + timedelta(minutes=6 * n), statuses[n % 3])
+        for n in range(20_000)
+    ]
+    source = add_rows(tmp_path, trips=history, driver=[])
+    with configured(spark, {BUCKET_BYTES: 1}):
+        refresh()
+
+    add_rows(tmp_path, trips=[trip("late", "d7", start), trip("x", "d7", None, recorded=start)])
+    assert_refreshes_one_bucket()
+    accounts = arrow_table(SCHEMAS["driver"], [("d7", True)])
+    pq.write_table(accounts, tmp_path / "driver.parquet" / "part-0.parquet")
+    assert_refreshes_one_bucket()
+
+
 @pytest.mark.parametrize("most_named", [10, 0], ids=["by name", "by age"])
 def test_only_the_new_files_of_a_catalog_table_are_read(spark, tmp_path, monkeypatch, most_named):
     monkeypatch.setattr(increments, "_MOST_NAMED_FILES", most_named)
