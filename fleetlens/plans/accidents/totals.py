@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.plans.accidents.cleaning import check_reports, kept_reports
+from fleetlens.plans.accidents.cleaning import check_reports
 from fleetlens.plans.accidents.rates import RATE_OF_TOTALS, exposure_totals
+from fleetlens.sources.increments import file_summaries
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.stored import WholeTable
-from fleetlens.sources.tables import table_scan
 from fleetlens.sources.workspace import checkpoint
 
 CITY_MONTHS = "city_month_accidents"
@@ -19,6 +19,10 @@ _STORED = (
     "first_rate double, batches bigint, "
     "_shares array<struct<batch: int, fingerprint: bigint, accidents: bigint, miles: double>>"
 )
+_BY_FILE = (
+    "file_path string, month_ending date, city int, batch int, accidents bigint, miles double, "
+    "_hashes decimal(38, 0)"
+)
 
 
 def accident_totals_upsert(
@@ -31,9 +35,14 @@ def accident_totals_upsert(
     applied again changes nothing, and a report that is added to any year, corrected or withdrawn
     gives the totals of a fresh run. `first_rate` is the rate after a row's first batch, and
     `batches` how many have touched it.
+
+    `accident_file_totals` keeps what each input file adds, so a rerun reads only the files that are
+    new or changed, also of a catalog table.
     """
-    table = OutputFolder(spark, output).whole(CITY_MONTHS, _STORED)
-    given = checkpoint(_shares(table_scan(spark, source, "accident_reports")))
+    results = OutputFolder(spark, output)
+    table = results.whole(CITY_MONTHS, _STORED)
+    by_file = results.whole("accident_file_totals", _BY_FILE)
+    given = checkpoint(_shares(file_summaries(by_file, source, "accident_reports", _file_totals)))
     both = given.union(_stored_shares(table)).groupBy(*CITY_MONTH, "batch", "fingerprint")
     differing = both.count().where("count = 1").select("batch").distinct()
     for (batch,) in sorted(differing.collect()):
@@ -43,11 +52,21 @@ def accident_totals_upsert(
     return table.read() if table.version() >= 0 else table.write(_totals(given))
 
 
-def _shares(raw: DataFrame) -> DataFrame:
-    clean = kept_reports(check_reports(raw)).withColumn("batch", F.year("received_on"))
+def _file_totals(raw: DataFrame) -> DataFrame:
+    batch = F.year("received_on").alias("batch")
+    clean = check_reports(raw).where("reason IS NULL")
     hashes = F.sum(F.xxhash64("row_id", "miles", "reported_accidents").cast("decimal(28)"))
-    by_batch = clean.groupBy(*CITY_MONTH, "batch")
-    return by_batch.agg(F.xxhash64(hashes).alias("fingerprint"), *exposure_totals())
+    return (
+        clean.select("file_path", "row_id", "parsed.*", batch)
+        .groupBy("file_path", *CITY_MONTH, "batch")
+        .agg(hashes.alias("_hashes"), *exposure_totals())
+    )
+
+
+def _shares(file_totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("accidents", "miles")]
+    by_batch = file_totals.groupBy(*CITY_MONTH, "batch")
+    return by_batch.agg(F.xxhash64(F.sum("_hashes")).alias("fingerprint"), *sums)
 
 
 def _stored_shares(table: WholeTable) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading only the files that a table has gained or changed since it was last taken in."""
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -8,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import Lookup
+from fleetlens.sources.stored import WholeTable
 from fleetlens.sources.tables import CATALOG_PREFIX, catalog_name, table_scan
 from fleetlens.sources.workspace import checkpoint_with
 
@@ -25,6 +28,7 @@ class Increment(NamedTuple):
     rows: DataFrame
     files: DataFrame
     has_new_files: bool
+    is_whole_table: bool = False
 
 
 def increment(spark: SparkSession, source: str, name: str, applied: DataFrame) -> Increment:
@@ -37,7 +41,7 @@ def increment(spark: SparkSession, source: str, name: str, applied: DataFrame) -
         spark.catalog.refreshTable(catalog_name(source, name))
         rows = table_scan(spark, source, name)
         if not (paths := _file_patterns(rows)):
-            return Increment(rows, applied, False)
+            return Increment(rows, applied, has_new_files=False, is_whole_table=True)
         files = _listing(spark, paths)
     else:
         # The listing comes first, so it holds no file that the scan has missed.
@@ -53,6 +57,29 @@ def increment(spark: SparkSession, source: str, name: str, applied: DataFrame) -
     return Increment(rows.where(is_new), files, found["count"] > 0)
 
 
+def file_summaries(
+    table: WholeTable, source: str, name: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep in `table` what each file of the input `name` sums up to, and return those rows.
+
+    `summarise` gets input rows with their `file_path`, and must group by it. Only new and changed
+    files are read, and what a changed or removed file gave before is dropped. So adding up the
+    result equals one pass over the input as it is now. An input that does not consist of files is
+    summarised whole, under a null path, and is not stored.
+    """
+    applied, path = table.state("files", FILES), ["file_path"]
+    rows, files, has_new_files, is_whole_table = increment(table.spark, source, name, applied)
+    if is_whole_table:
+        return summarise(rows.withColumn("file_path", F.lit(None).cast("string")))
+    if has_new_files or not applied.subtract(files).isEmpty():
+        unchanged = Lookup.computed(files.intersect(applied).select(*path))
+        new = Lookup.computed(files.subtract(applied).select(*path))
+        fresh = summarise(rows.withColumn("file_path", F.col("_metadata.file_path")))
+        kept = unchanged.join_balanced(table.stored(), path, "left_semi")
+        table.write(kept.unionByName(new.join_balanced(fresh, path, "left_semi")), files=files)
+    return table.stored()
+
+
 def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     listed = spark.read.format("binaryFile").load(paths)
     modified_at = f"{_MODIFIED_AT} AS modified_at"

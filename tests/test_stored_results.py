@@ -236,7 +236,7 @@ def test_accident_totals_take_in_a_report_of_any_year_after_a_stop(spark, tmp_pa
 
     output, key = str(tmp_path / "out"), (date(2015, 1, 31), 1)
     source = add_rows(tmp_path, accident_reports=[report(0, 1, 2015), report(1, 2, 2016)])
-    with stopping_after(WholeTable, "write"):
+    with stopping_after(WholeTable, "write", times=len(["totals by file", "first batch"])):
         accidents.accident_totals_upsert(spark, source, output)
     assert rows_of(by_name(spark, output, "city_month_accidents")) == [(*key, 1, 1e6, 1.0, 1.0, 1)]
     totals = accidents.accident_totals_upsert(spark, source, output)
