@@ -4,7 +4,8 @@ A batch of changes has a `row_id` and any of a report's raw fields, where null m
 may also have `withdrawn`: true takes the report out, and false brings it back.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fleetlens.sources import files
 from fleetlens.sources.sinks import OutputFolder
 from fleetlens.sources.stored import WholeTable
 from fleetlens.sources.tables import table_scan
-from fleetlens.sources.workspace import checkpoint, checkpoint_with
+from fleetlens.sources.workspace import checkpoint, checkpoint_with, materialize
 
 _FIELDS = ("month_ending", "segment", "city", "product", "miles", "reported_accidents")
 _SUMS = ("reports", "accidents", "miles")
@@ -76,9 +77,10 @@ def restate_totals(
     applied = _state(table, "applied").where(F.col("fingerprint") == fingerprint)
     if not (done := {row.batch for row in applied.collect()}):
         _publish_first(table, reports, fingerprint)
-    for name, batch in batches.items():
-        if name not in done:
-            _apply(table, reports, batch, _entry(table.spark, name, fingerprint))
+    if pending := {name: batch for name, batch in batches.items() if name not in done}:
+        originals = _named_in(pending.values(), reports)
+        for name, batch in pending.items():
+            _apply(table, reports, originals, batch, _entry(table.spark, name, fingerprint))
     first = _state(table, "first_published")
     old = first.selectExpr(*CITY_MONTH, "reports AS old_reports", "accident_rate AS old_rate")
     return old.join(table.read(), CITY_MONTH, "full").fillna(0, ["old_reports", *_SUMS])
@@ -90,11 +92,20 @@ def _publish_first(table: WholeTable, reports: DataFrame, fingerprint: str) -> N
     table.write(totals, first_published=totals, changes=nothing, applied=entry)
 
 
-def _apply(table: WholeTable, reports: DataFrame, batch: DataFrame, entry: DataFrame) -> None:
-    """Only the reports that the batch names leave the scan, each cleaned before and after."""
+def _named_in(batches: Iterable[DataFrame], reports: DataFrame) -> DataFrame:
+    """The reports that any of the batches changes, fetched in one scan for them all."""
+    ids = reduce(DataFrame.union, [_one_per_report(batch).select("row_id") for batch in batches])
+    wanted = Lookup.computed(ids.distinct())
+    return materialize(wanted.join_balanced(reports, ["row_id"], "left_semi"))
+
+
+def _apply(
+    table: WholeTable, reports: DataFrame, originals: DataFrame, batch: DataFrame, entry: DataFrame
+) -> None:
+    """Clean the batch's `originals` before and after. All `reports` serve only to sum up anew."""
     earlier, given = _state(table, "changes"), Lookup.computed(_one_per_report(batch))
     own_earlier = Lookup.computed(given.join_balanced(earlier, ["row_id"], "left_semi"))
-    named = given.join_balanced(reports, ["row_id"], "left_semi")
+    named = given.join_balanced(originals, ["row_id"], "left_semi")
     before = checkpoint(_changed(named, own_earlier))
     both = own_earlier.rows.unionByName(
         own_earlier.join_balanced(given.rows, ["row_id"], "left_anti")

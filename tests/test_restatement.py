@@ -11,13 +11,14 @@ from fleetlens.plans import accidents
 from fleetlens.plans.accidents.restatement import restate_totals
 from fleetlens.plans.accidents.sql import CLEAN, TOTALS
 from fleetlens.sources.stored import WholeTable
-from fleetlens.sources.tables import SCHEMAS
+from fleetlens.sources.tables import SCHEMAS, table_scan
 from tests import awkward
 from tests.support import (
     add_rows,
     arrow_table,
     assert_same_rows,
     frame,
+    metered,
     published,
     sql,
     stopping_after,
@@ -83,6 +84,18 @@ def test_a_city_that_loses_its_reports_and_miles_that_dwarf_the_rest(spark, tmp_
     assert_same_rows(spark.table("restated_totals"), [(JANUARY, 7, 1, 4, 4e6, 1.0)])
 
 
+def test_several_batches_share_one_fetch_of_their_reports(spark, tmp_path):
+    fields = "1/31/15", "Segment A", "City 1", "Product 1", "5,000", 1, JANUARY
+    source = add_rows(tmp_path, accident_reports=[(n, *fields) for n in range(10_000)])
+    given = table_scan(spark, source, "accident_reports")
+    restate_totals(given, {}, str(tmp_path))
+    moves = {str(n): frame(spark, "row_id int, city string", [(n, "City 2")]) for n in range(3)}
+    with metered(spark) as rows:
+        totals = restate_totals(given, moves, str(tmp_path))
+    assert rows["read"] < 10_100 * len(["fingerprint", "fetch"])
+    assert_same_rows(totals.select("city", "reports"), [(1, 9_997), (2, 3)])
+
+
 def test_a_batch_that_contradicts_itself_is_refused(spark):
     batch = frame(spark, "row_id bigint, city string", [(0, "City 2"), (0, "City 3")])
     with pytest.raises(PySparkException, match="Report 0 has two values of city"):
