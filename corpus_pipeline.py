@@ -24,7 +24,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that the quality rules reject.
 
     Null and empty texts are rejected, and a null source is one source. Repeated rows get the same
-    verdict, and of near copies the one with the smallest id keeps its lines.
+    verdict, and near copies keep their common lines, so that the next stage can choose among them.
     """
     return filter_quality(docs)
 
