@@ -8,11 +8,14 @@ The texts are dealt once into chunks of a few megabytes, which are then read thr
 3. The windows that really repeat are cut out.
 
 The sketch grows with the corpus and is never broadcast. A chunk counts its own equal windows before
-it sends them, so a passage that fills the corpus reaches its shard once per chunk.
+it sends them, so a passage that fills the corpus reaches its shard once per chunk. A chunk with a
+very long text is taken in overlapping blocks, of which a task holds the words of one at a time.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from typing import Self
 
@@ -44,13 +47,16 @@ SHARD_WINDOWS = Setting("spark.fleetlens.llm.shardWindows", 2_000_000)
 # This sizes the sketch. Shorter words only make it name more suspects.
 _BYTES_PER_WORD = 6
 
+# A block may have one word for this many of `CHUNK_BYTES`, so a usual chunk is a single block.
+_BYTES_PER_BLOCK_WORD = 5
+
 _BASE = 0x9E3779B97F4A7C15
 
 # Windows are told apart by the first 128 bits of their SHA-256.
 _DIGEST = np.dtype("V16")
 
-_SKETCHES = "chunk long, shard long, probes binary, counts binary"
-_ESTIMATES = "chunk long, shard long, is_suspect binary"
+_SKETCHES = "chunk long, shard long, probes binary, counts binary, block long"
+_ESTIMATES = "chunk long, shard long, block long, is_suspect binary"
 _SUSPECTS = "chunk long, shard long, digests binary, starts binary"
 _REPEATS = "chunk long, starts binary"
 _CLEANED = (
@@ -88,34 +94,64 @@ def remove_repeated_windows(docs: DataFrame, *, width: int = 35) -> DataFrame:
         .agg(F.max("text").alias("text"))
         .groupBy("chunk")
     )
-    sketches = chunks.applyInArrow(lambda rows: _sketch(_Chunk.of(rows, width), sketch), _SKETCHES)
+    block_words = math.ceil(CHUNK_BYTES.of(spark) / _BYTES_PER_BLOCK_WORD)
+    chunk_of = partial(_Chunk.of, width=width, block_words=block_words)
+    sketches = chunks.applyInArrow(lambda rows: _sketch(chunk_of(rows), sketch), _SKETCHES)
     estimates = sketches.groupBy("shard").applyInArrow(
         lambda parts: _merge_and_estimate(parts, sketch), _ESTIMATES
     )
     suspects = chunks.cogroup(estimates.groupBy("chunk")).applyInArrow(
-        lambda rows, answers: _digest_suspects(_Chunk.of(rows, width), sketch, answers), _SUSPECTS
+        lambda rows, answers: _digest_suspects(chunk_of(rows), sketch, answers), _SUSPECTS
     )
     repeats = suspects.groupBy("shard").applyInArrow(_group_exactly, _REPEATS)
     return chunks.cogroup(repeats.groupBy("chunk")).applyInArrow(
-        lambda rows, found: _cut(_Chunk.of(rows, width), found), _CLEANED
+        lambda rows, found: _cut(chunk_of(rows), found), _CLEANED
     )
 
 
 @dataclass(frozen=True)
 class _Chunk:
-    """Documents in the order of their ids. A window's start counts all the chunk's words."""
+    """Documents in the order of their ids. A window's start counts all the chunk's words.
+
+    In the bytes of all the texts, `offsets` are where texts start and `word_at` where words do.
+    Both end with the number of bytes.
+    """
 
     rows: pa.RecordBatch
-    words: pa.Array
-    word_counts: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    word_at: np.ndarray
     width: int
+    block_words: int
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> Self:
+    def of(cls, rows: pa.Table, width: int, block_words: int) -> Self:
         # Arrow's allocator would otherwise sit on what the previous chunk has freed.
         pa.default_memory_pool().release_unused()
         (rows,) = rows.sort_by("doc_id").combine_chunks().to_batches()
-        return cls(rows, *split_words(rows["text"]), width)
+        data, offsets = raw_bytes(rows["text"])
+        offsets = offsets.astype(np.int32)
+        return cls(rows, data, offsets, _word_starts(data, offsets), width, block_words)
+
+    def blocks(self) -> Iterator["_Block"]:
+        """Blocks overlap by one word less than a window, so each window lies whole in just one."""
+        number, words = self.rows["chunk"][0].as_py(), len(self.word_at) - 1
+        for first in range(0, max(words, 1), self.block_words):
+            stop = min(first + self.block_words + self.width - 1, words)
+            begin, end = self.word_at[first], self.word_at[stop]
+            texts = binary_array(self.data[begin:end], np.diff(self.offsets.clip(begin, end)))
+            yield _Block(number, first, *split_words(texts.cast(pa.string())), self.width)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some of a chunk's words, from the `first` on, and how many of them each document has."""
+
+    chunk: int
+    first: int
+    words: pa.Array
+    word_counts: np.ndarray
+    width: int
 
     def hashed_windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The start of each window, and a polynomial hash of its words from prefix sums."""
@@ -140,7 +176,7 @@ class _Chunk:
         firsts, stops = run_bounds(shards)
         return pa.table(
             {
-                "chunk": pa.repeat(self.rows["chunk"][0], len(firsts)),
+                "chunk": pa.repeat(self.chunk, len(firsts)),
                 "shard": shards[firsts].astype(np.int64),
                 **{name: _packed(column, stops - firsts) for name, column in values.items()},
             }
@@ -148,11 +184,16 @@ class _Chunk:
 
 
 def _sketch(chunk: _Chunk, sketch: CountMin) -> pa.Table:
-    """The chunk's probes by shard. Counts stop at two, since more would tell nothing more."""
-    _, hashes = chunk.hashed_windows()
+    return pa.concat_tables(_block_sketch(block, sketch) for block in chunk.blocks())
+
+
+def _block_sketch(block: _Block, sketch: CountMin) -> pa.Table:
+    """The block's probes by shard. Counts stop at two, since more would tell nothing more."""
+    _, hashes = block.hashed_windows()
     addresses, counts = np.unique(sketch.addresses(hashes), return_counts=True)
     probes, counts = addresses.astype(np.uint32), np.minimum(counts, 2).astype(np.uint8)
-    return chunk.to_shards(addresses >> 32, probes=probes, counts=counts)
+    sent = block.to_shards(addresses >> 32, probes=probes, counts=counts)
+    return sent.append_column("block", pa.repeat(block.first, len(sent)))
 
 
 def _merge_and_estimate(parts: pa.Table, sketch: CountMin) -> pa.Table:
@@ -160,12 +201,19 @@ def _merge_and_estimate(parts: pa.Table, sketch: CountMin) -> pa.Table:
     counts, _ = _unpacked(parts["counts"], np.uint8)
     is_suspect = np.split(sketch.merged_estimates(probes, counts) > 1, offsets_of(sizes)[1:-1])
     bits = pa.array([np.packbits(part).tobytes() for part in is_suspect], pa.binary())
-    return parts.select(["chunk", "shard"]).append_column("is_suspect", bits)
+    return parts.select(["chunk", "shard", "block"]).append_column("is_suspect", bits)
 
 
 def _digest_suspects(chunk: _Chunk, sketch: CountMin, answers: pa.Table) -> pa.Table:
+    return pa.concat_tables(
+        _block_suspects(block, sketch, answers.filter(pc.equal(answers["block"], block.first)))
+        for block in chunk.blocks()
+    )
+
+
+def _block_suspects(block: _Block, sketch: CountMin, answers: pa.Table) -> pa.Table:
     """The windows that the shards suspect. Their bits stand in the order of the probes sent."""
-    starts, hashes = chunk.hashed_windows()
+    starts, hashes = block.hashed_windows()
     order = np.argsort(addresses := sketch.addresses(hashes))
     starts, addresses = starts[order], addresses[order]
     firsts, stops = run_bounds(addresses)
@@ -175,16 +223,15 @@ def _digest_suspects(chunk: _Chunk, sketch: CountMin, answers: pa.Table) -> pa.T
     suspects = np.flatnonzero(np.repeat(is_suspect, stops - firsts))
     starts, shards = starts[suspects], addresses[suspects] >> 32
 
-    # What a chunk repeats by itself is settled here, and other chunks need to hear of it only once.
-    digests = chunk.digests(starts)
+    # What a block repeats by itself is settled here, and other blocks need to hear of it only once.
+    digests, starts = block.digests(starts), starts + block.first
     groups = _group_numbers(digests)
     is_settled = np.bincount(groups)[groups] > 1
     sent = np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))
     open_starts = np.where(is_settled, -1, starts).astype(np.int32)
-    asked = chunk.to_shards(shards[sent], digests=digests[sent], starts=open_starts[sent])
+    asked = block.to_shards(shards[sent], digests=digests[sent], starts=open_starts[sent])
     settled = np.sort(starts[is_settled]).astype(np.int32)
-    own_shard = np.full(len(settled), ~chunk.rows["chunk"][0].as_py())
-    passed_on = chunk.to_shards(own_shard, starts=settled)
+    passed_on = block.to_shards(np.full(len(settled), ~block.chunk), starts=settled)
     return pa.concat_tables([asked, passed_on], promote_options="default")
 
 
@@ -204,45 +251,54 @@ def _group_exactly(parts: pa.Table) -> pa.Table:
 
 
 def _cut(chunk: _Chunk, found: pa.Table) -> pa.Table:
-    starts, _ = _unpacked(found["starts"], np.int32)
-    reach = np.zeros(len(chunk.words), np.int32)
-    reach[starts] = starts + chunk.width
-    is_removed = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
-
-    first_words = offsets_of(chunk.word_counts)
-    owners = np.repeat(np.arange(len(chunk.rows), dtype=np.int32), chunk.word_counts)
-    firsts, stops = run_bounds(owners, is_removed)
-    firsts, stops = firsts[is_removed[firsts]], stops[is_removed[firsts]]
-    owners = owners[firsts]
+    first_words = np.searchsorted(chunk.word_at, chunk.offsets)
+    starts = np.sort(_unpacked(found["starts"], np.int32)[0])
+    firsts, stops = _covered(starts, chunk.width, first_words)
+    owners = np.searchsorted(first_words, firsts, "right") - 1
     bounds = [firsts - first_words[owners], stops - first_words[owners]]
     spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return pa.table(
         {
             "doc_id": chunk.rows["doc_id"],
-            "n_words": chunk.word_counts.astype(np.int64),
-            "n_removed": np.diff(offsets_of(is_removed)[first_words]),
+            "n_words": np.diff(first_words),
+            "n_removed": np.bincount(owners, stops - firsts, len(chunk.rows)).astype(np.int64),
             "spans": lists_of(spans, np.bincount(owners, minlength=len(chunk.rows))),
-            "text": _without_words(chunk.rows["text"], owners, firsts, stops),
+            "text": _without_words(chunk, owners, firsts, stops),
         }
     )
 
 
+def _covered(
+    starts: np.ndarray, width: int, first_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the windows at the sorted `starts` into spans, each within one document."""
+    is_edge = np.ones(len(starts) + 1, bool)
+    is_edge[1:-1] = np.diff(starts) > width
+    is_edge[np.searchsorted(starts, first_words.astype(starts.dtype))] = True
+    edges = np.flatnonzero(is_edge)
+    return starts[edges[:-1]], starts[edges[1:] - 1] + width
+
+
 def _without_words(
-    texts: pa.Array, owners: np.ndarray, firsts: np.ndarray, stops: np.ndarray
+    chunk: _Chunk, owners: np.ndarray, firsts: np.ndarray, stops: np.ndarray
 ) -> pa.Array:
     """Cut each span from its first word up to the next kept one, or to its owner's end."""
-    data, offsets = raw_bytes(texts)
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    follows_space = np.append(True, is_space)
-    follows_space[offsets] = True
-    word_at = np.append(np.flatnonzero(follows_space[:-1] & ~is_space), len(data))
+    data, offsets, word_at = chunk.data, chunk.offsets, chunk.word_at
     cuts = np.stack([word_at[firsts], np.minimum(word_at[stops], offsets[owners + 1])], axis=1)
     stretches = np.diff(cuts.ravel(), prepend=0, append=len(data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    lost = np.bincount(owners, cuts[:, 1] - cuts[:, 0], len(texts)).astype(np.int64)
+    lost = np.bincount(owners, cuts[:, 1] - cuts[:, 0], len(chunk.rows)).astype(np.int64)
     return binary_array(data[is_kept], np.diff(offsets) - lost).cast(pa.string())
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_space = np.append((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)), False)
+    is_start = np.roll(is_space, 1)
+    is_start[offsets] = True
+    is_start &= ~is_space
+    return np.flatnonzero(is_start).astype(np.int32)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 

@@ -102,6 +102,16 @@ def test_very_long_texts(spark):
     assert_same_rows(remove_repeated_windows(documents(spark, texts)), without_windows(texts))
 
 
+@pytest.mark.parametrize("width", [1, 7, 35])
+def test_windows_across_the_blocks_of_a_long_text_count_once(spark, width):
+    words = [f"w{number}é" for number in range(200)]
+    echoes = [" ".join(words[start : start + width]) for start in (0, 19, 60 - width, 165)]
+    texts = ["\n ".join(words), " ", *echoes, "a b " * 50, None, prose(3, 90, 10**9)]
+    with configured(spark, {CHUNK_BYTES: 100}):
+        cleaned = remove_repeated_windows(documents(spark, texts), width=width)
+        assert_same_rows(cleaned, without_windows(texts, width))
+
+
 def test_untidy_and_empty_tables(spark):
     texts = [prose(0, 40), None, prose(0, 50), prose(1, 50)]
     cleaned = remove_repeated_windows(untidy(documents(spark, texts)))
