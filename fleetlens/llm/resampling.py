@@ -10,7 +10,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 from typing import Self
 from zlib import crc32
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import offsets_of, text_batches
+from fleetlens.llm.batches import text_batches
 from fleetlens.llm.corpus import boxed, texts_of, unboxed
 from fleetlens.llm.ordering import numbered
 from fleetlens.operators.joins import Lookup
@@ -30,6 +30,9 @@ _SCALE = 1000
 # The counts of all buckets reach the driver, and the gains every task. This bounds both.
 _MAX_BUCKETS = 1 << 22
 
+# A task holds the words and features of about this much of a text at a time.
+_STRETCH_BYTES = 1 << 18
+
 # Lower-cases A to Z, and turns the other ASCII characters but the digits into spaces.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMALISED = bytes.maketrans(
@@ -70,9 +73,8 @@ class ImportanceModel:
 
         def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
-                hashes, words, features = _hashed_features(batch["text"], max_words)
-                totals = np.diff(offsets_of(gains[hashes % len(gains)])[offsets_of(features)])
-                columns = [batch["doc_id"], words, features, totals // np.maximum(features, 1)]
+                weighed = [_weighed(text, gains, max_words) for text in _as_bytes(batch)]
+                columns = [batch["doc_id"], *map(pa.array, zip(*weighed))]
                 yield pa.record_batch(columns, ["doc_id", "n_words", "n_features", "weight"])
 
         schema = "doc_id long, n_words long, n_features long, weight long"
@@ -158,9 +160,9 @@ def _noise(seed: int) -> Column:
 def _bucket_counts(rows: DataFrame, buckets: int, max_words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
-        for batch in text_batches(batches):
-            hashes, _, _ = _hashed_features(batch["text"], max_words)
-            counts += np.bincount(hashes % buckets, minlength=buckets)
+        for text in chain.from_iterable(map(_as_bytes, text_batches(batches))):
+            for _, hashes in _hashed_stretches(text, max_words):
+                np.add.at(counts, hashes % buckets, 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "features": counts[used]})
 
@@ -172,17 +174,33 @@ def _bucket_counts(rows: DataFrame, buckets: int, max_words: int) -> np.ndarray:
     return totals
 
 
-def _hashed_features(texts: pa.Array, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The CRC-32 of all features, text after text, and each text's numbers of words and features.
+def _weighed(text: bytes, gains: np.ndarray, max_words: int) -> tuple[int, int, int]:
+    """A text's numbers of words and features, and its floored mean gain."""
+    words = features = total = 0
+    for word_count, hashes in _hashed_stretches(text, max_words):
+        words += word_count
+        features += len(hashes)
+        total += int(gains[hashes % len(gains)].sum())
+    return words, features, total // max(features, 1)
+
+
+def _hashed_stretches(text: bytes, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each stretch of a text, its number of words and the CRC-32 of the features ending in it.
 
     The checksum of a run carries on from that of the run one word shorter, so none is spelt out.
     """
-    hashes, word_counts, ends = [], [], [0]
-    for text in texts.cast(pa.large_binary()).to_pylist():
-        words = text.translate(_NORMALISED).split()
-        hashes += (runs := list(map(crc32, words)))
-        for length in range(1, max_words):
-            hashes += (runs := list(map(crc32, words[length:], map(crc32, repeat(b" "), runs))))
-        word_counts.append(len(words))
-        ends.append(len(hashes))
-    return np.array(hashes, np.uint32), np.array(word_counts, np.int64), np.diff(ends)
+    text, start, carried = text.translate(_NORMALISED), 0, []
+    while start < len(text):
+        stop = text.find(b" ", start + _STRETCH_BYTES) + 1 or len(text)
+        words = carried + text[start:stop].split()
+        runs = list(map(crc32, words))
+        hashes = runs[len(carried) :]
+        for added in range(1, max_words):
+            runs = list(map(crc32, words[added:], map(crc32, repeat(b" "), runs)))
+            hashes += runs[max(len(carried) - added, 0) :]
+        yield len(words) - len(carried), np.fromiter(hashes, np.int64, len(hashes))
+        start, carried = stop, words[max(len(words) - max_words + 1, 0) :]
+
+
+def _as_bytes(batch: pa.RecordBatch) -> list[bytes]:
+    return batch["text"].cast(pa.large_binary()).to_pylist()

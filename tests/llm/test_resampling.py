@@ -5,6 +5,7 @@ from zlib import crc32
 
 import pytest
 
+from fleetlens.llm import resampling
 from fleetlens.llm.queries import resampled_ranks
 from fleetlens.llm.resampling import ImportanceModel, among_highest, importance_ranks, resample
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, sample_rows, sha256, untidy
@@ -57,6 +58,16 @@ def test_odd_and_very_long_texts(spark, max_words, percent):
     assert_same_rows(ranks, drawn(dict(enumerate(texts)), ODD_TEXTS, 97, max_words, percent, 2))
 
 
+@pytest.mark.parametrize("max_words", [1, 2, 4])
+def test_features_across_the_stretches_of_a_text_count_once(spark, monkeypatch, max_words):
+    monkeypatch.setattr(resampling, "_STRETCH_BYTES", 5)
+    texts = [*ODD_TEXTS, "a b c d e f g", f"one{'.' * 40}two, three", prose(0, 300)]
+    docs, target = documents(spark, texts), documents(spark, texts[-2:])
+    weighed = ImportanceModel.fit(docs, target, buckets=97, max_words=max_words).weigh(docs)
+    expected = drawn(dict(enumerate(texts)), texts[-2:], 97, max_words)
+    assert_same_rows(weighed.drop("n_words"), [row[:3] for row in expected])
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 17, 31, 32])
 def test_the_cutoff_splits_tied_scores_by_id(spark, count):
     ids = [-(2**63), 2**63 - 1, *range(-14, 14)]
