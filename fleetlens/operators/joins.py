@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from fleetlens.operators.key_filter import KeyFilter, hash_alike
+from fleetlens.operators.key_filter import KeyFilter, hash_alike, key_capacity
 from fleetlens.operators.skew import SAMPLES_PER_SLICE, Sample, slice_sample, stored_bytes
 from fleetlens.settings import BROADCAST_BYTES, MIN_SLICE_ROWS
 from fleetlens.sources.workspace import checkpoint_with
@@ -28,7 +28,8 @@ class Lookup:
     It is broadcast if that size is within the limit. Otherwise a filter of its keys is broadcast
     instead, and only the facts that pass it are shuffled, with the rows of heavy keys spread over
     several tasks. An inner or semi join drops the other facts, and an anti join keeps them where
-    they are.
+    they are. A table with too many keys for a sharp filter is first cut down by a filter of the
+    facts' keys and measured again, so it is enough that either side's keys fit into one.
     """
 
     rows: DataFrame
@@ -76,19 +77,37 @@ class Lookup:
         that is cheaper to scan, or a sample of one. `sparse` says that few facts of a left join
         have a match, so that it pays to scan them twice and lead the others past the shuffle.
         """
-        if self.is_small:
-            return self.join_balanced(facts, on, how)
+        table = self._reduced_for(facts, on)
+        if table.is_small:
+            return table.join_balanced(facts, on, how)
         if (sample := slice_sample(facts if like is None else like, *on)) is not None:
-            return self._shuffled(facts, on, how, sparse, sample)
-        return self._narrowed_to(facts, on)._shuffled(facts, on, how, sparse)
+            return table._shuffled(facts, on, how, sparse, sample)
+        return table._narrowed_to(facts, on)._shuffled(facts, on, how, sparse)
 
     def join_balanced(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", *, sparse: bool = False
     ) -> DataFrame:
         """`join` for `facts` that have no heavy key, such as totals that are grouped by it."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), list(on), how)
-        return self._shuffled(facts, on, how, sparse)
+        table = self._reduced_for(facts, on)
+        if table.is_small:
+            return facts.join(F.broadcast(table.rows), list(on), how)
+        return table._shuffled(facts, on, how, sparse)
+
+    def _reduced_for(self, facts: DataFrame, on: Sequence[str]) -> Self:
+        """The rows that `facts` may ask for, if all would crowd a filter and most are not needed.
+
+        This costs two more passes over the facts' keys. Their estimated number only sizes the
+        filter, so no match is lost if it is off.
+        """
+        sharp, full = key_capacity(facts.sparkSession)
+        if self.is_small or facts.isStreaming or not 0 < sharp < self.size // _LEAST_ROW_BYTES:
+            return self
+        if not hash_alike(facts, self.rows, on) or (held := self.rows.count()) <= sharp:
+            return self
+        (wanted,) = facts.agg(F.approx_count_distinct(F.xxhash64(*on))).first()
+        if 2 * wanted > min(held, full):
+            return self
+        return self.computed(KeyFilter.of(facts, on, wanted).passing(self.rows))
 
     def _narrowed_to(self, few_facts: DataFrame, on: Sequence[str]) -> Self:
         """Beside facts that fit into one task, it is this table that should not be shuffled."""

@@ -64,6 +64,11 @@ class KeyFilter:
         return kept.drop("_filter_block", "_filter_bits", *_WORDS)
 
 
+def key_capacity(spark: SparkSession) -> tuple[int, int]:
+    """How many keys the largest filter allowed holds while it is sharp, and how many at all."""
+    return _most_blocks(spark) * _ROOMY_KEYS, _most_blocks(spark) * _FULL_KEYS
+
+
 def hash_alike(one: DataFrame, other: DataFrame, on: Sequence[str]) -> bool:
     """Whether keys that join also have equal hashes, which coercion or a collation would spoil."""
     types = [[_hashed_type(rows, name) for name in on] for rows in (one, other)]

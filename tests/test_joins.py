@@ -52,6 +52,28 @@ def test_beside_few_facts_a_large_lookup_is_not_shuffled_whole(spark):
     assert rows["shuffled"] < 100
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("method", "limit"), [("join", 0), ("join_balanced", 100_000)])
+def test_a_lookup_with_too_many_keys_for_a_filter_is_cut_down_first(spark, method, limit, how):
+    unknown = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 7 != 0 THEN -1 - id % 300 END"
+    facts = spark.range(60_000).selectExpr(f"int(IF(id % 100 = 0, id, {unknown})) AS key", "id")
+    table = spark.range(200_000).selectExpr("id AS key", "-id AS label")
+    limits = {BROADCAST_BYTES: limit, KEY_FILTER_BYTES: 20_000}
+    with configured(spark, limits):
+        assert KeyFilter.of(table, ["key"], most_keys=200_000) is None
+        with metered(spark) as rows:
+            join = getattr(Lookup.computed(table), method)
+            joined = rows_of(join(facts, ["key"], how, sparse=True))
+    assert rows["shuffled"] < (500 if limit else 3_000)
+    assert_same_rows(joined, facts.join(table, "key", how))
+
+
+def test_two_sides_with_too_many_keys_for_a_filter_still_join_whole(spark):
+    facts, table = spark.range(0, 30_000, 2), spark.range(0, 30_000, 3)
+    with configured(spark, {BROADCAST_BYTES: 0, KEY_FILTER_BYTES: 1_000}):
+        assert_same_rows(Lookup.computed(table).join(facts, ["id"]), zip(range(0, 30_000, 6)))
+
+
 @pytest.mark.parametrize(
     ("one", "other"),
     [
