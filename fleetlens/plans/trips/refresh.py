@@ -3,7 +3,7 @@
 The table is partitioned by a bucket of drivers and the month of the request. Beside it lie three
 counts for each driver, the test accounts as last seen, and the input files already taken in. A
 refresh winds a driver's counts back to the earliest new trip and carries on from there, so earlier
-months and other buckets stay closed.
+months stay closed, and so do the trips and the counts of other buckets.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +42,10 @@ def cancellation_rate_refresh(
     of an account that has been flagged since are taken out, and those of a cleared one are fetched.
     """
     results = OutputFolder(spark, output)
-    table = results.timeline("cancellation_rates", _RATES, "driver_uuid", "_request_at")
+    table = results.timeline("cancellation_rates", _RATES, "driver_uuid", "_request_at", _COUNTS)
     flagged = Lookup.computed(flagged_accounts(table_scan(spark, source, "driver")))
-    gained = increment(spark, source, "trips", table.state("files", FILES))
+    taken_in = table.state("files", FILES)
+    gained = increment(spark, source, "trips", taken_in)
     arrived = gained.rows
     if table.version() < 0:
         is_early = F.col("recorded_at") < wall_clock(built_at)
@@ -60,6 +61,7 @@ def cancellation_rate_refresh(
     new = _unknown(table, materialize(_real_outcomes(arrived, flagged)))
     if not (gained.has_new_files or cleared.size or barred.size) and new.isEmpty():
         return table.read()
+    table = table.with_enough_buckets(files=taken_in, accounts=was_flagged)
     return _merge(table, new, barred, files=gained.files, accounts=flagged.rows)
 
 
@@ -69,7 +71,7 @@ def _build(table: TimelineTable, trips: DataFrame, flagged: Lookup) -> None:
     rated = materialize(_rated(fresh, like=_outcomes(trips)))
     table.create(
         _as_stored(rated, F.lit("unchanged")),
-        counts=_final_counts(rated),
+        _final_counts(rated),
         accounts=flagged.rows,
         files=table.state("files", FILES),
     )
@@ -77,8 +79,7 @@ def _build(table: TimelineTable, trips: DataFrame, flagged: Lookup) -> None:
 
 def _merge(table: TimelineTable, new: DataFrame, barred: Lookup, **state: DataFrame) -> DataFrame:
     """Write anew, in one step, the partitions in which a row comes, changes or goes."""
-    counts = table.state("counts", _COUNTS)
-    rated = materialize(_rated(_resumed(table, counts, new)))
+    rated = materialize(_rated(_resumed(table, new)))
     change_kind = F.expr("""
         CASE
             WHEN change_kind IS NULL THEN 'inserted'
@@ -94,10 +95,10 @@ def _merge(table: TimelineTable, new: DataFrame, barred: Lookup, **state: DataFr
     others = barred.join(table.stored(touched), _DRIVER, "left_anti")
     others = replaced.join_balanced(others, ["trip_uuid"], "left_anti")
 
-    advanced = Lookup.computed(_final_counts(rated))
+    counts, advanced = table.summaries(touched), Lookup.computed(_final_counts(rated))
     for leaving in (advanced, barred):
         counts = leaving.join_balanced(counts, _DRIVER, "left_anti")
-    return table.replace(touched, others, changed, counts=counts.union(advanced.rows), **state)
+    return table.replace(touched, others, changed, counts.union(advanced.rows), **state)
 
 
 def _unknown(table: TimelineTable, arrived: DataFrame) -> DataFrame:
@@ -110,11 +111,12 @@ def _unknown(table: TimelineTable, arrived: DataFrame) -> DataFrame:
     return materialize(known.join_balanced(arrived, ["trip_uuid"], "left_anti"))
 
 
-def _resumed(table: TimelineTable, counts: DataFrame, new: DataFrame) -> DataFrame:
+def _resumed(table: TimelineTable, new: DataFrame) -> DataFrame:
     """The new trips and the stored ones from then on, each with its driver's earlier counts."""
     starts = Lookup.computed(new.groupBy(*_DRIVER).agg(F.min("_request_at").alias("since")))
     recent = starts.join(table.onwards_from(new), _DRIVER)
     ends = materialize(recent.where("_request_at >= since").drop("since"))
+    counts = table.summaries(table.partitions_for(new))
     own_counts = starts.join_balanced(counts, _DRIVER, "left_semi")
     before = rewound(own_counts, ends, "driver_uuid", F.col("_cancelled"), RECORD_LENGTH)
     trips = ends.unionByName(new, allowMissingColumns=True)

@@ -39,7 +39,7 @@ MAX_SOLVER_STEPS = Setting("spark.fleetlens.maxSolverSteps", 100_000)
 # The partitions of a new table that is upserted by key. A batch rewrites those that it touches.
 TABLE_BUCKETS = Setting("spark.fleetlens.tableBuckets", 16)
 
-# A new table of histories gets one bucket of keys for this much of its first rows.
+# A table of histories gets one bucket of keys for this much of its rows, and more as it grows.
 BUCKET_BYTES = Setting("spark.fleetlens.bucketBytes", 1024 * 1024 * 1024)
 
 # The most input files that a streaming job takes into one batch.

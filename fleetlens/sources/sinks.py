@@ -55,8 +55,10 @@ class OutputFolder:
     def keyed(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(*self._placed(name, schema), key)
 
-    def timeline(self, name: str, schema: StructType | str, key: str, time: str) -> TimelineTable:
-        return TimelineTable(*self._placed(name, schema), key, time)
+    def timeline(
+        self, name: str, schema: StructType | str, key: str, time: str, summary_schema: str
+    ) -> TimelineTable:
+        return TimelineTable(*self._placed(name, schema), key, time, summary_schema)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as a table, in place of any earlier result, and read it by name."""

@@ -7,7 +7,7 @@ readers are not shown. Each table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -27,6 +27,22 @@ _PART = "part"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Rows with a folder for each never-null `partition`. The `named` ones exist even if empty."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    partition: Column
+    named: Iterable[object]
+
+    def write_to(self, folder: str) -> None:
+        for value in self.named:
+            files.make_folder(self.rows.sparkSession, f"{folder}/{_PART}={value}")
+        placed = self.rows.select(*map(quoted, self.columns), self.partition.alias(_PART))
+        _finishing(placed).partitionBy(_PART).parquet(folder)
+
+
 @dataclass(frozen=True)
 class _NumberedFolders:
     name: TableName
@@ -46,11 +62,16 @@ class _NumberedFolders:
         """What the newest write has stored under `key`. It is empty before the first."""
         return self._from_newest(f"/_state/{key}", schema)
 
+    def _state_parts(self, key: str, schema: str, folders: Mapping[str, str]) -> DataFrame:
+        """Some of the `Parts` stored under `key`, each from the numbered folder given for it."""
+        paths = [f"{self.path}/{at}/_state/{key}/{_PART}={part}" for part, at in folders.items()]
+        return _scan(self.spark, schema, paths)
+
     def _from_newest(self, below: str, schema: StructType | str) -> DataFrame:
         newest = newest_folder(self.spark, self.path)
         return _scan(self.spark, schema, [f"{self.path}/{newest}{below}"] if newest else [])
 
-    def _begin(self, number: int | None, state: dict[str, DataFrame]) -> str | None:
+    def _begin(self, number: int | None, state: dict[str, DataFrame | Parts]) -> str | None:
         """A new folder that holds `state`, or None if the table has reached `number` already."""
         following = self.version() + 1
         if number is not None and number < following:
@@ -59,7 +80,8 @@ class _NumberedFolders:
         # Every attempt has its own folder, so what a failed one left behind is never in the way.
         folder = f"{self.path}/{number or following:08d}-{uuid.uuid4().hex[:8]}"
         for key, rows in state.items():
-            rows.write.parquet(f"{folder}/_state/{key}")
+            write = rows.write_to if isinstance(rows, Parts) else rows.write.parquet
+            write(f"{folder}/_state/{key}")
         return folder
 
 
@@ -104,7 +126,7 @@ class PartitionedTable(_NumberedFolders):
         partition: Column,
         touched: Iterable[object] = (),
         number: int | None = None,
-        **state: DataFrame,
+        **state: DataFrame | Parts,
     ) -> DataFrame:
         """Replace the partitions that `rows` fall into, and `read` the table.
 
@@ -115,10 +137,7 @@ class PartitionedTable(_NumberedFolders):
             if not files.exists(self.spark, f"{self.path}/{COLUMNS_FOLDER}/_SUCCESS"):
                 nothing = _scan(self.spark, self.schema, [])
                 _finishing(nothing).parquet(f"{self.path}/{COLUMNS_FOLDER}")
-            for value in touched:
-                files.make_folder(self.spark, f"{folder}/{_PART}={value}")
-            placed = rows.select(*map(quoted, self.schema.names), partition.alias(_PART))
-            _finishing(placed).partitionBy(_PART).parquet(folder)
+            Parts(rows, self.schema.names, partition, touched).write_to(folder)
         return self.read()
 
     def read(self) -> DataFrame:

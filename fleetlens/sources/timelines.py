@@ -4,9 +4,10 @@ A late row changes its key's history from then on, and a key that is taken out c
 month alone, either would rewrite those months for every key. Here it rewrites one bucket of them.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import dataclasses
+from collections.abc import Iterable, Set
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,37 +15,66 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import month_start
 from fleetlens.operators.skew import stored_bytes
 from fleetlens.settings import BUCKET_BYTES
-from fleetlens.sources.stored import PartitionedTable, partitions_of
+from fleetlens.sources.stored import PartitionedTable, Parts, partition_folders, partitions_of
 
 _UNDATED = "undated"
 
 # The table's view names every partition, so there must not be too many.
 _MOST_BUCKETS = 256
 
+# Rows are dealt anew once they need this many times the buckets, so at most four times in all.
+_GROWTH = 4
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class TimelineTable(PartitionedTable):
     """Rows with a never-null `key` and a `time`, in partitions such as `3_201612` or `3_undated`.
 
-    The size of the first rows fixes the number of buckets. A small table has one.
+    The number of buckets follows from the table's size, and a small table has one. Beside its rows
+    a bucket has a summary row for each key, which is written anew whenever the bucket changes.
     """
 
     key: str
     time: str
+    summary_schema: str
 
-    def create(self, rows: DataFrame, **state: DataFrame) -> DataFrame:
-        """Write the first rows, which must come from stored files so that their size is known."""
-        buckets = min(stored_bytes(rows) // BUCKET_BYTES.of(self.spark) + 1, _MOST_BUCKETS)
+    def create(self, rows: DataFrame, summaries: DataFrame, **state: DataFrame) -> DataFrame:
+        """Write all rows, which must come from stored files so that their size is known."""
+        buckets = _buckets_for(rows)
         # Each bucket gets its undated partition, even if empty, and later runs count those.
-        made = [f"{bucket}_{_UNDATED}" for bucket in range(buckets)]
-        return self.write(self._gathered(rows, buckets), self._partition(buckets), made, **state)
+        made = {f"{bucket}_{_UNDATED}" for bucket in range(buckets)}.union(self.partitions())
+        return self._write(self._placed(rows, buckets), summaries, buckets, made, state)
 
     def replace(
-        self, partitions: Iterable[str], kept: DataFrame, changed: DataFrame, **state: DataFrame
+        self,
+        partitions: Set[str],
+        kept: DataFrame,
+        changed: DataFrame,
+        summaries: DataFrame,
+        **state: DataFrame,
     ) -> DataFrame:
-        """Write `partitions` anew from the `kept` rows, which are not shuffled, and the others."""
-        rows = kept.unionByName(self._gathered(changed, self._buckets))
-        return self.write(rows, self._partition(self._buckets), partitions, **state)
+        """Write `partitions` anew from the `kept` rows, which are not shuffled, and the others.
+
+        `summaries` are those of all keys in the buckets of these partitions.
+        """
+        rows = kept.unionByName(self._placed(changed, self._buckets))
+        return self._write(rows, summaries, self._buckets, partitions, state)
+
+    def with_enough_buckets(self, **state: DataFrame) -> Self:
+        """The table, dealt into more buckets in one step if it has far outgrown those it has."""
+        rows = self.stored()
+        if _buckets_for(rows) < _GROWTH * self._buckets:
+            return self
+        self.create(rows, self.summaries(self.partitions()), **state)
+        return dataclasses.replace(self)
+
+    def summaries(self, partitions: Iterable[str]) -> DataFrame:
+        """The summary rows of all keys in the buckets of `partitions`."""
+        wanted, newest = set(map(_bucket_of, partitions)), {}
+        for partition, place in partition_folders(self.spark, self.path).items():
+            if (bucket := _bucket_of(partition)) in wanted:
+                newest[bucket] = max(newest.get(bucket, ""), place.partition("/")[0])
+        return self._state_parts("summaries", self.summary_schema, newest)
 
     def partitions_for(self, rows: DataFrame) -> set[str]:
         return partitions_of(rows, self._partition(self._buckets))
@@ -52,7 +82,7 @@ class TimelineTable(PartitionedTable):
     def beside(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the buckets that `keys` fall into."""
         wanted = partitions_of(keys, self._bucket(self._buckets))
-        return self.stored(name for name in self.partitions() if name.split("_")[0] in wanted)
+        return self.stored(name for name in self.partitions() if _bucket_of(name) in wanted)
 
     def onwards_from(self, rows: DataFrame) -> DataFrame:
         """Of each bucket, the stored months from that of its earliest time among `rows`."""
@@ -69,13 +99,15 @@ class TimelineTable(PartitionedTable):
     def _buckets(self) -> int:
         return sum(name.endswith(_UNDATED) for name in self.partitions())
 
-    def _gathered(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Keep each task from writing a file into every bucket. Spark splits a large partition."""
-        rows = rows.select(*self.schema.names)
-        if buckets == 1:
-            return rows
-        placed = rows.withColumn("_partition", self._partition(buckets))
-        return placed.hint("rebalance", "_partition").drop("_partition")
+    def _write(
+        self, rows: DataFrame, summaries: DataFrame, buckets: int, touched: Set[str], state: dict
+    ) -> DataFrame:
+        bucket, named = self._bucket(buckets), set(map(_bucket_of, touched))
+        parts = Parts(_gathered(summaries, bucket, buckets), summaries.columns, bucket, named)
+        return self.write(rows, self._partition(buckets), touched, summaries=parts, **state)
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return _gathered(rows.select(*self.schema.names), self._partition(buckets), buckets)
 
     def _partition(self, buckets: int) -> Column:
         month = F.coalesce(self._month().cast("string"), F.lit(_UNDATED))
@@ -86,3 +118,19 @@ class TimelineTable(PartitionedTable):
 
     def _month(self) -> Column:
         return F.year(month_start(self.time)) * 100 + F.month(month_start(self.time))
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    return min(stored_bytes(rows) // BUCKET_BYTES.of(rows.sparkSession) + 1, _MOST_BUCKETS)
+
+
+def _bucket_of(partition: str) -> str:
+    return partition.partition("_")[0]
+
+
+def _gathered(rows: DataFrame, partition: Column, buckets: int) -> DataFrame:
+    """Keep each task from writing a file into every bucket. Spark splits a large partition."""
+    if buckets == 1:
+        return rows
+    placed = rows.withColumn("_partition", partition)
+    return placed.hint("rebalance", "_partition").drop("_partition")

@@ -39,6 +39,11 @@ def assert_as_if_built_at_once(rates, source):
     assert_same_rows(rates[RATES], sql(source, trips_sql.CANCELLATION_RATE_REFRESH).select(RATES))
 
 
+def counts_written(output):
+    written = versions(output, "cancellation_rates")[-1].glob("_state/summaries/*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in written)
+
+
 def test_late_tied_undated_and_replayed_trips_in_several_loads(spark, tmp_path, either_way):
     def load_of(row):
         uuid, _, _, _, requested, *_ = row
@@ -81,6 +86,7 @@ def test_a_very_late_trip_or_a_flagged_account_rewrites_one_bucket(spark, tmp_pa
         assert rows["written"] < len(history) / 5 and rows["read"] < len(history) / 2
         written = versions(tmp_path, "cancellation_rates")[-1].glob("part=*")
         assert len({folder.name.split("_")[0] for folder in written}) == 1
+        assert 0 < counts_written(tmp_path) < 200 / 5
         assert_as_if_built_at_once(rates, source)
 
     monkeypatch.setattr(timelines, "_MOST_BUCKETS", 16)
@@ -100,6 +106,29 @@ def test_a_very_late_trip_or_a_flagged_account_rewrites_one_bucket(spark, tmp_pa
     assert_refreshes_one_bucket()
 
 
+def test_a_table_that_has_grown_gets_more_buckets_and_carries_on(spark, tmp_path, monkeypatch):
+    def refresh(*new):
+        return trips.cancellation_rate_refresh(spark, add_rows(tmp_path, trips=new), str(tmp_path))
+
+    monkeypatch.setattr(timelines, "_MOST_BUCKETS", 4)
+    start, statuses = datetime(2016, 1, 1), ["cancelled", "completed", "completed"]
+    history = [
+        trip(n, f"d{n % 20}", start + timedelta(hours=3 * n), statuses[n % 3]) for n in range(400)
+    ]
+    source = add_rows(tmp_path, driver=[])
+    refresh(*history)
+    with configured(spark, {BUCKET_BYTES: 1}):
+        with stopping_after(PartitionedTable, "write"):
+            refresh(trip("late", "d0", start))
+        assert len(list(versions(tmp_path, "cancellation_rates")[-1].glob("*_undated"))) == 4
+        assert spark.table("cancellation_rates").count() == len(history)
+
+        assert_as_if_built_at_once(refresh(trip("undated", "d1", None, recorded=start)), source)
+        assert counts_written(tmp_path) < 20
+        everyone = [trip(f"next{n}", f"d{n}", datetime(2016, 3, 1)) for n in range(21)]
+        assert_as_if_built_at_once(refresh(*everyone), source)
+
+
 @pytest.mark.parametrize("most_named", [10, 0], ids=["by name", "by age"])
 def test_only_the_new_files_of_a_catalog_table_are_read(spark, tmp_path, monkeypatch, most_named):
     monkeypatch.setattr(increments, "_MOST_NAMED_FILES", most_named)
