@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _HOLDER, _LAYOUT = "fleetlens.holder", "fleetlens.layout"
 _TRIAL, _OUTPUT, _VIEW = "trial", "output", "view"
@@ -45,7 +45,7 @@ class TableName:
 
         If the columns stay the same, readers change from the old folder to the new in one step.
         """
-        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+        columns = ", ".join(f"{quoted(f.name)} {_sql_type(f.dataType)}" for f in schema)
         layout, location = str(zlib.crc32(columns.encode())), f"LOCATION {_literal(folder)}"
         create = f"CREATE TABLE {self.name} ({columns}) USING parquet {location}"
         change = f"ALTER TABLE {self.name} SET {location}"
@@ -103,5 +103,17 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _sql_type(kind: DataType) -> str:
+    """A type as SQL, with the names of nested fields quoted and everything nullable."""
+    if isinstance(kind, StructType):
+        fields = ", ".join(f"{quoted(field.name)}: {_sql_type(field.dataType)}" for field in kind)
+        return f"struct<{fields}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_sql_type(kind.elementType)}>"
+    if isinstance(kind, MapType):
+        return f"map<{_sql_type(kind.keyType)}, {_sql_type(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

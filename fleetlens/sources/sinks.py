@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ from fleetlens.sources.timelines import TimelineTable
 from fleetlens.sources.workspace import fresh_folder, scratch_folder
 
 _TRIAL_FOLDER = re.compile(r"/fleetlens/trial-[0-9a-f]{32}$")
+_WILDCARD = re.compile(r"[][{}*?\\]")
 
 
 class OutputFolder:
@@ -30,13 +32,16 @@ class OutputFolder:
 
     The database is the session's current one by default. Without a path, the tables lie in the
     shared folder. Without either the run is a trial, whose names last until another run wants them.
+    A missing database, or a path that readers would take for a pattern, is refused before any work.
     """
 
     def __init__(
         self, spark: SparkSession, path: str | None = None, database: str | None = None
     ) -> None:
         self.spark = spark
-        self.path = files.qualified(spark, path or fresh_folder(spark, "trial"))
+        self.path = _table_path(spark, path or fresh_folder(spark, "trial"))
+        if database and not spark.catalog.databaseExists(database):
+            raise AnalysisException(f"[SCHEMA_NOT_FOUND] There is no database {database}")
         self.database = database or quoted(spark.catalog.currentDatabase())
         self._is_trial = not database and _TRIAL_FOLDER.search(self.path) is not None
 
@@ -137,7 +142,7 @@ def create_table_as(rows: DataFrame, name: TableName | str, folder: str | None =
     if folder is None:
         rows.write.mode("errorifexists").saveAsTable(table.name, format="parquet")
         return spark.table(table.name)
-    folder = files.qualified(spark, folder)
+    folder = _table_path(spark, folder)
     _require_new(table, folder)
     draft = f"{folder.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     rows.write.parquet(draft)
@@ -158,6 +163,14 @@ def csv_sink(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
     files.deliver_part(report.sparkSession, staging, path)
 
 
+def _table_path(spark: SparkSession, path: str) -> str:
+    """Spark writes to a path with wildcards, but its readers then look in other folders."""
+    path = files.qualified(spark, path)
+    if found := _WILDCARD.search(path):
+        raise ValueError(f"Tables at {path} could not be read back, since {found[0]} is a wildcard")
+    return path
+
+
 def _require_new(name: TableName, folder: str) -> None:
     if files.exists(name.spark, folder):
         raise FileExistsError(f"The table {folder} already exists")

@@ -143,3 +143,26 @@ def test_another_catalog_learns_the_names_from_the_folder(spark, results):
     assert names == ["created", "published", "upserted"]
     for name in names:
         assert_same_rows(spark.table(f"{database}.{name}"), [("a", 1)])
+
+
+@pytest.mark.parametrize("folder", ["run[1]", "{a,b}", "all*"])
+def test_a_path_that_would_be_read_as_a_pattern_is_refused_unwritten(spark, tmp_path, folder):
+    with pytest.raises(ValueError, match="wildcard"):
+        OutputFolder(spark, str(tmp_path / folder))
+    with pytest.raises(ValueError, match="wildcard"):
+        create_table_as(spark.range(3), "numbers", str(tmp_path / folder))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_missing_database_is_refused_before_a_folder_could_block_the_rerun(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="SCHEMA_NOT_FOUND"):
+        OutputFolder(spark, str(tmp_path), "absent").create("numbers", spark.range(3))
+    assert not list(tmp_path.iterdir())
+
+
+def test_nested_fields_keep_names_that_need_quoting(spark, tmp_path):
+    nested = "map('k', array(named_struct('a b', id, 'c:d', 1.5))) AS `x y`"
+    rows = spark.range(0, 2, 1, 1).selectExpr(nested)
+    OutputFolder(spark, str(tmp_path)).create("nested", rows)
+    assert spark.table("nested").dtypes == rows.dtypes
+    assert spark.table("nested").collect() == rows.collect()
