@@ -41,6 +41,7 @@ class Manifest:
     by_source: "_Forest"
     of_sources: "_Forest"
     fields: Sequence[str]
+    source: str
 
     @classmethod
     def build(
@@ -55,26 +56,7 @@ class Manifest:
         """Hash `docs` into a new `folder`, or into one that lasts as long as the application."""
         if arity < 2:
             raise ValueError("arity must be at least 2")
-        spark = docs.sparkSession
-        folder = folder or scratch_folder(spark)
-        tree = F.coalesce(F.concat(F.lit(":"), F.col(source).cast("string")), F.lit(""))
-        rows = materialize(
-            docs.select(
-                tree.alias("tree"),
-                F.col("doc_id").cast("long"),
-                row_digest(fields).alias("digest"),
-                F.monotonically_increasing_id().alias("copy"),
-            )
-        )
-        leaves = _indexed(rows, "doc_id", "digest", "copy").drop("copy")
-        by_source = _Forest.grow(leaves, arity, f"{folder}/rows")
-        subroots = by_source.tops().select(F.col("tree").alias("source"), "digest")
-        subroots = _indexed(subroots.withColumn("tree", F.lit("")), "source")
-        of_sources = _Forest.grow(subroots, arity, f"{folder}/sources")
-        heights = {"rows": len(by_source.levels), "sources": len(of_sources.levels)}
-        layout = {"fields": fields, "arity": arity, "heights": heights}
-        files.write_text(spark, f"{folder}/layout.json", json.dumps(layout))
-        return cls(by_source, of_sources, fields)
+        return cls._of_leaves(_leaves(docs, fields, source), folder, fields, source, arity)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -84,7 +66,7 @@ class Manifest:
             _Forest.load(spark, layout["arity"], f"{folder}/{name}", layout["heights"][name])
             for name in ("rows", "sources")
         ]
-        return cls(*forests, layout["fields"])
+        return cls(*forests, layout["fields"], layout["source"])
 
     @cached_property
     def root(self) -> str | None:
@@ -124,6 +106,64 @@ class Manifest:
         unknown = self._differences(delivered).where("NOT is_listed")
         return unknown.select("doc_id", F.col("digest").alias("leaf"))
 
+    def revised(
+        self, rows: DataFrame, removed: DataFrame | None = None, folder: str | None = None
+    ) -> Self:
+        """The manifest of the dataset's next version, for which only `rows` are read and hashed.
+
+        They take the place of all listed rows with their `doc_id`, or are added. Listed rows with a
+        `doc_id` of `removed` go, and null counts as an id like any other. The result is what
+        `build` gives for the whole new version, so empty tables leave the root as it is.
+        """
+        fresh = materialize(_leaves(rows, self.fields, self.source))
+        ids, key = fresh.select("doc_id"), _field("doc_id").alias("id")
+        if removed is not None:
+            ids = ids.union(removed.selectExpr("bigint(doc_id)"))
+        listed = self.by_source.leaves.select(*fresh.columns, key)
+        kept = Lookup.computed(ids.select(key).distinct()).join(listed, ["id"], "left_anti")
+        leaves = fresh.unionByName(kept.drop("id"))
+        return self._of_leaves(leaves, folder, self.fields, self.source, self.by_source.arity)
+
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each `doc_id` whose rows differ from an `earlier` version, found without either's texts.
+
+        Its `change` is `added` if it has only gained rows, a further copy included, `removed` if it
+        has only lost some, and otherwise `altered`. Sources with equal subroots are not compared.
+        """
+        if (*self.fields, self.source) != (*earlier.fields, earlier.source):
+            raise ValueError("both manifests must cover the same fields, by the same source column")
+        subroots = self.by_source.tops().union(earlier.by_source.tops()).groupBy("tree", "digest")
+        differing = Lookup.computed(subroots.count().where("count = 1").select("tree").distinct())
+        signed = self.by_source.leaves.withColumn("sign", F.lit(1)).unionByName(
+            earlier.by_source.leaves.withColumn("sign", F.lit(-1))
+        )
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        return (
+            differing.join(signed, ["tree"], "left_semi")
+            .groupBy("doc_id", "tree", "digest")
+            .agg(F.sum("sign").alias("gain"))
+            .where("gain != 0")
+            .groupBy("doc_id")
+            .agg(change.otherwise("altered").alias("change"))
+        )
+
+    @classmethod
+    def _of_leaves(
+        cls, leaves: DataFrame, folder: str | None, fields: Sequence[str], source: str, arity: int
+    ) -> Self:
+        spark = leaves.sparkSession
+        folder = folder or scratch_folder(spark)
+        rows = materialize(leaves.withColumn("copy", F.monotonically_increasing_id()))
+        leaves = _indexed(rows, "doc_id", "digest", "copy").drop("copy")
+        by_source = _Forest.grow(leaves, arity, f"{folder}/rows")
+        subroots = by_source.tops().select(F.col("tree").alias("source"), "digest")
+        subroots = _indexed(subroots.withColumn("tree", F.lit("")), "source")
+        of_sources = _Forest.grow(subroots, arity, f"{folder}/sources")
+        heights = {"rows": len(by_source.levels), "sources": len(of_sources.levels)}
+        layout = {"fields": fields, "source": source, "arity": arity, "heights": heights}
+        files.write_text(spark, f"{folder}/layout.json", json.dumps(layout))
+        return cls(by_source, of_sources, fields, source)
+
     def _differences(self, delivered: DataFrame) -> DataFrame:
         """The digests that are only listed, or only delivered. A sound delivery has none."""
         listed = self.by_source.leaves.select("doc_id", "digest", F.lit(True).alias("side"))
@@ -217,6 +257,12 @@ class _Forest:
         return joined.select(*nodes.columns, "top", proof.alias("proof"))
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str], source: str) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit(":"), F.col(source).cast("string")), F.lit(""))
+    digest = row_digest(fields).alias("digest")
+    return docs.select(tree.alias("tree"), F.col("doc_id").cast("long"), digest)
+
+
 def _sibling_runs(nodes: DataFrame, arity: int) -> DataFrame:
     """Join the nodes of a level to their siblings. The node in slot zero then stands for its run.
 

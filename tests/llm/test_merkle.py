@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -108,6 +109,28 @@ def test_a_saved_manifest_finds_altered_missing_and_added_rows(spark, tmp_path):
     assert alone.select(fold_proof(row_digest(), F.col("proof"))).first() == (root,)
 
 
+def test_a_revised_manifest_equals_that_of_the_whole_new_version(spark, tmp_path):
+    def row(doc_id, text, source):
+        return doc_id, text, "en", source, 1
+
+    stay = [row(0, "a", "still"), row(1, None, "still"), row(2, "", None), row(3, "b", "busy")]
+    go = [row(4, "c", "busy"), row(5, "d", "busy"), row(6, "e", "closed"), row(None, "f", "busy")]
+    copied, resent = row(7, "g", "busy"), row(8, "h", "busy")
+    come = [row(4, "C", "busy"), row(5, "d", None), copied, copied, resent, row(9, None, "new")]
+    Manifest.build(frame(spark, DOCUMENTS, [*stay, *go, copied, resent]), str(tmp_path))
+    first, removed = Manifest.load(spark, str(tmp_path)), zip([4, 6, 6, None, 99])
+    second = first.revised(frame(spark, DOCUMENTS, come), frame(spark, "doc_id int", removed))
+    assert_proofs_match(second, frame(spark, DOCUMENTS, stay + come))
+    expected = {"altered": [4, 5], "removed": [6, None], "added": [7, 9]}
+    changes = [(doc_id, change) for change, ids in expected.items() for doc_id in ids]
+    assert_same_rows(second.changes_since(first), changes)
+
+    unchanged = first.revised(documents(spark, []))
+    assert unchanged.root == first.root and unchanged.changes_since(first).isEmpty()
+    with pytest.raises(ValueError, match="same fields"):
+        second.changes_since(replace(first, fields=["text"]))
+
+
 def test_untidy_single_and_empty_tables(spark):
     docs = untidy(documents(spark, [None, "a", "a"], ["s", None])).cache()
     manifest = Manifest.build(docs)
