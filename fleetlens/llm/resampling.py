@@ -6,6 +6,7 @@ noise are a sample without replacement. Weights and noise are integers, in thous
 a draw does not depend on the order of any sum.
 """
 
+import json
 import math
 import string
 from collections.abc import Iterator
@@ -16,13 +17,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import text_batches
 from fleetlens.llm.corpus import boxed, texts_of, unboxed
 from fleetlens.llm.ordering import numbered
 from fleetlens.operators.joins import Lookup
+from fleetlens.sources import files
 from fleetlens.sources.workspace import materialize
 
 _SCALE = 1000
@@ -67,6 +69,19 @@ class ImportanceModel:
         ratios = (wanted * float(seen.sum())) / (seen * float(wanted.sum()))
         return cls(np.array([math.floor(_SCALE * math.log(ratio)) for ratio in ratios]), max_words)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` has written, in this session or another."""
+        stored = json.loads(files.read_text(spark, path))
+        return cls(np.array(stored["gains"], np.int64), stored["max_words"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, by which later deliveries are weighed alike without a recount."""
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+        stored = {"max_words": self.max_words, "gains": self.gains.tolist()}
+        files.write_text(spark, path, json.dumps(stored))
+
     def weigh(self, docs: DataFrame) -> DataFrame:
         """Each document's `n_words`, `n_features` and `weight`: its floored mean gain, or 0."""
         gains, max_words = self.gains, self.max_words

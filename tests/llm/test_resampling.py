@@ -84,6 +84,17 @@ def test_the_draw_leans_towards_the_target(spark):
     assert len(ids) == 40 and sum(doc_id % 5 == 0 for doc_id in ids) > 30
 
 
+def test_a_saved_model_draws_the_same_and_is_never_replaced(spark, tmp_path):
+    docs, path = documents(spark, ODD_TEXTS), str(tmp_path / "model.json")
+    target = documents(spark, ODD_TEXTS[3:6])
+    ImportanceModel.fit(docs, target, buckets=97, max_words=3).save(spark, path)
+    model = ImportanceModel.load(spark, path)
+    ranks = importance_ranks(docs, model, percent=50, min_words=1).select(*COLUMNS)
+    assert_same_rows(ranks, drawn(dict(enumerate(ODD_TEXTS)), ODD_TEXTS[3:6], 97, 3, 50, 1))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_untidy_and_empty_tables(spark):
     texts = [prose(0, 20), None, prose(1, 19), prose(2, 30)]
     tidy, nothing = documents(spark, texts), documents(spark, [])
