@@ -1,80 +1,226 @@
 """The exact nearest neighbour in the plane, for points that crowd together in places."""
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import Lookup
-from fleetlens.sources.workspace import checkpoint_with
+from fleetlens.operators.key_filter import KeyFilter
+from fleetlens.operators.skew import task_count
+from fleetlens.sources.workspace import materialize
 
 _PLACE = ("lng", "lat")
+_CELL = ("x", "y")
 _SPLIT = 8
 _FARTHEST_CELL = 2.0**62
 
+# The curve has 2**31 steps along each axis and spans 512 degrees. What lies beyond is on its rim.
+_CURVE_STEP, _CURVE_MIDDLE = 2.0**-22, 2**30
+
+# The shifts and masks that put a zero between any two bits of a number.
+_SPREAD_BITS = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
+
+# Longer stretches have fewer of their places near an edge, but more comparisons for each place.
+_STRETCH_ROWS = 10_000
+_DISTANCES_AT_ONCE = 2**15
+
 
 def nearest_target(places: DataFrame, targets: DataFrame, reach: float, slack: float) -> DataFrame:
     """Give each of the distinct `places` the nearest `target` within `reach`, and the `distance`.
 
     Both tables have `lng` and `lat`, and `targets` has one row per place. Of the targets within
-    `slack` of the least distance, the least wins. The search descends a grid that gets finer where
-    targets crowd: a place follows only the cells that could hold its nearest target, so it is never
-    paired with all the targets of a dense town. `targets` is scanned once per level.
+    `slack` of the least distance, the least wins. Both are sorted together along a Z-order curve,
+    where most places meet their nearest target in their own stretch, however dense the town. The
+    others search a grid, no farther than the target they met. Both tables are scanned twice, and
+    `targets` once more per level of the grid. Further columns of `places`, such as an id, are kept.
+    """
+    met = materialize(_nearest_on_curve(places, targets, reach, slack))
+    settled = met.where(F.col("settled") & (F.col("distance") <= reach))
+    unsettled = met.where("NOT settled").select(*places.columns, "bound")
+    searched = _nearest_in_grid(unsettled, targets, reach, slack)
+    return settled.select(*searched.columns).union(searched)
+
+
+def _nearest_on_curve(
+    places: DataFrame, targets: DataFrame, reach: float, slack: float
+) -> DataFrame:
+    """Each place with the nearest target of its stretch, and whether that has `settled` it.
+
+    It has if no second target, in any stretch, can be within `slack` of its `bound`. Positions on
+    the curve rise with either coordinate, so a square lies between those of two of its corners.
+    """
+    rows = targets.select(*_PLACE, F.lit(True).alias("is_target"), "target").unionByName(
+        places.withColumn("is_target", F.lit(False)), allowMissingColumns=True
+    )
+    ordered = (
+        _with_position(rows, "position", F.lit(0))
+        .repartitionByRange(task_count(places.sparkSession), "position", *_PLACE)
+        .sortWithinPartitions("position")
+    )
+    met = (
+        _compare_in_stretches(ordered, places.columns)
+        .withColumn("distance", _distance(F.col("nearest")))
+        .withColumn("bound", F.least("distance", F.lit(reach)))
+    )
+    radius = _radius(slack)
+    met = _with_position(_with_position(met, "low", -radius), "high", radius)
+    settled = F.expr("start < low AND high < stop") & (F.col("runner_up") > radius)
+    return met.select(
+        *places.columns, "nearest.target", "distance", "bound", settled.alias("settled")
+    )
+
+
+def _with_position(rows: DataFrame, name: str, offset: Column) -> DataFrame:
+    """Add the position on the curve of each place, moved by `offset` along both axes."""
+    for cell, axis in zip(_CELL, _PLACE):
+        step = _cell(F.col(axis) + offset, _CURVE_STEP, _CURVE_MIDDLE - 1)
+        rows = rows.withColumn(cell, step + _CURVE_MIDDLE)
+    for shift, mask in _SPREAD_BITS.items():
+        spread = {cell: F.expr(f"({cell} | shiftleft({cell}, {shift})) & {mask}") for cell in _CELL}
+        rows = rows.withColumns(spread)
+    return rows.withColumn(name, F.expr("shiftleft(x, 1) | y")).drop(*_CELL)
+
+
+def _compare_in_stretches(ordered: DataFrame, own: list[str]) -> DataFrame:
+    """Compare the places with the targets in each stretch of consecutive rows.
+
+    Beside its `own` columns, a place gets the `nearest` target, if any, the distance of the
+    `runner_up`, and the first and last position of its stretch as `start` and `stop`.
+    """
+    target = ordered.select("target", *_PLACE).schema.toNullable()
+    schema = ordered.select(*own).schema.toNullable().add("nearest", target)
+    schema = schema.add("runner_up", "double").add("start", "long").add("stop", "long")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _STRETCH_ROWS):
+                stretch = batch.slice(first, _STRETCH_ROWS)
+                is_target = stretch["is_target"].to_numpy(zero_copy_only=False)
+                places = stretch.select(own).filter(~is_target)
+                targets = stretch.select(target.names).filter(is_target)
+                nearest, runner_up = _two_nearest(places, targets)
+                ends = [pa.repeat(stretch["position"][row], len(places)) for row in (0, -1)]
+                found = [targets.to_struct_array().take(nearest), runner_up]
+                yield pa.record_batch([*places.columns, *found, *ends], schema.names)
+
+    return ordered.mapInArrow(compare, schema)
+
+
+def _two_nearest(places: pa.RecordBatch, targets: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """Per place, the row of the nearest target or null, and the distance of the second nearest."""
+    nearest, second = np.zeros(len(places), np.int64), np.full(len(places), np.inf)
+    if not len(targets):
+        return pa.nulls(len(places), pa.int64()), pa.array(second)
+    axes = [[np.asarray(side[axis], np.float64) for side in (places, targets)] for axis in _PLACE]
+    step = _DISTANCES_AT_ONCE // len(targets)
+    for first in range(0, len(places), step):
+        rows = slice(first, first + step)
+        with np.errstate(over="ignore"):
+            squares = np.add(*[(here[rows, None] - there) ** 2 for here, there in axes])
+        nearest[rows] = squares.argmin(axis=1)
+        squares[np.arange(len(squares)), nearest[rows]] = np.inf
+        second[rows] = squares.min(axis=1)
+    return pa.array(nearest), pa.array(np.sqrt(second))
+
+
+def _nearest_in_grid(
+    places: DataFrame, targets: DataFrame, reach: float, slack: float
+) -> DataFrame:
+    """`nearest_target` for places that need look no farther than their `bound`.
+
+    The search descends a grid that gets finer where targets crowd: a place follows only the cells
+    that could hold its nearest target, so it is never paired with all the targets of a dense town.
     """
     # A power of two, so that cells nest exactly.
     size = 2.0 ** math.ceil(math.log2(2 * reach + 4 * slack))
     around = [
-        F.sequence(*[_cell(F.col(axis) + sign * (reach + 2 * slack), size) for sign in (-1, 1)])
+        F.sequence(*[_cell(F.col(axis) + sign * _radius(slack), size) for sign in (-1, 1)])
         for axis in _PLACE
     ]
-    pending = places.select(*_PLACE, F.explode(around[0]).alias("x"), F.lit(reach).alias("bound"))
+    own = places.drop("bound").columns
+    pending = places.withColumn("x", F.explode(around[0]))
     pending, found = pending.withColumn("y", F.explode(around[1])), []
-    while True:
-        pairs = Lookup.computed(_subcells(targets, size)).join(pending, ["x", "y"])
+    while (searches := pending.count()) or not found:
+        wanted = KeyFilter.of(pending, _CELL, searches)
+        pairs = Lookup.computed(_subcells(targets, size, wanted)).join(pending, _CELL)
         size /= _SPLIT
         is_final = (F.col("targets") == 1) | F.lit(size < slack / 1024)
-        pairs, counted = checkpoint_with(_promising(pairs, slack), open=F.count_if(~is_final))
+        # A checkpoint would keep the joins' size estimate, which each level squares.
+        pairs = materialize(_promising(pairs, own, slack))
         found.append(pairs.where(is_final))
-        if not counted["open"]:
-            break
-        pending = pairs.where(~is_final).select(*_PLACE, "x", "y", "bound")
-    least = F.min("distance").over(Window.partitionBy(*_PLACE))
+        pending = pairs.where(~is_final).select(*own, *_CELL, "bound")
+    least = F.min("distance").over(Window.partitionBy(*own))
     return (
         reduce(DataFrame.union, found)
         .withColumn("least", least)
         .where((F.col("least") <= reach) & (F.col("distance") <= F.col("least") + slack))
-        .groupBy(*_PLACE)
+        .groupBy(*own)
         .agg(F.min("target").alias("target"), F.min("distance").alias("distance"))
     )
 
 
-def _cell(coordinate: Column, size: float) -> Column:
-    farthest = F.lit(_FARTHEST_CELL)
-    return F.floor(F.greatest(F.least(coordinate / size, farthest), -farthest))
+def _radius(slack: float) -> Column:
+    """How far from a place a target may still win, with room for rounding."""
+    return (F.col("bound") + slack) * (1 + 1e-9)
 
 
-def _subcells(targets: DataFrame, size: float) -> DataFrame:
-    """The occupied parts of each cell, each with its targets' extent and the least of them."""
+def _distance(target: Column) -> Column:
+    return F.hypot(*[F.col(axis) - target[axis] for axis in _PLACE])
+
+
+def _cell(coordinate: Column, size: float, farthest: float = _FARTHEST_CELL) -> Column:
+    return F.floor(F.greatest(F.least(coordinate / size, F.lit(farthest)), F.lit(-farthest)))
+
+
+def _subcells(targets: DataFrame, size: float, wanted: KeyFilter | None) -> DataFrame:
+    """The occupied `parts` of each wanted cell, with their targets' extent and the least one."""
     cells = [_cell(F.col(axis), side) for side in (size, size / _SPLIT) for axis in _PLACE]
-    keys = [cell.alias(name) for cell, name in zip(cells, ("x", "y", "sub_x", "sub_y"))]
-    return targets.groupBy(*keys).agg(
+    keys = dict(zip((*_CELL, "sub_x", "sub_y"), cells))
+    placed = targets.withColumns(keys)
+    part = F.struct(
+        "sub_x",
+        "sub_y",
         F.count("*").alias("targets"),
         F.min(F.struct("target", *_PLACE)).alias("first"),
         *[F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _PLACE],
     )
+    parts = (wanted.passing(placed) if wanted else placed).groupBy(*keys).agg(part.alias("part"))
+    return parts.groupBy(*_CELL).agg(F.collect_list("part").alias("parts"))
+
+
+def _promising(pairs: DataFrame, own: list[str], slack: float) -> DataFrame:
+    """The parts of cells that come as near to a place as the nearest target seen so far.
+
+    The parts of one cell rule each other out within their row, so that only a few are shuffled.
+    """
 
+    def gap(part: Column) -> Column:
+        ends = [(part[f"min_{axis}"], F.col(axis), part[f"max_{axis}"]) for axis in _PLACE]
+        return F.hypot(*[F.greatest(low - at, at - high, F.lit(0)) for low, at, high in ends])
 
-def _promising(pairs: DataFrame, slack: float) -> DataFrame:
-    """The cells that come as near to a place as the nearest target seen so far."""
-    gaps = [F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)") for axis in _PLACE]
-    distance = F.hypot(*[F.col(axis) - F.col("first")[axis] for axis in _PLACE])
-    nearest = F.min("distance").over(Window.partitionBy(*_PLACE))
-    is_near = F.col("gap") <= F.col("bound") + slack
+    limit = F.col("bound") + slack
+    near = F.filter("parts", lambda part: gap(part) <= limit)
+    in_cell = F.array_min(F.transform("parts", lambda part: _distance(part["first"])))
+    overall = F.min("distance").over(Window.partitionBy(*_PLACE))
+    kept = ["part.sub_x x", "part.sub_y y", "part.targets", "part.first.target"]
     return (
-        pairs.withColumns({"gap": F.hypot(*gaps), "distance": distance})
-        .where(is_near)
-        .withColumn("bound", F.least("bound", nearest))
-        .where(is_near)
-        .selectExpr(*_PLACE, "sub_x x", "sub_y y", "bound", "targets", "distance", "first.target")
+        pairs.withColumn("parts", near)
+        .withColumn("bound", F.least("bound", in_cell))
+        .withColumn("part", F.explode(near))
+        .withColumns({"gap": gap(F.col("part")), "distance": _distance(F.col("part.first"))})
+        .selectExpr(*own, *kept, "bound", "gap", "distance")
+        .withColumn("bound", F.least("bound", overall))
+        .where(F.col("gap") <= limit)
+        .drop("gap")
     )

@@ -135,13 +135,17 @@ def nearest_geocoder_answer(spark: SparkSession, source: str, *, reach: float =
     points = materialize(_with_answers(placed.select("point_id", "lng", "lat"), answers, "left"))
     unanswered = points.where("target IS NULL").drop("target")
     answered = points.where("target IS NOT NULL").groupBy("lng", "lat")
+    only_point = F.when(F.count("*") == 1, F.min("point_id")).alias("point_id")
     nearest = nearest_target(
-        checkpoint(unanswered.select("lng", "lat").distinct()),
-        checkpoint(answered.agg(F.min("target").alias("target"))),
+        materialize(unanswered.groupBy("lng", "lat").agg(only_point)),
+        materialize(answered.agg(F.min("target").alias("target"))),
         reach + _SAME_DISTANCE,
         _SAME_DISTANCE,
     )
-    reused = Lookup.computed(nearest).join(unanswered, ["lng", "lat"])
+    # A place with one point has kept that point's id. Only the others must meet their points again.
+    alone = nearest.where("point_id IS NOT NULL")
+    shared = Lookup.computed(nearest.where("point_id IS NULL").drop("point_id"))
+    reused = alone.unionByName(shared.join(unanswered, ["lng", "lat"]))
     return reused.selectExpr(
         "point_id",
         "target.point_id AS source_point_id",

@@ -3,9 +3,12 @@ import math
 import random
 from datetime import datetime
 
+import numpy as np
+import pytest
+
 from fleetlens.plans import widgets
 from tests.awkward import state_result
-from tests.support import add_rows, assert_same_rows
+from tests.support import add_rows, assert_same_rows, configured, metered, rows_of
 
 
 def test_the_nearest_answer_equals_that_of_all_comparisons(spark, tmp_path):
@@ -32,3 +35,42 @@ def test_the_nearest_answer_equals_that_of_all_comparisons(spark, tmp_path):
 
 def test_no_points_reuse_no_answers(spark, empty_source):
     assert widgets.nearest_geocoder_answer(spark, empty_source).collect() == []
+
+
+def source_and_reuses(folder, answered: np.ndarray, unanswered: np.ndarray) -> tuple[str, list]:
+    """Tables with points at these places, and the answers that all comparisons would reuse."""
+    now = datetime(2016, 1, 1)
+    places = np.vstack([answered, unanswered]).tolist()
+    points = [(n, *place, None, now) for n, place in enumerate(places)]
+    # Made-up responses.
+    responses = [(n, now, json.dumps([state_result(f"State {n}")])) for n in range(len(answered))]
+    expected = []
+    for point, place in enumerate(unanswered, len(answered)):
+        distances = np.hypot(*(answered - place).T)
+        if (least := distances.min()) <= 0.1 + 1e-9:
+            source = np.argmax(distances <= least + 1e-9)
+            expected.append((point, source, least if least >= 1e-9 else 0.0, f"State {source}"))
+    return add_rows(folder, widget_points=points, geocode_responses=responses), expected
+
+
+@pytest.mark.parametrize(("apart", "rows_per_point"), [(0, 6), (0.06, 20)])
+def test_a_dense_town_shuffles_few_rows_per_point(spark, tmp_path, apart, rows_per_point):
+    chance = np.random.default_rng(0)
+    answered, unanswered = (chance.uniform(0, 0.05, (size, 2)) for size in (3_000, 21_000))
+    source, expected = source_and_reuses(tmp_path, answered, unanswered + (apart, 0))
+    with metered(spark) as work:
+        reused = rows_of(widgets.nearest_geocoder_answer(spark, source))
+    assert_same_rows(reused, expected)
+    assert work["shuffled"] < rows_per_point * 24_000
+
+
+@pytest.mark.parametrize("stretch_rows", [7, 300])
+def test_ties_and_nearer_answers_count_across_stretches(spark, tmp_path, either_way, stretch_rows):
+    chance = np.random.default_rng(1)
+    towns = [chance.normal(centre, 0.2, (500, 2)) for centre in (0, -256, 1000)]
+    lattice = 5 + chance.integers(12, size=(500, 2)) / 10 + chance.choice([0, 3e-10], (500, 2))
+    places = chance.permutation(np.vstack([*towns, lattice]))
+    depot = np.full((200, 2), 0.01)
+    source, expected = source_and_reuses(tmp_path, places[:400], np.vstack([places[400:], depot]))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": stretch_rows}):
+        assert_same_rows(widgets.nearest_geocoder_answer(spark, source), expected, 1e-13)
